@@ -1,0 +1,32 @@
+"""Expressions that spread one row over several or gather several conditions into one value."""
+
+from collections.abc import Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
+    """A generator that yields the given rows, of columns or constants, for every input row.
+
+    After a global aggregate this gives a report its fixed set of lines even if the input is empty.
+    """
+    lines = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
+    return F.inline(F.array(*lines))
+
+
+def first_that_holds(conditions: Mapping[Any, Column]) -> Column:
+    """The key of the first true condition, or null."""
+    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+
+
+def all_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """The keys of all true conditions, as an array in the given order."""
+    names = (F.when(condition, name) for name, condition in conditions.items())
+    return F.array_compact(F.array(*names))
+
+
+def labelled(code: Column, labels: Mapping[Any, str]) -> Column:
+    """The label of a code; null for a code that has none."""
+    return first_that_holds({label: code == value for value, label in labels.items()})

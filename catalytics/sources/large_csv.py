@@ -1,0 +1,67 @@
+"""Reading one huge CSV file with many tasks although its quoted fields hold line breaks.
+
+Spark's multi-line CSV reader gives each file to a single task, since a task that starts in the
+middle cannot know whether it is inside quotes. Counting tells: a line with an odd number of quotes
+opens or closes a record of several lines, so the number of such lines before it places any line.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_BLOCK = ["file_path", "block"]
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """Put the lines of CSV files together into records.
+
+    ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises within the block
+    and the line's ``value``. The result has ``record`` in its place, without header and blank
+    records, and a counter without gaps. Quotes must occur only in quoted fields.
+    """
+    value = F.col("value")
+    quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
+    lines = lines.withColumn("switch", quotes % 2)
+
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(*earlier)
+    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("counter").rowsBetween(*earlier)
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.sum("switch").alias("switch"))
+        .select(*_BLOCK, F.zeroifnull(F.sum("switch").over(earlier_blocks)).alias("inherited"))
+    )
+
+    switches = F.col("inherited") + F.zeroifnull(F.sum("switch").over(earlier_lines))
+    outside = F.col("switches") % 2 == 0
+    starts_record = outside & ~value.isin("", "\r")
+    placed = (
+        lines.join(blocks, _BLOCK)
+        .withColumn("switches", switches)
+        .withColumn("records_before", F.count_if(starts_record).over(earlier_lines))
+    )
+
+    stands_alone = outside & (F.col("switch") == 0)
+    single = placed.where(stands_alone & starts_record).select(*_BLOCK, "records_before", "value")
+    # The lines of one record: from the switch that opens it to the one that closes it.
+    parts = F.array_sort(F.collect_list(F.struct("block", "counter", "records_before", "value")))
+    joined = (
+        placed.where(~stands_alone)
+        .groupBy("file_path", F.shiftright("switches", 1))
+        .agg(parts.alias("parts"))
+        .select(
+            "file_path",
+            F.col("parts")[0]["block"],
+            F.col("parts")[0]["records_before"],
+            F.array_join("parts.value", "\n"),
+        )
+    )
+    is_header = (F.col("block") == 0) & (F.col("records_before") == 0)
+    return (
+        single.union(joined)
+        .where(~is_header)
+        .select(
+            *_BLOCK,
+            F.col("records_before").alias("counter"),
+            F.rtrim(value, F.lit("\r")).alias("record"),
+        )
+    )
