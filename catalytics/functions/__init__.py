@@ -1 +1,5 @@
-"""Column expressions that the jobs share. All of them are built from Spark's own functions."""
+"""Expressions that the jobs share, made of Spark's built-in functions only.
+
+They take and return Spark SQL text. The same rule often applies to twenty columns, and as text it
+reaches the JVM in one call where a ``Column`` tree would need hundreds.
+"""

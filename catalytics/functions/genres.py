@@ -1,29 +1,22 @@
 """The standard spelling of a genre and the region it belongs to."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# The characters with Unicode's White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+from catalytics.functions.sql import any_of, first_that_holds, literal
 
 # Words that mark a genre as South Asian wherever they occur in its name, and the two regions.
 SOUTH_ASIAN_WORDS = ("indian", "punjabi", "desi", "bollywood", "bhangra")
 SOUTH_ASIAN = "Indian/South Asian"
 GLOBAL = "Global"
 
+# Unicode white space at either end of a text. The look-behind keeps long inner runs linear.
+_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+
 
-def standard_genre(spelling: Column) -> Column:
+def standard_genre(spelling: str) -> str:
     """A genre in lower case and without white space of any kind around it."""
-    return F.btrim(F.lower(spelling), F.lit(WHITE_SPACE))
+    return f"regexp_replace(lower({spelling}), {literal(_PADDING)}, '')"
 
 
-def region_of(genre: Column) -> Column:
+def region_of(genre: str) -> str:
     """The region of a standard genre. The match is on substrings, so 'design' is South Asian."""
-    marked = reduce(or_, (genre.contains(word) for word in SOUTH_ASIAN_WORDS))
-    return F.when(marked, SOUTH_ASIAN).otherwise(GLOBAL)
+    marked = any_of(f"contains({genre}, {literal(word)})" for word in SOUTH_ASIAN_WORDS)
+    return first_that_holds({SOUTH_ASIAN: marked}, otherwise=GLOBAL)

@@ -1,38 +1,35 @@
 """Arithmetic that keeps missing values missing and never divides by zero."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def nan_to_null(value: Column) -> Column:
+def nan_to_null(value: str) -> str:
     """Make NaN missing. Spark would rank it above every number and let it poison a mean."""
-    return F.when(~F.isnan(value), value)
+    return f"nanvl({value}, NULL)"
 
 
-def clip(value: Column, low: float, high: float) -> Column:
+def clip(value: str, low: int, high: int) -> str:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this leaves null as null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
 
 
-def minutes(milliseconds: Column) -> Column:
+def minutes(milliseconds: str) -> str:
     """A duration in minutes, rounded half-even to two decimals.
 
     Counted in hundredths of a minute, a tie is exactly representable, so ``rint`` settles it
     without the decimal arithmetic that ``bround`` spends on every row.
     """
-    return F.rint(milliseconds / 600) / 100
+    return f"rint({milliseconds} / 600) / 100"
 
 
-def share_or_zero(part: Column, whole: Column) -> Column:
+def share_or_zero(part: str, whole: str) -> str:
     """``part / whole``, and 0 where there is no whole."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return f"coalesce(try_divide({part}, {whole}), 0)"
 
 
-def unit_bin(value: Column, bins: int) -> Column:
+def unit_bin(value: str, bins: int) -> str:
     """Which of ``bins`` equal parts of 0..1 a value falls in, from 0; the last one includes 1."""
-    return clip(F.floor(value * bins), 0, bins - 1).cast("int")
+    return clip(f"int({value} * {bins})", 0, bins - 1)
 
 
-def page_of(position: Column, page_size: int) -> Column:
+def page_of(position: str, page_size: int) -> str:
     """The page that holds a position; both count from 1."""
-    return F.call_function("div", position - 1, F.lit(page_size)) + 1
+    return f"({position} - 1) DIV {page_size} + 1"

@@ -4,15 +4,12 @@ Spark's casts are more lenient than an export's format: they trim blanks, and ta
 ``Infinity`` or ``yes``. So a field is matched against its notation first and only then cast.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from catalytics.functions.sql import literal, literals
 
 # The spellings of a missing value in a CSV field: the ones that pandas recognises by default.
 NULL_SPELLINGS = (
-    "",
     "#N/A",
     "#N/A N/A",
     "#NA",
@@ -39,27 +36,27 @@ INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
-def written_as(text: Column, notation: str) -> Column:
+def written_as(text: str, notation: str) -> str:
     """Whether the whole text follows a notation."""
-    return text.rlike(rf"\A{notation}\z")
+    whole = rf"\A{notation}\z"
+    return f"rlike({text}, {literal(whole)})"
 
 
-def is_missing(text: Column, null_spellings: Sequence[str] = NULL_SPELLINGS) -> Column:
-    """Whether a field is absent or spells a missing value. Case and blanks matter."""
-    return text.isNull() | text.isin(*null_spellings)
+def is_missing(text: str, null_spellings: Sequence[str] = NULL_SPELLINGS) -> str:
+    """Whether a field is absent, empty or spells a missing value. Case and blanks matter."""
+    return f"({text} IS NULL OR {text} IN ({literals(['', *null_spellings])}))"
 
 
-def parse_value(text: Column, kind: str) -> Column:
+def parse_value(text: str, kind: str) -> str:
     """A field as an int, bigint, double or boolean; null if it is anything else or won't fit."""
-    if kind == "boolean":
-        return F.when(written_as(text, BOOLEAN), text.try_cast(kind))
+    value = f"try_cast({text} AS {kind})"
+    valid = written_as(text, {"boolean": BOOLEAN, "double": DECIMAL}.get(kind, INTEGER))
     if kind == "double":
-        number = F.when(written_as(text, DECIMAL), text.try_cast(kind))
-        return F.when(F.abs(number) < math.inf, number)
-    return F.when(written_as(text, INTEGER), text.try_cast(kind))
+        valid += f" AND abs({value}) < double('inf')"
+    return f"if({valid}, {value}, NULL)"
 
 
-def count_fields(record: Column) -> Column:
+def count_fields(record: str) -> str:
     """The number of fields in a CSV record; commas inside quotes don't separate."""
-    separators = F.regexp_replace(record, r'"[^"]*"?|[^,"]+', "")
-    return F.length(separators) + 1
+    all_but_separators = literal('"[^"]*"?|[^,"]+')
+    return f"length(regexp_replace({record}, {all_but_separators}, '')) + 1"

@@ -1,17 +1,14 @@
 """Calendar units in UTC, whatever time zone the session is set to."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 
-def utc_hour(moment: Column) -> Column:
+def utc_hour(moment: str) -> str:
     """The start of the UTC hour that holds a moment."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(moment) / HOUR_SECONDS) * HOUR_SECONDS)
+    return f"timestamp_seconds(floor(unix_seconds({moment}) / {HOUR_SECONDS}) * {HOUR_SECONDS})"
 
 
-def utc_date(moment: Column) -> Column:
+def utc_date(moment: str) -> str:
     """The UTC date of a moment."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / DAY_SECONDS).cast("int"))
+    return f"date_from_unix_date(int(floor(unix_seconds({moment}) / {DAY_SECONDS})))"

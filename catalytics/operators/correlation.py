@@ -5,22 +5,23 @@ a tiny variance. Here a pair has a correlation only if both columns really take
 """
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from catalytics.functions.numbers import clip
+from catalytics.functions.sql import exprs, literal, named
+from catalytics.operators.grids import fill_bins
 
 
-def _pearson(joint: Column, spread_a: Column, spread_b: Column, both_vary: Column) -> Column:
-    return F.when(both_vary, clip(F.try_divide(joint, F.sqrt(spread_a * spread_b)), -1.0, 1.0))
+def _pearson(joint: str, spread_a: str, spread_b: str, both_vary: str) -> str:
+    ratio = f"try_divide({joint}, sqrt({spread_a} * {spread_b}))"
+    return f"if({both_vary}, {clip(ratio, -1, 1)}, NULL)"
 
 
-def correlation(a: str, b: str) -> Column:
+def correlation(a: str, b: str) -> str:
     """An aggregate for the correlation of two columns without nulls; null if one is constant."""
-    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
-    return _pearson(F.covar_pop(a, b), F.var_pop(a), F.var_pop(b), both_vary)
+    both_vary = f"min({a}) < max({a}) AND min({b}) < max({b})"
+    return _pearson(f"covar_pop({a}, {b})", f"var_pop({a})", f"var_pop({b})", both_vary)
 
 
 def _moments_by_null_pattern(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -28,23 +29,20 @@ def _moments_by_null_pattern(frame: DataFrame, columns: Sequence[str]) -> DataFr
 
     Values are measured from those of one complete row, which keeps the sums from cancelling.
     """
-    origin = frame.select(*columns).dropna().first() or [0.0] * len(columns)
+    origin = frame.select(*columns).dropna().first() or [0] * len(columns)
     places = range(len(columns))
-    shifted = frame.select(
-        *((F.col(name) - float(origin[i])).alias(f"x{i}") for i, name in enumerate(columns))
+    shifted = frame.selectExpr(
+        *(f"{name} - {literal(float(origin[i]))} AS x{i}" for i, name in enumerate(columns))
     )
-    pattern = " + ".join(f"nvl2(x{i}, {1 << i}L, 0L)" for i in places)
-    product = {(i, j): f"sum(x{i} * x{j})" for i, j in combinations_with_replacement(places, 2)}
-    arrays = {
+    pattern = " | ".join(f"nvl2(x{i}, {1 << i}L, 0L)" for i in places)
+    moments = {
         "lows": [f"min(x{i})" for i in places],
         "highs": [f"max(x{i})" for i in places],
         "sums": [f"sum(x{i})" for i in places],
-        "products": [product[min(i, j), max(i, j)] for i in places for j in places],
+        "products": [f"sum(x{min(i, j)} * x{max(i, j)})" for i in places for j in places],
     }
-    return shifted.groupBy(F.expr(pattern).alias("pattern")).agg(
-        F.count("*").alias("rows"),
-        *(F.expr(f"array({', '.join(terms)})").alias(name) for name, terms in arrays.items()),
-    )
+    arrays = {name: f"array({', '.join(terms)})" for name, terms in moments.items()}
+    return shifted.groupBy(*named(pattern=pattern)).agg(*named(size="count(*)", **arrays))
 
 
 def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -53,33 +51,24 @@ def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     Rows that lack the same columns share their counts and sums among all pairs, so a row costs one
     multiplication per pair. Each pair then adds up the patterns that hold both of its columns.
     """
-    size = len(columns)
-    names = F.lit(list(columns))
-    pair = F.col("pair")
-    a, b = F.floor(pair / size).cast("int"), (pair % size).cast("int")
-
-    def at(array: str, place: Column) -> Column:
-        return F.get(array, place)
+    width, names = len(columns), literal(columns)
+    first, second = f"int(bin DIV {width})", f"bin % {width}"
 
-    def comoment(i: Column, j: Column) -> Column:
-        means_part = F.sum(at("sums", i)) * F.sum(at("sums", j)) / F.sum("rows")
-        return F.sum(at("products", i * size + j)) - means_part
+    def comoment(i: str, j: str) -> str:
+        return f"(sum(products[{i} * {width} + {j}]) - sum(sums[{i}]) * sum(sums[{j}]) / sum(size))"
 
-    def varies(i: Column) -> Column:
-        return (F.min(at("lows", i)) < F.max(at("highs", i))) & (comoment(i, i) > 0)
-
-    r = _pearson(comoment(a, b), comoment(a, a), comoment(b, b), varies(a) & varies(b))
+    both_vary = " AND ".join(
+        f"min(lows[{i}]) < max(highs[{i}]) AND {comoment(i, i)} > 0" for i in ("a", "b")
+    )
+    r = _pearson(comoment("a", "b"), comoment("a", "a"), comoment("b", "b"), both_vary)
     measured = (
         _moments_by_null_pattern(frame, columns)
-        .withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(size * size - 1).cast("bigint"))))
-        .where(at("sums", a).isNotNull() & at("sums", b).isNotNull())
-        .groupBy("pair")
-        .agg(F.sum("rows").alias("pair_rows"), r.alias("r"))
+        .selectExpr("*", f"explode(sequence(0, {width * width - 1})) AS bin")
+        .withColumns(exprs(a=first, b=second))
+        .where("sums[a] IS NOT NULL AND sums[b] IS NOT NULL")
+        .groupBy("bin")
+        .agg(*named(pair_rows="sum(size)", r=r))
     )
-    every_pair = frame.sparkSession.range(0, size * size, numPartitions=1).toDF("pair")
-    return every_pair.join(F.broadcast(measured), "pair", "left").select(
-        F.get(names, a).alias("column_a"),
-        F.get(names, b).alias("column_b"),
-        F.coalesce("pair_rows", F.lit(0)).alias("pair_rows"),
-        "r",
+    return fill_bins(measured, [], width * width, ["pair_rows"]).select(
+        *named(column_a=f"{names}[{first}]", column_b=f"{names}[{second}]"), "pair_rows", "r"
     )

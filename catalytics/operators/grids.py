@@ -1,35 +1,51 @@
-"""Frames of a fixed shape: a few given rows, or bins of which none may be missing."""
+"""Frames of a fixed shape: a few given rows, bins of which none may be missing, or a single row."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catalytics.schema import ddl
+from catalytics.functions.sql import literals, named
 
 
 def literal_rows(
     spark: SparkSession, rows: Sequence[Sequence], fields: Mapping[str, str]
 ) -> DataFrame:
     """A few rows as a local relation, which the planner can size and no Python worker must read."""
-    if not rows:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in fields.items())
-        return spark.range(1).select(*nulls).limit(0)
-    return spark.createDataFrame(pa.table(dict(zip(fields, zip(*rows)))), ddl(fields))
+    values = ", ".join(f"({literals(row)})" for row in rows or [[None] * len(fields)])
+    typed = ", ".join(
+        f"CAST(col{place} AS {kind}) AS `{name}`"
+        for place, (name, kind) in enumerate(fields.items(), 1)
+    )
+    return spark.sql(f"SELECT {typed} FROM VALUES {values} LIMIT {len(rows)}")
+
+
+def stacked(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def fill_bins(counted: DataFrame, by: Sequence[str], bins: int) -> DataFrame:
-    """Complete one row per group and ``bin`` to all bins from 0, with zeros in those it lacked.
+def one_row(frames: Iterable[DataFrame]) -> DataFrame:
+    """The columns of several frames of at most one row each, in a single row."""
+    parts = stacked(frames)
+    return parts.agg(*named(**{name: f"max({name})" for name in parts.columns}))
 
-    Without ``by`` the bins appear even for an empty frame.
+
+def fill_bins(binned: DataFrame, by: Sequence[str], bins: int, counts: Sequence[str]) -> DataFrame:
+    """Complete one row per group and ``bin`` to all bins from 0.
+
+    An added bin has 0 in ``counts`` and null elsewhere. Without ``by`` the bins appear even for an
+    empty frame.
     """
-    amounts = [name for name in counted.columns if name not in (*by, "bin")]
-    filled = F.map_from_entries(F.collect_list(F.struct("bin", F.struct(*amounts))))
-    content = F.try_element_at("filled", F.col("bin"))
+    content = [name for name in binned.columns if name not in (*by, "bin")]
+    found = f"map_from_entries(collect_list(struct(bin, struct({', '.join(content)}))))"
+    filled = (
+        f"coalesce(try_element_at(found, bin).{name}, {0 if name in counts else 'NULL'}) AS {name}"
+        for name in content
+    )
     return (
-        counted.groupBy(*by)
-        .agg(filled.alias("filled"))
-        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(*by, "bin", *(F.coalesce(content[name], F.lit(0)).alias(name) for name in amounts))
+        binned.groupBy(*by)
+        .agg(*named(found=found))
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+        .selectExpr(*by, "bin", *filled)
     )

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalytics.functions.sql import exprs, named
+
 # The number of parts into which the rows of one key are split.
 SALTS = 16_384
 
@@ -14,7 +16,7 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join on columns of the same name in which null matches null."""
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"{key} <=> {twin}" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
@@ -23,15 +25,15 @@ def with_group_minimum(frame: DataFrame, key: str, unique: str, name: str) -> Da
 
     A window would bring all rows of a key to one task. Here they are salted and reduced to one row
     per salt, only those meet to settle the minimum, and the answer is joined back on key and salt.
-    Keys that occur once, usually most, drop out before the join.
+    Rows that are their own answer, usually most, drop out before the join.
     """
-    salted = frame.withColumn("_salt", F.pmod(F.xxhash64(unique), F.lit(SALTS)))
-    parts = salted.groupBy(key, "_salt").agg(F.min(unique).alias("low"), F.count("*").alias("rows"))
-    same_key = Window.partitionBy(key)
-    repeated = (
-        parts.withColumns({name: F.min("low").over(same_key), "all": F.sum("rows").over(same_key)})
-        .where(F.col("all") > 1)
+    salted = frame.withColumns(exprs(_salt=f"pmod(hash({unique}), {SALTS})"))
+    answers = (
+        salted.groupBy(key, "_salt")
+        .agg(*named(low=f"min({unique})", high=f"max({unique})"))
+        .withColumn(name, F.expr(f"min(low) OVER (PARTITION BY {key})"))
+        .where(f"high > {name}")
         .select(key, "_salt", name)
     )
-    joined = join_null_safe(salted, repeated, [key, "_salt"], "left")
+    joined = join_null_safe(salted, answers, [key, "_salt"], "left")
     return joined.withColumn(name, F.coalesce(name, unique)).drop("_salt")

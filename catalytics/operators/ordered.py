@@ -1,7 +1,7 @@
 """Row numbers, running totals and predecessors over groups of any size.
 
 A window brings each group to one task. These operators cut the sorted rows into slices of even
-size instead, work inside each slice, and pass only one summary row per slice between them.
+size instead, work inside each slice, and pass only summary rows between the slices.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,90 +9,85 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from catalytics.functions.sql import exprs, named
 from catalytics.operators.ranking import Keys
 from catalytics.sources.scratch import materialise
 
-_SLICE = "_slice"
+SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-def _sliced(frame: DataFrame, order: Keys) -> DataFrame:
-    """The frame cut into numbered ranges.
+def sliced(frame: DataFrame, order: Keys) -> DataFrame:
+    """The frame cut into ranges of even size, which the column ``SLICE`` numbers in order.
 
-    Spark chooses the bounds from a sample, so they are fixed here for all who read the slices.
+    Spark chooses the bounds from a sample each time it runs the plan. Materialise the result if
+    more than one branch of a plan reads it.
     """
-    return materialise(frame.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def _before(by: Keys, order: Keys) -> WindowSpec:
+def rows_before(by: Keys, order: Keys) -> WindowSpec:
+    """The window of all rows of a group that precede the current one."""
     return Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _inside_slice(by: Keys, slice_no: str, order: Keys) -> WindowSpec:
-    return Window.partitionBy(*by, slice_no).orderBy(F.desc_nulls_last(_CARRIED), *order)
+def _inside_slice(by: Keys, order: Keys) -> WindowSpec:
+    return Window.partitionBy(*by, SLICE).orderBy(F.desc_nulls_last(_CARRIED), *order)
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Compute window columns with one extra row leading each slice, and drop that row again."""
     led = rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
-    return led.withColumns(dict(columns)).where(F.col(_CARRIED).isNull()).drop(_CARRIED)
-
-
-def run_offsets(frame: DataFrame, by: Keys, run: Keys, counter: str) -> DataFrame:
-    """For each run of rows, the ``offset`` that makes its ``counter`` a position in the group.
-
-    A run is a stretch that one task has numbered consecutively, from any start. Runs follow each
-    other in the order of the ``run`` columns, and positions count from 1.
-    """
-    runs = frame.groupBy(*by, *run).agg(F.min(counter).alias("start"), F.count("*").alias("rows"))
-    earlier = F.coalesce(F.sum("rows").over(_before(by, run)), F.lit(0))
-    return runs.select(*by, *run, (earlier + 1 - F.col("start")).alias("offset"))
+    return led.withColumns(dict(columns)).where(f"{_CARRIED} IS NULL").drop(_CARRIED, SLICE)
 
 
 def number_rows(frame: DataFrame, order: Keys) -> DataFrame:
     """Add each row's ``position``, from 1, in a total order. The rows are shuffled once."""
-    marks = {_SLICE: F.spark_partition_id(), "_counter": F.monotonically_increasing_id()}
+    marks = exprs(_task="spark_partition_id()", _counter="monotonically_increasing_id()")
     marked = materialise(frame.orderBy(*order).withColumns(marks))
-    # Two numbers per shuffle partition, whatever the size of the frame.
-    offsets = F.broadcast(run_offsets(marked, [], [_SLICE], "_counter"))
-    position = F.col("_counter") + F.col("offset")
-    return marked.join(offsets, _SLICE).select(*frame.columns, position.alias("position"))
+    # One row per shuffle partition, whatever the size of the frame.
+    shifts = (
+        marked.groupBy("_task")
+        .agg(*named(size="count(*)", highest="max(_counter)"))
+        .selectExpr("_task", "sum(size) OVER (ORDER BY _task) - highest AS _shift")
+    )
+    return marked.join(F.broadcast(shifts), "_task").selectExpr(
+        *frame.columns, "_counter + _shift AS position"
+    )
 
 
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Keys, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<amount>``, up to and including each row, and its group's ``total_<amount>``."""
-    sliced = _sliced(frame, [*by, *order])
-    earlier = _before(by, [_SLICE])
+    """Add ``running_<amount>``, which includes the row itself, and the group's ``total_<amount>``."""
+    slices = materialise(sliced(frame, [*by, *order]))
+    earlier = rows_before(by, [SLICE])
     everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        .select(
-            *by,
-            _SLICE,
-            *(F.sum(amount).over(everything).alias(f"total_{amount}") for amount in amounts),
-            *(F.sum(amount).over(earlier).alias(amount) for amount in amounts),
+        slices.groupBy(*by, SLICE)
+        .agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
+        .withColumns(
+            {f"total_{amount}": F.sum(amount).over(everything) for amount in amounts}
+            | {amount: F.sum(amount).over(earlier) for amount in amounts}
         )
     )
-    so_far = _inside_slice(by, _SLICE, order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = _inside_slice(by, order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
     totals = {f"total_{amount}": F.first(f"total_{amount}").over(so_far) for amount in amounts}
-    return _with_carried(sliced, carried, running | totals).drop(_SLICE)
+    return _with_carried(slices, carried, running | totals)
 
 
 def with_previous(
     frame: DataFrame, by: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous_<column>``, from the row just before in the group; null in its first row."""
-    sliced = _sliced(frame, [*by, *order])
+    slices = materialise(sliced(frame, [*by, *order]))
     # Only the group that ends a slice can go on in the next, so one row per slice is handed on.
     carried = (
-        sliced.groupBy(_SLICE)
-        .agg(F.max(F.struct(*dict.fromkeys([*by, *order, *columns]))).alias("last"))
-        .select(F.lead(_SLICE).over(Window.orderBy(_SLICE)).alias(_SLICE), "last.*")
+        slices.groupBy(SLICE)
+        .agg(F.max(F.struct(*dict.fromkeys([*by, *order, *columns]))).alias("ending"))
+        .selectExpr(f"lead({SLICE}) OVER (ORDER BY {SLICE}) AS {SLICE}", "ending.*")
     )
-    in_order = _inside_slice(by, _SLICE, order)
+    in_order = _inside_slice(by, order)
     previous = {f"previous_{column}": F.lag(column).over(in_order) for column in columns}
-    return _with_carried(sliced, carried, previous).drop(_SLICE)
+    return _with_carried(slices, carried, previous)

@@ -2,33 +2,35 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from catalytics.functions.sql import literal, named
 from catalytics.operators.ordered import running_totals
 
 
+def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each distinct ``value`` of a group with its ``copies``, and their running and grand total."""
+    counts = values.where("value IS NOT NULL").groupBy(*by, "value").agg(*named(copies="count(*)"))
+    return running_totals(counts, by, ["value"], ["copies"])
+
+
 def exact_quantiles(
-    counts: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+    ranked: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, its size ``n`` and the named quantiles, from the ``rows`` of each ``value``.
+    """The size ``n`` and the named quantiles of each group of a ``distribution``.
 
     The p-quantile lies at position n * p + 0.5 of the sorted values, limited to 1..n and
     interpolated linearly (Hazen's rule, which box plots use). Spark's ``percentile`` follows
     another rule and gathers all distinct values of a group in one buffer.
     """
-    size, last_rank = F.col("total_rows"), F.col("running_rows")
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(last_rank >= rank, F.col("value")))
+    def value_at(rank: str) -> str:
+        return f"min(if(running_copies >= {rank}, value, NULL))"
 
-    def quantile(share: float) -> Column:
-        place = F.least(F.greatest(size * share + 0.5, F.lit(1.0)), size)
-        below, above = value_at(F.floor(place)), value_at(F.ceil(place))
-        return below + (above - below) * F.max(place - F.floor(place))
+    def quantile(share: float) -> str:
+        place = f"least(greatest(total_copies * {literal(share)} + 0.5, 1), total_copies)"
+        below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")
+        return f"{below} + ({above} - {below}) * max({place} % 1)"
 
-    return (
-        running_totals(counts, by, ["value"], ["rows"])
-        .groupBy(*by)
-        .agg(F.max(size).alias("n"), *(quantile(p).alias(name) for name, p in quantiles.items()))
-    )
+    measures = {name: quantile(share) for name, share in quantiles.items()}
+    return ranked.groupBy(*by).agg(*named(n="max(total_copies)", **measures))

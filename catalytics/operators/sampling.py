@@ -10,14 +10,15 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from catalytics.functions.sql import any_of, literal, named
 from catalytics.sources.scratch import materialise
 
 _DRAW_BITS = 60
-_DIGIT_BITS = 12
-_DIGITS = 1 << _DIGIT_BITS
+
+# A pass settles this many bits of a cut, and collects at most 2 ** DIGIT_BITS counts for it.
+DIGIT_BITS = 10
 
 
 @dataclass
@@ -31,17 +32,22 @@ class _Cut:
 
     def advance(self, histogram: Mapping[int, int], shift: int) -> None:
         """Move up over all whole buckets, each ``2 ** shift`` wide, that fit below the cut."""
-        bucket = self.draw >> shift
-        while self.short and histogram.get(bucket, 0) <= self.short:
-            self.short -= histogram.get(bucket, 0)
-            bucket += 1
-        self.draw = bucket << shift
-        self.contested = histogram[bucket] if self.short else 0
+        for bucket in sorted(bucket for bucket in histogram if bucket >= self.draw >> shift):
+            self.draw, self.contested = bucket << shift, histogram[bucket]
+            if self.contested > self.short:
+                return
+            self.short -= self.contested
+            self.draw += 1 << shift
+            if not self.short:
+                return
+
+    def contested_rows(self, shift: int) -> str:
+        """The condition that selects the bucket in which the cut lies."""
+        return f"stratum = {literal(self.stratum)} AND draw >> {shift} = {self.draw >> shift}"
 
 
 def _histograms(draws: DataFrame, shift: int) -> dict[Any, dict[int, int]]:
-    """Rows per class and bucket. A class has at most ``_DIGITS`` buckets for each open cut."""
-    counts = draws.groupBy("stratum", F.shiftright("draw", shift).alias("bucket")).count()
+    counts = draws.groupBy("stratum", *named(bucket=f"draw >> {shift}")).count()
     histograms: dict[Any, dict[int, int]] = {}
     for stratum, bucket, rows in counts.collect():
         histograms.setdefault(stratum, {})[bucket] = rows
@@ -49,7 +55,7 @@ def _histograms(draws: DataFrame, shift: int) -> dict[Any, dict[int, int]]:
 
 
 def _find_cuts(draws: DataFrame, shares: Sequence[Fraction]) -> list[_Cut]:
-    shift = _DRAW_BITS - _DIGIT_BITS
+    shift = _DRAW_BITS - DIGIT_BITS
     histograms = _histograms(draws, shift)
     cuts = unsettled = [
         _Cut(stratum, round(sum(histogram.values()) * share))
@@ -62,26 +68,24 @@ def _find_cuts(draws: DataFrame, shares: Sequence[Fraction]) -> list[_Cut]:
         unsettled = [cut for cut in unsettled if cut.short]
         if not unsettled or not shift:
             return cuts
-        draws = draws.where(F.shiftright("draw", shift).isin([c.draw >> shift for c in unsettled]))
-        if max(cut.contested for cut in unsettled) > _DIGITS:
+        draws = draws.where(any_of(cut.contested_rows(shift) for cut in unsettled))
+        if max(cut.contested for cut in unsettled) <= 1 << DIGIT_BITS:
+            shift = 0
+        else:
             # More than one pass is still to come; spare the later ones a scan of the source.
-            draws = materialise(draws)
-        shift -= _DIGIT_BITS
+            draws, shift = materialise(draws), max(shift - DIGIT_BITS, 0)
         histograms = _histograms(draws, shift)
 
 
 def stratified_part(
     frame: DataFrame, key: str, stratum: str, shares: Sequence[Fraction], seed: int
-) -> Column:
-    """A column that deals the rows of a frame at random into parts 0 to ``len(shares)``.
+) -> str:
+    """An expression that deals the rows of a frame at random into parts 0 to ``len(shares)``.
 
     ``shares`` are cumulative: parts 0 to i together get ``shares[i]`` of each class, to the nearest
-    row. ``key`` must be unique, and ``stratum`` a class label with few values.
+    row. ``key`` must be unique, and ``stratum`` a class label with few values and no nulls.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _DRAW_BITS)
-    draws = frame.select(F.col(stratum).alias("stratum"), draw.alias("draw"))
-    passed = (
-        (F.col(stratum).eqNullSafe(cut.stratum) & (draw >= cut.draw)).cast("int")
-        for cut in _find_cuts(draws, shares)
-    )
-    return sum(passed, F.lit(0))
+    draw = f"(xxhash64({seed}, {key}) >>> {64 - _DRAW_BITS})"
+    cuts = _find_cuts(frame.select(*named(stratum=stratum, draw=draw)), shares)
+    passed = (f"int({stratum} = {literal(c.stratum)} AND {draw} >= {c.draw})" for c in cuts)
+    return f"({' + '.join(passed) or 0})"

@@ -16,7 +16,7 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def catalogue_table(spark: SparkSession, path: str) -> Table:
     """The stored table of cleaned tracks at a path."""
-    return Table(spark, path, schema.ddl(schema.CATALOGUE_FIELDS))
+    return Table(spark, path, schema.CATALOGUE_FIELDS)
 
 
 def open_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -25,12 +25,12 @@ def open_catalogue(spark: SparkSession, path: str) -> DataFrame:
     The frame keeps reading the files that it found, so all its uses see the same tracks.
     """
     table = catalogue_table(spark, files.require(spark, path, "tracks table"))
-    return table.read() if table.was_begun() else spark.read.schema(table.schema).parquet(path)
+    return table.read() if table.was_begun() else read_parquet(spark, path, table.fields)
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, fields: Mapping[str, str]) -> DataFrame:
-    path = files.require(spark, dataset_path(data_dir, name), f"{name} table")
-    return spark.read.schema(schema.ddl(fields)).parquet(path)
+def read_parquet(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """The given fields of the Parquet file or folder at a path, which must exist."""
+    return spark.read.schema(schema.ddl(fields)).parquet(files.require(spark, path, "table"))
 
 
 def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,19 +40,19 @@ def read_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_tracks``: an export that is typed but not cleaned."""
-    return _read(spark, data_dir, "raw_tracks", schema.LISTING_FIELDS)
+    return read_parquet(spark, dataset_path(data_dir, "raw_tracks"), schema.LISTING_FIELDS)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """``track_csv``: an export as text, one row per CSV record."""
-    return _read(spark, data_dir, "track_csv", schema.RECORD_FIELDS)
+    return read_parquet(spark, dataset_path(data_dir, "track_csv"), schema.RECORD_FIELDS)
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """``track_feed``: later readings of tracks, one row per delivered message."""
-    return _read(spark, data_dir, "track_feed", schema.FEED_FIELDS)
+    return read_parquet(spark, dataset_path(data_dir, "track_feed"), schema.FEED_FIELDS)
 
 
 def read_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """``holdout_scores``: a log of what hit models said about tracks."""
-    return _read(spark, data_dir, "holdout_scores", schema.SCORE_FIELDS)
+    return read_parquet(spark, dataset_path(data_dir, "holdout_scores"), schema.SCORE_FIELDS)

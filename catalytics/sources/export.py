@@ -4,21 +4,35 @@ The header names the 20 track fields, usually after an unnamed row index. An ent
 may itself be a folder of part files, as Spark writes them; it then counts as one file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from catalytics.functions.parsing import NULL_SPELLINGS
-from catalytics.operators.ordered import run_offsets
+from catalytics.functions.sql import exprs, literal, named
+from catalytics.operators.grids import stacked
 from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS
-from catalytics.sources import files, records
+from catalytics.sources import files
 from catalytics.sources.large_csv import join_lines
-
-_VERBATIM = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+from catalytics.sources.records import (
+    CSV_OPTIONS,
+    parse_fields,
+    split_records,
+    text_schema,
+    with_field_count,
+)
+from catalytics.sources.scratch import scratch_folder
+
+# Where a record comes from. The counter rises by one from each record of a block to the next.
+_ORIGIN = {
+    "file_path": "_metadata.file_path",
+    "block": "_metadata.file_block_start",
+    "counter": "monotonically_increasing_id()",
+}
 
 
 @dataclass(frozen=True)
@@ -30,7 +44,7 @@ class ExportOptions:
     """
 
     null_spellings: Sequence[str] = NULL_SPELLINGS
-    split_above_bytes: int = 1 << 30
+    split_above_bytes: int = 512 << 20
 
 
 class Export:
@@ -44,7 +58,7 @@ class Export:
     @cached_property
     def indexed(self) -> bool:
         """Whether the records start with a row index. A header of any other layout is refused."""
-        header = self._lines().first()
+        header = self._lines.first()
         if header is None:
             raise files.MissingInputError("CSV file with a header", self.path)
         names = header.value.rstrip("\r").replace('"', "").split(",")
@@ -52,77 +66,85 @@ class Export:
             raise ValueError(f"the header in {self.path} does not name the track fields: {names}")
         return len(names) > len(TRACK_FIELDS)
 
-    def read(self) -> DataFrame:
-        """Every record, as ``parse_fields`` returns it, with the name of its file."""
-        names = list(LISTING_FIELDS if self.indexed else TRACK_FIELDS)
-        is_large = F.col("_metadata.file_size") > self.options.split_above_bytes
-        origin = {
-            "file_path": F.col("_metadata.file_path"),
-            "block": F.col("_metadata.file_block_start"),
-            "counter": F.monotonically_increasing_id(),
-        }
-        small = self._csv(self.spark.read, names).where(~is_large)
-        fields = _as_fields(small.withColumns(origin), names)
-        large = self._lines().where(is_large)
-        if not large.isEmpty():
-            joined = join_lines(large.withColumns(origin))
-            fields = fields.unionByName(records.split_records(joined, names))
-        return self._parse(fields)
+    @contextmanager
+    def records(self, reread: bool = False) -> Iterator[DataFrame]:
+        """Every record, as ``parse_fields`` returns it, with its ``file_name``.
+
+        If the block will ``reread`` the records, they are parsed once into Parquet that lasts as
+        long as the block. Without an index, ``row_no`` numbers the records through all files in the
+        order of their names, and ``place`` numbers them within their file; both count from 1.
+        """
+        parsed = self._parse()
+        if self.indexed and not reread:
+            yield self._with_file_name(parsed)
+            return
+        with scratch_folder(self.spark, "export") as scratch:
+            folder = files.join(scratch, "records")
+            parsed.write.parquet(folder)
+            staged = self._with_file_name(self.spark.read.schema(parsed.schema).parquet(folder))
+            yield staged if self.indexed else _numbered(staged)
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The records of the files that arrive in the folder, as a stream. They need the index."""
         names = list(LISTING_FIELDS)
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A late file keeps its old modification time and must not be ignored for it.
-        arrived = self._csv(reader.option("maxFileAge", "36500d"), names)
-        return self._parse(_as_fields(arrived.select("*", "_metadata.file_path"), names))
-
-    def stage(self, folder: str) -> DataFrame:
-        """Parse the export once, into Parquet in a new ``folder``, for steps that read it again.
-
-        Without an index, ``row_no`` numbers the records through all files in the order of their
-        names, and ``place`` numbers them within their file; both count from 1.
-        """
-        parsed = self.read().withColumn("record", F.when(records.is_faulty(), F.col("record")))
-        parsed.write.parquet(folder)
-        staged = self.spark.read.schema(parsed.schema).parquet(folder)
-        return staged if self.indexed else _numbered(staged)
+        arrived = self._csv(files.watcher(self.spark, files_per_batch), names)
+        fields = with_field_count(arrived.select("*", "_metadata.file_path"), names)
+        return self._with_file_name(parse_fields(fields, self.options.null_spellings))
 
+    @cached_property
     def _lines(self) -> DataFrame:
         return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
 
     def _csv(self, reader: DataFrameReader | DataStreamReader, names: Sequence[str]) -> DataFrame:
         return (
-            reader.schema(records.text_schema(names))
-            .options(header=True, multiLine=True, recursiveFileLookup=True, **records.CSV_OPTIONS)
+            reader.schema(text_schema(names))
+            .options(header=True, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS)
             .csv(self.path)
         )
 
-    def _parse(self, fields: DataFrame) -> DataFrame:
-        named = fields.withColumn("file_name", self._file_name(F.col("file_path")))
-        return records.parse_fields(named, self.options.null_spellings)
+    def _parse(self) -> DataFrame:
+        names = list(LISTING_FIELDS if self.indexed else TRACK_FIELDS)
+        is_large = f"_metadata.file_size > {self.options.split_above_bytes}"
+        small = self._csv(self.spark.read, names).where(f"NOT {is_large}")
+        parts = [with_field_count(small.withColumns(exprs(**_ORIGIN)), names)]
+        large = self._lines.where(is_large)
+        if not large.isEmpty():
+            parts.append(split_records(join_lines(large.withColumns(exprs(**_ORIGIN))), names))
+        return stacked(parse_fields(fields, self.options.null_spellings) for fields in parts)
 
-    def _file_name(self, uri: Column) -> Column:
-        """The entry of the export's folder that a file's URI lies in."""
+    def _with_file_name(self, records: DataFrame) -> DataFrame:
+        """Name the entry of the export's folder that each record's ``file_path`` lies in."""
         depth = files.folder_depth(self.spark, self.path)
-        entry = F.regexp_extract(uri, rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)", 1)
-        return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+        pattern = rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)"
+        entry = _unescaped(f"regexp_extract(file_path, {literal(pattern)})")
+        partition = _unescaped("split_part(_entry, '=', 2)")
+        return (
+            records.withColumns(exprs(_entry=entry))
+            .withColumns(exprs(file_name=f"if(startswith(_entry, 'file_name='), {partition}, _entry)"))
+            .drop("_entry")
+        )
 
 
-def _as_fields(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The reader keeps the text of misshapen records only; the others are written out again."""
-    rewritten = F.to_csv(F.struct(*names), records.QUOTING | _VERBATIM)
-    text = F.coalesce(records.MISSHAPEN, rewritten)
-    return records.with_field_count(parsed.withColumn("record", text), names)
+def _unescaped(text: str) -> str:
+    """Undo the percent escapes in a part of a path, where a plus sign is no blank."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 def _numbered(staged: DataFrame) -> DataFrame:
-    block = ["file_name", "file_path", "block"]
-    numbered = staged
-    for name, by, run in (("row_no", [], block), ("place", block[:1], block[1:])):
-        offsets = run_offsets(staged, by, run, "counter")
-        numbered = numbered.join(offsets, block)
-        numbered = numbered.withColumn(name, F.col("counter") + F.col("offset")).drop("offset")
-    return numbered
+    """Turn the counters into numbers. Only one row per block of a file is ever sorted."""
+    in_order = "ORDER BY file_name, length(file_path), file_path, block"
+    shifts = (
+        staged.groupBy("file_name", "file_path", "block")
+        .agg(*named(size="count(*)", highest="max(counter)"))
+        .selectExpr(
+            "file_path",
+            "block",
+            f"sum(size) OVER ({in_order}) - highest AS export_shift",
+            f"sum(size) OVER (PARTITION BY file_name {in_order}) - highest AS file_shift",
+        )
+    )
+    return (
+        staged.join(shifts, ["file_path", "block"])
+        .withColumns(exprs(row_no="counter + export_shift", place="counter + file_shift"))
+        .drop("export_shift", "file_shift")
+    )

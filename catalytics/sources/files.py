@@ -3,6 +3,7 @@
 import posixpath
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 join = posixpath.join
 
@@ -39,6 +40,12 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.globStatus(location) or ())
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files at or anywhere below a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getFileCount()
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How far below the root of its file system a folder lies; for a file, its folder."""
     system, location = locate(spark, path)
@@ -53,3 +60,19 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    system, location = locate(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def watcher(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for files that arrive in a folder, which ignores none for being old."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -2,13 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from catalytics.operators.grids import literal_rows
+from catalytics.functions.sql import exprs
 from catalytics.operators.joins import join_null_safe
-from catalytics.schema import ddl
-from catalytics.sources.tables import Commit, Table
+from catalytics.sources.tables import Table
+from catalytics.sources.versions import Commit
 
 # The number of updates after which they are folded into one copy of the table.
 COMPACT_AFTER = 32
@@ -24,28 +23,24 @@ class KeyedTable:
         fields: Mapping[str, str],
         key: str,
         partition_by: Sequence[str] = (),
-        compact_after: int = COMPACT_AFTER,
     ):
         self.columns = list(fields)
         self.key = key
-        self.compact_after = compact_after
-        self._fields = {**fields, "_update": "bigint", "_present": "boolean"}
-        self.log = Table(spark, path, ddl(self._fields), partition_by)
+        logged = {**fields, "_update": "bigint", "_present": "boolean"}
+        self.log = Table(spark, path, logged, partition_by)
 
-    def upsert(
-        self, rows: DataFrame, number: int | None = None, present: Column | bool = True
-    ) -> None:
+    def upsert(self, rows: DataFrame, number: int | None = None, present: str = "true") -> None:
         """Store ``rows`` in place of those with the same keys, once per ``number``.
 
-        A row for which ``present`` is false withdraws its key.
+        A row that fails the condition ``present`` withdraws its key.
         """
         live = self.log.live()
         if number is None:
             number = live[-1].number + 1 if live else 0
-        if len(live) > self.compact_after and live[-1].number < number:
+        if len(live) > COMPACT_AFTER and live[-1].number < number:
             self.log.replace(self._state(live), live[-1].number)
-        update = F.lit(number).cast("bigint").alias("_update")
-        self.log.append(rows.select(*self.columns, update, F.lit(present).alias("_present")), number)
+        update = rows.selectExpr(*self.columns, f"{number}L AS _update", f"{present} AS _present")
+        self.log.append(update, number)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first update."""
@@ -53,21 +48,18 @@ class KeyedTable:
 
     def lookup(self, keys: DataFrame, before: int) -> DataFrame:
         """The rows that were stored under the keys of a frame before update number ``before``."""
-        logged = self._logged(self.log.live(before))
-        wanted = join_null_safe(logged, keys.select(self.key), [self.key], "left_semi")
+        logged = self.log.read(self.log.live(before))
+        wanted = join_null_safe(logged, keys.select(self.key).distinct(), [self.key], "left_semi")
         return self._newest(wanted).select(self.columns)
 
-    def _logged(self, commits: Sequence[Commit]) -> DataFrame:
-        return self.log.read(commits) if commits else literal_rows(self.log.spark, [], self._fields)
-
     def _newest(self, logged: DataFrame) -> DataFrame:
-        recency = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_update")))
-        return logged.withColumn("_age", recency).where("_age = 1 AND _present").drop("_age")
+        age = exprs(_age=f"rank() OVER (PARTITION BY {self.key} ORDER BY _update DESC)")
+        return logged.withColumns(age).where("_age = 1 AND _present").drop("_age")
 
     def _state(self, commits: Sequence[Commit]) -> DataFrame:
         """Only the updates are ranked; the compacted copy merely sheds the keys that they hold."""
         if not commits or not commits[0].replaces:
-            return self._newest(self._logged(commits))
-        base, updates = self._logged(commits[:1]), self._logged(commits[1:])
+            return self._newest(self.log.read(commits))
+        base, updates = self.log.read(commits[:1]), self.log.read(commits[1:])
         untouched = join_null_safe(base, updates.select(self.key), [self.key], "left_anti")
         return untouched.unionByName(self._newest(updates))

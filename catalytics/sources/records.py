@@ -1,27 +1,34 @@
 """CSV records of an export: from text to fields, and from fields to typed, validated listings.
 
-A frame of *fields* has one text column per field of the header, ``field_count`` and the text of
-the ``record``. Files, streams and tables of records all arrive at that shape, and share the rest.
+A frame of *fields* has one text column per field of the header and ``field_count``. Files, streams
+and tables of records all arrive at that shape, and share the rest.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalytics.functions.parsing import NULL_SPELLINGS, count_fields, is_missing, parse_value
-from catalytics.functions.reshape import all_that_hold, first_that_holds
-from catalytics.schema import LISTING_FIELDS, ddl
+from catalytics.functions.sql import all_that_hold, any_of, exprs, first_that_holds
+from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS, ddl
+
+# The header of an export with and without the unnamed row index.
+PLAIN_HEADER = ",".join(TRACK_FIELDS)
+INDEXED_HEADER = f",{PLAIN_HEADER}"
 
 # Spark's CSV parser puts the text of a record here if it has too many or too few fields.
 MISSHAPEN = "_misshapen"
 
-# RFC 4180 quoting: a quote is escaped by doubling it, and a backslash is an ordinary character.
-QUOTING = {"quote": '"', "escape": '"'}
-CSV_OPTIONS = {**QUOTING, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISSHAPEN}
-
-# The faults that leave no way to tell which value belongs to which field.
-UNUSABLE = ("bad_index", "too_many_fields")
+# RFC 4180: a quote is escaped by doubling it, and backslashes and blanks are ordinary characters.
+CSV_OPTIONS = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MISSHAPEN,
+}
 
 
 def text_schema(names: Sequence[str]) -> str:
@@ -30,56 +37,67 @@ def text_schema(names: Sequence[str]) -> str:
 
 
 def with_field_count(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``field_count`` to the parser's output. Only misshapen records need counting."""
-    count = F.coalesce(count_fields(F.col(MISSHAPEN)), F.lit(len(names)))
-    return parsed.withColumn("field_count", count).drop(MISSHAPEN)
+    """Add ``field_count`` and ``is_listing`` to the parser's output.
+
+    Headers and notes are no listings, and neither is a record with too many fields, in which there
+    is no telling which value belongs to which.
+    """
+    if "row_no" in names:
+        is_data = f"{parse_value('row_no', 'bigint')} IS NOT NULL"
+    else:
+        is_data = "NOT track_id <=> 'track_id'"
+    return parsed.selectExpr(
+        "*",
+        f"coalesce({count_fields(MISSHAPEN)}, {len(names)}) AS field_count",
+        f"field_count <= {len(names)} AND {is_data} AS is_listing",
+    )
 
 
 def split_records(records: DataFrame, names: Sequence[str] = tuple(LISTING_FIELDS)) -> DataFrame:
     """The fields of a frame with one CSV ``record`` per row. Empty records are left out."""
     fields = F.from_csv("record", text_schema(names), CSV_OPTIONS)
     # Behind a generator, later filters cannot be rewritten into parsing the record again.
-    parsed = records.where(F.col("record") != "").select("*", F.inline(F.array(fields)))
+    parsed = records.where("record != ''").select("*", F.inline(F.array(fields)))
     return with_field_count(parsed, names)
 
 
 def parse_fields(fields: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
-    """Type every field, and say in ``reason`` and ``bad_columns`` what is wrong with a record.
+    """Type every field, and say what is wrong with a record.
 
     Absent, null-spelled and unparsable fields become null and leave the others intact. ``reason``
-    is the first of bad_index, too_many_fields, too_few_fields and bad_value that applies, or null.
+    is the first of bad_index, too_many_fields, too_few_fields and bad_value that applies; it is
+    null for sound records and repeated headers. ``bad_columns`` names the bad values, and a faulty
+    record keeps its text in ``record``.
     """
     kinds = {name: kind for name, kind in LISTING_FIELDS.items() if name in fields.columns}
-    typed = [name for name, kind in kinds.items() if kind != "string"]
-    written = fields.withColumns(
-        {name: F.when(~is_missing(F.col(name), null_spellings), F.col(name)) for name in kinds}
-    )
-    parsed = written.withColumns(
-        {f"_had_{name}": F.col(name).isNotNull() for name in typed}
-        | {name: parse_value(F.col(name), kinds[name]) for name in typed}
-    )
-    spoiled = {name: F.col(f"_had_{name}") & F.col(name).isNull() for name in typed}
+    texts = {name: f"_text_{name}" for name in kinds}
+    values, spoiled = {}, {}
+    for name, text in texts.items():
+        missing = is_missing(text, null_spellings)
+        if kinds[name] == "string":
+            values[name] = f"if({missing}, NULL, {text})"
+        else:
+            values[name] = parse_value(text, kinds[name])
+            spoiled[name] = f"{name} IS NULL AND NOT {missing}"
     reason = first_that_holds(
         {
-            "bad_index": F.col("row_no").isNull() if "row_no" in kinds else F.lit(False),
-            "too_many_fields": F.col("field_count") > len(kinds),
-            "too_few_fields": F.col("field_count") < len(kinds),
-            "bad_value": first_that_holds(spoiled).isNotNull(),
+            None: f"{texts['track_id']} = 'track_id'",
+            "bad_index": "row_no IS NULL" if "row_no" in kinds else "false",
+            "too_many_fields": f"field_count > {len(kinds)}",
+            "too_few_fields": f"field_count < {len(kinds)}",
+            "bad_value": any_of(spoiled.values()),
         }
     )
-    bad_columns = F.when(F.col("reason") == "bad_value", all_that_hold(spoiled)).otherwise(F.array())
+    bad_columns = f"if(reason = 'bad_value', {all_that_hold(spoiled)}, array())"
+    # The file reader keeps the text of misshapen records only; the others are written out again.
+    rewritten = F.coalesce(MISSHAPEN, F.to_csv(F.struct(*texts.values()), CSV_OPTIONS))
+    record = F.col("record") if "record" in fields.columns else rewritten
     return (
-        parsed.withColumn("reason", reason)
-        .withColumn("bad_columns", bad_columns)
-        .drop(*(f"_had_{name}" for name in typed))
+        fields.withColumnsRenamed(texts)
+        .withColumns(exprs(**values))
+        .withColumns(exprs(reason=reason))
+        .withColumns(
+            {"bad_columns": F.expr(bad_columns), "record": F.when(F.isnotnull("reason"), record)}
+        )
+        .drop(MISSHAPEN, *texts.values())
     )
-
-
-def is_listing() -> Column:
-    """Whether a parsed record holds a listing, as opposed to a header, a note or shifted fields."""
-    return F.col("reason").isNull() | ~F.col("reason").isin(*UNUSABLE)
-
-
-def is_faulty() -> Column:
-    """Whether a parsed record belongs in quarantine. Repeated headers are no fault."""
-    return F.col("reason").isNotNull() & ~F.col("track_id").eqNullSafe("track_id")

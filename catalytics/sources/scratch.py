@@ -55,3 +55,12 @@ def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a reliable checkpoint, for the steps that read it repeatedly."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for one block of work. Its lineage stays, to recompute it."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

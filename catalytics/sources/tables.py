@@ -1,124 +1,78 @@
-"""Parquet tables whose every change is all or nothing.
+"""Stored tables: Parquet in a versioned folder, so that no reader ever sees half a write."""
 
-Each write goes to a new folder inside the table and counts once a marker file appears beside
-that folder. A job that is stopped therefore leaves the old table, a reader keeps the state it
-opened, and a table can be replaced by a query over itself. Nothing is ever deleted;
-``Table.superseded`` names the folders that a retention policy may remove. A table has one writer
-at a time.
-"""
-
-import uuid
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from catalytics.operators.grids import literal_rows, stacked
+from catalytics.schema import ddl
 from catalytics.session import side_by_side
 from catalytics.sources import files
+from catalytics.sources.versions import Commit, VersionedFolder
 
-_MARKER = ".done"
-
-
-class Commit(NamedTuple):
-    """One finished write, which either replaces all earlier rows or adds to them."""
-
-    number: int
-    replaces: bool
-    name: str
 
-
-class Table:
-    """A table at a path. A declared ``schema`` saves reading it from the files."""
+class Table(VersionedFolder):
+    """One table. Declaring its ``fields`` saves reading the schema from the files."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str | None = None,
+        fields: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
     ):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
+        super().__init__(spark, path)
+        self.fields = fields
         self.partition_by = list(partition_by)
 
-    def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        found = []
-        for marker in files.children(self.spark, self.path, f"commit-*{_MARKER}"):
-            _, number, kind, _ = marker.split("-")
-            found.append(Commit(int(number), kind == "replace", marker.removesuffix(_MARKER)))
-        return sorted(found)
-
-    def live(self, before: int | None = None) -> list[Commit]:
-        """The writes that make up the table now, or that did before write number ``before``."""
-        commits = [c for c in self.commits() if before is None or c.number < before]
-        start = max((place for place, c in enumerate(commits) if c.replaces), default=0)
-        return commits[start:]
-
-    def was_begun(self) -> bool:
-        """Whether any write was ever started here, finished or not."""
-        return bool(files.children(self.spark, self.path, "commit-*"))
-
-    def version(self) -> str:
-        """A name for the current state that changes with every write."""
-        return self._current()[-1].name
-
-    def superseded(self) -> list[str]:
-        """The folders and markers of writes that a later replacement has made unnecessary."""
-        live = self.live()
-        names = [c.name for c in self.commits() if c < live[0]] if live else []
-        return [files.join(self.path, name + end) for name in names for end in (_MARKER, "")]
-
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
-        """The rows of the given writes; by default the table as it is now."""
-        return self._scan(commits or self._current(), self.schema)
+        """The table as it is now, or the rows of the given writes."""
+        if commits is None:
+            commits = self.current()
+        if not commits:
+            return literal_rows(self.spark, [], self.fields)
+        return self._scan(commits, self.fields and ddl(self.fields))
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as written.
-
-        A write with a ``number`` happens only once, which lets a stream replay a batch safely.
-        """
-        return self._commit(rows, number, replaces=True)
+        """Make ``rows`` the whole table, once per ``number``, and return them as written."""
+        return self._write(rows, True, number)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add ``rows`` to the table and return them as written; see ``replace`` for ``number``."""
-        return self._commit(rows, number, replaces=False)
-
-    def _current(self) -> list[Commit]:
-        live = self.live()
-        if not live:
-            raise files.MissingInputError("stored table", self.path)
-        return live
-
-    def _commit(self, rows: DataFrame, number: int | None, replaces: bool) -> DataFrame:
-        commits = self.commits()
-        if number is None:
-            number = commits[-1].number + 1 if commits else 0
-        commit = next((c for c in commits if (c.number, c.replaces) == (number, replaces)), None)
-        if commit is None:
-            kind = "replace" if replaces else "append"
-            commit = Commit(number, replaces, f"commit-{number:08d}-{kind}-{uuid.uuid4().hex[:12]}")
-            folder = files.join(self.path, commit.name)
-            rows.write.parquet(folder, partitionBy=self.partition_by or None)
-            files.write_text(self.spark, folder + _MARKER)
-        return self._scan([commit], rows.schema)
-
-    def _scan(self, commits: Sequence[Commit], schema) -> DataFrame:
+        """Add ``rows`` to the table, once per ``number``, and return them as written."""
+        return self._write(rows, False, number)
+
+    def _write(self, rows: DataFrame, replaces: bool, number: int | None) -> DataFrame:
+        write = partial(rows.write.parquet, partitionBy=self.partition_by or None)
+        return self._scan([self.commit(write, replaces, number)], rows.schema)
+
+    def _scan(self, commits: Sequence[Commit], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
-        folders = [files.join(self.path, commit.name) for commit in commits]
-        if self.partition_by:
-            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
-        return reader.parquet(*folders)
-
-
-def replace_tables(
-    spark: SparkSession, folder: str, frames: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """Replace several tables of a folder side by side and return each as written."""
-    writes = [
-        partial(Table(spark, files.join(folder, name)).replace, rows)
-        for name, rows in frames.items()
-    ]
-    return dict(zip(frames, side_by_side(spark, writes)))
+        folders = [commit.folder for commit in commits]
+        # Spark discovers partitions below one root only.
+        return stacked(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
+
+
+class TableSet(VersionedFolder):
+    """Named tables that are replaced together, so that they always stem from the same run."""
+
+    def replace(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write the frames side by side and return each as written."""
+
+        def write(folder: str) -> None:
+            side_by_side(
+                self.spark,
+                (partial(frames[name].write.parquet, files.join(folder, name)) for name in frames),
+            )
+
+        folder = self.commit(write).folder
+        return {
+            name: self.spark.read.schema(rows.schema).parquet(files.join(folder, name))
+            for name, rows in frames.items()
+        }
+
+    def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The named tables of the last finished run."""
+        folder = self.current()[-1].folder
+        return {name: self.spark.read.parquet(files.join(folder, name)) for name in names}
