@@ -1,0 +1,43 @@
+"""The feed as a stream: Parquet files of messages that arrive in a folder."""
+
+import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from catalytics.schema import FEED_FIELDS, ddl
+from catalytics.sources import files
+from catalytics.sources.datasets import read_parquet
+from catalytics.sources.scratch import scratch_folder
+
+# The number of batches in which stored history is replayed.
+REPLAY_BATCHES = 3
+
+
+def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The messages in the files that are in a folder or arrive there later."""
+    reader = files.watcher(spark, files_per_batch).schema(ddl(FEED_FIELDS))
+    return reader.parquet(files.require(spark, folder, "feed folder"))
+
+
+def replay_size(spark: SparkSession, path: str, batches: int = REPLAY_BATCHES) -> int:
+    """The files per batch that take a stream through the files at a path in about ``batches``."""
+    return max(round(files.count_files(spark, path) / batches), 1)
+
+
+@contextmanager
+def replayed_feed(
+    spark: SparkSession, path: str, batches: int = REPLAY_BATCHES
+) -> Iterator[DataFrame]:
+    """A stored feed as a stream of several batches, for one block of work.
+
+    A feed of many files is read where it lies; one of too few is first copied into smaller files.
+    """
+    stored = read_parquet(spark, path, FEED_FIELDS)
+    with scratch_folder(spark, "replay") as scratch:
+        if files.count_files(spark, path) < batches:
+            path = files.join(scratch, "feed")
+            rows_per_file = math.ceil(stored.count() / batches)
+            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        yield watch_feed(spark, path, replay_size(spark, path, batches))
