@@ -7,7 +7,7 @@ chart gets ten boxes and the points beyond their fences.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalytics.functions.sql import exprs, first_that_holds, named
+from catalytics.functions.sql import exprs, first_that_holds, literal, named
 from catalytics.operators.quantiles import distribution, exact_quantiles
 
 # The columns that get a box per class, and how many box heights lie between a box and its fences.
@@ -16,29 +16,36 @@ FENCE = 1.5
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-_BOX = ["is_hit", "feature"]
+# A box is told by its class and its column's place in BOXED: numbers are far cheaper to group by.
+_BOX = ["is_hit", "place"]
+_FEATURE = f"{literal(BOXED)}[place]"
 
 
 class BoxPlots:
-    """The boxes of a catalogue. Its values are counted and ranked once for both tables."""
+    """The boxes of a catalogue. Its values are counted and ranked once for both tables.
 
-    def __init__(self, tracks: DataFrame):
-        self._values = tracks.unpivot(["track_id", "is_hit"], list(BOXED), "feature", "value")
+    ``method`` is the rule for the quartiles; see ``exact_quantiles``.
+    """
+
+    def __init__(self, tracks: DataFrame, method: str = "hazen"):
+        cells = f"posexplode(array({', '.join(BOXED)})) AS (place, value)"
+        self._values = tracks.selectExpr("track_id", "is_hit", cells)
         self._distribution = distribution(self._values, _BOX)
-        self._quartiles = exact_quantiles(self._distribution, _BOX, QUARTILES)
+        self._quartiles = exact_quantiles(self._distribution, _BOX, QUARTILES, method)
 
     def summary(self) -> DataFrame:
         """Size, quartiles, whiskers and number of outliers of each box."""
+        measures = {
+            "whisker_low": "min(if(side IS NULL, value, NULL))",
+            "whisker_high": "max(if(side IS NULL, value, NULL))",
+            "outliers": "sum(if(side IS NULL, 0, copies))",
+        }
+        names = named(feature=_FEATURE, title=f"initcap({_FEATURE})")
         return (
             self._with_side(self._distribution)
-            .groupBy(*_BOX, *named(title="initcap(feature)"), "n", *QUARTILES)
-            .agg(
-                *named(
-                    whisker_low="min(if(side IS NULL, value, NULL))",
-                    whisker_high="max(if(side IS NULL, value, NULL))",
-                    outliers="sum(if(side IS NULL, 0, copies))",
-                )
-            )
+            .groupBy(*_BOX, "n", *QUARTILES)
+            .agg(*named(**measures))
+            .select("is_hit", *names, "n", *QUARTILES, *measures)
         )
 
     def outliers(self) -> DataFrame:
@@ -46,7 +53,7 @@ class BoxPlots:
         return (
             self._with_side(self._values)
             .where("side IS NOT NULL AND track_id IS NOT NULL")
-            .select("track_id", "feature", "is_hit", "value", "side")
+            .selectExpr("track_id", f"{_FEATURE} AS feature", "is_hit", "value", "side")
         )
 
     def _with_side(self, values: DataFrame) -> DataFrame:

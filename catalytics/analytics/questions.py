@@ -50,7 +50,7 @@ def explicit_vs_clean(tracks: DataFrame) -> DataFrame:
 
 
 def hit_feature_profile(tracks: DataFrame) -> DataFrame:
-    """Question 3: which audio features separate hits from the rest? One row per class and feature."""
+    """Question 3: which audio features separate hits from the rest? Class means in long form."""
     scores = as_rows(
         {"feature": literal(name), "score": f"round({mean(name)}, 3)"} for name in UNIT_FEATURES
     )
@@ -104,12 +104,12 @@ def popularity_histogram(tracks: DataFrame, bins: int = 50) -> DataFrame:
 
 def popularity_buckets(tracks: DataFrame) -> DataFrame:
     """Question 6: the number of songs in each labelled range of popularity, even if it is 0."""
+
+    def songs(low: int, high: int) -> str:
+        return f"coalesce(sum(if(popularity >= {low} AND popularity <= {high}, n_rows, 0)), 0)"
+
     buckets = as_rows(
-        {
-            "bucket_no": number,
-            "bucket": literal(f"{low}-{high}"),
-            "total_tracks": f"coalesce(sum(n_rows) FILTER (WHERE popularity >= {low} AND popularity <= {high}), 0)",
-        }
+        {"bucket_no": number, "bucket": literal(f"{low}-{high}"), "total_tracks": songs(low, high)}
         for number, (low, high) in enumerate(POPULARITY_RANGES, 1)
     )
     return tally(tracks, "popularity").selectExpr(buckets)

@@ -66,8 +66,9 @@ def frequent_artists(tracks: DataFrame, error: float = 0.001) -> DataFrame:
         tracks.selectExpr("artists", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
         .groupBy("merge_group")
         .agg(*named(size="count(*)", sketch=f"approx_top_k_accumulate(artists, {capacity})"))
+        # Combining no sketches is an error; with a constant key, no input makes no group.
+        .groupBy(F.lit("all"))
         .agg(*named(size="sum(size)", sketch=f"approx_top_k_combine(sketch, {capacity})"))
-        .where("size > 0")
         .selectExpr("size", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"count > 1.5 * {literal(error)} * size")
         .selectExpr("item AS artists", "count AS approx_tracks", "size AS catalogue_tracks")

@@ -117,7 +117,7 @@ def region_bubbles(tracks: DataFrame, others: int = 15) -> DataFrame:
 
 
 def region_metric_means(bubbles: DataFrame) -> DataFrame:
-    """Each metric averaged over a region's compared genres, which count alike whatever their size."""
+    """Each metric averaged over a region's compared genres; large and small count alike."""
     return (
         bubbles.unpivot("region", list(COMPARED_METRICS), "metric", "value")
         .groupBy("region", "metric")

@@ -108,7 +108,9 @@ def genres_of_all_listings(listings: DataFrame) -> DataFrame:
     """Genres with each track counted wherever it is listed, beside the load's one-genre count."""
     # Faulty listings stay under a null genre for now, since one of them may be a track's first.
     in_genre = (
-        rules.standardise(listings.where("track_id IS NOT NULL").withColumns(exprs(sound=rules.IS_SOUND)))
+        listings.where("track_id IS NOT NULL")
+        .withColumns(exprs(sound=rules.IS_SOUND))
+        .transform(rules.standardise)
         .groupBy("track_id", *named(genre="if(sound, track_genre, NULL)"))
         .agg(
             *named(

@@ -15,7 +15,7 @@ _NOTATIONS = {"booleans": parsing.BOOLEAN, "integers": parsing.INTEGER, "decimal
 _KINDS = ("nulls", *_NOTATIONS, "texts")
 
 
-def _distinct_values(listings: DataFrame, kinds: Sequence[str], value: str, **facts: str) -> DataFrame:
+def _distinct(listings: DataFrame, kinds: Sequence[str], value: str, **facts: str) -> DataFrame:
     """One row per field of the given kinds and distinct value, with ``facts`` about that value.
 
     ``value`` is a template that brings those fields to one type without losing anything.
@@ -41,9 +41,9 @@ def column_profile(listings: DataFrame) -> DataFrame:
         {"column_name": "string", "copies": "bigint", "present": "boolean"},
     )
     values = [
-        _distinct_values(listings, ["string"], "{}", length="length(value)"),
-        _distinct_values(listings, ["double"], nan_to_null("{}"), number="value"),
-        _distinct_values(listings, ["int", "bigint", "boolean"], "bigint({})", number="double(value)"),
+        _distinct(listings, ["string"], "{}", length="length(value)"),
+        _distinct(listings, ["double"], nan_to_null("{}"), number="value"),
+        _distinct(listings, ["int", "bigint", "boolean"], "bigint({})", number="double(value)"),
     ]
     measures = named(
         total_rows="sum(copies)",

@@ -8,7 +8,7 @@ def nan_to_null(value: str) -> str:
 
 def clip(value: str, low: int, high: int) -> str:
     """Limit a value to a range. Unlike ``least`` and ``greatest``, this leaves null as null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"
 
 
 def minutes(milliseconds: str) -> str:

@@ -120,9 +120,10 @@ def classification_report(scores: DataFrame) -> DataFrame:
     return _cells(scores).selectExpr("model_name", lines)
 
 
-def roc_curves(scores: DataFrame) -> DataFrame:
-    """Each model's exact ROC curve, and the diagonal that guessing would give."""
-    curves = roc.curve(_counted(scores), ["model_name"]).selectExpr(
+def roc_curves(scores: DataFrame, corners_only: bool = False) -> DataFrame:
+    """Each model's exact ROC curve or just its corners, and the diagonal that guessing gives."""
+    trace = roc.corners if corners_only else roc.curve
+    curves = trace(_counted(scores), ["model_name"]).selectExpr(
         "model_name", "false AS is_chance", "point", "threshold", "fpr", "tpr"
     )
     diagonal = [(CHANCE, True, end, None, end, end) for end in (0, 1)]
@@ -135,9 +136,10 @@ def threshold_sweep(scores: DataFrame, steps: int = 20) -> DataFrame:
     A row is counted once, in the bin of the first threshold that it does not exceed.
     """
     nearest = f"rint(probability * {steps})"
+    first_not_exceeded = f"int({nearest}) + int(probability > {nearest} / {steps})"
     binned = (
         _counted(scores)
-        .groupBy("model_name", *named(bin=f"int({nearest}) + int(probability > {nearest} / {steps})"))
+        .groupBy("model_name", *named(bin=first_not_exceeded))
         .agg(*named(hits="count_if(is_hit = 1)", non_hits="count_if(is_hit = 0)"))
     )
     model = "PARTITION BY model_name"

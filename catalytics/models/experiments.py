@@ -27,15 +27,12 @@ def holdout_predictions(
 
 def cross_validate_logistic(rows: DataFrame, folds: int = 5) -> DataFrame:
     """Accuracy and AUC on each stratified fold, of a logistic model fitted to the other folds."""
-    rows = with_fold(rows, folds)
-
-    def held_out_scores(fold: int) -> DataFrame:
-        model = LogisticModel.fit(rows.where(f"fold != {fold}"))
-        scored = model.score(rows.where(f"fold = {fold}"))
-        return scored.selectExpr(f"{fold - 1} AS bin", "is_hit", "probability")
-
-    fits = (partial(held_out_scores, fold) for fold in range(1, folds + 1))
-    measured = quality(stacked(side_by_side(rows.sparkSession, fits)), ["bin"]).select(
+    rows = with_fold(rows, folds).withColumns(exprs(bin="fold - 1"))
+    fits = (partial(LogisticModel.fit, rows.where(f"bin != {held}")) for held in range(folds))
+    models = enumerate(side_by_side(rows.sparkSession, fits))
+    by_own_model = " ".join(f"WHEN {held} THEN {model.probability()}" for held, model in models)
+    scores = rows.withColumns(exprs(probability=f"CASE bin {by_own_model} END"))
+    measured = quality(scores, ["bin"]).select(
         "bin", *named(test_rows="scored_rows", test_hits="hits"), "accuracy", "auc"
     )
     return (
@@ -46,7 +43,9 @@ def cross_validate_logistic(rows: DataFrame, folds: int = 5) -> DataFrame:
 
 
 def search_forest_depth(
-    rows: DataFrame, depths: Sequence[int] = (5, 10, 15), settings: ForestSettings = ForestSettings()
+    rows: DataFrame,
+    depths: Sequence[int] = (5, 10, 15),
+    settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """The AUC of forests of several depths on the same split; the best on the test rows is marked.
 
@@ -56,8 +55,8 @@ def search_forest_depth(
 
     def scores_at(depth: int) -> DataFrame:
         forest = Forest.fit(rows.where(IS_TRAIN), replace(settings, max_depth=depth))
-        scored = forest.score(rows)
-        return materialise(scored.selectExpr(f"{depth} AS max_depth", "split", "is_hit", "probability"))
+        scored = forest.score(rows).withColumns(exprs(max_depth=str(depth)))
+        return materialise(scored.select("max_depth", "split", "is_hit", "probability"))
 
     measured = quality(stacked(map(scores_at, depths)), ["max_depth", "split"])
     every_depth = literal_rows(spark, [[depth] for depth in depths], {"max_depth": "int"})

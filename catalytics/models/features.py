@@ -3,7 +3,7 @@
 Popularity is never a feature: the label is made from it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -48,10 +48,11 @@ def with_fold(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
 
 @dataclass(frozen=True)
 class Scaler:
-    """The mean and population standard deviation of each feature; 0 for a constant one."""
+    """The mean and population standard deviation of each feature, learned from some ``rows``."""
 
     means: tuple[float, ...]
     deviations: tuple[float, ...]
+    rows: int | None = field(default=None, compare=False)
 
     @classmethod
     def fit(cls, train: DataFrame) -> "Scaler":
@@ -62,7 +63,8 @@ class Scaler:
             f" array(coalesce(min({name}), 0D), 0D))"
             for name in MODEL_FEATURES
         )
-        return cls(*zip(*train.selectExpr(*statistics).first()))
+        rows, *features = train.selectExpr("count(*)", *statistics).first()
+        return cls(*zip(*features), rows)
 
     def scaled(self) -> list[str]:
         """The standardised features. A constant one is only centred."""

@@ -132,7 +132,8 @@ class Forest:
         """The forest that was last saved at a path."""
         folder = VersionedFolder(spark, path).current()[-1].folder
         paths = (files.join(folder, name) for name in files.children(spark, folder, "grove-*"))
-        return cls(side_by_side(spark, (partial(RandomForestRegressionModel.load, p) for p in paths)))
+        loads = (partial(RandomForestRegressionModel.load, path) for path in paths)
+        return cls(side_by_side(spark, loads))
 
 
 def _arranged(rows: DataFrame, tasks: int) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, literal
 from catalytics.models.evaluation import with_prediction
-from catalytics.models.features import Scaler, class_balance
+from catalytics.models.features import Scaler
 from catalytics.operators.grids import literal_rows
 from catalytics.schema import MODEL_FEATURES
-from catalytics.session import side_by_side
 from catalytics.sources.tables import Table
 
 MAX_ITERATIONS = 500
@@ -25,7 +24,7 @@ _TERM_FIELDS = {"term": "string", "mean": "double", "sd": "double", "coefficient
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. It is 43 numbers, so it scores as plain arithmetic and is saved as a table."""
+    """A fitted model: a few numbers, which score as plain arithmetic and are saved as a table."""
 
     scaler: Scaler
     coefficients: tuple[float, ...]
@@ -37,15 +36,14 @@ class LogisticModel:
 
         Rows of one class only, or none, yield a model that is certain: its intercept is infinite.
         """
-        scaler, (rows, hit_rate) = side_by_side(
-            train.sparkSession, [lambda: Scaler.fit(train), class_balance(train).first]
-        )
-        if hit_rate in (None, 0, 1):
-            return cls(scaler, (0.0,) * len(MODEL_FEATURES), math.inf if hit_rate else -math.inf)
+        scaler = Scaler.fit(train)
+        if not scaler.rows:
+            return cls(scaler, (0.0,) * len(MODEL_FEATURES), -math.inf)
         solver = LogisticRegression(
             labelCol="is_hit",
+            family="binomial",
             # MLlib averages the loss over the rows, so the penalty must shrink alike.
-            regParam=penalty / rows,
+            regParam=penalty / scaler.rows,
             standardization=False,
             maxIter=MAX_ITERATIONS,
             tol=TOLERANCE,
@@ -59,11 +57,15 @@ class LogisticModel:
         """Whether there was anything to learn."""
         return math.isfinite(self.intercept)
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to a table or a stream; null without a feature."""
+    def probability(self) -> str:
+        """The chance of a hit as an expression; null for a row that lacks a feature."""
         terms = (f"{literal(c)} * {x}" for c, x in zip(self.coefficients, self.scaler.scaled()))
         log_odds = " + ".join([literal(self.intercept), *terms])
-        return with_prediction(rows, f"1 / (1 + exp(-({log_odds})))")
+        return f"1 / (1 + exp(-({log_odds})))"
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``predicted`` to a table or a stream."""
+        return with_prediction(rows, self.probability())
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """Each feature's scaling, its coefficient, and what one more deviation does to the odds."""

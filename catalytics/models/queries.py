@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalytics.models import evaluation, experiments, features
+from catalytics.models import diagnostics, evaluation, experiments, features
 from catalytics.models.features import FEATURE_ARRAY, IS_TRAIN, Scaler, with_split
 from catalytics.models.forest import Forest
 from catalytics.models.logistic import LogisticModel
@@ -18,6 +18,16 @@ def modelling_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir).selectExpr("track_id", f"{FEATURE_ARRAY} AS features", "is_hit")
 
 
+def incomplete_track_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tracks each missing input keeps from the models, and how often they are hits."""
+    return diagnostics.missing_inputs(read_tracks(spark, data_dir))
+
+
+def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature ranks hits all by itself: the mark that a model has to beat."""
+    return diagnostics.single_feature_auc(_rows(spark, data_dir))
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 80/20 split that keeps the share of hits in both sets."""
     return with_split(_rows(spark, data_dir)).select("track_id", "is_hit", "split")
@@ -77,6 +87,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.roc_curves(read_scores(spark, data_dir))
 
 
+def roc_curve_corners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curves without the points on straight stretches, which a chart does not need."""
+    return evaluation.roc_curves(read_scores(spark, data_dir), corners_only=True)
+
+
 def model_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged models compared by accuracy, exact AUC, precision, recall and F1."""
     return evaluation.scoreboard(read_scores(spark, data_dir))

@@ -20,21 +20,48 @@ def _by_score(scores: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:
     return scores.groupBy(*by, "probability").agg(*named(**_CLASS_SIZES, **counts))
 
 
+def _steps(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The stretch of the curve that each distinct score adds, from its ``tail`` to its ``head``."""
+    head = (
+        "struct(running_points AS point, probability AS threshold,"
+        " running_non_hits / total_non_hits AS fpr, running_hits / total_hits AS tpr)"
+    )
+    tail = (
+        "struct(running_points - 1 AS point, double(NULL) AS threshold,"
+        " (running_non_hits - non_hits) / total_non_hits AS fpr,"
+        " (running_hits - hits) / total_hits AS tpr)"
+    )
+    counts = _by_score(scores, by).withColumns(exprs(points="1L"))
+    return (
+        running_totals(counts, by, [F.desc("probability")], ["points", *_CLASS_SIZES])
+        .where("total_hits > 0 AND total_non_hits > 0")
+        .select(*by, *named(tail=tail, head=head, steepness="hits / (hits + non_hits)"))
+    )
+
+
 def curve(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """One ``point`` per distinct score from the highest, after point 0 at the origin.
 
     Groups that lack a class have no curve.
     """
-    steps = _by_score(scores, by).withColumns(exprs(points="1L"))
-    here = (
-        "struct(running_points AS point, probability AS threshold,"
-        " running_non_hits / total_non_hits AS fpr, running_hits / total_hits AS tpr)"
-    )
-    origin = "struct(0L AS point, double(NULL) AS threshold, 0D AS fpr, 0D AS tpr)"
+    points = "if(tail.point = 0, array(tail, head), array(head))"
+    return _steps(scores, by).selectExpr(*by, f"inline({points})")
+
+
+def corners(scores: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ends of the ``curve`` and the points at which it turns, which draw the same line."""
     return (
-        running_totals(steps, by, [F.desc("probability")], ["points", *_CLASS_SIZES])
-        .where("total_hits > 0 AND total_non_hits > 0")
-        .selectExpr(*by, f"inline(if(running_points = 1, array({origin}, {here}), array({here})))")
+        _steps(scores, by)
+        .selectExpr(*by, "steepness", "inline(array(tail, head))")
+        .groupBy(*by, "point", "fpr", "tpr")
+        .agg(
+            *named(
+                threshold="max(threshold)",
+                is_straight="count(*) = 2 AND min(steepness) = max(steepness)",
+            )
+        )
+        .where("NOT is_straight")
+        .select(*by, "point", "threshold", "fpr", "tpr")
     )
 
 
@@ -74,8 +101,8 @@ def area(scores: DataFrame, by: Sequence[str], **counts: str) -> DataFrame:
 def approximate_area(scores: DataFrame, by: Sequence[str], error: float = 0.001) -> DataFrame:
     """Each group's exact class sizes and its ``approx_auc``, from one scan and no ranking of rows.
 
-    Each class is stood in for by evenly spaced quantiles from a sketch. That moves no rank by more
-    than half a step plus the sketch's error, wherever the scores crowd, and the area by no more than
+    Evenly spaced quantiles from a sketch stand in for each class. Wherever the scores crowd, that
+    moves no rank by more than half a step plus the sketch's error, and the area by no more than
     this for each of the two classes.
     """
     steps, accuracy = math.ceil(2 / error), math.ceil(5 / error)
@@ -88,4 +115,5 @@ def approximate_area(scores: DataFrame, by: Sequence[str], error: float = 0.001)
     )
     sizes = {f"class_{c}": f"sum(if(step = 0 AND is_hit = {c}, size, 0))" for c in (0, 1)}
     merged = _merge_ranges(_with_ties(_by_score(stand_ins, by, **sizes)), by, "probability")
-    return _with_auc(merged).select(*by, *named(hits="class_1", non_hits="class_0", approx_auc="auc"))
+    measures = named(hits="class_1", non_hits="class_0", approx_auc="auc")
+    return _with_auc(merged).select(*by, *measures)

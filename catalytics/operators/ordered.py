@@ -59,7 +59,7 @@ def number_rows(frame: DataFrame, order: Keys) -> DataFrame:
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Keys, amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``running_<amount>``, which includes the row itself, and the group's ``total_<amount>``."""
+    """Add ``running_<amount>``, the row's own included, and its group's ``total_<amount>``."""
     slices = materialise(sliced(frame, [*by, *order]))
     earlier = rows_before(by, [SLICE])
     everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from catalytics.functions.sql import literal, named
 from catalytics.operators.ordered import running_totals
 
+# Where the p-quantile of n sorted values lies, counted from 1. Between two it is interpolated.
+POSITIONS = {"hazen": "{n} * {p} + 0.5", "linear": "({n} - 1) * {p} + 1"}
+
 
 def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each distinct ``value`` of a group with its ``copies``, and their running and grand total."""
@@ -15,20 +18,20 @@ def distribution(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def exact_quantiles(
-    ranked: DataFrame, by: Sequence[str], quantiles: Mapping[str, float]
+    ranked: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], method: str = "hazen"
 ) -> DataFrame:
     """The size ``n`` and the named quantiles of each group of a ``distribution``.
 
-    The p-quantile lies at position n * p + 0.5 of the sorted values, limited to 1..n and
-    interpolated linearly (Hazen's rule, which box plots use). Spark's ``percentile`` follows
-    another rule and gathers all distinct values of a group in one buffer.
+    ``method`` is one of ``POSITIONS``. Spark's own ``percentile`` follows the linear one, but
+    gathers all distinct values of a group in one buffer.
     """
 
     def value_at(rank: str) -> str:
         return f"min(if(running_copies >= {rank}, value, NULL))"
 
     def quantile(share: float) -> str:
-        place = f"least(greatest(total_copies * {literal(share)} + 0.5, 1), total_copies)"
+        position = POSITIONS[method].format(n="total_copies", p=literal(share))
+        place = f"least(greatest({position}, 1), total_copies)"
         below, above = value_at(f"floor({place})"), value_at(f"ceil({place})")
         return f"{below} + ({above} - {below}) * max({place} % 1)"
 

@@ -58,7 +58,7 @@ def summarise_days(tracks: DataFrame, feed: DataFrame, days: Sequence[date]) ->
     )
     amounts = {"total_tracks": "1", "points": "state.popularity", "hits": "state.is_hit"}
     in_order = "OVER (PARTITION BY track_genre ORDER BY day)"
-    holds_on = f"filter({literal(days)}, d -> d >= day AND (next_change IS NULL OR d < next_change))"
+    holds_on = f"filter({literal(days)}, d -> d >= day AND (next_day IS NULL OR d < next_day))"
     return (
         opening.union(_changes(tracks, feed, min(days), max(days)))
         .groupBy("state.track_genre", "day")
@@ -66,7 +66,7 @@ def summarise_days(tracks: DataFrame, feed: DataFrame, days: Sequence[date]) ->
         .withColumns(
             exprs(
                 **{name: f"sum({name}) {in_order}" for name in amounts},
-                next_change=f"lead(day) {in_order}",
+                next_day=f"lead(day) {in_order}",
             )
         )
         .where("total_tracks > 0")

@@ -1,13 +1,13 @@
 """The model job: train the baseline and the forest, and compare them on held-out tracks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from catalytics.functions.sql import literal
 from catalytics.models import evaluation
 from catalytics.models.features import IS_TEST, IS_TRAIN, class_balance, modelling_rows, with_split
 from catalytics.models.forest import Forest, ForestSettings
 from catalytics.models.logistic import LogisticModel
-from catalytics.operators.grids import stacked
+from catalytics.operators.grids import literal_rows, stacked
 from catalytics.session import side_by_side
 from catalytics.sources.datasets import open_catalogue
 from catalytics.sources.scratch import materialise
@@ -39,23 +39,27 @@ def compare_models(
             for name, model in {LOGISTIC: logistic, FOREST: forest}.items()
         )
     )
-    metrics = evaluation.quality(scores, ["model_name"]).selectExpr(
-        "model_name",
-        f"bigint({balance.modelling_rows}) AS modelling_rows",
-        f"double({literal(balance.hit_rate)}) AS hit_rate",
-        "scored_rows AS test_rows",
-        *evaluation.CELLS,
-        "accuracy",
-        "auc",
-        "precision",
-        "recall",
-        "f1",
-    )
     tables = {
-        METRICS: metrics,
+        METRICS: _metrics(scores, balance),
         "confusion_matrices": evaluation.confusion_matrix(scores),
         "classification_reports": evaluation.classification_report(scores),
         "roc_curves": evaluation.roc_curves(scores),
         "feature_importances": forest.importances(spark),
     }
     return TableSet(spark, output).replace(tables)[METRICS]
+
+
+def _metrics(scores: DataFrame, balance: Row) -> DataFrame:
+    """One row per model, even if the catalogue is too small for any track to be held out."""
+    models = literal_rows(
+        scores.sparkSession,
+        [(name, *balance) for name in (LOGISTIC, FOREST)],
+        {"model_name": "string", "modelling_rows": "bigint", "hit_rate": "double"},
+    )
+    weighted = ["precision", "recall", "f1"]
+    return (
+        models.join(evaluation.quality(scores, ["model_name"]), "model_name", "left")
+        .withColumnRenamed("scored_rows", "test_rows")
+        .select(*models.columns, "test_rows", *evaluation.CELLS, "accuracy", "auc", *weighted)
+        .fillna(0, ["test_rows", *evaluation.CELLS, *weighted])
+    )

@@ -59,6 +59,6 @@ def check_export(
 ) -> DataFrame:
     """Write the report that loading a CSV export would give, without loading it, and return it."""
     export = Export(spark, export_path, options)
-    with export.records() as records:
-        write_report(spark, path, build_report(records.where("is_listing"), export.indexed))
+    with export.listings() as listings:
+        write_report(spark, path, build_report(listings, export.indexed))
     return read_report(spark, path)

@@ -55,7 +55,7 @@ def _overview(answers: Mapping[str, DataFrame]) -> DataFrame:
             .unpivot(["question", "item"], [*means, "total_tracks"], "measure", "value")
         )
 
-    profile = answers["q3_hit_feature_profile"].selectExpr(
-        "'q3' AS question", "string(is_hit) AS item", "'avg_' || feature AS measure", "score AS value"
+    profile = answers["q3_hit_feature_profile"].select(
+        *named(question="'q3'", item="string(is_hit)", measure="'avg_' || feature", value="score")
     )
     return stacked([*map(in_long_form, _ITEMS), profile])

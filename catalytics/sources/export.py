@@ -58,10 +58,7 @@ class Export:
     @cached_property
     def indexed(self) -> bool:
         """Whether the records start with a row index. A header of any other layout is refused."""
-        header = self._lines.first()
-        if header is None:
-            raise files.MissingInputError("CSV file with a header", self.path)
-        names = header.value.rstrip("\r").replace('"', "").split(",")
+        names = self._header.rstrip("\r").replace('"', "").split(",")
         if list(TRACK_FIELDS) not in (names, names[1:]):
             raise ValueError(f"the header in {self.path} does not name the track fields: {names}")
         return len(names) > len(TRACK_FIELDS)
@@ -84,6 +81,12 @@ class Export:
             staged = self._with_file_name(self.spark.read.schema(parsed.schema).parquet(folder))
             yield staged if self.indexed else _numbered(staged)
 
+    @contextmanager
+    def listings(self) -> Iterator[DataFrame]:
+        """The records that hold a listing, for a block that reads them once."""
+        with self.records() as records:
+            yield records.where("is_listing")
+
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """The records of the files that arrive in the folder, as a stream. They need the index."""
         names = list(LISTING_FIELDS)
@@ -95,6 +98,13 @@ class Export:
     def _lines(self) -> DataFrame:
         return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
 
+    @cached_property
+    def _header(self) -> str:
+        first_line = self._lines.first()
+        if first_line is None:
+            raise files.MissingInputError("CSV file with a header", self.path)
+        return first_line.value
+
     def _csv(self, reader: DataFrameReader | DataStreamReader, names: Sequence[str]) -> DataFrame:
         return (
             reader.schema(text_schema(names))
@@ -104,12 +114,13 @@ class Export:
 
     def _parse(self) -> DataFrame:
         names = list(LISTING_FIELDS if self.indexed else TRACK_FIELDS)
-        is_large = f"_metadata.file_size > {self.options.split_above_bytes}"
-        small = self._csv(self.spark.read, names).where(f"NOT {is_large}")
-        parts = [with_field_count(small.withColumns(exprs(**_ORIGIN)), names)]
-        large = self._lines.where(is_large)
-        if not large.isEmpty():
-            parts.append(split_records(join_lines(large.withColumns(exprs(**_ORIGIN))), names))
+        # Spark's CSV reader would change Windows line breaks inside quoted fields.
+        limit = 0 if self._header.endswith("\r") else self.options.split_above_bytes
+        whole = self._csv(self.spark.read, names).where(f"_metadata.file_size <= {limit}")
+        parts = [with_field_count(whole.withColumns(exprs(**_ORIGIN)), names)]
+        lines = self._lines.where(f"_metadata.file_size > {limit}")
+        if not lines.isEmpty():
+            parts.append(split_records(join_lines(lines.withColumns(exprs(**_ORIGIN))), names))
         return stacked(parse_fields(fields, self.options.null_spellings) for fields in parts)
 
     def _with_file_name(self, records: DataFrame) -> DataFrame:
@@ -118,11 +129,8 @@ class Export:
         pattern = rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)"
         entry = _unescaped(f"regexp_extract(file_path, {literal(pattern)})")
         partition = _unescaped("split_part(_entry, '=', 2)")
-        return (
-            records.withColumns(exprs(_entry=entry))
-            .withColumns(exprs(file_name=f"if(startswith(_entry, 'file_name='), {partition}, _entry)"))
-            .drop("_entry")
-        )
+        name = f"if(startswith(_entry, 'file_name='), {partition}, _entry)"
+        return records.select("*", *named(_entry=entry, file_name=name)).drop("_entry")
 
 
 def _unescaped(text: str) -> str:

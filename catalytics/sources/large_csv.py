@@ -14,8 +14,8 @@ _BLOCK = ["file_path", "block"]
 def join_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of CSV files together into records.
 
-    ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises within the block
-    and the line's ``value``. The result has ``record`` in its place, without header and blank
+    ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises within the
+    block and the line's ``value``. The result has ``record`` in its place, without header and blank
     records, and a counter without gaps. Quotes must occur only in quoted fields.
     """
     value = F.col("value")

@@ -3,7 +3,6 @@
 What is kept there outlives any executor, so losing one never forces a job to start over.
 """
 
-import re
 import tempfile
 import threading
 import uuid
@@ -26,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get(SETTING, None) or in_use
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
             folder = tempfile.mkdtemp(prefix="catalytics-")
         if not in_use:

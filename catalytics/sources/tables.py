@@ -50,8 +50,10 @@ class Table(VersionedFolder):
     def _scan(self, commits: Sequence[Commit], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         folders = [commit.folder for commit in commits]
-        # Spark discovers partitions below one root only.
-        return stacked(map(reader.parquet, folders)) if self.partition_by else reader.parquet(*folders)
+        if self.partition_by:
+            # Spark discovers partitions below one root only.
+            return stacked(map(reader.parquet, folders))
+        return reader.parquet(*folders)
 
 
 class TableSet(VersionedFolder):

@@ -14,6 +14,9 @@ from catalytics.sources.scratch import scratch_folder
 # The number of batches in which stored history is replayed.
 REPLAY_BATCHES = 3
 
+# A copied file is not made smaller than this merely to occupy another core.
+_MIN_ROWS_PER_FILE = 25_000
+
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The messages in the files that are in a folder or arrive there later."""
@@ -38,6 +41,8 @@ def replayed_feed(
     with scratch_folder(spark, "replay") as scratch:
         if files.count_files(spark, path) < batches:
             path = files.join(scratch, "feed")
-            rows_per_file = math.ceil(stored.count() / batches)
+            batch_rows = stored.count() / batches
+            tasks = min(batch_rows // _MIN_ROWS_PER_FILE, spark.sparkContext.defaultParallelism)
+            rows_per_file = math.ceil(batch_rows / max(tasks, 1))
             stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         yield watch_feed(spark, path, replay_size(spark, path, batches))

@@ -13,6 +13,9 @@ from catalytics.streaming.updates import Totals, replacements
 
 KEPT = "kept"
 
+# What the ledger must know about a track's first listing.
+_ENTRY = {"row_no": "bigint", "file_name": "string", "outcome": "string"}
+
 
 class FeedIngest(StreamJob):
     """Keeps the cleaned first message of each track.
@@ -47,7 +50,7 @@ class FolderLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        fields = {"row_no": "bigint", "file_name": "string", "outcome": "string", **CATALOGUE_FIELDS}
+        fields = _ENTRY | CATALOGUE_FIELDS
         self.firsts = KeyedTable(spark, self.path("first_listings"), fields, "track_id")
         counts = dict.fromkeys(["data_records", *rules.RULES, KEPT], "bigint")
         duplicates = " - ".join(["data_records", *rules.FAULTS, KEPT])
@@ -64,12 +67,13 @@ class FolderLoad(StreamJob):
         return rules.standardise(listings).selectExpr(*self.firsts.columns)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        stored = self.firsts.lookup(batch, number).select("track_id", "row_no", "file_name", "outcome")
+        stored = self.firsts.lookup(batch, number).select("track_id", *_ENTRY)
         moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
         with cached(replacements(stored, batch, "track_id", ["row_no"])) as changes:
             self.firsts.upsert(changes.where("sign = 1"), number)
             arrived = batch.selectExpr("file_name", "1 AS data_records")
-            self.ledger.add(stacked([arrived, changes.select("file_name", *named(**moves))]), number)
+            moved = changes.select("file_name", *named(**moves))
+            self.ledger.add(stacked([arrived, moved]), number)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

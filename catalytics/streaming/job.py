@@ -13,7 +13,7 @@ class StreamJob(ABC):
     """A stream whose batches update tables in ``folder``.
 
     A job that is started again on the same folder resumes. Spark then repeats the batch that was
-    cut short, and since every write carries its batch's number, those that had finished are skipped.
+    cut short. Every write carries its batch's number, so those that had finished are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

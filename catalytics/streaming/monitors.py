@@ -122,7 +122,8 @@ class HitCrossings(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         affected = self._affected(self.readings.append(batch, number))
         linked = with_previous(affected, ["track_id"], ["observed_at", "feed_id"], ["popularity"])
-        was_hit, is_hit = (f"{p} >= {HIT_POPULARITY}" for p in ("previous_popularity", "popularity"))
+        was_hit = f"previous_popularity >= {HIT_POPULARITY}"
+        is_hit = f"popularity >= {HIT_POPULARITY}"
         direction = first_that_holds(
             {"up": f"{is_hit} AND NOT {was_hit}", "down": f"{was_hit} AND NOT {is_hit}"}
         )

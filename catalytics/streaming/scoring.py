@@ -26,7 +26,7 @@ class HitScoring(StreamJob):
         self.scores = Table(spark, self.path("scores"), SCORED_FIELDS)
 
     def train(self, tracks: DataFrame) -> None:
-        """Fit and save the model, unless there is one: all scores in a folder stem from the same."""
+        """Fit and save the model, unless the folder has the one that its scores stem from."""
         if not Table(self.spark, self.model_path).live():
             LogisticModel.fit(modelling_rows(tracks)).save(self.spark, self.model_path)
 

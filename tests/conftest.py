@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from catalytics.session import build_session
+from tests import odd_rows
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +43,11 @@ def sample(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory):
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_rows.TABLES)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -61,7 +61,7 @@ def track(track_id, **changes):
 
 
 def message(feed_id, track_id, hour=0, delay=0, **changes):
-    """A row of the feed, read ``hour`` hours after the start and received ``delay`` seconds later."""
+    """A row of the feed, read at an ``hour`` after the start and received ``delay`` seconds on."""
     observed = START + timedelta(hours=hour)
     times = {"observed_at": observed, "received_at": observed + timedelta(seconds=delay)}
     return {**SOUND_TRACK, "feed_id": feed_id, "track_id": track_id, **times, **changes}
