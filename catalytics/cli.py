@@ -25,8 +25,8 @@ from catalytics.sources.datasets import catalogue_table, open_catalogue, read_pa
 from catalytics.sources.export import Export
 from catalytics.sources.tables import Table
 from catalytics.streaming import queries as stream_queries
-from catalytics.streaming.feed import watch_feed
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
+from catalytics.streaming.inputs import watch_feed
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
 

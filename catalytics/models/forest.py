@@ -20,22 +20,23 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalytics.functions.sql import exprs
+from catalytics.functions.sql import exprs, named
 from catalytics.models.evaluation import with_prediction
 from catalytics.models.features import HAS_FEATURES, SEED
-from catalytics.operators.grids import literal_rows
+from catalytics.operators.grids import literal_rows, stacked
 from catalytics.operators.ranking import top
 from catalytics.schema import MODEL_FEATURES, UNIT_FEATURES
-from catalytics.session import side_by_side
+from catalytics.session import shuffle_partitions, side_by_side
 from catalytics.sources import files
 from catalytics.sources.scratch import materialise
 from catalytics.sources.versions import VersionedFolder
 
 # Every task sends a histogram per tree node, however few rows it has, so tasks must not be tiny.
-MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 100_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 _VECTOR = "_features"
+_VOTE = "_vote"
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class ForestSettings:
             RandomForestRegressor(
                 featuresCol=_VECTOR,
                 labelCol="is_hit",
-                predictionCol=f"_grove_{grove}",
+                predictionCol=_VOTE,
                 numTrees=len(range(grove, self.trees, self.groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=math.ceil(self.min_split_rows / 2),
@@ -83,25 +84,40 @@ class Forest:
         spark, rows = train.sparkSession, train.count()
         if not rows:
             return cls([])
-        tasks = max(
-            min(math.ceil(rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-            math.ceil(rows / MAX_ROWS_PER_TASK),
-        )
-        # Bootstrap draws follow the order of the rows, which a retried task must find unchanged.
-        examples = materialise(_arranged(train, tasks).select(_VECTOR, "is_hit"))
+        cores = math.ceil(spark.sparkContext.defaultParallelism / settings.groves)
+        tasks = max(min(rows // MIN_ROWS_PER_TASK, 2 * cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+        # Bootstrap draws follow the order of the rows, so it must be the same in every run and
+        # retry. Tracks that sound alike are put together: they update the same few histograms.
+        sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
+        arranged = train.repartition(tasks, "track_id").sortWithinPartitions(*sound, "track_id")
+        examples = materialise(_with_vector(arranged).select(_VECTOR, "is_hit"))
         return cls(side_by_side(spark, (partial(e.fit, examples) for e in settings.estimators())))
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted``; both are null for a row that lacks a feature."""
-        spark = rows.sparkSession
-        shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        scored = _arranged(rows, max(shuffle_partitions, spark.sparkContext.defaultParallelism))
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        votes = " + ".join(["0D", *(f"{trees} * {column}" for column, trees in sizes.items())])
-        probability = f"if({HAS_FEATURES}, ({votes}) / {sum(sizes.values()) or 1}, NULL)"
-        return with_prediction(scored, probability).drop(_VECTOR, *sizes)
+    def score(self, tracks: DataFrame) -> DataFrame:
+        """Add ``probability`` and ``predicted`` to one row per track; null without all features.
+
+        The groves vote one after the other on all rows of a task, which keeps their trees in the
+        processor's cache, and the votes are then added up by track.
+        """
+        if not self.groves:
+            return with_prediction(tracks, f"if({HAS_FEATURES}, 0D, NULL)")
+        spark = tracks.sparkSession
+        # A row takes so long that even a small input deserves every core.
+        tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        spread = tracks.repartition(tasks, "track_id")
+        ballots = _with_vector(spread).withColumns(exprs(_complete=HAS_FEATURES))
+
+        def votes_of(grove: RandomForestRegressionModel) -> DataFrame:
+            return grove.transform(ballots).withColumn("_trees", F.lit(grove.getNumTrees))
+
+        carried = {name: f"first({name})" for name in tracks.columns if name != "track_id"}
+        mean_vote = f"sum(if(_complete, _trees * {_VOTE}, NULL)) / sum(_trees)"
+        voted = (
+            stacked(side_by_side(spark, (partial(votes_of, grove) for grove in self.groves)))
+            .groupBy("track_id")
+            .agg(*named(**carried, probability=mean_vote))
+        )
+        return with_prediction(voted, "probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the impurity decrease, the top five marked."""
@@ -136,16 +152,6 @@ class Forest:
         return cls(side_by_side(spark, loads))
 
 
-def _arranged(rows: DataFrame, tasks: int) -> DataFrame:
-    """The rows spread evenly over tasks, with their feature vector and in a repeatable order.
-
-    Tracks that sound alike follow each other. They take the same branches, which are then still in
-    the processor's cache.
-    """
-    sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
+def _with_vector(rows: DataFrame) -> DataFrame:
     values = ", ".join(f"coalesce({name}, 0D)" for name in MODEL_FEATURES)
-    return (
-        rows.repartition(tasks, "track_id")
-        .sortWithinPartitions(*sound, "track_id")
-        .withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
-    )
+    return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))

@@ -46,6 +46,12 @@ def count_files(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the files at or anywhere below a path."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """How far below the root of its file system a folder lies; for a file, its folder."""
     system, location = locate(spark, path)

@@ -29,10 +29,13 @@ class KeyedTable:
         logged = {**fields, "_update": "bigint", "_present": "boolean"}
         self.log = Table(spark, path, logged, partition_by)
 
-    def upsert(self, rows: DataFrame, number: int | None = None, present: str = "true") -> None:
+    def upsert(
+        self, rows: DataFrame, number: int | None = None, present: str = "true"
+    ) -> DataFrame:
         """Store ``rows`` in place of those with the same keys, once per ``number``.
 
-        A row that fails the condition ``present`` withdraws its key.
+        A row that fails the condition ``present`` only withdraws its key's earlier rows. The update
+        is returned as written, with ``sign`` -1 on such rows and 1 on the others.
         """
         live = self.log.live()
         if number is None:
@@ -40,7 +43,8 @@ class KeyedTable:
         if len(live) > COMPACT_AFTER and live[-1].number < number:
             self.log.replace(self._state(live), live[-1].number)
         update = rows.selectExpr(*self.columns, f"{number}L AS _update", f"{present} AS _present")
-        self.log.append(update, number)
+        written = self.log.append(update, number)
+        return written.selectExpr(*self.columns, "if(_present, 1, -1) AS sign")
 
     def read(self) -> DataFrame:
         """The current rows; none before the first update."""

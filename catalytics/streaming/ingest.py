@@ -7,9 +7,8 @@ from catalytics.functions.sql import exprs, literal, named
 from catalytics.operators.grids import stacked
 from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
 from catalytics.sources.keyed import KeyedTable
-from catalytics.sources.scratch import cached
 from catalytics.streaming.job import StreamJob
-from catalytics.streaming.updates import Totals, replacements
+from catalytics.streaming.updates import Totals, keep_first
 
 KEPT = "kept"
 
@@ -67,13 +66,10 @@ class FolderLoad(StreamJob):
         return rules.standardise(listings).selectExpr(*self.firsts.columns)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        stored = self.firsts.lookup(batch, number).select("track_id", *_ENTRY)
+        changes = keep_first(self.firsts, batch, ["row_no"], number, recall=["track_id", *_ENTRY])
         moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
-        with cached(replacements(stored, batch, "track_id", ["row_no"])) as changes:
-            self.firsts.upsert(changes.where("sign = 1"), number)
-            arrived = batch.selectExpr("file_name", "1 AS data_records")
-            moved = changes.select("file_name", *named(**moves))
-            self.ledger.add(stacked([arrived, moved]), number)
+        arrived = batch.selectExpr("file_name", "1 AS data_records")
+        self.ledger.add(stacked([arrived, changes.select("file_name", *named(**moves))]), number)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from catalytics.session import shuffling_into
 from catalytics.sources import files
 from catalytics.sources.scratch import cached
 
@@ -32,21 +33,28 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table after the batches so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` so often, such as '1 minute', or else stop once caught up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` so often, such as '1 minute', or else stop once caught up.
+
+        The first start fixes the ``partitions`` of the stream's state, by default to the session's
+        number of shuffle partitions. Spark never adapts them, and saves each in every batch.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
-            .start()
         )
+        with shuffling_into(self.spark, partitions):
+            return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Work through all that has arrived, and return the result."""
-        self.start(stream).awaitTermination()
+        self.start(stream, partitions=partitions).awaitTermination()
         return self.result()
 
     def path(self, name: str) -> str:

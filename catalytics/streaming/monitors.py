@@ -11,10 +11,9 @@ from catalytics.operators.ordered import with_previous
 from catalytics.operators.ranking import first_per_group
 from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS, HIT_POPULARITY
 from catalytics.sources.keyed import KeyedTable
-from catalytics.sources.scratch import cached
 from catalytics.sources.tables import Table
 from catalytics.streaming.job import StreamJob
-from catalytics.streaming.updates import Totals, first_arrivals, replacements
+from catalytics.streaming.updates import Totals, first_arrivals, keep_first
 
 # A message is late if it arrives more than this long after its values were read.
 LATE_AFTER_SECONDS = 3600
@@ -59,10 +58,8 @@ class LiveGenreSummary(StreamJob):
             **{f"n_{name}": f"nvl2({name}, sign, 0)" for name in self._AVERAGED},
             **{f"sum_{name}": f"CAST(sign * {name} AS decimal(38, 18))" for name in self._AVERAGED},
         )
-        stored = self.latest.lookup(batch, number)
-        with cached(replacements(stored, batch, "track_id", rules.latest_first())) as changes:
-            self.latest.upsert(changes.where("sign = 1"), number)
-            self.summary.add(changes.select("track_genre", *amounts), number)
+        changes = keep_first(self.latest, batch, rules.latest_first(), number, self.latest.columns)
+        self.summary.add(changes.select("track_genre", *amounts), number)
 
     def result(self) -> DataFrame:
         return self.summary.read().select("track_genre", "total_tracks", *GENRE_MEASURES)

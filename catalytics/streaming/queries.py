@@ -7,25 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.sources.archive import unpacked
 from catalytics.sources.datasets import dataset_path, read_records, read_tracks
-from catalytics.sources.export import Export
 from catalytics.sources.scratch import new_folder
-from catalytics.streaming.feed import replay_size, replayed_feed
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
+from catalytics.streaming.inputs import replay_export, replay_feed
 from catalytics.streaming.job import StreamJob
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
 
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
-    with replayed_feed(job.spark, dataset_path(data_dir, "track_feed")) as feed:
-        return job.catch_up(feed)
+    return replay_feed(job, dataset_path(data_dir, "track_feed"))
 
 
 def stream_csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's files as they arrive, and return the ledger of each file's records."""
     with unpacked(read_records(spark, data_dir)) as folder:
-        records = Export(spark, folder).watch(replay_size(spark, folder))
-        return FolderLoad(spark, new_folder(spark, "folder_load")).catch_up(records)
+        return replay_export(FolderLoad(spark, new_folder(spark, "folder_load")), folder)
 
 
 def stream_catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Ways to apply a batch without going over all earlier rows again."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.functions.sql import exprs, named
 from catalytics.operators.grids import stacked
 from catalytics.operators.ranking import Keys, first_per_group, top_per_group
+from catalytics.sources.keyed import KeyedTable
 from catalytics.sources.tables import Table
 
 
@@ -25,18 +26,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def replacements(stored: DataFrame, batch: DataFrame, key: str, order: Keys) -> DataFrame:
-    """What a batch changes in a table that holds the first row of each key in some order.
+def keep_first(
+    table: KeyedTable, batch: DataFrame, order: Keys, number: int, recall: Iterable[str]
+) -> DataFrame:
+    """Apply a batch to a table that holds each key's first row in some order; return the changes.
 
-    Rows that enter the table have ``sign`` 1, and the ``stored`` rows that they displace have -1.
-    Of two equal rows the stored one stays.
+    Rows that entered the table have ``sign`` 1. The rows that they displaced have -1, and only the
+    columns to ``recall``, which must include the key and the order. A stored row wins a tie.
     """
     rivals = [
-        stored.withColumns(exprs(sign="-1")),
-        first_per_group(batch, [key], order).withColumns(exprs(sign="1")),
+        table.lookup(batch, number).selectExpr(*recall, "false AS _is_new"),
+        first_per_group(batch, [table.key], order).selectExpr("*", "true AS _is_new"),
     ]
-    ranked = top_per_group(stacked(rivals), [key], [*order, "sign"], len(rivals))
-    return ranked.where("(sign = 1) = (position = 1)").drop("position")
+    ranked = top_per_group(stacked(rivals), [table.key], [*order, "_is_new"], len(rivals))
+    return table.upsert(ranked.where("_is_new = (position = 1)"), number, present="_is_new")
 
 
 class Totals:

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from catalytics.cleaning.rules import valid_readings
 from catalytics.plans.queries import catalogue_load
 from catalytics.schema import FEED_FIELDS
+from catalytics.session import shuffle_partitions
 from catalytics.sources import keyed
 from catalytics.sources.datasets import read_feed, read_tracks
 from catalytics.sources.export import Export
@@ -18,8 +19,8 @@ from catalytics.sources.records import INDEXED_HEADER
 from catalytics.sources.versions import VersionedFolder
 from catalytics.specs import spec_sql
 from catalytics.streaming import queries
-from catalytics.streaming.feed import replayed_feed, watch_feed
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
+from catalytics.streaming.inputs import replay_feed, watch_feed
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
 from tests import brute_force, odd_rows
@@ -124,8 +125,9 @@ def test_scoring_resumes_with_the_model_that_it_began_with(spark, odd, tiny, inb
 
 
 def test_a_stored_feed_is_replayed_whole_in_several_batches(spark, odd, tmp_path):
-    with replayed_feed(spark, f"{odd}/track_feed.parquet") as feed:
-        running = FeedIngest(spark, str(tmp_path)).start(feed)
-        running.awaitTermination()
-    sizes = [batch.numInputRows for batch in running.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == len(odd_rows.FEED)
+    job, sizes = HitCrossings(spark, str(tmp_path)), []
+    with patch.object(job, "store", lambda batch, _: sizes.append(batch.count())):
+        replay_feed(job, f"{odd}/track_feed.parquet")
+    assert len(sizes) == 3
+    assert sum(sizes) == valid_readings(read_feed(spark, odd)).distinct().count()
+    assert shuffle_partitions(spark) == 3
