@@ -41,9 +41,9 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
 
 
 def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files at or anywhere below a path."""
+    """The number of files at or anywhere below a path, without markers such as ``_SUCCESS``."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getFileCount()
+    return system.getContentSummary(location).getFileCount() - len(children(spark, path, "_*"))
 
 
 def count_bytes(spark: SparkSession, path: str) -> int:
