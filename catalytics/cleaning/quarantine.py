@@ -6,15 +6,13 @@ from catalytics.cleaning.audit import rejected_listings
 from catalytics.sources.tables import Table
 
 
-def quarantine_records(records: DataFrame, path: str, locator: str = "row_no") -> DataFrame:
-    """Replace the table at ``path`` with the faulty ones of the parsed records, and return it.
+def quarantine_records(faulty: DataFrame, path: str, locator: str = "row_no") -> DataFrame:
+    """Replace the table at ``path`` with the ``faulty_records`` of an export, and return it.
 
     ``locator`` is the column that tells where in the export a record stands.
     """
-    faulty = records.where("reason IS NOT NULL").select(
-        locator, "file_name", "reason", "field_count", "bad_columns", "record"
-    )
-    return Table(records.sparkSession, path).replace(faulty)
+    columns = [locator, "file_name", "reason", "field_count", "bad_columns", "record"]
+    return Table(faulty.sparkSession, path).replace(faulty.select(columns))
 
 
 def quarantine_listings(listings: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from catalytics.cleaning import audit, profile, rules
 from catalytics.cleaning.quarantine import quarantine_listings, quarantine_records
 from catalytics.schema import LISTING_FIELDS
 from catalytics.sources.datasets import read_listings, read_records
-from catalytics.sources.records import parse_fields, split_records
+from catalytics.sources.records import faulty_records, parse_fields, split_records
 from catalytics.sources.scratch import new_folder
 
 
@@ -21,8 +21,8 @@ def csv_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the CSV records that don't fit the schema, each with the reason."""
-    parsed = parse_fields(split_records(read_records(spark, data_dir)))
-    return quarantine_records(parsed, new_folder(spark, "quarantine"), locator="record_no")
+    faulty = faulty_records(parse_fields(split_records(read_records(spark, data_dir))))
+    return quarantine_records(faulty, new_folder(spark, "quarantine"), locator="record_no")
 
 
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:

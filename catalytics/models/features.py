@@ -66,13 +66,10 @@ class Scaler:
         rows, *features = train.selectExpr("count(*)", *statistics).first()
         return cls(*zip(*features), rows)
 
-    def scaled(self) -> list[str]:
-        """The standardised features. A constant one is only centred."""
-        return [
-            f"({name} - {literal(mean)}) / {literal(deviation or 1.0)}"
-            for name, mean, deviation in zip(MODEL_FEATURES, self.means, self.deviations)
-        ]
-
     def scaled_array(self) -> str:
-        """The standardised features as one array."""
-        return f"array({', '.join(self.scaled())})"
+        """The standardised features as an expression. A constant one is only centred."""
+        scaled = (
+            f"({name} - {literal(mean)}) * {literal(1 / (deviation or 1))}"
+            for name, mean, deviation in zip(MODEL_FEATURES, self.means, self.deviations)
+        )
+        return f"array({', '.join(scaled)})"

@@ -59,8 +59,11 @@ class LogisticModel:
 
     def probability(self) -> str:
         """The chance of a hit as an expression; null for a row that lacks a feature."""
-        terms = (f"{literal(c)} * {x}" for c, x in zip(self.coefficients, self.scaler.scaled()))
-        log_odds = " + ".join([literal(self.intercept), *terms])
+        # The scaling is folded into the weights, which leaves one product per feature and row.
+        weights = [c / (sd or 1) for c, sd in zip(self.coefficients, self.scaler.deviations)]
+        offset = self.intercept - sum(w * mean for w, mean in zip(weights, self.scaler.means))
+        terms = (f"{literal(weight)} * {name}" for weight, name in zip(weights, MODEL_FEATURES))
+        log_odds = " + ".join([literal(offset), *terms])
         return f"1 / (1 + exp(-({log_odds})))"
 
     def score(self, rows: DataFrame) -> DataFrame:

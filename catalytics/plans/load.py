@@ -10,6 +10,7 @@ from catalytics.schema import CATALOGUE_FIELDS
 from catalytics.session import side_by_side
 from catalytics.sources import files
 from catalytics.sources.export import Export, ExportOptions
+from catalytics.sources.records import faulty_records
 from catalytics.sources.tables import Table
 
 # What a load leaves in the store.
@@ -54,12 +55,13 @@ def load_catalogue(
 
     with export.records(reread=True) as records:
         listings = records.where("is_listing")
+        faulty = faulty_records(records, options.null_spellings)
         tracks, report, _ = side_by_side(
             spark,
             [
                 lambda: store_tracks(listings),
                 lambda: build_report(listings, export.indexed),
-                lambda: quarantine_records(records, files.join(store, QUARANTINE)),
+                lambda: quarantine_records(faulty, files.join(store, QUARANTINE)),
             ],
         )
     write_report(spark, files.join(store, REPORT), report)

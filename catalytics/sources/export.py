@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from catalytics.functions.parsing import NULL_SPELLINGS
-from catalytics.functions.sql import exprs, literal, named
+from catalytics.functions.sql import exprs, named
 from catalytics.operators.grids import stacked
 from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS
 from catalytics.sources import files
@@ -126,16 +126,18 @@ class Export:
     def _with_file_name(self, records: DataFrame) -> DataFrame:
         """Name the entry of the export's folder that each record's ``file_path`` lies in."""
         depth = files.folder_depth(self.spark, self.path)
-        pattern = rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/([^/]+)"
-        entry = _unescaped(f"regexp_extract(file_path, {literal(pattern)})")
-        partition = _unescaped("split_part(_entry, '=', 2)")
-        name = f"if(startswith(_entry, 'file_name='), {partition}, _entry)"
-        return records.select("*", *named(_entry=entry, file_name=name)).drop("_entry")
+        # The path is a URI, with or without a host after its scheme.
+        place = f"{depth} + if(contains(file_path, '://'), 4, 2)"
+        entry = f"substring_index(substring_index(file_path, '/', {place}), '/', -1)"
+        partition = _unescaped("substring_index(_name, '=', -1)")
+        name = f"if(startswith(_name, 'file_name='), {partition}, _name)"
+        steps = named(_entry=entry, _name=_unescaped("_entry"), file_name=name)
+        return records.select("*", *steps).drop("_entry", "_name")
 
 
 def _unescaped(text: str) -> str:
     """Undo the percent escapes in a part of a path, where a plus sign is no blank."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
+    return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
 def _numbered(staged: DataFrame) -> DataFrame:

@@ -62,42 +62,62 @@ def split_records(records: DataFrame, names: Sequence[str] = tuple(LISTING_FIELD
 
 
 def parse_fields(fields: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
-    """Type every field, and say what is wrong with a record.
+    """Type every field. Absent, null-spelled and unparsable ones become null.
 
-    Absent, null-spelled and unparsable fields become null and leave the others intact. ``reason``
-    is the first of bad_index, too_many_fields, too_few_fields and bad_value that applies; it is
-    null for sound records and repeated headers. ``bad_columns`` names the bad values, and a faulty
-    record keeps its text in ``record``.
+    The few records that may be faulty keep their fields as ``written``, for ``faulty_records`` to
+    examine. Doing that here would make the generated code too large for the JVM to compile.
     """
     kinds = {name: kind for name, kind in LISTING_FIELDS.items() if name in fields.columns}
     texts = {name: f"_text_{name}" for name in kinds}
-    values, spoiled = {}, {}
-    for name, text in texts.items():
-        missing = is_missing(text, null_spellings)
-        if kinds[name] == "string":
-            values[name] = f"if({missing}, NULL, {text})"
-        else:
-            values[name] = parse_value(text, kinds[name])
-            spoiled[name] = f"{name} IS NULL AND NOT {missing}"
+
+    def value(text: str, kind: str) -> str:
+        if kind == "string":
+            return f"if({is_missing(text, null_spellings)}, NULL, {text})"
+        return parse_value(text, kind)
+
+    gaps = (f"{name} IS NULL" for name, kind in kinds.items() if kind != "string")
+    is_suspect = any_of([f"field_count != {len(kinds)}", *gaps])
+    written = ", ".join(f"{text} AS {name}" for name, text in texts.items())
+    return (
+        fields.withColumnsRenamed(texts)
+        .withColumns(exprs(**{name: value(texts[name], kind) for name, kind in kinds.items()}))
+        .withColumns(exprs(written=f"if({is_suspect}, struct({written}), NULL)"))
+        .drop(*texts.values())
+    )
+
+
+def faulty_records(parsed: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
+    """The parsed records that don't fit the schema, with their text in ``record``.
+
+    ``reason`` is the first of bad_index, too_many_fields, too_few_fields and bad_value that
+    applies, and ``bad_columns`` names the bad values. Repeated headers are no fault, and neither
+    are values that are missing or out of range.
+    """
+    names = parsed.schema["written"].dataType.names
+    spoiled = {
+        name: f"{name} IS NULL AND NOT {is_missing(f'written.{name}', null_spellings)}"
+        for name in names
+        if LISTING_FIELDS[name] != "string"
+    }
     reason = first_that_holds(
         {
-            None: f"{texts['track_id']} = 'track_id'",
-            "bad_index": "row_no IS NULL" if "row_no" in kinds else "false",
-            "too_many_fields": f"field_count > {len(kinds)}",
-            "too_few_fields": f"field_count < {len(kinds)}",
-            "bad_value": any_of(spoiled.values()),
+            None: "track_id = 'track_id'",
+            "bad_index": "row_no IS NULL" if "row_no" in names else "false",
+            "too_many_fields": f"field_count > {len(names)}",
+            "too_few_fields": f"field_count < {len(names)}",
+            "bad_value": "size(bad_columns) > 0",
         }
     )
-    bad_columns = f"if(reason = 'bad_value', {all_that_hold(spoiled)}, array())"
-    # The file reader keeps the text of misshapen records only; the others are written out again.
-    rewritten = F.coalesce(MISSHAPEN, F.to_csv(F.struct(*texts.values()), CSV_OPTIONS))
-    record = F.col("record") if "record" in fields.columns else rewritten
+    if "record" not in parsed.columns:
+        # The file reader keeps the text of misshapen records only; the others are written anew.
+        text = F.coalesce(MISSHAPEN, F.to_csv("written", CSV_OPTIONS))
+        parsed = parsed.withColumn("record", text)
+    # Exploding null drops the sound records. Spark would push a filter on so many fields below the
+    # parsing, which repeats it and makes planning take exponential time.
+    examined = f"explode(nvl2(written, array({all_that_hold(spoiled)}), NULL))"
     return (
-        fields.withColumnsRenamed(texts)
-        .withColumns(exprs(**values))
+        parsed.selectExpr("*", f"{examined} AS bad_columns")
         .withColumns(exprs(reason=reason))
-        .withColumns(
-            {"bad_columns": F.expr(bad_columns), "record": F.when(F.isnotnull("reason"), record)}
-        )
-        .drop(MISSHAPEN, *texts.values())
+        .where("reason IS NOT NULL")
+        .withColumns(exprs(bad_columns="if(reason = 'bad_value', bad_columns, array())"))
     )

@@ -62,11 +62,11 @@ class FolderLoad(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         outcome = exprs(outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})")
-        listings = stream.where("is_listing").withColumns(outcome)
-        return rules.standardise(listings).selectExpr(*self.firsts.columns)
+        return stream.where("is_listing").withColumns(outcome).selectExpr(*_ENTRY, *TRACK_FIELDS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        changes = keep_first(self.firsts, batch, ["row_no"], number, recall=["track_id", *_ENTRY])
+        cleaned = rules.standardise(batch)
+        changes = keep_first(self.firsts, cleaned, ["row_no"], number, recall=["track_id", *_ENTRY])
         moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
         arrived = batch.selectExpr("file_name", "1 AS data_records")
         self.ledger.add(stacked([arrived, changes.select("file_name", *named(**moves))]), number)

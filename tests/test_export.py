@@ -8,11 +8,18 @@ from catalytics.schema import LISTING_FIELDS, RECORD_FIELDS, TRACK_FIELDS
 from catalytics.sources.archive import unpacked
 from catalytics.sources.export import Export, ExportOptions
 from catalytics.sources.files import MissingInputError
-from catalytics.sources.records import INDEXED_HEADER, PLAIN_HEADER, parse_fields, split_records
+from catalytics.sources.records import (
+    INDEXED_HEADER,
+    PLAIN_HEADER,
+    faulty_records,
+    parse_fields,
+    split_records,
+)
 from tests import odd_rows
 from tests.support import assert_same, csv_record, frame, listing, rows_of
 
-COMPARED = [*LISTING_FIELDS, "is_listing", "reason", "field_count", "bad_columns", "record"]
+VALUES = [*LISTING_FIELDS, "is_listing", "field_count"]
+FAULTS = ["reason", "bad_columns", "record"]
 
 SPLIT = ExportOptions(split_above_bytes=0)
 
@@ -30,7 +37,8 @@ def test_a_file_reads_like_its_single_records(spark, tmp_path, small_blocks, opt
     path.write_text("".join(f"{record}\n" for _, _, record in odd_rows.RECORDS), encoding="utf-8")
     expected = parse_fields(split_records(frame(spark, odd_rows.RECORDS[1:], RECORD_FIELDS)))
     with Export(spark, str(path), options).records() as records:
-        assert_same(records.select(COMPARED), expected.select(COMPARED))
+        assert_same(records.select(VALUES), expected.select(VALUES))
+        assert_same(faulty_records(records).select(FAULTS), faulty_records(expected).select(FAULTS))
         assert rows_of(records.select("file_name").distinct()) == [("export.csv",)]
         assert (records.select("block").distinct().count() > 5) == (options is SPLIT)
 
