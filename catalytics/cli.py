@@ -16,14 +16,14 @@ from catalytics.plans import queries as job_queries
 from catalytics.plans.dashboard import TABS, read_tab
 from catalytics.plans.full_run import STAGES, CatalogueRun
 from catalytics.plans.history import update_history
-from catalytics.plans.load import TRACKS
+from catalytics.plans.load import TRACKS, register_tables
 from catalytics.plans.quality_report import check_export
 from catalytics.schema import FEED_FIELDS
 from catalytics.session import build_session
 from catalytics.sources import files
 from catalytics.sources.datasets import catalogue_table, open_catalogue, read_parquet
 from catalytics.sources.export import Export
-from catalytics.sources.tables import Table
+from catalytics.sources.tables import Table, TableSet
 from catalytics.streaming import queries as stream_queries
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
 from catalytics.streaming.inputs import watch_feed
@@ -51,7 +51,7 @@ STREAMS = {
 
 def _run(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Load a CSV export, answer the questions, compare the models and publish the dashboard."""
-    job = CatalogueRun(spark, args.export, args.store)
+    job = CatalogueRun(spark, args.export, args.store, strict=args.strict)
     job.run(args.stage, args.resume)
     return [] if args.stage else [job.summary()]
 
@@ -61,6 +61,17 @@ def _check(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     return [check_export(spark, args.export, args.report)]
 
 
+def _sql(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Run a statement over the stored tables tracks, genre_summary and artist_summary."""
+    register_tables(spark, args.store)
+    return [spark.sql(args.statement)]
+
+
+def _show(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    """Print the stored answers to the questions, or the stored evaluation of the models."""
+    return list(TableSet(spark, files.join(args.store, args.stage)).read().values())
+
+
 def _tab(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     """Print the published tables of one dashboard tab."""
     return list(read_tab(spark, files.join(args.store, "dashboard"), args.tab).values())
@@ -133,17 +144,20 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--rows", type=int, default=20, help="how many rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, *paths: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *operands: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         options.set_defaults(action=action)
-        for path in paths:
-            options.add_argument(path)
+        for operand in operands:
+            options.add_argument(operand)
         return options
 
     run = command("run", _run, "export", "store")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--resume", action="store_true", help="skip the stages that have finished")
+    run.add_argument("--strict", action="store_true", help="fail on a missing explicit flag")
     command("check", _check, "export", "report")
+    command("sql", _sql, "store", "statement")
+    command("show", _show, "store").add_argument("stage", choices=["questions", "models"])
     command("tab", _tab, "store").add_argument("tab", choices=TABS)
     command("diff", _diff, "export", "store")
     command("append", _append, "export", "store")

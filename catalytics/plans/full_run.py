@@ -1,5 +1,7 @@
 """Load, questions, models and dashboard in order, with a record of progress to resume from."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.functions.sql import literal, named
@@ -7,6 +9,7 @@ from catalytics.models.forest import ForestSettings
 from catalytics.operators.grids import one_row
 from catalytics.plans import dashboard, load, model_comparison, quality_report, question_report
 from catalytics.sources import files
+from catalytics.sources.export import ExportOptions
 from catalytics.sources.tables import TableSet
 
 # Each stage after the load reads only the stored tracks, and writes to a folder of its own name.
@@ -15,20 +18,16 @@ STAGES = ("load", "questions", "models", "dashboard")
 PROGRESS = "finished_stages.txt"
 
 
+@dataclass(frozen=True)
 class CatalogueRun:
     """All the work on one CSV export, with every result in the folder ``store``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        export_path: str,
-        store: str,
-        forest: ForestSettings = ForestSettings(),
-    ):
-        self.spark = spark
-        self.export_path = export_path
-        self.store = store
-        self.forest = forest
+    spark: SparkSession
+    export_path: str
+    store: str
+    forest: ForestSettings = ForestSettings()
+    reading: ExportOptions = ExportOptions()
+    strict: bool = False
 
     def run(self, stage: str | None = None, resume: bool = False) -> None:
         """Run all stages in order, or the named one. With ``resume``, skip those that finished."""
@@ -72,9 +71,9 @@ class CatalogueRun:
         tracks, output = self._path(load.TRACKS), self._path(stage)
         match stage:
             case "load":
-                files.require(self.spark, self.export_path, "CSV export")
+                export = files.require(self.spark, self.export_path, "CSV export")
                 self._record(set())
-                load.load_catalogue(self.spark, self.export_path, self.store)
+                load.load_catalogue(self.spark, export, self.store, self.reading, self.strict)
             case "questions":
                 question_report.answer_questions(self.spark, tracks, output)
             case "models":

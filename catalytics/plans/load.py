@@ -66,3 +66,10 @@ def load_catalogue(
         )
     write_report(spark, files.join(store, REPORT), report)
     return tracks
+
+
+def register_tables(spark: SparkSession, store: str) -> None:
+    """Offer the three tables of a store to ``spark.sql`` under their names, as they are now."""
+    for name in (TRACKS, GENRE_SUMMARY, ARTIST_SUMMARY):
+        fields = CATALOGUE_FIELDS if name == TRACKS else None
+        Table(spark, files.join(store, name), fields).read().createOrReplaceTempView(name)

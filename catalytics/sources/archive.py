@@ -1,7 +1,11 @@
-"""An export that is archived as a table of records, turned back into the files a load reads."""
+"""An export that is archived as a table of records, turned back into CSV files for a load to read.
+
+Each task writes parts of its own, all starting with the header, so no file is too large to be
+written or read. The files exist for one block of work.
+"""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -15,30 +19,28 @@ from catalytics.sources.scratch import scratch_folder
 _FIRST_OF_TASK = f"monotonically_increasing_id() % {1 << 33} = 0"
 
 
-def unpack(records: DataFrame, folder: str, header: str = INDEXED_HEADER) -> None:
-    """Write each ``file_name``'s records, in ``record_no`` order, as an export in a new folder.
+def unpacked(records: DataFrame) -> AbstractContextManager[str]:
+    """The path of an export with the records as they lie. Their index tells their order."""
+    return _written(records, INDEXED_HEADER)
+
+
+def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContextManager[str]:
+    """The path of an export that has each ``file_name``'s records in ``record_no`` order.
 
-    A file becomes a folder of consecutive parts, each with the header, so that many tasks can write
-    and read it however large it is.
+    This costs a sort, and a file becomes a folder of consecutive parts.
     """
-    spark, heading = records.sparkSession, literal(header)
-    openings = records.select("file_name").distinct().withColumns(exprs(record=heading))
-    continues = f"{_FIRST_OF_TASK} AND record_no IS NOT NULL"
-    (
-        stacked([records.where(f"record != {heading}"), openings])
-        .orderBy("file_name", "record_no")
-        .selectExpr("file_name", f"if({continues}, concat({heading}, char(10), record), record)")
-        .write.partitionBy("file_name")
-        .text(folder)
-    )
-    if not files.children(spark, folder, "file_name=*"):
-        files.write_text(spark, files.join(folder, "empty.csv"), f"{header}\n")
+    openings = records.select("file_name").distinct().withColumns(exprs(record=literal(header)))
+    lines = stacked([records.where(f"record != {literal(header)}"), openings])
+    return _written(lines.orderBy("file_name", "record_no"), header, "file_name")
 
 
 @contextmanager
-def unpacked(records: DataFrame, header: str = INDEXED_HEADER) -> Iterator[str]:
-    """The path of an export with these records, which exists for one block of work."""
-    with scratch_folder(records.sparkSession, "archive") as scratch:
+def _written(lines: DataFrame, header: str, *partition_by: str) -> Iterator[str]:
+    spark, heading = lines.sparkSession, literal(header)
+    text = f"if({_FIRST_OF_TASK} AND record != {heading}, {heading} || char(10) || record, record)"
+    with scratch_folder(spark, "archive") as scratch:
         folder = files.join(scratch, "export")
-        unpack(records, folder, header)
+        lines.selectExpr(*partition_by, text).write.partitionBy(*partition_by).text(folder)
+        if not files.count_bytes(spark, folder):
+            files.write_text(spark, files.join(folder, "empty.csv"), f"{header}\n")
         yield folder

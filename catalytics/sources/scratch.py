@@ -58,8 +58,12 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for one block of work. Its lineage stays, to recompute it."""
+    """Keep a frame on the executors for one block of work. Its lineage stays, to recompute it.
+
+    It is computed at once, so that Spark plans the block's joins from its real size.
+    """
     try:
-        yield frame.persist()
+        frame.persist().count()
+        yield frame
     finally:
         frame.unpersist()

@@ -74,7 +74,8 @@ class TableSet(VersionedFolder):
             for name, rows in frames.items()
         }
 
-    def read(self, names: Iterable[str]) -> dict[str, DataFrame]:
-        """The named tables of the last finished run."""
+    def read(self, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables of the last finished run, or all that lie directly in its folder."""
         folder = self.current()[-1].folder
+        names = names or files.children(self.spark, folder)
         return {name: self.spark.read.parquet(files.join(folder, name)) for name in names}

@@ -7,6 +7,7 @@ from catalytics.functions.sql import exprs, literal, named
 from catalytics.operators.grids import stacked
 from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
 from catalytics.sources.keyed import KeyedTable
+from catalytics.sources.scratch import cached
 from catalytics.streaming.job import StreamJob
 from catalytics.streaming.updates import Totals, keep_first
 
@@ -65,11 +66,13 @@ class FolderLoad(StreamJob):
         return stream.where("is_listing").withColumns(outcome).selectExpr(*_ENTRY, *TRACK_FIELDS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        cleaned = rules.standardise(batch)
-        changes = keep_first(self.firsts, cleaned, ["row_no"], number, recall=["track_id", *_ENTRY])
         moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
-        arrived = batch.selectExpr("file_name", "1 AS data_records")
-        self.ledger.add(stacked([arrived, changes.select("file_name", *named(**moves))]), number)
+        with cached(batch):
+            cleaned = rules.standardise(batch)
+            changes = keep_first(self.firsts, cleaned, ["row_no"], number, ["track_id", *_ENTRY])
+            arrived = batch.selectExpr("file_name", "1 AS data_records")
+            moved = changes.select("file_name", *named(**moves))
+            self.ledger.add(stacked([moved, arrived]), number)
 
     def result(self) -> DataFrame:
         return self.ledger.read()

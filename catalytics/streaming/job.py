@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalytics.session import shuffling_into
 from catalytics.sources import files
-from catalytics.sources.scratch import cached
 
 
 class StreamJob(ABC):
@@ -41,11 +40,21 @@ class StreamJob(ABC):
         The first start fixes the ``partitions`` of the stream's state, by default to the session's
         number of shuffle partitions. Spark never adapts them, and saves each in every batch.
         """
+        may_repeat = files.exists(self.spark, self.path("progress"))
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            nonlocal may_repeat
+            if may_repeat:
+                # Spark saves a batch's state only if it is read, and all writes may be skipped.
+                batch.write.format("noop").mode("append").save()
+                may_repeat = False
+            self.store(batch, number)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .foreachBatch(self._run_batch)
+            .foreachBatch(run_batch)
             .option("checkpointLocation", self.path("progress"))
             .trigger(**trigger)
         )
@@ -60,9 +69,3 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         """The place of one of the job's tables."""
         return files.join(self.folder, name)
-
-    def _run_batch(self, batch: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only if it is read in full, even when all writes are skipped.
-        with cached(batch):
-            if batch.count():
-                self.store(batch, number)

@@ -11,6 +11,7 @@ from catalytics.operators.ordered import with_previous
 from catalytics.operators.ranking import first_per_group
 from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS, HIT_POPULARITY
 from catalytics.sources.keyed import KeyedTable
+from catalytics.sources.scratch import cached
 from catalytics.sources.tables import Table
 from catalytics.streaming.job import StreamJob
 from catalytics.streaming.updates import Totals, first_arrivals, keep_first
@@ -58,7 +59,8 @@ class LiveGenreSummary(StreamJob):
             **{f"n_{name}": f"nvl2({name}, sign, 0)" for name in self._AVERAGED},
             **{f"sum_{name}": f"CAST(sign * {name} AS decimal(38, 18))" for name in self._AVERAGED},
         )
-        changes = keep_first(self.latest, batch, rules.latest_first(), number, self.latest.columns)
+        with cached(batch):
+            changes = keep_first(self.latest, batch, rules.latest_first(), number, batch.columns)
         self.summary.add(changes.select("track_genre", *amounts), number)
 
     def result(self) -> DataFrame:

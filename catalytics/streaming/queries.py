@@ -5,7 +5,7 @@ Each run keeps its tables and its progress in a new folder of the shared working
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalytics.sources.archive import unpacked
+from catalytics.sources.archive import restored
 from catalytics.sources.datasets import dataset_path, read_records, read_tracks
 from catalytics.sources.scratch import new_folder
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
@@ -21,7 +21,7 @@ def _replay(job: StreamJob, data_dir: str) -> DataFrame:
 
 def stream_csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export's files as they arrive, and return the ledger of each file's records."""
-    with unpacked(read_records(spark, data_dir)) as folder:
+    with restored(read_records(spark, data_dir)) as folder:
         return replay_export(FolderLoad(spark, new_folder(spark, "folder_load")), folder)
 
 

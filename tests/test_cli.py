@@ -26,6 +26,10 @@ def test_a_store_is_loaded_published_and_kept_current(run, tiny, tmp_path):
 
     assert "start_rows" in run("check", export, tmp_path / "report.json")
     run("run", export, store, "--stage", "load")
+    sizes = "SELECT track_genre, count(*) AS n FROM tracks GROUP BY track_genre HAVING n >= 5"
+    assert "hit_rate" in run("sql", store, f"FROM ({sizes}) NATURAL JOIN genre_summary SELECT *")
+    run("run", export, store, "--stage", "questions")
+    assert "Explicit" in run("show", store, "questions")
     run("run", export, store, "--stage", "dashboard")
     assert "Not a Hit" in run("tab", store, "hits")
     assert "added" not in run("append", export, store)

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from catalytics.schema import LISTING_FIELDS, RECORD_FIELDS, TRACK_FIELDS
-from catalytics.sources.archive import unpacked
+from catalytics.sources.archive import restored
 from catalytics.sources.export import Export, ExportOptions
 from catalytics.sources.files import MissingInputError
 from catalytics.sources.records import (
@@ -73,12 +73,12 @@ def test_null_spellings_can_be_turned_off(spark, tmp_path):
         assert rows_of(listings.select("track_name", "album_name")) == [("None", None)]
 
 
-def test_an_archived_file_is_unpacked_in_parts_that_keep_its_order(spark, as_on_a_cluster):
+def test_an_archived_file_is_restored_in_parts_that_keep_its_order(spark, as_on_a_cluster):
     archive = [
         (n * 1000, "big.csv" if n % 9 else "small.csv", csv_record(listing(0, n), TRACK_FIELDS))
         for n in reversed(range(200))
     ]
-    with unpacked(frame(spark, archive, RECORD_FIELDS), PLAIN_HEADER) as path:
+    with restored(frame(spark, archive, RECORD_FIELDS), PLAIN_HEADER) as path:
         with Export(spark, path).listings() as listings:
             big = listings.where("file_name = 'big.csv'").orderBy("place").collect()
     assert [int(row.track_id) for row in big] == [n for n in range(200) if n % 9]

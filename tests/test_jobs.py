@@ -15,7 +15,7 @@ from catalytics.plans.full_run import STAGES, CatalogueRun
 from catalytics.plans.question_report import answer_questions
 from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
 from catalytics.sources import files
-from catalytics.sources.archive import unpacked
+from catalytics.sources.archive import restored, unpacked
 from catalytics.sources.datasets import read_feed, read_listings, read_records, read_tracks
 from catalytics.sources.records import PLAIN_HEADER
 from catalytics.sources.tables import Table, TableSet
@@ -49,7 +49,7 @@ def test_missing_input_fails_before_any_write(spark, tmp_path, job):
 
 def test_a_load_replaces_all_its_outputs(spark, tiny, odd, tmp_path):
     for data_dir in (tiny, odd):
-        with unpacked(read_records(spark, data_dir)) as export:
+        with restored(read_records(spark, data_dir)) as export:
             load.load_catalogue(spark, export, str(tmp_path))
     tracks = stored(spark, tmp_path / load.TRACKS)
     assert_same(tracks, run_sql(spec_sql(queries.catalogue_load), odd))
