@@ -20,8 +20,8 @@ _FIRST_OF_TASK = f"monotonically_increasing_id() % {1 << 33} = 0"
 
 
 def unpacked(records: DataFrame) -> AbstractContextManager[str]:
-    """The path of an export with the records as they lie. Their index tells their order."""
-    return _written(records, INDEXED_HEADER)
+    """The path of an export whose files are cut at will, which the index allows."""
+    return _written(records.sortWithinPartitions("record_no"), INDEXED_HEADER)
 
 
 def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContextManager[str]:
@@ -37,6 +37,7 @@ def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContex
 @contextmanager
 def _written(lines: DataFrame, header: str, *partition_by: str) -> Iterator[str]:
     spark, heading = lines.sparkSession, literal(header)
+    # A plain projection lets the writer see that the lines are sorted; its own sort is not stable.
     text = f"if({_FIRST_OF_TASK} AND record != {heading}, {heading} || char(10) || record, record)"
     with scratch_folder(spark, "archive") as scratch:
         folder = files.join(scratch, "export")

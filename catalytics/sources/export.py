@@ -20,6 +20,7 @@ from catalytics.sources import files
 from catalytics.sources.large_csv import join_lines
 from catalytics.sources.records import (
     CSV_OPTIONS,
+    IS_HEADER,
     parse_fields,
     split_records,
     text_schema,
@@ -100,15 +101,15 @@ class Export:
 
     @cached_property
     def _header(self) -> str:
-        first_line = self._lines.first()
-        if first_line is None:
-            raise files.MissingInputError("CSV file with a header", self.path)
-        return first_line.value
+        found = self._lines.where("""value RLIKE '^([^,]*,)?"?track_id"?,'""").first()
+        if found is None:
+            raise files.MissingInputError("CSV file with a header of track fields", self.path)
+        return found.value
 
     def _csv(self, reader: DataFrameReader | DataStreamReader, names: Sequence[str]) -> DataFrame:
         return (
             reader.schema(text_schema(names))
-            .options(header=True, multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS)
+            .options(multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS)
             .csv(self.path)
         )
 
@@ -144,8 +145,9 @@ def _numbered(staged: DataFrame) -> DataFrame:
     """Turn the counters into numbers. Only one row per block of a file is ever sorted."""
     in_order = "ORDER BY file_name, length(file_path), file_path, block"
     shifts = (
-        staged.groupBy("file_name", "file_path", "block")
-        .agg(*named(size="count(*)", highest="max(counter)"))
+        staged.where(f"NOT {IS_HEADER}")
+        .groupBy("file_name", "file_path", "block")
+        .agg(*named(size="max(counter) - min(counter) + 1", highest="max(counter)"))
         .selectExpr(
             "file_path",
             "block",

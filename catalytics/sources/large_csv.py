@@ -5,63 +5,71 @@ middle cannot know whether it is inside quotes. Counting tells: a line with an o
 opens or closes a record of several lines, so the number of such lines before it places any line.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalytics.functions.sql import exprs, literal, named
+from catalytics.operators.ordered import rows_before
+
 _BLOCK = ["file_path", "block"]
 
+_OUTSIDE = "switches % 2 = 0"
+_STARTS_RECORD = f"{_OUTSIDE} AND value NOT IN ('', char(13))"
+_STANDS_ALONE = f"({_OUTSIDE} AND switch = 0)"
+
+# A line that ends inside a quoted field.
+_LEFT_OPEN = r'(?:\A|,)"(?:[^"]|"")*+\z'
+
 
 def join_lines(lines: DataFrame) -> DataFrame:
     """Put the lines of CSV files together into records.
 
     ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises within the
-    block and the line's ``value``. The result has ``record`` in its place, without header and blank
-    records, and a counter without gaps. Quotes must occur only in quoted fields.
+    block and the line's ``value``. The result has ``record`` in its place, no blank records, and a
+    counter without gaps. A stray quote would shift all later records, so it fails the job.
     """
-    value = F.col("value")
-    quotes = F.octet_length(value) - F.octet_length(F.replace(value, F.lit('"')))
-    lines = lines.withColumn("switch", quotes % 2)
+    placed = _placed(lines)
+    single = placed.where(f"{_STANDS_ALONE} AND {_STARTS_RECORD}")
+    without_line_end = "trim(TRAILING char(13) FROM value)"
+    return (
+        single.select(*_BLOCK, "records_before", "value")
+        .unionByName(_joined(placed.where(f"NOT {_STANDS_ALONE}")))
+        .select(*_BLOCK, *named(counter="records_before", record=without_line_end))
+    )
+
 
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_blocks = Window.partitionBy("file_path").orderBy("block").rowsBetween(*earlier)
-    earlier_lines = Window.partitionBy(*_BLOCK).orderBy("counter").rowsBetween(*earlier)
+def _placed(lines: DataFrame) -> DataFrame:
+    """Add a line's ``switch``, the ``switches`` before it, and its block's ``records_before``."""
+    odd_quotes = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+    lines = lines.withColumns(exprs(switch=odd_quotes))
+    earlier_blocks = rows_before(["file_path"], ["block"])
+    earlier_lines = rows_before(_BLOCK, ["counter"])
     blocks = (
         lines.groupBy(*_BLOCK)
-        .agg(F.sum("switch").alias("switch"))
-        .select(*_BLOCK, F.zeroifnull(F.sum("switch").over(earlier_blocks)).alias("inherited"))
+        .agg(*named(switch="sum(switch)"))
+        .select(*_BLOCK, F.sum("switch").over(earlier_blocks).alias("before_block"))
     )
-
-    switches = F.col("inherited") + F.zeroifnull(F.sum("switch").over(earlier_lines))
-    outside = F.col("switches") % 2 == 0
-    starts_record = outside & ~value.isin("", "\r")
-    placed = (
+    return (
         lines.join(blocks, _BLOCK)
-        .withColumn("switches", switches)
-        .withColumn("records_before", F.count_if(starts_record).over(earlier_lines))
+        .withColumn("in_block", F.sum("switch").over(earlier_lines))
+        .withColumns(exprs(switches="zeroifnull(before_block) + zeroifnull(in_block)"))
+        .withColumn("records_before", F.count_if(F.expr(_STARTS_RECORD)).over(earlier_lines))
     )
 
-    stands_alone = outside & (F.col("switch") == 0)
-    single = placed.where(stands_alone & starts_record).select(*_BLOCK, "records_before", "value")
-    # The lines of one record: from the switch that opens it to the one that closes it.
-    parts = F.array_sort(F.collect_list(F.struct("block", "counter", "records_before", "value")))
-    joined = (
-        placed.where(~stands_alone)
-        .groupBy("file_path", F.shiftright("switches", 1))
-        .agg(parts.alias("parts"))
-        .select(
-            "file_path",
-            F.col("parts")[0]["block"],
-            F.col("parts")[0]["records_before"],
-            F.array_join("parts.value", "\n"),
-        )
-    )
-    is_header = (F.col("block") == 0) & (F.col("records_before") == 0)
+
+def _joined(lines: DataFrame) -> DataFrame:
+    """One row for the lines of each record, from its opening switch to its closing one."""
+    complaint = "raise_error(concat('stray quote in ', file_path, ': ', value))"
+    checked = f"if({_OUTSIDE} AND NOT rlike(value, {literal(_LEFT_OPEN)}), {complaint}, value)"
+    parts = "sort_array(collect_list(struct(block, counter, records_before, value)))"
     return (
-        single.union(joined)
-        .where(~is_header)
-        .select(
-            *_BLOCK,
-            F.col("records_before").alias("counter"),
-            F.rtrim(value, F.lit("\r")).alias("record"),
+        lines.withColumns(exprs(value=checked))
+        .groupBy("file_path", F.expr("switches DIV 2"))
+        .agg(*named(parts=parts))
+        .selectExpr(
+            "file_path",
+            "parts[0].block AS block",
+            "parts[0].records_before AS records_before",
+            "array_join(parts.value, char(10)) AS value",
         )
     )

@@ -17,6 +17,9 @@ from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS, ddl
 PLAIN_HEADER = ",".join(TRACK_FIELDS)
 INDEXED_HEADER = f",{PLAIN_HEADER}"
 
+# Headers are told by their content, so they may repeat, and a file without one loses no record.
+IS_HEADER = "coalesce(track_id IN ('track_id', '\N{BYTE ORDER MARK}track_id'), false)"
+
 # Spark's CSV parser puts the text of a record here if it has too many or too few fields.
 MISSHAPEN = "_misshapen"
 
@@ -24,6 +27,7 @@ MISSHAPEN = "_misshapen"
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -45,7 +49,7 @@ def with_field_count(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
     if "row_no" in names:
         is_data = f"{parse_value('row_no', 'bigint')} IS NOT NULL"
     else:
-        is_data = "NOT track_id <=> 'track_id'"
+        is_data = f"NOT {IS_HEADER}"
     return parsed.selectExpr(
         "*",
         f"coalesce({count_fields(MISSHAPEN)}, {len(names)}) AS field_count",
@@ -101,7 +105,7 @@ def faulty_records(parsed: DataFrame, null_spellings: Sequence[str] = NULL_SPELL
     }
     reason = first_that_holds(
         {
-            None: "track_id = 'track_id'",
+            None: IS_HEADER,
             "bad_index": "row_no IS NULL" if "row_no" in names else "false",
             "too_many_fields": f"field_count > {len(names)}",
             "too_few_fields": f"field_count < {len(names)}",

@@ -1,11 +1,13 @@
 """Reading CSV files gives the same records however they are laid out."""
 
 import gzip
+import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from catalytics.schema import LISTING_FIELDS, RECORD_FIELDS, TRACK_FIELDS
-from catalytics.sources.archive import restored
+from catalytics.sources.archive import restored, unpacked
 from catalytics.sources.export import Export, ExportOptions
 from catalytics.sources.files import MissingInputError
 from catalytics.sources.records import (
@@ -35,7 +37,7 @@ def small_blocks(configure):
 def test_a_file_reads_like_its_single_records(spark, tmp_path, small_blocks, options):
     path = tmp_path / "export.csv"
     path.write_text("".join(f"{record}\n" for _, _, record in odd_rows.RECORDS), encoding="utf-8")
-    expected = parse_fields(split_records(frame(spark, odd_rows.RECORDS[1:], RECORD_FIELDS)))
+    expected = parse_fields(split_records(frame(spark, odd_rows.RECORDS, RECORD_FIELDS)))
     with Export(spark, str(path), options).records() as records:
         assert_same(records.select(VALUES), expected.select(VALUES))
         assert_same(faulty_records(records).select(FAULTS), faulty_records(expected).select(FAULTS))
@@ -49,7 +51,7 @@ def test_records_without_index_are_numbered_by_place(spark, tmp_path, small_bloc
     for name in names:
         rows = (listing(0, f"{name} {n}", track_name="line\n" * (n % 4) * 70) for n in range(1, 13))
         lines = [PLAIN_HEADER, *(csv_record(row, TRACK_FIELDS) for row in rows)]
-        (tmp_path / name).write_text("\n\n".join(lines))
+        (tmp_path / name).write_text("\n\n".join(lines), encoding="utf-8-sig")
     with Export(spark, str(tmp_path), options).listings() as listings:
         found = rows_of(listings.select("row_no", "file_name", "place", "track_id"))
     places = [(name, n, f"{name} {n}") for name in sorted(names) for n in range(1, 13)]
@@ -62,8 +64,43 @@ def test_line_ends_byte_order_marks_and_compression(spark, tmp_path, options, en
     rows = [listing(1, "a", track_genre="x,y"), listing(2, "b", artists="1\r\n2\r3\n")]
     text = "\ufeff" + "".join(line + end for line in [INDEXED_HEADER, *map(csv_record, rows)])
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(text.encode()))
-    with Export(spark, str(tmp_path), options).records() as records:
-        assert_same(records.select(*LISTING_FIELDS), frame(spark, rows, LISTING_FIELDS))
+    with Export(spark, str(tmp_path), options).listings() as listings:
+        assert_same(listings.select(*LISTING_FIELDS), frame(spark, rows, LISTING_FIELDS))
+
+
+@both_readers
+def test_any_text_survives_the_round_trip(spark, options):
+    # Made-up titles that consist of nothing but characters that trouble CSV parsers.
+    draw, characters = random.Random(7), '"",,\n\n\r\\ \t#\'x\x00\x85🎶'
+
+    def text():
+        return "".join(draw.choices(characters, k=draw.randint(1, 6)))
+
+    texts = [name for name, kind in TRACK_FIELDS.items() if kind == "string"]
+    rows = [listing(n, **{name: text() for name in texts}) for n in range(3000)]
+    expected = frame(spark, rows, LISTING_FIELDS)
+    archive = frame(spark, [(row["row_no"], "a", csv_record(row)) for row in rows], RECORD_FIELDS)
+    assert_same(parse_fields(split_records(archive)).select(*LISTING_FIELDS), expected)
+    with unpacked(archive) as path, Export(spark, path, options).listings() as listings:
+        assert_same(listings.select(*LISTING_FIELDS), expected)
+
+
+def test_a_stray_quote_never_merges_records(spark, tmp_path):
+    records = [csv_record(listing(n, n)).replace("Song", 'The 12" mix') for n in range(3)]
+    (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))
+    with Export(spark, str(tmp_path)).listings() as listings:
+        assert rows_of(listings.select("track_name")) == [('The 12" mix',)] * 3
+    with Export(spark, str(tmp_path), SPLIT).listings() as listings:
+        with pytest.raises(PySparkException, match="stray quote in .*export.csv"):
+            listings.collect()
+
+
+@both_readers
+def test_a_file_without_the_header_loses_no_record(spark, tmp_path, options):
+    (tmp_path / "1.csv").write_text(INDEXED_HEADER)
+    (tmp_path / "2.csv").write_text("\n".join(csv_record(listing(n, n)) for n in range(5)))
+    with Export(spark, str(tmp_path), options).listings() as listings:
+        assert listings.count() == 5
 
 
 def test_null_spellings_can_be_turned_off(spark, tmp_path):
@@ -90,6 +127,6 @@ def test_foreign_and_missing_files_are_refused(spark, tmp_path):
         Export(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(MissingInputError, match="header"), Export(spark, str(tmp_path)).records():
         pass
-    (tmp_path / "other.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "other.csv").write_text("track_id,plays\n1,2\n")
     with pytest.raises(ValueError, match="track fields"), Export(spark, str(tmp_path)).records():
         pass
