@@ -44,7 +44,11 @@ class ForestSettings:
     """The shape of a forest.
 
     MLlib limits leaves and not parents: each leaf gets at least half of ``min_split_rows``, so no
-    smaller node is ever split. ``groves`` affects the speed only.
+    smaller node is ever split.
+
+    With ``deal_rows``, each of the ``groves`` learns from its own random share of the rows. All
+    rows are still used, at a fraction of the cost. That suits a catalogue so large that one share
+    fills the 2 ** ``max_depth`` leaves of a tree many times over.
     """
 
     trees: int = 200
@@ -52,6 +56,7 @@ class ForestSettings:
     min_split_rows: int = 10
     seed: int = SEED
     groves: int = 8
+    deal_rows: bool = False
 
     def estimators(self) -> list[RandomForestRegressor]:
         """One estimator per grove, each with its share of the trees and an unrelated seed."""
@@ -84,14 +89,21 @@ class Forest:
         spark, rows = train.sparkSession, train.count()
         if not rows:
             return cls([])
-        cores = math.ceil(spark.sparkContext.defaultParallelism / settings.groves)
-        tasks = max(min(rows // MIN_ROWS_PER_TASK, 2 * cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+        estimators = settings.estimators()
+        shares = len(estimators) if settings.deal_rows else 1
+        cores = math.ceil(spark.sparkContext.defaultParallelism / len(estimators))
+        tasks = _tasks_for(rows / shares, cores)
         # Bootstrap draws follow the order of the rows, so it must be the same in every run and
         # retry. Tracks that sound alike are put together: they update the same few histograms.
         sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
         arranged = train.repartition(tasks, "track_id").sortWithinPartitions(*sound, "track_id")
-        examples = materialise(_with_vector(arranged).select(_VECTOR, "is_hit"))
-        return cls(side_by_side(spark, (partial(e.fit, examples) for e in settings.estimators())))
+        share = f"pmod(xxhash64(track_id, {settings.seed}), {shares}) AS share"
+        examples = materialise(_with_vector(arranged).selectExpr(_VECTOR, "is_hit", share))
+        fits = (
+            partial(estimator.fit, examples.where(f"share = {grove % shares}"))
+            for grove, estimator in enumerate(estimators)
+        )
+        return cls(side_by_side(spark, fits))
 
     def score(self, tracks: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to one row per track; null without all features.
@@ -152,6 +164,11 @@ class Forest:
         return cls(side_by_side(spark, loads))
 
 
+def _tasks_for(rows: float, cores: int) -> int:
+    """Enough tasks to keep the cores busy, within the bounds on the rows of a task."""
+    return max(min(int(rows / MIN_ROWS_PER_TASK), 2 * cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+
+
 def _with_vector(rows: DataFrame) -> DataFrame:
     values = ", ".join(f"coalesce({name}, 0D)" for name in MODEL_FEATURES)
     return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))

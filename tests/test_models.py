@@ -1,5 +1,7 @@
 """The models against exact optima and held-out accuracy."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -91,6 +93,14 @@ def test_the_forest_beats_every_single_feature_on_held_out_tracks(spark, sample)
     assert rows.probability.between(0, 1).all()
 
 
+def test_groves_that_share_out_the_rows_still_beat_every_single_feature(spark, sample):
+    fit = partial(Forest.fit, settings=ForestSettings(60, max_depth=8, groves=3, deal_rows=True))
+    scores = experiments.holdout_predictions(modelling_rows(read_tracks(spark, sample)), fit)
+    rows = with_tracks(scores, sample)
+    test = rows[rows.split == "test"]
+    assert auc(test.is_hit, test.probability) >= brute_force.best_single_auc(rows)
+
+
 def test_the_best_single_feature_is_among_the_most_important(spark, sample):
     rows = brute_force.modelling_rows(sample)
     best = max(FEATURES, key=lambda name: abs(auc(rows.is_hit, rows[name]) - 0.5))
@@ -124,7 +134,7 @@ def test_a_forest_does_not_depend_on_how_its_rows_are_laid_out(spark, odd):
 
 @pytest.mark.parametrize(
     "fit",
-    [LogisticModel.fit, lambda rows: Forest.fit(rows, SMALL_FOREST)],
+    [LogisticModel.fit, partial(Forest.fit, settings=SMALL_FOREST)],
     ids=["logistic", "forest"],
 )
 def test_a_saved_model_scores_as_before(spark, odd, tmp_path, fit):
