@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from catalytics.analytics.boxes import BOXED, QUARTILES
 from catalytics.functions.sql import as_rows, literal, named
+from catalytics.operators.sketching import for_sketching
 
-# The tasks' sketches are merged in this many groups first, so that no task merges them all.
+# Sketches of frequent artists are large, so they are merged in this many groups first.
 MERGE_GROUPS = 256
 
 
@@ -18,8 +19,8 @@ def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
     The standard error is 1.04 / sqrt(2 ** precision): 0.8% by default, and less for small counts.
     """
     # Hashed first, because the sketch would ignore an empty credit.
-    sketch = f"hll_sketch_agg(xxhash64(artists), {precision})"
-    genres = tracks.groupBy("track_genre").agg(*named(size="count(*)", sketch=sketch))
+    measures = named(size="count(*)", sketch=f"hll_sketch_agg(xxhash64(artists), {precision})")
+    genres = for_sketching(tracks).groupBy("track_genre").agg(*measures)
     each = genres.selectExpr(
         "'genre' AS scope",
         "track_genre",
@@ -47,7 +48,8 @@ def feature_quartiles(tracks: DataFrame, rank_error: float = 0.001) -> DataFrame
     )
     quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
     return (
-        tracks.groupBy("is_hit")
+        for_sketching(tracks)
+        .groupBy("is_hit")
         .agg(F.expr(boxes))
         .where("n > 0")
         .selectExpr("is_hit", "feature", "n", "min_value", *quartiles, "max_value")

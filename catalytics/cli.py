@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from catalytics.analytics import queries as analytics_queries
 from catalytics.cleaning import queries as cleaning_queries
 from catalytics.models import queries as model_queries
+from catalytics.models.forest import ForestSettings
 from catalytics.plans import merges, scoring
 from catalytics.plans import queries as job_queries
 from catalytics.plans.dashboard import TABS, read_tab
 from catalytics.plans.full_run import STAGES, CatalogueRun
 from catalytics.plans.history import update_history
-from catalytics.plans.load import TRACKS, register_tables
+from catalytics.plans.load import refresh_summaries, register_tables, stored_catalogue
 from catalytics.plans.quality_report import check_export
 from catalytics.schema import FEED_FIELDS
 from catalytics.session import build_session
 from catalytics.sources import files
-from catalytics.sources.datasets import catalogue_table, open_catalogue, read_parquet
+from catalytics.sources.datasets import open_catalogue, read_parquet
 from catalytics.sources.export import Export
 from catalytics.sources.tables import Table, TableSet
 from catalytics.streaming import queries as stream_queries
@@ -31,6 +32,7 @@ from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenre
 from catalytics.streaming.scoring import HitScoring
 
 Arguments = argparse.Namespace
+Results = dict[str, DataFrame]
 
 QUERIES = {
     name: query
@@ -49,78 +51,81 @@ STREAMS = {
 }
 
 
-def _run(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _run(spark: SparkSession, args: Arguments) -> Results:
     """Load a CSV export, answer the questions, compare the models and publish the dashboard."""
-    job = CatalogueRun(spark, args.export, args.store, strict=args.strict)
+    job = CatalogueRun(spark, args.export, args.store, _forest(args), strict=args.strict)
     job.run(args.stage, args.resume)
-    return [] if args.stage else [job.summary()]
+    return {} if args.stage else {"summary": job.summary()}
 
 
-def _check(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _check(spark: SparkSession, args: Arguments) -> Results:
     """Write the quality report of a CSV export without loading it."""
-    return [check_export(spark, args.export, args.report)]
+    return {"report": check_export(spark, args.export, args.report)}
 
 
-def _sql(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _sql(spark: SparkSession, args: Arguments) -> Results:
     """Run a statement over the stored tables tracks, genre_summary and artist_summary."""
     register_tables(spark, args.store)
-    return [spark.sql(args.statement)]
+    return {"result": spark.sql(args.statement)}
 
 
-def _show(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _show(spark: SparkSession, args: Arguments) -> Results:
     """Print the stored answers to the questions, or the stored evaluation of the models."""
-    return list(TableSet(spark, files.join(args.store, args.stage)).read().values())
+    return TableSet(spark, files.join(args.store, args.stage)).read()
 
 
-def _tab(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _tab(spark: SparkSession, args: Arguments) -> Results:
     """Print the published tables of one dashboard tab."""
-    return list(read_tab(spark, files.join(args.store, "dashboard"), args.tab).values())
+    return read_tab(spark, files.join(args.store, "dashboard"), args.tab)
 
 
-def _diff(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _diff(spark: SparkSession, args: Arguments) -> Results:
     """Store the list of tracks that loading a CSV export would add, remove or change."""
-    tracks = open_catalogue(spark, files.join(args.store, TRACKS))
+    tracks = stored_catalogue(spark, args.store).read()
     with Export(spark, args.export).listings() as listings:
         changes = merges.reload_diff(tracks, listings)
-        return [Table(spark, files.join(args.store, "reload_diff")).replace(changes)]
+        return {"changes": Table(spark, files.join(args.store, "reload_diff")).replace(changes)}
 
 
-def _append(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-    """Add the new tracks of a CSV export to the catalogue."""
-    catalogue = catalogue_table(spark, files.join(args.store, TRACKS))
+def _append(spark: SparkSession, args: Arguments) -> Results:
+    """Add the new tracks of a CSV export to the catalogue and its summaries."""
     with Export(spark, args.export).listings() as listings:
-        return [merges.append_new_tracks(catalogue, listings).groupBy("origin").count()]
+        extended = merges.append_new_tracks(stored_catalogue(spark, args.store), listings)
+    refresh_summaries(spark, args.store)
+    return {"tracks": extended.groupBy("origin").count()}
 
 
-def _merge(spark: SparkSession, args: Arguments) -> list[DataFrame]:
-    """Merge each track's latest reading in a Parquet feed into the catalogue."""
-    catalogue = catalogue_table(spark, files.join(args.store, TRACKS))
-    merged = merges.merge_feed(catalogue, read_parquet(spark, args.feed, FEED_FIELDS))
-    return [merged.groupBy("action").count()]
+def _merge(spark: SparkSession, args: Arguments) -> Results:
+    """Merge each track's latest reading in a Parquet feed into the catalogue and its summaries."""
+    feed = read_parquet(spark, args.feed, FEED_FIELDS)
+    merged = merges.merge_feed(stored_catalogue(spark, args.store), feed)
+    refresh_summaries(spark, args.store)
+    return {"tracks": merged.groupBy("action").count()}
 
 
-def _history(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _history(spark: SparkSession, args: Arguments) -> Results:
     """Extend the daily history of the genre summary, from a catalogue and the feed after it."""
     tracks, feed = open_catalogue(spark, args.tracks), read_parquet(spark, args.feed, FEED_FIELDS)
-    return [update_history(tracks, feed, args.output, args.until, args.redo)]
+    history = update_history(tracks, feed, args.output, args.until, args.redo)
+    return {"history": history.orderBy("as_of", "total_tracks", ascending=False)}
 
 
-def _train(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _train(spark: SparkSession, args: Arguments) -> Results:
     """Fit the forest to the whole catalogue and save it."""
-    tracks = open_catalogue(spark, files.join(args.store, TRACKS))
-    scoring.train_forest(tracks, files.join(args.store, "forest"))
-    return []
+    tracks = stored_catalogue(spark, args.store).read()
+    scoring.train_forest(tracks, files.join(args.store, "forest"), _forest(args))
+    return {}
 
 
-def _score(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _score(spark: SparkSession, args: Arguments) -> Results:
     """Let the saved forest predict hits among the new tracks of a CSV export."""
-    tracks = open_catalogue(spark, files.join(args.store, TRACKS))
+    tracks = stored_catalogue(spark, args.store).read()
     model, output = (files.join(args.store, name) for name in ("forest", "new_track_scores"))
     with Export(spark, args.export).listings() as listings:
-        return [scoring.score_new_tracks(tracks, listings, model, output)]
+        return {"scores": scoring.score_new_tracks(tracks, listings, model, output)}
 
 
-def _stream(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _stream(spark: SparkSession, args: Arguments) -> Results:
     """Run a streaming job over a folder of CSV files (csv-load) or of Parquet feed files."""
     job = STREAMS[args.job](spark, files.join(args.store, "streams", args.job))
     if isinstance(job, FolderLoad):
@@ -128,15 +133,19 @@ def _stream(spark: SparkSession, args: Arguments) -> list[DataFrame]:
     else:
         stream = watch_feed(spark, args.folder, args.files_per_batch)
     if isinstance(job, HitScoring):
-        job.train(open_catalogue(spark, files.join(args.store, TRACKS)))
+        job.train(stored_catalogue(spark, args.store).read())
     job.start(stream, args.every).awaitTermination()
-    return [job.result()]
+    return {args.job: job.result()}
 
 
-def _query(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+def _query(spark: SparkSession, args: Arguments) -> Results:
     """Run one named query on the Parquet tables of a data folder."""
     result = QUERIES[args.name](spark, args.data_dir)
-    return [Table(spark, args.output).replace(result) if args.output else result]
+    return {args.name: Table(spark, args.output).replace(result) if args.output else result}
+
+
+def _forest(args: Arguments) -> ForestSettings:
+    return ForestSettings(deal_rows=args.deal_rows)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -165,7 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, "tracks", "feed", "output")
     history.add_argument("--until", type=date.fromisoformat, default=date.max, metavar="DAY")
     history.add_argument("--redo", type=date.fromisoformat, nargs="+", default=(), metavar="DAY")
-    command("train", _train, "store")
+    for trains in (run, command("train", _train, "store")):
+        trains.add_argument(
+            "--deal-rows", action="store_true", help="share a huge catalogue out among the trees"
+        )
     command("score", _score, "export", "store")
     stream = command("stream", _stream, "folder", "store")
     stream.add_argument("job", choices=STREAMS)
@@ -185,6 +197,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except files.MissingInputError as error:
         print(f"catalytics: {error}", file=sys.stderr)
         return 1
-    for result in results:
+    for title, result in results.items():
+        print(title)
         result.show(args.rows, truncate=40)
     return 0

@@ -1,5 +1,7 @@
 """The load: from a CSV export to the stored catalogue, its two summaries and its quality report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.analytics.summaries import artist_summary, genre_summary
@@ -9,6 +11,7 @@ from catalytics.plans.quality_report import build_report, write_report
 from catalytics.schema import CATALOGUE_FIELDS
 from catalytics.session import side_by_side
 from catalytics.sources import files
+from catalytics.sources.datasets import catalogue_table
 from catalytics.sources.export import Export, ExportOptions
 from catalytics.sources.records import faulty_records
 from catalytics.sources.tables import Table
@@ -20,6 +23,13 @@ ARTIST_SUMMARY = "artist_summary"
 QUARANTINE = "quarantine"
 REPORT = "quality_report.json"
 
+_SUMMARIES = {GENRE_SUMMARY: genre_summary, ARTIST_SUMMARY: artist_summary}
+
+
+def stored_catalogue(spark: SparkSession, store: str) -> Table:
+    """The tracks table of a store."""
+    return catalogue_table(spark, files.join(store, TRACKS))
+
 
 def load_catalogue(
     spark: SparkSession,
@@ -36,21 +46,12 @@ def load_catalogue(
     A missing export fails before anything is written. The report is written last.
     """
     export = Export(spark, export_path, options)
-    provenance = [] if export.indexed else ["file_name", "place"]
-
-    def replace(name: str, rows: DataFrame) -> DataFrame:
-        return Table(spark, files.join(store, name)).replace(rows)
+    columns = [*CATALOGUE_FIELDS] if export.indexed else [*CATALOGUE_FIELDS, "file_name", "place"]
 
     def store_tracks(listings: DataFrame) -> DataFrame:
         cleaned = rules.standardise(rules.kept_listings(listings, strict))
-        tracks = replace(TRACKS, cleaned.selectExpr(*CATALOGUE_FIELDS, *provenance))
-        side_by_side(
-            spark,
-            [
-                lambda: replace(GENRE_SUMMARY, genre_summary(tracks)),
-                lambda: replace(ARTIST_SUMMARY, artist_summary(tracks)),
-            ],
-        )
+        tracks = stored_catalogue(spark, store).replace(cleaned.selectExpr(*columns))
+        refresh_summaries(spark, store)
         return tracks
 
     with export.records(reread=True) as records:
@@ -68,8 +69,18 @@ def load_catalogue(
     return tracks
 
 
+def refresh_summaries(spark: SparkSession, store: str) -> None:
+    """Rebuild both summaries of a store from its tracks."""
+    tracks = stored_catalogue(spark, store).read()
+    writes = (
+        partial(Table(spark, files.join(store, name)).replace, summarise(tracks))
+        for name, summarise in _SUMMARIES.items()
+    )
+    side_by_side(spark, writes)
+
+
 def register_tables(spark: SparkSession, store: str) -> None:
     """Offer the three tables of a store to ``spark.sql`` under their names, as they are now."""
-    for name in (TRACKS, GENRE_SUMMARY, ARTIST_SUMMARY):
-        fields = CATALOGUE_FIELDS if name == TRACKS else None
-        Table(spark, files.join(store, name), fields).read().createOrReplaceTempView(name)
+    stored_catalogue(spark, store).read().createOrReplaceTempView(TRACKS)
+    for name in _SUMMARIES:
+        Table(spark, files.join(store, name)).read().createOrReplaceTempView(name)

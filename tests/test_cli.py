@@ -36,6 +36,8 @@ def test_a_store_is_loaded_published_and_kept_current(run, tiny, tmp_path):
     days = run("history", store / "tracks", inbox, tmp_path / "history", "--until", "2025-03-01")
     assert "2025-03-01" in days
     assert "inserted" in run("merge", inbox, store)
+    in_step = "SELECT sum(total_tracks) = (SELECT count(track_id) FROM tracks) FROM genre_summary"
+    assert "true" in run("sql", store, in_step)
     assert "removed" in run("diff", export, store)
     assert "probability" in run("stream", inbox, store, "scores")
     assert "61-70" in run("query", tiny, "popularity_buckets", "--output", tmp_path / "buckets")
@@ -43,4 +45,4 @@ def test_a_store_is_loaded_published_and_kept_current(run, tiny, tmp_path):
 
 def test_missing_input_is_reported_in_one_line(spark, capsys, tmp_path):
     assert main(["train", str(tmp_path)], spark) == 1
-    assert capsys.readouterr().err == f"catalytics: tracks table not found at {tmp_path}/tracks\n"
+    assert capsys.readouterr().err == f"catalytics: stored output not found at {tmp_path}/tracks\n"

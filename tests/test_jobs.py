@@ -102,6 +102,19 @@ def test_every_tab_offers_its_published_tables(spark, odd, tmp_path):
         dashboard.read_tab(spark, str(tmp_path), "lyrics")
 
 
+def test_a_load_during_a_refresh_shows_in_none_of_its_tables(spark, odd, tmp_path):
+    catalogue = merges.start_catalogue(read_tracks(spark, odd), str(tmp_path / "tracks"))
+    build_views = dashboard.build_views
+
+    def load_then_build(tracks):
+        catalogue.replace(tracks.limit(3))
+        return build_views(tracks)
+
+    with patch.object(dashboard, "build_views", load_then_build):
+        published = dashboard.refresh_dashboard(spark, catalogue.path, str(tmp_path / "dashboard"))
+    assert_same(published, run_sql(spec_sql(queries.dashboard_refresh), odd))
+
+
 def test_both_models_beat_the_best_single_feature(spark, sample, tmp_path):
     metrics = model_comparison.compare_models(spark, f"{sample}/tracks.parquet", str(tmp_path))
     rows = brute_force.modelling_rows(sample)
