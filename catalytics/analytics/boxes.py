@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, first_that_holds, literal, named
 from catalytics.operators.quantiles import distribution, exact_quantiles
+from catalytics.sources.scratch import materialise
 
 # The columns that get a box per class, and how many box heights lie between a box and its fences.
 BOXED = ("popularity", "danceability", "energy", "valence", "loudness")
@@ -31,7 +32,7 @@ class BoxPlots:
         cells = f"posexplode(array({', '.join(BOXED)})) AS (place, value)"
         self._values = tracks.selectExpr("track_id", "is_hit", cells)
         self._distribution = distribution(self._values, _BOX)
-        self._quartiles = exact_quantiles(self._distribution, _BOX, QUARTILES, method)
+        self._quartiles = materialise(exact_quantiles(self._distribution, _BOX, QUARTILES, method))
 
     def summary(self) -> DataFrame:
         """Size, quartiles, whiskers and number of outliers of each box."""

@@ -4,7 +4,7 @@ Each task writes parts of its own, all starting with the header, so no file is t
 written or read. The files exist for one block of work.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,19 @@ from catalytics.sources import files
 from catalytics.sources.records import INDEXED_HEADER
 from catalytics.sources.scratch import scratch_folder
 
+# The bounds on the records in one part. Between them there is a part for every core.
+_MIN_PART = 5_000
+_MAX_PART = 1_000_000
+
 # Spark's row ids count the rows of a task in their lowest 33 bits.
-_FIRST_OF_TASK = f"monotonically_increasing_id() % {1 << 33} = 0"
+_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def unpacked(records: DataFrame) -> AbstractContextManager[str]:
-    """The path of an export whose files are cut at will, which the index allows."""
-    return _written(records.sortWithinPartitions("record_no"), INDEXED_HEADER)
+    """The path of an export in even parts. With an index, the original files don't matter."""
+    per_core = records.count() // records.sparkSession.sparkContext.defaultParallelism + 1
+    part_size = min(max(per_core, _MIN_PART), _MAX_PART)
+    return _written(records.sortWithinPartitions("record_no"), INDEXED_HEADER, part_size=part_size)
 
 
 def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContextManager[str]:
@@ -31,17 +37,21 @@ def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContex
     """
     openings = records.select("file_name").distinct().withColumns(exprs(record=literal(header)))
     lines = stacked([records.where(f"record != {literal(header)}"), openings])
-    return _written(lines.orderBy("file_name", "record_no"), header, "file_name")
+    return _written(lines.orderBy("file_name", "record_no"), header, folders=["file_name"])
 
 
 @contextmanager
-def _written(lines: DataFrame, header: str, *partition_by: str) -> Iterator[str]:
+def _written(
+    lines: DataFrame, header: str, folders: Sequence[str] = (), part_size: int = 0
+) -> Iterator[str]:
     spark, heading = lines.sparkSession, literal(header)
+    row_in_part = f"{_ROW_IN_TASK} % {part_size}" if part_size else _ROW_IN_TASK
     # A plain projection lets the writer see that the lines are sorted; its own sort is not stable.
-    text = f"if({_FIRST_OF_TASK} AND record != {heading}, {heading} || char(10) || record, record)"
+    text = f"if({row_in_part} = 0 AND record != {heading}, {heading} || char(10) || record, record)"
+    writer = lines.selectExpr(*folders, text).write.option("maxRecordsPerFile", part_size)
     with scratch_folder(spark, "archive") as scratch:
-        folder = files.join(scratch, "export")
-        lines.selectExpr(*partition_by, text).write.partitionBy(*partition_by).text(folder)
-        if not files.count_bytes(spark, folder):
-            files.write_text(spark, files.join(folder, "empty.csv"), f"{header}\n")
-        yield folder
+        path = files.join(scratch, "export")
+        writer.partitionBy(*folders).text(path)
+        if not files.count_bytes(spark, path):
+            files.write_text(spark, files.join(path, "empty.csv"), f"{header}\n")
+        yield path

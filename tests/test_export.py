@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -85,6 +86,23 @@ def test_any_text_survives_the_round_trip(spark, options):
         assert_same(listings.select(*LISTING_FIELDS), expected)
 
 
+def test_long_misshapen_records_are_counted_across_the_parsers_buffers(spark, tmp_path):
+    sound = (csv_record(listing(n, n, artists='a,"\n' * (n % 1500))) for n in range(3000))
+    records = [f"{text},more" if n % 2 else text.rpartition(",")[0] for n, text in enumerate(sound)]
+    (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))
+    with Export(spark, str(tmp_path)).records() as parsed:
+        found = rows_of(faulty_records(parsed).select("row_no", "field_count", "record"))
+    assert found == [(n, 22 if n % 2 else 20, text) for n, text in enumerate(records)]
+
+
+def test_every_part_of_an_unpacked_archive_starts_with_the_header(spark):
+    archive = spark.range(0, 24_000, 1, 2).selectExpr("id AS record_no", "id || ',x' AS record")
+    with unpacked(archive) as path:
+        parts = [part.read_text().splitlines() for part in Path(path).glob("part-*")]
+    assert len(parts) > 1 and {lines[0] for lines in parts} == {INDEXED_HEADER}
+    assert sum(len(lines) - 1 for lines in parts) == 24_000
+
+
 def test_a_stray_quote_never_merges_records(spark, tmp_path):
     records = [csv_record(listing(n, n)).replace("Song", 'The 12" mix') for n in range(3)]
     (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))

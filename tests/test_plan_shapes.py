@@ -6,6 +6,7 @@ import pytest
 
 from catalytics.cli import QUERIES
 from catalytics.operators.joins import join_null_safe
+from catalytics.operators.quantiles import distribution, exact_quantiles
 
 SINGLE_SCAN = [
     "approx_feature_quartiles",
@@ -88,12 +89,21 @@ def test_a_record_is_parsed_once(plan):
     assert plan("csv_typed_records").count("from_csv") == 1
 
 
-@pytest.mark.parametrize("name", ["roc_curve", "model_quality_by_genre", "hit_box_summary"])
-def test_values_are_sorted_only_within_slices(plan, name):
-    sorts = re.findall(r"Sort \[.*(?:probability|value)#.*", plan(name))
+def assert_sorted_only_within_slices(plan_text, column):
+    sorts = re.findall(rf"Sort \[.*{column}#.*", plan_text)
     assert sorts and all("_slice" in sort for sort in sorts)
 
 
+@pytest.mark.parametrize("name", ["roc_curve", "model_scoreboard", "model_quality_by_genre"])
+def test_no_task_sorts_all_scores_of_a_model(plan, name):
+    assert_sorted_only_within_slices(plan(name), "probability")
+
+
+def test_no_task_sorts_all_values_of_a_box(spark, explain):
+    ranked = distribution(spark.range(100).selectExpr("id % 2 AS box", "id AS value"), ["box"])
+    assert_sorted_only_within_slices(explain(exact_quantiles(ranked, ["box"], {"q": 0.5})), "value")
+
+
 @pytest.mark.parametrize("name", ["reload_diff", "top_artists_per_genre"])
 def test_nothing_that_grows_is_forced_into_a_broadcast(plan, name):
     assert "Broadcast" not in plan(name)
