@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame
 from catalytics.cleaning.audit import rejected_listings
 from catalytics.sources.tables import Table
 
+# What is kept of a faulty CSV record.
+RECORD_COLUMNS = ("file_name", "reason", "field_count", "bad_columns", "record")
+
 
 def quarantine_records(faulty: DataFrame, path: str, locator: str = "row_no") -> DataFrame:
     """Replace the table at ``path`` with the ``faulty_records`` of an export, and return it.
 
     ``locator`` is the column that tells where in the export a record stands.
     """
-    columns = [locator, "file_name", "reason", "field_count", "bad_columns", "record"]
-    return Table(faulty.sparkSession, path).replace(faulty.select(columns))
+    return Table(faulty.sparkSession, path).replace(faulty.select(locator, *RECORD_COLUMNS))
 
 
 def quarantine_listings(listings: DataFrame, path: str) -> DataFrame:

@@ -184,7 +184,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running with a batch this often, like '1 minute'")
     stream.add_argument("--files-per-batch", type=int)
     query = command("query", _query, "data_dir")
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
+    query.epilog = "\n".join(f"{name}\n    {QUERIES[name].__doc__}" for name in QUERIES)
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.add_argument("--output", help="store the whole result as a table at this path")
     return parser
 

@@ -1,7 +1,7 @@
 """The genre summary at the end of each day on which the feed delivered something.
 
 The catalogue is never rebuilt per day. Each reading that changes a track takes its old values out
-of the totals and puts its new ones in, so any number of days costs one pass.
+of the totals and puts its new ones in, so one pass serves many days.
 """
 
 from collections.abc import Sequence
@@ -37,17 +37,19 @@ def update_history(
     path: str,
     until: date = date.max,
     redo: Sequence[date] = (),
+    days_per_pass: int = 31,
 ) -> DataFrame:
     """Add the days up to ``until`` that the history at a path lacks, and return all of it.
 
     ``tracks`` is the catalogue from before the feed. Days in ``redo`` are computed again, as is
-    needed for one that was written before all of its deliveries were in.
+    needed for one that was written before all of its deliveries were in. Each pass is stored as it
+    ends, so a run that was stopped resumes with the first unfinished day.
     """
     history = history_table(tracks.sparkSession, path)
     finished = _days(history.read(), "as_of") - set(redo)
     pending = sorted(day for day in _days(feed, utc_date("received_at")) - finished if day <= until)
-    if pending:
-        history.upsert(summarise_days(tracks, feed, pending))
+    for start in range(0, len(pending), days_per_pass):
+        history.upsert(summarise_days(tracks, feed, pending[start : start + days_per_pass]))
     return history.read()
 
 

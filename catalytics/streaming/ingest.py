@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.cleaning import rules
+from catalytics.cleaning.quarantine import RECORD_COLUMNS
 from catalytics.functions.sql import exprs, literal, named
 from catalytics.operators.grids import stacked
 from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
+from catalytics.session import side_by_side
 from catalytics.sources.keyed import KeyedTable
+from catalytics.sources.records import faulty_records
 from catalytics.sources.scratch import cached
+from catalytics.sources.tables import Table
 from catalytics.streaming.job import StreamJob
 from catalytics.streaming.updates import Totals, keep_first
 
@@ -45,13 +49,15 @@ class FolderLoad(StreamJob):
     """Loads the records of ``Export.watch``, and keeps a ledger of what became of each file's.
 
     Every record starts out as a duplicate. One that becomes its track's first listing moves to its
-    own outcome in the ledger, and moves back if an earlier listing arrives after it.
+    own outcome in the ledger, and moves back if an earlier listing arrives after it. Records that
+    hold no listing are set aside in ``quarantine``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = _ENTRY | CATALOGUE_FIELDS
         self.firsts = KeyedTable(spark, self.path("first_listings"), fields, "track_id")
+        self.quarantine = Table(spark, self.path("quarantine"))
         counts = dict.fromkeys(["data_records", *rules.RULES, KEPT], "bigint")
         duplicates = " - ".join(["data_records", *rules.FAULTS, KEPT])
         self.ledger = Totals(
@@ -62,17 +68,18 @@ class FolderLoad(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        outcome = exprs(outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})")
-        return stream.where("is_listing").withColumns(outcome).selectExpr(*_ENTRY, *TRACK_FIELDS)
+        return stream.drop("file_path")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
         with cached(batch):
-            cleaned = rules.standardise(batch)
-            changes = keep_first(self.firsts, cleaned, ["row_no"], number, ["track_id", *_ENTRY])
-            arrived = batch.selectExpr("file_name", "1 AS data_records")
-            moved = changes.select("file_name", *named(**moves))
-            self.ledger.add(stacked([moved, arrived]), number)
+            unusable = faulty_records(batch.where("NOT is_listing")).select(*RECORD_COLUMNS)
+            side_by_side(
+                self.spark,
+                [
+                    lambda: self._load(batch.where("is_listing"), number),
+                    lambda: self.quarantine.append(unusable, number),
+                ],
+            )
 
     def result(self) -> DataFrame:
         return self.ledger.read()
@@ -80,3 +87,11 @@ class FolderLoad(StreamJob):
     def tracks(self) -> DataFrame:
         """The cleaned tracks, as one load of all files so far would store them."""
         return self.firsts.read().where(f"outcome = {literal(KEPT)}").selectExpr(*CATALOGUE_FIELDS)
+
+    def _load(self, listings: DataFrame, number: int) -> None:
+        judged = listings.withColumns(exprs(outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})"))
+        cleaned = rules.standardise(judged)
+        changes = keep_first(self.firsts, cleaned, ["row_no"], number, ["track_id", *_ENTRY])
+        moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
+        arrived = listings.selectExpr("file_name", "1 AS data_records")
+        self.ledger.add(stacked([changes.select("file_name", *named(**moves)), arrived]), number)

@@ -2,7 +2,7 @@
 
 import json
 from datetime import date, datetime
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import pytest
 
@@ -191,15 +191,24 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, odd, tmp_path):
     assert catalogue.read().where("track_id IS NULL").count() == 1
 
 
-def test_the_history_resumes_and_replaces_single_days(spark, odd, tmp_path):
+def test_a_stopped_history_resumes_with_the_first_unfinished_day(spark, odd, tmp_path):
+    tracks, feed, path = read_tracks(spark, odd), read_feed(spark, odd), str(tmp_path)
+    real = history.summarise_days
+    with patch.object(history, "summarise_days", wraps=real) as summarise:
+        summarise.side_effect = [DEFAULT, Stopped, DEFAULT]
+        with pytest.raises(Stopped):
+            history.update_history(tracks, feed, path, days_per_pass=3)
+        resumed = history.update_history(tracks, feed, path)
+    assert summarise.call_args.args[2] == [date(2025, 3, 3), date(2025, 3, 10)]
+    assert_same(resumed, run_sql(spec_sql(queries.daily_genre_summary), odd))
+
+
+def test_running_a_day_again_replaces_its_rows(spark, odd, tmp_path):
     tracks, feed, path = read_tracks(spark, odd), read_feed(spark, odd), str(tmp_path)
     second = date(2025, 3, 2)
     expected = run_sql(spec_sql(queries.daily_genre_summary), odd)
     history.update_history(tracks, feed.where("feed_id != 8"), path, until=second)
-    with patch.object(history, "summarise_days", wraps=history.summarise_days) as summarise:
-        resumed = history.update_history(tracks, feed, path)
-    assert summarise.call_args.args[2] == [date(2025, 3, 3), date(2025, 3, 10)]
-    assert rows_of(resumed) != rows_of(expected)
+    assert rows_of(history.update_history(tracks, feed, path)) != rows_of(expected)
     assert_same(history.update_history(tracks, feed, path, redo=[second]), expected)
 
 

@@ -97,6 +97,8 @@ def test_a_late_file_with_earlier_rows_corrects_the_ledger(spark, odd, inbox):
         stream = Export(spark, str(inbox)).watch()
         ledger = crash_and_resume(lambda: FolderLoad(spark, folder), stream, writes=min(n + 1, 2))
     assert_same(FolderLoad(spark, folder).tracks(), run_sql(spec_sql(catalogue_load), odd))
+    set_aside = FolderLoad(spark, folder).quarantine.read().groupBy("reason").count()
+    assert rows_of(set_aside) == [("bad_index", 5), ("too_many_fields", 3)]
     archive = [(place, f"{place % 3}.csv", record) for place, record in enumerate(records)]
     delivered = data_folder(inbox.parent / "delivered", track_csv=archive)
     assert_same(ledger, run_sql(spec_sql(queries.stream_csv_folder_load), delivered))
