@@ -7,9 +7,9 @@ chart gets ten boxes and the points beyond their fences.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalytics.functions.sql import exprs, first_that_holds, literal, named
+from catalytics.functions.sql import any_of, exprs, first_that_holds, literal, named
+from catalytics.operators.grids import literal_rows
 from catalytics.operators.quantiles import distribution, exact_quantiles
-from catalytics.sources.scratch import materialise
 
 # The columns that get a box per class, and how many box heights lie between a box and its fences.
 BOXED = ("popularity", "danceability", "energy", "valence", "loudness")
@@ -29,10 +29,14 @@ class BoxPlots:
     """
 
     def __init__(self, tracks: DataFrame, method: str = "hazen"):
-        cells = f"posexplode(array({', '.join(BOXED)})) AS (place, value)"
-        self._values = tracks.selectExpr("track_id", "is_hit", cells)
-        self._distribution = distribution(self._values, _BOX)
-        self._quartiles = materialise(exact_quantiles(self._distribution, _BOX, QUARTILES, method))
+        self._tracks = tracks
+        self._distribution = distribution(_values(tracks), _BOX)
+        reach = f"{FENCE} * (q3 - q1)"
+        boxes = exact_quantiles(self._distribution, _BOX, QUARTILES, method).withColumns(
+            exprs(low=f"q1 - {reach}", high=f"q3 + {reach}")
+        )
+        # Two classes and five columns make ten boxes at most.
+        self._boxes, self._box_fields = boxes.collect(), dict(boxes.dtypes)
 
     def summary(self) -> DataFrame:
         """Size, quartiles, whiskers and number of outliers of each box."""
@@ -51,14 +55,25 @@ class BoxPlots:
 
     def outliers(self) -> DataFrame:
         """Every value beyond a fence, with its track. A value on a fence is no outlier."""
+        beyond = [
+            f"is_hit = {box.is_hit} AND {BOXED[box.place]} {comparison} {literal(fence)}"
+            for box in self._boxes
+            for comparison, fence in (("<", box.low), (">", box.high))
+        ]
+        # Few tracks have any outlier, and only those are taken apart into their values.
+        outlying = self._tracks.where(f"track_id IS NOT NULL AND {any_of(beyond)}")
         return (
-            self._with_side(self._values)
-            .where("side IS NOT NULL AND track_id IS NOT NULL")
+            self._with_side(_values(outlying))
+            .where("side IS NOT NULL")
             .selectExpr("track_id", f"{_FEATURE} AS feature", "is_hit", "value", "side")
         )
 
     def _with_side(self, values: DataFrame) -> DataFrame:
-        reach = f"{FENCE} * (q3 - q1)"
-        side = first_that_holds({"low": f"value < q1 - {reach}", "high": f"value > q3 + {reach}"})
-        # Two classes and five columns make ten boxes at most.
-        return values.join(F.broadcast(self._quartiles), _BOX).withColumns(exprs(side=side))
+        boxes = literal_rows(values.sparkSession, self._boxes, self._box_fields)
+        side = first_that_holds({"low": "value < low", "high": "value > high"})
+        return values.join(F.broadcast(boxes), _BOX).withColumns(exprs(side=side))
+
+
+def _values(tracks: DataFrame) -> DataFrame:
+    cells = f"posexplode(array({', '.join(BOXED)})) AS (place, value)"
+    return tracks.selectExpr("track_id", "is_hit", cells)

@@ -3,14 +3,10 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from catalytics.analytics.boxes import BOXED, QUARTILES
 from catalytics.functions.sql import as_rows, literal, named
-from catalytics.operators.sketching import for_sketching
-
-# Sketches of frequent artists are large, so they are merged in this many groups first.
-MERGE_GROUPS = 256
+from catalytics.operators.sketching import in_few_tasks, in_two_steps
 
 
 def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
@@ -20,7 +16,7 @@ def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
     """
     # Hashed first, because the sketch would ignore an empty credit.
     measures = named(size="count(*)", sketch=f"hll_sketch_agg(xxhash64(artists), {precision})")
-    genres = for_sketching(tracks).groupBy("track_genre").agg(*measures)
+    genres = in_few_tasks(tracks).groupBy("track_genre").agg(*measures)
     each = genres.selectExpr(
         "'genre' AS scope",
         "track_genre",
@@ -35,24 +31,28 @@ def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
 
 def feature_quartiles(tracks: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The box plots' quartiles, each within ``rank_error`` of its rank, with exact extremes."""
-    shares, accuracy = literal(list(QUARTILES.values())), math.ceil(2 / rank_error)
-    boxes = as_rows(
-        {
-            "feature": literal(name),
-            "n": f"count({name})",
-            "min_value": f"double(min({name}))",
-            "quartiles": f"percentile_approx(double({name}), {shares}, {accuracy})",
-            "max_value": f"double(max({name}))",
+    # At this size, a KLL sketch's error bound is under half of what is allowed.
+    size = math.ceil(8 / rank_error)
+
+    def measures(column: str) -> dict[str, tuple[str, str]]:
+        return {
+            "n": (f"count({column})", "sum"),
+            "min_value": (f"double(min({column}))", "min"),
+            "max_value": (f"double(max({column}))", "max"),
+            "sketch": (f"kll_sketch_agg_double(double({column}), {size})", "kll_merge_agg_double"),
         }
-        for name in BOXED
-    )
-    quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
+
+    all_columns = {f"{c}_{name}": measure for c in BOXED for name, measure in measures(c).items()}
+    boxes = ({"feature": literal(c)} | {name: f"{c}_{name}" for name in measures(c)} for c in BOXED)
+    quartiles = {
+        name: f"kll_sketch_get_quantile_double(sketch, {literal(share)})"
+        for name, share in QUARTILES.items()
+    }
     return (
-        for_sketching(tracks)
-        .groupBy("is_hit")
-        .agg(F.expr(boxes))
+        in_two_steps(tracks, ["is_hit"], all_columns)
+        .selectExpr("is_hit", as_rows(boxes))
         .where("n > 0")
-        .selectExpr("is_hit", "feature", "n", "min_value", *quartiles, "max_value")
+        .select("is_hit", "feature", "n", "min_value", *named(**quartiles), "max_value")
     )
 
 
@@ -64,13 +64,12 @@ def frequent_artists(tracks: DataFrame, error: float = 0.001) -> DataFrame:
     """
     # The sketch errs by at most 3.5 / capacity of all rows: under half of what is allowed.
     capacity, candidates = math.ceil(8 / error), math.ceil(1 / error)
+    measures = {
+        "size": ("count(*)", "sum"),
+        "sketch": (f"approx_top_k_accumulate(artists, {capacity})", "approx_top_k_combine"),
+    }
     return (
-        tracks.selectExpr("artists", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group")
-        .groupBy("merge_group")
-        .agg(*named(size="count(*)", sketch=f"approx_top_k_accumulate(artists, {capacity})"))
-        # Combining no sketches is an error; with a constant key, no input makes no group.
-        .groupBy(F.lit("all"))
-        .agg(*named(size="sum(size)", sketch=f"approx_top_k_combine(sketch, {capacity})"))
+        in_two_steps(tracks, [], measures)
         .selectExpr("size", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(f"count > 1.5 * {literal(error)} * size")
         .selectExpr("item AS artists", "count AS approx_tracks", "size AS catalogue_tracks")

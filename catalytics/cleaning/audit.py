@@ -84,23 +84,33 @@ def genre_spellings(listings: DataFrame) -> DataFrame:
 def repeated_track_conflicts(listings: DataFrame) -> DataFrame:
     """For each id with several listings, how they disagree and whether a sound one is lost.
 
-    All measures merge from partial results, and a track's set of genres cannot outgrow the list of
-    genres, so the number of its listings does not matter.
+    A track's listings are first reduced to one row per genre, so their number does not matter.
     """
-    measures = named(
-        listings="count(*)",
-        first_row_no="min(row_no)",
-        genres="sort_array(collect_set(genre))",
-        min_popularity="min(popularity)",
-        max_popularity="max(popularity)",
-        lost_to_first="bool_or(sound) AND NOT min_by(sound, row_no)",
+    in_genre = named(
+        copies="count(*)",
+        earliest="min(row_no)",
+        lowest="min(popularity)",
+        highest="max(popularity)",
+        any_sound="bool_or(sound)",
+        earliest_sound="min_by(sound, row_no)",
+    )
+    overall = named(
+        first_row_no="min(earliest)",
+        genres="sort_array(collect_list(genre))",
+        min_popularity="min(lowest)",
+        max_popularity="max(highest)",
+        lost_to_first="bool_or(any_sound) AND NOT min_by(earliest_sound, earliest)",
     )
     return (
         listings.where("track_id IS NOT NULL")
         .withColumns(exprs(genre=standard_genre("track_genre"), sound=rules.IS_SOUND))
-        .groupBy("track_id")
-        .agg(*measures)
+        .groupBy("track_id", "genre")
+        .agg(*in_genre)
+        # Most tracks are listed once. They drop out before the dear step of building lists.
+        .withColumns(exprs(listings="sum(copies) OVER (PARTITION BY track_id)"))
         .where("listings > 1")
+        .groupBy("track_id", "listings")
+        .agg(*overall)
     )
 
 

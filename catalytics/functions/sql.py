@@ -41,7 +41,7 @@ def literals(values: Iterable) -> str:
 
 def any_of(conditions: Iterable[str]) -> str:
     """Whether at least one condition holds."""
-    return "(" + " OR ".join(conditions) + ")"
+    return f"({' OR '.join(conditions) or 'false'})"
 
 
 def first_that_holds(conditions: Mapping[Any, str], otherwise: Any = None) -> str:

@@ -165,8 +165,9 @@ class Forest:
 
 
 def _tasks_for(rows: float, cores: int) -> int:
-    """Enough tasks to keep the cores busy, within the bounds on the rows of a task."""
-    return max(min(int(rows / MIN_ROWS_PER_TASK), 2 * cores), math.ceil(rows / MAX_ROWS_PER_TASK))
+    """A task per core and no fewer than four, as far as the bounds on their rows allow."""
+    wanted = min(max(cores, 4), int(rows / MIN_ROWS_PER_TASK))
+    return max(wanted, math.ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:

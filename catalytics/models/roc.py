@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, named
 from catalytics.operators.ordered import SLICE, rows_before, running_totals, sliced
-from catalytics.operators.sketching import for_sketching
+from catalytics.operators.sketching import in_few_tasks
 
 _CLASS_SIZES = {"hits": "count_if(is_hit = 1)", "non_hits": "count_if(is_hit = 0)"}
 
@@ -110,7 +110,7 @@ def approximate_area(scores: DataFrame, by: Sequence[str], error: float = 0.001)
     shares = ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps))
     quantiles = f"percentile_approx(probability, array({shares}), {accuracy})"
     stand_ins = (
-        for_sketching(scores)
+        in_few_tasks(scores)
         .groupBy(*by, "is_hit")
         .agg(*named(size="count(*)", quantiles=quantiles))
         .selectExpr(*by, "is_hit", "size", "posexplode(quantiles) AS (step, probability)")

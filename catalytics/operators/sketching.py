@@ -1,14 +1,38 @@
-"""Keeping the merge of sketches small however large their input is."""
+"""Keeping the merge of sketches small however large their input is.
+
+Every task yields one sketch per group, and a plain aggregate merges all of a group's in one task.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from catalytics.functions.sql import exprs, named
+
+_MERGE_GROUPS = 256
+
 # Enough tasks per core for the slow ones to even out.
 _TASKS_PER_CORE = 4
 
 
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The frame in a number of tasks that follows the cluster and not the data, without a shuffle.
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """For small sketches: a number of tasks that follows the cluster and not the data."""
+    return frame.coalesce(_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+
 
-    Every task yields one sketch per group, and a single task must merge all sketches of a group.
+def in_two_steps(
+    frame: DataFrame, by: Sequence[str], measures: Mapping[str, tuple[str, str]]
+) -> DataFrame:
+    """For large sketches: an aggregate that merges groups of tasks first, and then those groups.
+
+    Each measure is an aggregate of the rows, and the name of the function that merges its results.
     """
-    return frame.coalesce(_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
+    return (
+        frame.withColumns(exprs(_merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"))
+        .groupBy(*by, "_merge_group")
+        .agg(*named(**{name: build for name, (build, _) in measures.items()}))
+        # Some functions fail on merging nothing. With a constant key, no input makes no group.
+        .groupBy(*by, *named(_all="true"))
+        .agg(*named(**{name: f"{merge}({name})" for name, (_, merge) in measures.items()}))
+        .drop("_all")
+    )

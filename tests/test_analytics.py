@@ -99,6 +99,14 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, data_dir, tracks
             assert np.sum(values <= box[name]) >= (share - 0.001) * box.n - 1
 
 
+def test_quartiles_keep_their_rank_error_when_the_sketches_overflow(spark):
+    rows = 2_000_000
+    ranks = spark.range(0, rows, 1, 16).selectExpr("0 AS is_hit", *(f"id AS {c}" for c in BOXED))
+    for box in sketches.feature_quartiles(ranks).collect():
+        found = [box[name] / rows for name in QUARTILES]
+        assert found == pytest.approx(list(QUARTILES.values()), abs=0.001)
+
+
 def assert_frequent(found, artists):
     counts, allowed = artists.value_counts(), len(artists) / 1000
     assert set(counts.index[counts > 2 * allowed]) <= {row.artists for row in found}
