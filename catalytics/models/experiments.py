@@ -5,13 +5,15 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, named
 from catalytics.models.evaluation import quality
 from catalytics.models.features import IS_TEST, IS_TRAIN, with_fold, with_split
 from catalytics.models.forest import Forest, ForestSettings
-from catalytics.models.logistic import LogisticModel
+from catalytics.models.logistic import LogisticModel, hit_chance
 from catalytics.operators.grids import fill_bins, literal_rows, stacked
+from catalytics.schema import MODEL_FEATURES
 from catalytics.session import side_by_side
 from catalytics.sources.scratch import materialise
 
@@ -27,11 +29,14 @@ def holdout_predictions(
 
 def cross_validate_logistic(rows: DataFrame, folds: int = 5) -> DataFrame:
     """Accuracy and AUC on each stratified fold, of a logistic model fitted to the other folds."""
+    spark = rows.sparkSession
     rows = with_fold(rows, folds).withColumns(exprs(bin="fold - 1"))
     fits = (partial(LogisticModel.fit, rows.where(f"bin != {held}")) for held in range(folds))
-    models = enumerate(side_by_side(rows.sparkSession, fits))
-    by_own_model = " ".join(f"WHEN {held} THEN {model.probability()}" for held, model in models)
-    scores = rows.withColumns(exprs(probability=f"CASE bin {by_own_model} END"))
+    weights = {f"weight_{term}": "double" for term in ("intercept", *MODEL_FEATURES)}
+    fitted = [(held, *model.weights()) for held, model in enumerate(side_by_side(spark, fits))]
+    # One row per fold. Each track looks up its own fold's model, so one scan scores them all.
+    models = F.broadcast(literal_rows(spark, fitted, {"bin": "int", **weights}))
+    scores = rows.join(models, "bin").withColumns(exprs(probability=hit_chance(weights)))
     measured = quality(scores, ["bin"]).select(
         "bin", *named(test_rows="scored_rows", test_hits="hits"), "accuracy", "auc"
     )

@@ -1,6 +1,7 @@
 """The baseline: logistic regression on standardised features, with an L2 penalty."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -22,6 +23,13 @@ _INTERCEPT = "intercept"
 _TERM_FIELDS = {"term": "string", "mean": "double", "sd": "double", "coefficient": "double"}
 
 
+def hit_chance(weights: Iterable[str]) -> str:
+    """The probability under a model's ``weights``, as expressions; null if a feature is missing."""
+    intercept, *slopes = weights
+    terms = (f"{slope} * {name}" for slope, name in zip(slopes, MODEL_FEATURES))
+    return f"1 / (1 + exp(-({' + '.join([intercept, *terms])})))"
+
+
 @dataclass(frozen=True)
 class LogisticModel:
     """A fitted model: a few numbers, which score as plain arithmetic and are saved as a table."""
@@ -57,18 +65,14 @@ class LogisticModel:
         """Whether there was anything to learn."""
         return math.isfinite(self.intercept)
 
-    def probability(self) -> str:
-        """The chance of a hit as an expression; null for a row that lacks a feature."""
-        # The scaling is folded into the weights, which leaves one product per feature and row.
-        weights = [c / (sd or 1) for c, sd in zip(self.coefficients, self.scaler.deviations)]
-        offset = self.intercept - sum(w * mean for w, mean in zip(weights, self.scaler.means))
-        terms = (f"{literal(weight)} * {name}" for weight, name in zip(weights, MODEL_FEATURES))
-        log_odds = " + ".join([literal(offset), *terms])
-        return f"1 / (1 + exp(-({log_odds})))"
+    def weights(self) -> list[float]:
+        """The intercept and the coefficients with the scaling folded in, for unscaled features."""
+        slopes = [c / (sd or 1) for c, sd in zip(self.coefficients, self.scaler.deviations)]
+        return [self.intercept - sum(s * m for s, m in zip(slopes, self.scaler.means)), *slopes]
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to a table or a stream."""
-        return with_prediction(rows, self.probability())
+        return with_prediction(rows, hit_chance(map(literal, self.weights())))
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """Each feature's scaling, its coefficient, and what one more deviation does to the odds."""

@@ -61,9 +61,9 @@ class FolderLoad(StreamJob):
         counts = dict.fromkeys(["data_records", *rules.RULES, KEPT], "bigint")
         duplicates = " - ".join(["data_records", *rules.FAULTS, KEPT])
         self.ledger = Totals(
-            spark,
-            self.path("ledger"),
-            {"file_name": "string", **counts},
+            Table(spark, self.path("ledger"), {"file_name": "string", **counts}),
+            key="file_name",
+            size="data_records",
             derived={rules.DUPLICATE: duplicates},
         )
 

@@ -48,7 +48,8 @@ class LiveGenreSummary(StreamJob):
             **{f"n_{name}": "bigint" for name in self._AVERAGED},
             **{f"sum_{name}": "decimal(38, 18)" for name in self._AVERAGED},
         }
-        self.summary = Totals(spark, self.path("genre_summary"), fields, derived=GENRE_MEASURES)
+        table = Table(spark, self.path("genre_summary"), fields)
+        self.summary = Totals(table, key="track_genre", size="total_tracks", derived=GENRE_MEASURES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rules.valid_readings(stream).selectExpr(*self.latest.columns)
@@ -75,7 +76,8 @@ class HourlyQuality(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = dict.fromkeys(["messages", "resent", "late", *self._OUTCOMES], "bigint")
-        self.hours = Totals(spark, self.path("hours"), {"hour_start": "timestamp", **counts})
+        table = Table(spark, self.path("hours"), {"hour_start": "timestamp", **counts})
+        self.hours = Totals(table, key="hour_start", size="messages")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = "unix_micros(received_at) - unix_micros(observed_at)"

@@ -1,8 +1,9 @@
 """Ways to apply a batch without going over all earlier rows again."""
 
 from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from catalytics.functions.sql import exprs, named
 from catalytics.operators.grids import stacked
@@ -39,36 +40,35 @@ def keep_first(
         first_per_group(batch, [table.key], order).selectExpr("*", "true AS _is_new"),
     ]
     ranked = top_per_group(stacked(rivals), [table.key], [*order, "_is_new"], len(rivals))
-    return table.upsert(ranked.where("_is_new = (position = 1)"), number, present="_is_new")
+    changes = ranked.where("if(_is_new, position = 1, position > 1)")
+    return table.upsert(changes, number, present="_is_new")
 
 
+@dataclass(frozen=True)
 class Totals:
-    """A small stored table of sums, to which every batch adds its changes.
+    """A small stored table of sums by ``key``, to which every batch adds its changes.
 
-    The first of the ``fields`` is the key. The second is the group's size, and a group is dropped
-    when that returns to 0. ``derived`` fields are computed from the sums and stored with them.
+    A group is dropped when its ``size`` column returns to 0. ``derived`` columns are computed from
+    the sums and stored with them; all other columns of the table are summed.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        fields: Mapping[str, str],
-        derived: Mapping[str, str] | None = None,
-    ):
-        self.table = Table(spark, path, fields)
-        self.derived = derived or {}
+    table: Table
+    key: str
+    size: str
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     def add(self, changes: DataFrame, number: int) -> None:
         """Add rows of amounts to the totals, once per ``number``. A missing amount counts as 0."""
-        fields = self.table.fields
-        key, *amounts = (name for name in fields if name not in self.derived)
-        sums = {name: f"CAST(coalesce(sum({name}), 0) AS {fields[name]})" for name in amounts}
+        sums = {
+            name: f"CAST(coalesce(sum({name}), 0) AS {kind})"
+            for name, kind in self.table.fields.items()
+            if name not in (self.key, *self.derived)
+        }
         totals = (
             stacked([self.table.read(self.table.live(before=number)), changes])
-            .groupBy(key)
+            .groupBy(self.key)
             .agg(*named(**sums))
-            .where(f"{amounts[0]} > 0")
+            .where(f"{self.size} > 0")
             .withColumns(exprs(**self.derived))
         )
         self.table.replace(totals, number)

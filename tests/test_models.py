@@ -110,6 +110,13 @@ def test_the_best_single_feature_is_among_the_most_important(spark, sample):
     assert ranking.importance.sum() == pytest.approx(1)
 
 
+def test_deeper_forests_fit_their_training_rows_better(spark, sample):
+    search = queries.forest_depth_search(spark, sample).toPandas().sort_values("max_depth")
+    assert list(search.max_depth) == [5, 10, 15] and search.train_auc.is_monotonic_increasing
+    assert list(search.test_auc[search.is_best]) == [search.test_auc.max()]
+    assert search.test_auc.max() >= brute_force.best_single_auc(brute_force.modelling_rows(sample))
+
+
 def test_the_forest_learns_a_rule_that_is_not_linear(spark):
     draw = np.random.default_rng(2)
     tracks = []
