@@ -181,6 +181,7 @@ def _verified_links(
         for some in portions(matches, _PAIRS_AT_ONCE):
             asking = np.repeat(probes[some], matches[some])
             found = entries[ranges(first[some], matches[some])]
-            near = np.bitwise_count(prints[asking] ^ prints[found]) <= max_distance
+            differences = (prints[asking] ^ prints[found]).view(np.uint64)
+            near = np.bitwise_count(differences) <= max_distance
             links = as_stars(np.hstack([links, nodes[[asking[near], found[near]]]]))
         yield link_batch(links)
