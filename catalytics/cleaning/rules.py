@@ -11,10 +11,15 @@ from catalytics.functions.genres import standard_genre
 from catalytics.functions.numbers import clip, minutes, nan_to_null
 from catalytics.functions.sql import any_of, exprs, first_that_holds
 from catalytics.operators.ranking import first_per_group
-from catalytics.schema import CATALOGUE_FIELDS, HIT_POPULARITY, TRACK_FIELDS, UNIT_FEATURES
-
-# The fields that a track cannot do without, and the longest plausible song: 15 minutes.
-CRITICAL_FIELDS = ("track_name", "artists", "track_genre", "popularity")
+from catalytics.schema import (
+    CATALOGUE_FIELDS,
+    CRITICAL_FIELDS,
+    HIT_POPULARITY,
+    TRACK_FIELDS,
+    UNIT_FEATURES,
+)
+
+# The longest plausible song: 15 minutes.
 MAX_DURATION_MS = 900_000
 
 # The range to which each of these columns is clipped.

@@ -35,6 +35,9 @@ BOOLEAN = r"(?i:true|false)"
 INTEGER = r"[+-]?[0-9]+"
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
+# What stands between the quotes of a field.
+INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+
 
 def written_as(text: str, notation: str) -> str:
     """Whether the whole text follows a notation."""
@@ -56,7 +59,13 @@ def parse_value(text: str, kind: str) -> str:
     return f"if({valid}, {value}, NULL)"
 
 
-def count_fields(record: str) -> str:
-    """The number of fields in a CSV record; commas inside quotes don't separate."""
-    all_but_separators = literal('"[^"]*"?|[^,"]+')
-    return f"length(regexp_replace({record}, {all_but_separators}, '')) + 1"
+def split_fields(record: str) -> str:
+    """The values in a CSV record, as an array.
+
+    A field is quoted if it starts with a quote that is closed; a quote inside it is doubled. Any
+    other quote, such as an inch mark, is an ordinary character, as are backslashes and blanks.
+    """
+    field = literal(rf',(?:"({INSIDE_QUOTES})")?([^,]*+)')
+    quoted, bare = (f"regexp_extract_all(',' || {record}, {field}, {group})" for group in (1, 2))
+    values = f"""zip_with({quoted}, {bare}, (inner, rest) -> replace(inner, '""', '"') || rest)"""
+    return f"""if(contains({record}, '"'), {values}, split({record}, ','))"""

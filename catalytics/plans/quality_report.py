@@ -60,5 +60,5 @@ def check_export(
     """Write the report that loading a CSV export would give, without loading it, and return it."""
     export = Export(spark, export_path, options)
     with export.listings() as listings:
-        write_report(spark, path, build_report(listings, export.indexed))
+        write_report(spark, path, build_report(listings, export.has_index))
     return read_report(spark, path)

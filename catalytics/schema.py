@@ -26,6 +26,10 @@ TRACK_FIELDS = {
     "track_genre": "string",
 }
 
+# The fields that a track cannot do without, and all that cleaning needs an export to have.
+CRITICAL_FIELDS = ("track_name", "artists", "track_genre", "popularity")
+REQUIRED_FIELDS = ("track_id", *CRITICAL_FIELDS, "duration_ms")
+
 # A listing is one row of an export; a lower row_no is earlier in it.
 LISTING_FIELDS = {"row_no": "bigint", **TRACK_FIELDS}
 

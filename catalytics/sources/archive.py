@@ -1,11 +1,11 @@
 """An export that is archived as a table of records, turned back into CSV files for a load to read.
 
 Each task writes parts of its own, all starting with the header, so no file is too large to be
-written or read. The files exist for one block of work.
+written or read.
 """
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
@@ -23,35 +23,42 @@ _MAX_PART = 1_000_000
 _ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
 
 
-def unpacked(records: DataFrame) -> AbstractContextManager[str]:
-    """The path of an export in even parts. With an index, the original files don't matter."""
+@contextmanager
+def unpacked(records: DataFrame) -> Iterator[str]:
+    """For one block, an export in even parts. With an index, the original files don't matter."""
     per_core = records.count() // records.sparkSession.sparkContext.defaultParallelism + 1
     part_size = min(max(per_core, _MIN_PART), _MAX_PART)
-    return _written(records.sortWithinPartitions("record_no"), INDEXED_HEADER, part_size=part_size)
+    lines = records.sortWithinPartitions("record_no")
+    with scratch_folder(records.sparkSession, "archive") as scratch:
+        yield _write(lines, files.join(scratch, "export"), INDEXED_HEADER, part_size=part_size)
+
 
+@contextmanager
+def restored(records: DataFrame, header: str = INDEXED_HEADER) -> Iterator[str]:
+    """For one block, the export that ``restore`` writes."""
+    with scratch_folder(records.sparkSession, "archive") as scratch:
+        yield restore(records, files.join(scratch, "export"), header)
 
-def restored(records: DataFrame, header: str = INDEXED_HEADER) -> AbstractContextManager[str]:
-    """The path of an export that has each ``file_name``'s records in ``record_no`` order.
+
+def restore(records: DataFrame, path: str, header: str = INDEXED_HEADER) -> str:
+    """Write a new export that has each ``file_name``'s records in ``record_no`` order.
 
     This costs a sort, and a file becomes a folder of consecutive parts.
     """
     openings = records.select("file_name").distinct().withColumns(exprs(record=literal(header)))
     lines = stacked([records.where(f"record != {literal(header)}"), openings])
-    return _written(lines.orderBy("file_name", "record_no"), header, folders=["file_name"])
+    return _write(lines.orderBy("file_name", "record_no"), path, header, folders=["file_name"])
 
 
-@contextmanager
-def _written(
-    lines: DataFrame, header: str, folders: Sequence[str] = (), part_size: int = 0
-) -> Iterator[str]:
+def _write(
+    lines: DataFrame, path: str, header: str, folders: Sequence[str] = (), part_size: int = 0
+) -> str:
     spark, heading = lines.sparkSession, literal(header)
     row_in_part = f"{_ROW_IN_TASK} % {part_size}" if part_size else _ROW_IN_TASK
     # A plain projection lets the writer see that the lines are sorted; its own sort is not stable.
     text = f"if({row_in_part} = 0 AND record != {heading}, {heading} || char(10) || record, record)"
     writer = lines.selectExpr(*folders, text).write.option("maxRecordsPerFile", part_size)
-    with scratch_folder(spark, "archive") as scratch:
-        path = files.join(scratch, "export")
-        writer.partitionBy(*folders).text(path)
-        if not files.count_bytes(spark, path):
-            files.write_text(spark, files.join(path, "empty.csv"), f"{header}\n")
-        yield path
+    writer.partitionBy(*folders).text(path)
+    if not files.count_bytes(spark, path):
+        files.write_text(spark, files.join(path, "empty.csv"), f"{header}\n")
+    return path

@@ -1,7 +1,10 @@
-"""A CSV export on storage: one file or a folder of files, each starting with the header.
+"""A CSV export on storage: one file or a folder of files, each read by its own header.
 
-The header names the 20 track fields, usually after an unnamed row index. An entry of the folder
-may itself be a folder of part files, as Spark writes them; it then counts as one file.
+A header names the track fields in any order, usually after an unnamed row index. A file that starts
+with an indexed record instead has the usual layout. An entry of the folder may itself be a folder
+of part files, as Spark writes them; it then counts as one file.
+
+There is one parser, whatever a file's size and line ends, and for loads and streams alike.
 """
 
 from collections.abc import Iterator, Sequence
@@ -9,78 +12,75 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from catalytics.functions.parsing import NULL_SPELLINGS
-from catalytics.functions.sql import exprs, named
-from catalytics.operators.grids import stacked
-from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS
+from catalytics.functions.parsing import NULL_SPELLINGS, parse_value, split_fields
+from catalytics.functions.sql import all_that_hold, exprs, literal, named
+from catalytics.schema import REQUIRED_FIELDS, TRACK_FIELDS
 from catalytics.sources import files
-from catalytics.sources.large_csv import join_lines
-from catalytics.sources.records import (
-    CSV_OPTIONS,
-    IS_HEADER,
-    parse_fields,
-    split_records,
-    text_schema,
-    with_field_count,
-)
-from catalytics.sources.scratch import scratch_folder
-
-# Where a record comes from. The counter rises by one from each record of a block to the next.
-_ORIGIN = {
-    "file_path": "_metadata.file_path",
-    "block": "_metadata.file_block_start",
-    "counter": "monotonically_increasing_id()",
-}
+from catalytics.sources.csv_lines import BLOCK, join_lines, survey_blocks
+from catalytics.sources.records import HAS_INDEX, layout_of, parse_fields, split_records
+from catalytics.sources.scratch import materialise, scratch_folder
+
+
+class LayoutError(ValueError):
+    """A file's header does not allow it to be loaded. It is raised before anything is written."""
 
 
 @dataclass(frozen=True)
 class ExportOptions:
     """How to read an export.
 
-    With fewer ``null_spellings``, a track that is really called "None" survives. Files of more than
-    ``split_above_bytes`` are shared among tasks at the price of a shuffle.
+    With fewer ``null_spellings``, a track that is really called "None" survives. Set ``by_place``
+    for a folder of separate exports, whose indexes each start anew and so can't order the listings.
     """
 
     null_spellings: Sequence[str] = NULL_SPELLINGS
-    split_above_bytes: int = 512 << 20
+    by_place: bool = False
 
 
-class Export:
-    """The export at a path. Opening one that does not exist raises ``MissingInputError``."""
+class CsvFiles:
+    """The CSV files whose ``lines`` were read from a path, such as those of one batch."""
 
-    def __init__(self, spark: SparkSession, path: str, options: ExportOptions = ExportOptions()):
-        self.spark = spark
-        self.path = files.require(spark, path, "CSV export")
-        self.options = options
+    def __init__(self, lines: DataFrame, path: str, options: ExportOptions = ExportOptions()):
+        self.spark, self.path, self.options = lines.sparkSession, path, options
+        self._lines = lines.withColumns(exprs(counter="monotonically_increasing_id()"))
 
-    @cached_property
-    def indexed(self) -> bool:
-        """Whether the records start with a row index. A header of any other layout is refused."""
-        names = self._header.rstrip("\r").replace('"', "").split(",")
-        if list(TRACK_FIELDS) not in (names, names[1:]):
-            raise ValueError(f"the header in {self.path} does not name the track fields: {names}")
-        return len(names) > len(TRACK_FIELDS)
+    @property
+    def has_index(self) -> bool:
+        """Whether any file has a row index."""
+        return bool(self._headers.has_index)
+
+    @property
+    def file_without_index(self) -> str | None:
+        """One of the files that lack the row index, if any does."""
+        return self._headers.file_without_index
+
+    @property
+    def by_place(self) -> bool:
+        """Whether a record's place in the files, and not its index, says which comes first."""
+        return bool(self.file_without_index) or self.options.by_place
 
     @contextmanager
     def records(self, reread: bool = False) -> Iterator[DataFrame]:
         """Every record, as ``parse_fields`` returns it, with its ``file_name``.
 
         If the block will ``reread`` the records, they are parsed once into Parquet that lasts as
-        long as the block. Without an index, ``row_no`` numbers the records through all files in the
-        order of their names, and ``place`` numbers them within their file; both count from 1.
+        long as the block. If they go by place, ``row_no`` numbers the records through all files in
+        the order of their names, and ``place`` numbers them within their file; both count from 1.
         """
-        parsed = self._parse()
-        if self.indexed and not reread:
+        by_place = self.by_place
+        joined = join_lines(self._lines, self._blocks)
+        parsed = parse_fields(split_records(joined), self.options.null_spellings)
+        if not (by_place or reread):
             yield self._with_file_name(parsed)
             return
         with scratch_folder(self.spark, "export") as scratch:
             folder = files.join(scratch, "records")
-            parsed.write.parquet(folder)
+            (_numbered_in_block(parsed) if by_place else parsed).write.parquet(folder)
             staged = self._with_file_name(self.spark.read.schema(parsed.schema).parquet(folder))
-            yield staged if self.indexed else _numbered(staged)
+            yield _numbered(staged) if by_place else staged
 
     @contextmanager
     def listings(self) -> Iterator[DataFrame]:
@@ -88,41 +88,32 @@ class Export:
         with self.records() as records:
             yield records.where("is_listing")
 
-    def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """The records of the files that arrive in the folder, as a stream. They need the index."""
-        names = list(LISTING_FIELDS)
-        arrived = self._csv(files.watcher(self.spark, files_per_batch), names)
-        fields = with_field_count(arrived.select("*", "_metadata.file_path"), names)
-        return self._with_file_name(parse_fields(fields, self.options.null_spellings))
-
     @cached_property
-    def _lines(self) -> DataFrame:
-        return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
+    def _blocks(self) -> DataFrame:
+        is_record = f"{parse_value('names[0]', 'bigint')} IS NOT NULL"
+        return materialise(
+            survey_blocks(self._lines)
+            .where("first_line IS NOT NULL")
+            .withColumns(exprs(names=f"explode(array({split_fields('first_line')}))"))
+            .withColumns(exprs(names=f"if({is_record}, {literal(['', *TRACK_FIELDS])}, names)"))
+            .withColumns(exprs(layout=layout_of("names")))
+            .drop("first_line", "names")
+        )
 
     @cached_property
-    def _header(self) -> str:
-        found = self._lines.where("""value RLIKE '^([^,]*,)?"?track_id"?,'""").first()
-        if found is None:
-            raise files.MissingInputError("CSV file with a header of track fields", self.path)
-        return found.value
-
-    def _csv(self, reader: DataFrameReader | DataStreamReader, names: Sequence[str]) -> DataFrame:
-        return (
-            reader.schema(text_schema(names))
-            .options(multiLine=True, recursiveFileLookup=True, **CSV_OPTIONS)
-            .csv(self.path)
+    def _headers(self) -> Row:
+        """What all headers come to. One that lacks a field which cleaning needs is refused."""
+        lacking = all_that_hold({name: f"layout.places.{name} = 0" for name in REQUIRED_FIELDS})
+        findings = named(
+            has_index=f"bool_or({HAS_INDEX})",
+            file_without_index=f"min(if({HAS_INDEX}, NULL, file_path))",
+            refused="min(if(size(lacking) > 0, struct(file_path, lacking), NULL))",
         )
-
-    def _parse(self) -> DataFrame:
-        names = list(LISTING_FIELDS if self.indexed else TRACK_FIELDS)
-        # Spark's CSV reader would change Windows line breaks inside quoted fields.
-        limit = 0 if self._header.endswith("\r") else self.options.split_above_bytes
-        whole = self._csv(self.spark.read, names).where(f"_metadata.file_size <= {limit}")
-        parts = [with_field_count(whole.withColumns(exprs(**_ORIGIN)), names)]
-        lines = self._lines.where(f"_metadata.file_size > {limit}")
-        if not lines.isEmpty():
-            parts.append(split_records(join_lines(lines.withColumns(exprs(**_ORIGIN))), names))
-        return stacked(parse_fields(fields, self.options.null_spellings) for fields in parts)
+        found = self._blocks.withColumns(exprs(lacking=lacking)).agg(*findings).first()
+        if found.refused:
+            path, names = found.refused
+            raise LayoutError(f"the header of {path} lacks the track fields {', '.join(names)}")
+        return found
 
     def _with_file_name(self, records: DataFrame) -> DataFrame:
         """Name the entry of the export's folder that each record's ``file_path`` lies in."""
@@ -136,27 +127,47 @@ class Export:
         return records.select("*", *steps).drop("_entry", "_name")
 
 
+class Export(CsvFiles):
+    """The export at a path. One that does not exist or has no line raises ``MissingInputError``."""
+
+    def __init__(self, spark: SparkSession, path: str, options: ExportOptions = ExportOptions()):
+        lines = read_lines(spark.read, files.require(spark, path, "CSV export"))
+        super().__init__(lines, path, options)
+        if not (self.has_index or self.file_without_index):
+            raise files.MissingInputError("CSV file with a header of track fields", path)
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at a path as they are written, each with its file and block."""
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "value"
+    )
+
+
 def _unescaped(text: str) -> str:
     """Undo the percent escapes in a part of a path, where a plus sign is no blank."""
     return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"
 
 
+def _numbered_in_block(parsed: DataFrame) -> DataFrame:
+    number = "bigint(row_number() OVER (PARTITION BY file_path, block ORDER BY counter))"
+    return parsed.where("is_listing OR NOT is_header").withColumns(exprs(counter=number))
+
+
 def _numbered(staged: DataFrame) -> DataFrame:
-    """Turn the counters into numbers. Only one row per block of a file is ever sorted."""
+    """Go on counting from block to block. Only one row per block is sorted for this."""
     in_order = "ORDER BY file_name, length(file_path), file_path, block"
     shifts = (
-        staged.where(f"NOT {IS_HEADER}")
-        .groupBy("file_name", "file_path", "block")
-        .agg(*named(size="max(counter) - min(counter) + 1", highest="max(counter)"))
+        staged.groupBy("file_name", *BLOCK)
+        .agg(*named(size="count(*)"))
         .selectExpr(
-            "file_path",
-            "block",
-            f"sum(size) OVER ({in_order}) - highest AS export_shift",
-            f"sum(size) OVER (PARTITION BY file_name {in_order}) - highest AS file_shift",
+            *BLOCK,
+            f"sum(size) OVER ({in_order}) - size AS export_shift",
+            f"sum(size) OVER (PARTITION BY file_name {in_order}) - size AS file_shift",
         )
     )
     return (
-        staged.join(shifts, ["file_path", "block"])
+        staged.join(shifts, BLOCK)
         .withColumns(exprs(row_no="counter + export_shift", place="counter + file_shift"))
         .drop("export_shift", "file_shift")
     )

@@ -1,126 +1,120 @@
 """CSV records of an export: from text to fields, and from fields to typed, validated listings.
 
-A frame of *fields* has one text column per field of the header and ``field_count``. Files, streams
-and tables of records all arrive at that shape, and share the rest.
+A frame of *fields* has one text column per field of a listing and ``field_count``. Files, streams
+and tables of records all arrive at that shape through the same parser, and share the rest.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from catalytics.functions.parsing import NULL_SPELLINGS, count_fields, is_missing, parse_value
-from catalytics.functions.sql import all_that_hold, any_of, exprs, first_that_holds
-from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS, ddl
+from catalytics.functions.parsing import NULL_SPELLINGS, is_missing, parse_value, split_fields
+from catalytics.functions.sql import all_that_hold, any_of, exprs, first_that_holds, literal
+from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS
 
 # The header of an export with and without the unnamed row index.
 PLAIN_HEADER = ",".join(TRACK_FIELDS)
 INDEXED_HEADER = f",{PLAIN_HEADER}"
 
-# Headers are told by their content, so they may repeat, and a file without one loses no record.
-IS_HEADER = "coalesce(track_id IN ('track_id', '\N{BYTE ORDER MARK}track_id'), false)"
+# What a header may call the row index.
+INDEX_NAMES = ("", "Unnamed: 0", "row_no")
 
-# Spark's CSV parser puts the text of a record here if it has too many or too few fields.
-MISSHAPEN = "_misshapen"
+HAS_INDEX = "layout.places.row_no > 0"
 
-# RFC 4180: a quote is escaped by doubling it, and backslashes and blanks are ordinary characters.
-CSV_OPTIONS = {
-    "quote": '"',
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MISSHAPEN,
-}
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def text_schema(names: Sequence[str]) -> str:
-    """The schema under which Spark's CSV parser yields the named fields as they are written."""
-    return ddl(dict.fromkeys([*names, MISSHAPEN], "string"))
+def layout_of(names: str) -> str:
+    """A header's ``names``, and the ``places`` of the listing's fields in it, from 1 or else 0."""
 
+    def place(name: str) -> str:
+        return f"int(array_position({names}, {literal(name)}))"
 
-def with_field_count(parsed: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add ``field_count`` and ``is_listing`` to the parser's output.
+    index = ", ".join(f"nullif({place(name)}, 0)" for name in INDEX_NAMES)
+    # A comma at the end of a header also makes an empty name; only a leading one is an index.
+    places = [f"int(least({index}) <=> 1) AS row_no", *(f"{place(n)} AS {n}" for n in TRACK_FIELDS)]
+    return f"struct({names} AS names, struct({', '.join(places)}) AS places)"
 
-    Headers and notes are no listings, and neither is a record with too many fields, in which there
-    is no telling which value belongs to which.
-    """
-    if "row_no" in names:
-        is_data = f"{parse_value('row_no', 'bigint')} IS NOT NULL"
-    else:
-        is_data = f"NOT {IS_HEADER}"
-    return parsed.selectExpr(
-        "*",
-        f"coalesce({count_fields(MISSHAPEN)}, {len(names)}) AS field_count",
-        f"field_count <= {len(names)} AND {is_data} AS is_listing",
-    )
 
+def split_records(records: DataFrame) -> DataFrame:
+    """The fields of a frame with one CSV ``record`` per row. Empty records are left out.
 
-def split_records(records: DataFrame, names: Sequence[str] = tuple(LISTING_FIELDS)) -> DataFrame:
-    """The fields of a frame with one CSV ``record`` per row. Empty records are left out."""
-    fields = F.from_csv("record", text_schema(names), CSV_OPTIONS)
-    # Behind a generator, later filters cannot be rewritten into parsing the record again.
-    parsed = records.where("record != ''").select("*", F.inline(F.array(fields)))
-    return with_field_count(parsed, names)
+    Each record is read by its ``layout``, or by the usual indexed one if there is no such column.
+    Fields that the layout lacks are null, and those that a listing lacks are ignored.
+
+    Headers are told by their content, so they may repeat. Like notes they are no listings, and
+    neither is a record with too many fields, in which there is no telling which value is which.
+    """
+    if "layout" not in records.columns:
+        records = records.withColumns(exprs(layout=layout_of(literal(["", *TRACK_FIELDS]))))
+    fields = {name: f"get(_fields, layout.places.{name} - 1)" for name in LISTING_FIELDS}
+    repeats_header = (
+        f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM _fields[0]) = layout.names[0]"
+        " AND slice(_fields, 2, size(_fields)) = slice(layout.names, 2, size(layout.names))"
+    )
+    is_data = f"if({HAS_INDEX}, {parse_value('row_no', 'bigint')} IS NOT NULL, NOT is_header)"
+    return (
+        records.where("record != ''")
+        # Behind a generator, later filters cannot be rewritten into parsing the record again.
+        .withColumns(exprs(_fields=f"explode(array({split_fields('record')}))"))
+        .withColumns(exprs(**fields, field_count="size(_fields)"))
+        .withColumns(exprs(is_header=f"if({HAS_INDEX}, track_id <=> 'track_id', {repeats_header})"))
+        .withColumns(exprs(surplus="field_count - size(layout.names)", has_index=HAS_INDEX))
+        .withColumns(exprs(is_listing=f"surplus <= 0 AND {is_data}"))
+        .drop("_fields", "layout")
+    )
 
 
 def parse_fields(fields: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
     """Type every field. Absent, null-spelled and unparsable ones become null.
 
-    The few records that may be faulty keep their fields as ``written``, for ``faulty_records`` to
-    examine. Doing that here would make the generated code too large for the JVM to compile.
+    The few records that may be faulty keep their text and their fields as ``written``, for
+    ``faulty_records`` to examine. Doing that here would make too much code for the JVM to compile.
     """
-    kinds = {name: kind for name, kind in LISTING_FIELDS.items() if name in fields.columns}
-    texts = {name: f"_text_{name}" for name in kinds}
+    texts = {name: f"_text_{name}" for name in LISTING_FIELDS}
 
-    def value(text: str, kind: str) -> str:
+    def value(name: str, kind: str) -> str:
         if kind == "string":
-            return f"if({is_missing(text, null_spellings)}, NULL, {text})"
-        return parse_value(text, kind)
+            return f"if({is_missing(texts[name], null_spellings)}, NULL, {texts[name]})"
+        return parse_value(texts[name], kind)
 
-    gaps = (f"{name} IS NULL" for name, kind in kinds.items() if kind != "string")
-    is_suspect = any_of([f"field_count != {len(kinds)}", *gaps])
-    written = ", ".join(f"{text} AS {name}" for name, text in texts.items())
+    gaps = (f"{name} IS NULL" for name, kind in TRACK_FIELDS.items() if kind != "string")
+    is_suspect = any_of(["surplus != 0", "has_index AND row_no IS NULL", *gaps])
+    written = ", ".join(["record", *(f"{text} AS {name}" for name, text in texts.items())])
     return (
         fields.withColumnsRenamed(texts)
-        .withColumns(exprs(**{name: value(texts[name], kind) for name, kind in kinds.items()}))
+        .withColumns(exprs(**{name: value(name, kind) for name, kind in LISTING_FIELDS.items()}))
         .withColumns(exprs(written=f"if({is_suspect}, struct({written}), NULL)"))
-        .drop(*texts.values())
+        .drop("record", *texts.values())
     )
 
 
 def faulty_records(parsed: DataFrame, null_spellings: Sequence[str] = NULL_SPELLINGS) -> DataFrame:
-    """The parsed records that don't fit the schema, with their text in ``record``.
+    """The parsed records that don't fit their header, with their text in ``record``.
 
     ``reason`` is the first of bad_index, too_many_fields, too_few_fields and bad_value that
     applies, and ``bad_columns`` names the bad values. Repeated headers are no fault, and neither
     are values that are missing or out of range.
     """
-    names = parsed.schema["written"].dataType.names
     spoiled = {
         name: f"{name} IS NULL AND NOT {is_missing(f'written.{name}', null_spellings)}"
-        for name in names
-        if LISTING_FIELDS[name] != "string"
+        for name, kind in TRACK_FIELDS.items()
+        if kind != "string"
     }
     reason = first_that_holds(
         {
-            None: IS_HEADER,
-            "bad_index": "row_no IS NULL" if "row_no" in names else "false",
-            "too_many_fields": f"field_count > {len(names)}",
-            "too_few_fields": f"field_count < {len(names)}",
+            None: "is_header",
+            "bad_index": f"has_index AND {parse_value('written.row_no', 'bigint')} IS NULL",
+            "too_many_fields": "surplus > 0",
+            "too_few_fields": "surplus < 0",
             "bad_value": "size(bad_columns) > 0",
         }
     )
-    if "record" not in parsed.columns:
-        # The file reader keeps the text of misshapen records only; the others are written anew.
-        text = F.coalesce(MISSHAPEN, F.to_csv("written", CSV_OPTIONS))
-        parsed = parsed.withColumn("record", text)
     # Exploding null drops the sound records. Spark would push a filter on so many fields below the
     # parsing, which repeats it and makes planning take exponential time.
     examined = f"explode(nvl2(written, array({all_that_hold(spoiled)}), NULL))"
     return (
-        parsed.selectExpr("*", f"{examined} AS bad_columns")
+        parsed.selectExpr("*", "written.record", f"{examined} AS bad_columns")
         .withColumns(exprs(reason=reason))
         .where("reason IS NOT NULL")
         .withColumns(exprs(bad_columns="if(reason = 'bad_value', bad_columns, array())"))

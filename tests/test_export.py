@@ -1,15 +1,18 @@
 """Reading CSV files gives the same records however they are laid out."""
 
+import csv
 import gzip
+import io
 import random
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
+from catalytics.plans.load import load_catalogue
 from catalytics.schema import LISTING_FIELDS, RECORD_FIELDS, TRACK_FIELDS
+from catalytics.sources import csv_lines
 from catalytics.sources.archive import restored, unpacked
-from catalytics.sources.export import Export, ExportOptions
+from catalytics.sources.export import Export, ExportOptions, LayoutError
 from catalytics.sources.files import MissingInputError
 from catalytics.sources.records import (
     INDEXED_HEADER,
@@ -24,53 +27,57 @@ from tests.support import assert_same, csv_record, frame, listing, rows_of
 VALUES = [*LISTING_FIELDS, "is_listing", "field_count"]
 FAULTS = ["reason", "bad_columns", "record"]
 
-SPLIT = ExportOptions(split_above_bytes=0)
 
-both_readers = pytest.mark.parametrize("options", [ExportOptions(), SPLIT], ids=["whole", "split"])
+@pytest.fixture(params=[False, True], ids=["whole", "split"])
+def in_blocks(request, configure):
+    """Read every file both in one block and in many, as a large file is."""
+    if request.param:
+        configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+    return request.param
 
 
-@pytest.fixture
-def small_blocks(configure):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+def read(spark, path, *columns):
+    """The given columns of an export's listings, and the reason and text of its faulty records."""
+    with Export(spark, str(path)).records(reread=True) as records:
+        faults = faulty_records(records).select("reason", "record")
+        return rows_of(records.where("is_listing").select(*columns)), rows_of(faults)
 
 
-@both_readers
-def test_a_file_reads_like_its_single_records(spark, tmp_path, small_blocks, options):
+def test_a_file_reads_like_its_single_records(spark, tmp_path, in_blocks):
     path = tmp_path / "export.csv"
     path.write_text("".join(f"{record}\n" for _, _, record in odd_rows.RECORDS), encoding="utf-8")
     expected = parse_fields(split_records(frame(spark, odd_rows.RECORDS, RECORD_FIELDS)))
-    with Export(spark, str(path), options).records() as records:
+    with Export(spark, str(path)).records() as records:
         assert_same(records.select(VALUES), expected.select(VALUES))
         assert_same(faulty_records(records).select(FAULTS), faulty_records(expected).select(FAULTS))
         assert rows_of(records.select("file_name").distinct()) == [("export.csv",)]
-        assert (records.select("block").distinct().count() > 5) == (options is SPLIT)
+        assert (records.select("block").distinct().count() > 5) == in_blocks
 
 
-@both_readers
-def test_records_without_index_are_numbered_by_place(spark, tmp_path, small_blocks, options):
+def test_records_without_index_are_numbered_by_place(spark, tmp_path, in_blocks):
     names = ["a b.csv", "Z.csv"]
     for name in names:
         rows = (listing(0, f"{name} {n}", track_name="line\n" * (n % 4) * 70) for n in range(1, 13))
         lines = [PLAIN_HEADER, *(csv_record(row, TRACK_FIELDS) for row in rows)]
         (tmp_path / name).write_text("\n\n".join(lines), encoding="utf-8-sig")
-    with Export(spark, str(tmp_path), options).listings() as listings:
+    with Export(spark, str(tmp_path)).listings() as listings:
         found = rows_of(listings.select("row_no", "file_name", "place", "track_id"))
     places = [(name, n, f"{name} {n}") for name in sorted(names) for n in range(1, 13)]
     assert found == [(row_no, *place) for row_no, place in enumerate(places, 1)]
 
 
-@both_readers
 @pytest.mark.parametrize("end", ["\n", "\r\n"])
-def test_line_ends_byte_order_marks_and_compression(spark, tmp_path, options, end):
+def test_line_ends_byte_order_marks_and_compression(spark, tmp_path, end):
     rows = [listing(1, "a", track_genre="x,y"), listing(2, "b", artists="1\r\n2\r3\n")]
     text = "\ufeff" + "".join(line + end for line in [INDEXED_HEADER, *map(csv_record, rows)])
     (tmp_path / "export.csv.gz").write_bytes(gzip.compress(text.encode()))
-    with Export(spark, str(tmp_path), options).listings() as listings:
+    with Export(spark, str(tmp_path)).listings() as listings:
         assert_same(listings.select(*LISTING_FIELDS), frame(spark, rows, LISTING_FIELDS))
 
 
-@both_readers
-def test_any_text_survives_the_round_trip(spark, options):
+@pytest.mark.parametrize("block_bytes", ["128m", "5k"])
+def test_any_text_survives_the_round_trip(spark, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
     # Made-up titles that consist of nothing but characters that trouble CSV parsers.
     draw, characters = random.Random(7), '"",,\n\n\r\\ \t#\'x\x00\x85🎶'
 
@@ -82,11 +89,11 @@ def test_any_text_survives_the_round_trip(spark, options):
     expected = frame(spark, rows, LISTING_FIELDS)
     archive = frame(spark, [(row["row_no"], "a", csv_record(row)) for row in rows], RECORD_FIELDS)
     assert_same(parse_fields(split_records(archive)).select(*LISTING_FIELDS), expected)
-    with unpacked(archive) as path, Export(spark, path, options).listings() as listings:
+    with unpacked(archive) as path, Export(spark, path).listings() as listings:
         assert_same(listings.select(*LISTING_FIELDS), expected)
 
 
-def test_long_misshapen_records_are_counted_across_the_parsers_buffers(spark, tmp_path):
+def test_long_misshapen_records_are_counted_and_kept_whole(spark, tmp_path):
     sound = (csv_record(listing(n, n, artists='a,"\n' * (n % 1500))) for n in range(3000))
     records = [f"{text},more" if n % 2 else text.rpartition(",")[0] for n, text in enumerate(sound)]
     (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))
@@ -103,21 +110,65 @@ def test_every_part_of_an_unpacked_archive_starts_with_the_header(spark):
     assert sum(len(lines) - 1 for lines in parts) == 24_000
 
 
-def test_a_stray_quote_never_merges_records(spark, tmp_path):
-    records = [csv_record(listing(n, n)).replace("Song", 'The 12" mix') for n in range(3)]
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_stray_and_unclosed_quotes_never_merge_records(spark, tmp_path, in_blocks, end):
+    # Made-up titles, as written and as read. Some have a broken quote on purpose.
+    titles = [
+        ('The 12" mix', 'The 12" mix'),
+        ('"x\r\ny\n"', "x\r\ny\n"),
+        ('"never closed', '"never closed'),
+        *[("Song", "Song")] * 12,
+        ('"Yes, Sir"', "Yes, Sir"),
+        ('7"', '7"'),
+    ] * 3 + [('"open to the end', '"open to the end'), ("Song", "Song")]
+    records = [csv_record(listing(n, n)).replace("Song", text) for n, (text, _) in enumerate(titles)]
+    (tmp_path / "export.csv").write_bytes(end.join([INDEXED_HEADER, *records, "a note"]).encode())
+    expected = [(n, title, "pop") for n, (_, title) in enumerate(titles)]
+    found = read(spark, tmp_path, "row_no", "track_name", "track_genre")
+    assert found == (expected, [("bad_index", "a note")])
+
+
+def test_a_quote_that_closes_too_late_gathers_no_lines(spark, tmp_path, in_blocks, monkeypatch):
+    monkeypatch.setattr(csv_lines, "MAX_RECORD_LINES", 3)
+    titles = ['"far', *["Song"] * 30, 'away"', '"1\n2\n3"', '"four', "Song", "Song", 'lines"']
+    records = [csv_record(listing(n, n)).replace("Song", text) for n, text in enumerate(titles)]
     (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))
-    with Export(spark, str(tmp_path)).listings() as listings:
-        assert rows_of(listings.select("track_name")) == [('The 12" mix',)] * 3
-    with Export(spark, str(tmp_path), SPLIT).listings() as listings:
-        with pytest.raises(PySparkException, match="stray quote in .*export.csv"):
-            listings.collect()
-
-
-@both_readers
-def test_a_file_without_the_header_loses_no_record(spark, tmp_path, options):
+    titles[32] = "1\n2\n3"
+    assert read(spark, tmp_path, "row_no", "track_name") == (list(enumerate(titles)), [])
+
+
+def test_a_field_may_span_many_blocks(spark, tmp_path, in_blocks):
+    titles = ["\n", ",\n,", '"\n' * 900, "x" * 2000 + "\n\n" + "y" * 2000, "\n" * 1500] * 2
+    rows = [listing(n, f"t{n}", track_name=title, artists="a\n") for n, title in enumerate(titles)]
+    text = "\n".join([INDEXED_HEADER, *map(csv_record, rows)])
+    (tmp_path / "export.csv").write_text(text)
+    expected = [(int(row[0]), row[4]) for row in list(csv.reader(io.StringIO(text)))[1:]]
+    assert read(spark, tmp_path, "row_no", "track_name") == (expected, [])
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, in_blocks):
+    layouts = {
+        "a.csv": list(LISTING_FIELDS),
+        "b.csv": list(TRACK_FIELDS),
+        "c.csv": ["row_no", *reversed(TRACK_FIELDS)],
+        "d.csv": ["label", *(name for name in TRACK_FIELDS if name != "tempo")],
+    }
+    expected = []
+    for name, columns in layouts.items():
+        ids = ["track_id", *(f"t{n}" for n in range(8))]
+        records = [csv_record(listing(9 - n, i, label="x"), columns) for n, i in enumerate(ids)]
+        header = ",".join(columns).removeprefix("row_no")
+        (tmp_path / name).write_text("\n".join([header, *records[:4], header, *records[4:]]))
+        tempo = 120.0 if "tempo" in columns else None
+        expected += [(name, n, i, "Band", "Song", tempo) for n, i in enumerate(ids, 1)]
+    columns = ["file_name", "place", "track_id", "artists", "track_name", "tempo"]
+    assert read(spark, tmp_path, *columns) == (expected, [])
+
+
+def test_a_file_without_the_header_loses_no_record(spark, tmp_path):
     (tmp_path / "1.csv").write_text(INDEXED_HEADER)
     (tmp_path / "2.csv").write_text("\n".join(csv_record(listing(n, n)) for n in range(5)))
-    with Export(spark, str(tmp_path), options).listings() as listings:
+    with Export(spark, str(tmp_path)).listings() as listings:
         assert listings.count() == 5
 
 
@@ -145,6 +196,8 @@ def test_foreign_and_missing_files_are_refused(spark, tmp_path):
         Export(spark, str(tmp_path / "absent.csv"))
     with pytest.raises(MissingInputError, match="header"), Export(spark, str(tmp_path)).records():
         pass
+    (tmp_path / "export.csv").write_text(f"{INDEXED_HEADER}\n{csv_record(listing(1, 'a'))}")
     (tmp_path / "other.csv").write_text("track_id,plays\n1,2\n")
-    with pytest.raises(ValueError, match="track fields"), Export(spark, str(tmp_path)).records():
-        pass
+    with pytest.raises(LayoutError, match="other.csv lacks the track fields track_name, artists"):
+        load_catalogue(spark, str(tmp_path), str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists()

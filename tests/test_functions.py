@@ -63,7 +63,15 @@ def test_values_must_follow_their_notation(evaluate, kind, parsed, refused):
 
 
 def test_commas_in_quotes_do_not_separate(evaluate):
-    assert evaluate(parsing.count_fields, "a", ",", '"a,b",c', '"a"",""\n,",,') == [1, 2, 2, 3]
+    records = {
+        "a": ["a"],
+        ",": ["", ""],
+        '"a,b",c': ["a,b", "c"],
+        '"a"",""\n,",,': ['a","\n,', "", ""],
+        '12" mix,7"",x': ['12" mix', '7""', "x"],
+        '"Hi, you" live,"open': ["Hi, you live", '"open'],
+    }
+    assert evaluate(parsing.split_fields, *records) == list(records.values())
 
 
 def test_days_are_utc_in_any_session(evaluate):
