@@ -11,7 +11,7 @@ from catalytics.plans.quality_report import build_report, write_report
 from catalytics.schema import CATALOGUE_FIELDS
 from catalytics.session import side_by_side
 from catalytics.sources import files
-from catalytics.sources.datasets import catalogue_table
+from catalytics.sources.catalogue import Catalogue
 from catalytics.sources.export import Export, ExportOptions
 from catalytics.sources.records import faulty_records
 from catalytics.sources.tables import Table
@@ -26,9 +26,9 @@ REPORT = "quality_report.json"
 _SUMMARIES = {GENRE_SUMMARY: genre_summary, ARTIST_SUMMARY: artist_summary}
 
 
-def stored_catalogue(spark: SparkSession, store: str) -> Table:
+def stored_catalogue(spark: SparkSession, store: str) -> Catalogue:
     """The tracks table of a store."""
-    return catalogue_table(spark, files.join(store, TRACKS))
+    return Catalogue(spark, files.join(store, TRACKS))
 
 
 def load_catalogue(
@@ -40,13 +40,14 @@ def load_catalogue(
 ) -> DataFrame:
     """Replace everything that a load keeps in the folder ``store``, and return the new tracks.
 
-    If the export has no index, only a record's place says which listing is first. Each track then
-    keeps its ``file_name`` and ``place``, as the only way back to its record.
+    If a file has no index, only a record's place says which listing is first. Each track then keeps
+    its ``file_name`` and ``place``, as the only way back to its record.
 
-    A missing export fails before anything is written. The report is written last.
+    A missing export, or a header that lacks a field which cleaning needs, fails before anything is
+    written. The report is written last.
     """
     export = Export(spark, export_path, options)
-    columns = [*CATALOGUE_FIELDS] if export.indexed else [*CATALOGUE_FIELDS, "file_name", "place"]
+    columns = [*CATALOGUE_FIELDS, "file_name", "place"] if export.by_place else [*CATALOGUE_FIELDS]
 
     def store_tracks(listings: DataFrame) -> DataFrame:
         cleaned = rules.standardise(rules.kept_listings(listings, strict))
@@ -61,7 +62,7 @@ def load_catalogue(
             spark,
             [
                 lambda: store_tracks(listings),
-                lambda: build_report(listings, export.indexed),
+                lambda: build_report(listings, export.has_index),
                 lambda: quarantine_records(faulty, files.join(store, QUARANTINE)),
             ],
         )

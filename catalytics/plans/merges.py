@@ -10,16 +10,15 @@ from catalytics.cleaning import rules
 from catalytics.functions.sql import all_that_hold, exprs, first_that_holds, named
 from catalytics.operators.grids import stacked
 from catalytics.operators.ranking import first_per_group
-from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
-from catalytics.sources.datasets import catalogue_table
-from catalytics.sources.tables import Table
+from catalytics.schema import TRACK_FIELDS
+from catalytics.sources.catalogue import Catalogue
 
 _HAS_ID = "track_id IS NOT NULL"
 
 
-def start_catalogue(tracks: DataFrame, path: str) -> Table:
+def start_catalogue(tracks: DataFrame, path: str) -> Catalogue:
     """The catalogue at a path, which begins as a copy of ``tracks`` unless it exists already."""
-    catalogue = catalogue_table(tracks.sparkSession, path)
+    catalogue = Catalogue(tracks.sparkSession, path)
     if not catalogue.live():
         catalogue.replace(tracks)
     return catalogue
@@ -31,7 +30,7 @@ def new_tracks(tracks: DataFrame, listings: DataFrame) -> DataFrame:
     return cleaned.join(tracks.select("track_id"), "track_id", "left_anti")
 
 
-def append_new_tracks(catalogue: Table, listings: DataFrame) -> DataFrame:
+def append_new_tracks(catalogue: Catalogue, listings: DataFrame) -> DataFrame:
     """Add an export's new tracks without rewriting the stored ones. Doing so twice adds nothing.
 
     Returns the catalogue afterwards, in which ``origin`` is 'added' for the tracks that were
@@ -44,21 +43,18 @@ def append_new_tracks(catalogue: Table, listings: DataFrame) -> DataFrame:
     return stored.union(added).where(_HAS_ID)
 
 
-def merge_feed(catalogue: Table, feed: DataFrame) -> DataFrame:
+def merge_feed(catalogue: Catalogue, feed: DataFrame) -> DataFrame:
     """Let each track's latest valid reading replace its stored row, or insert it.
 
-    Returns the catalogue afterwards, with the ``action`` taken: 'updated', 'inserted' or 'kept'.
+    Only those rows are written. Returns the catalogue afterwards, with the ``action`` that this
+    merge took: 'updated', 'inserted' or 'kept'.
     """
-    stored, readings = catalogue.read(), rules.valid_readings(feed)
-    changed = (
-        first_per_group(readings, ["track_id"], rules.latest_first())
-        .join(stored.selectExpr("track_id", "'updated' AS action"), "track_id", "left")
-        .selectExpr(*CATALOGUE_FIELDS, "coalesce(action, 'inserted') AS action")
-    )
-    # Only ids are compared. If Spark finds them few enough to broadcast, no stored row is shuffled.
-    kept = stored.join(readings.select("track_id").distinct(), "track_id", "left_anti")
-    merged = stacked([changed, kept.withColumns(exprs(action="'kept'"))])
-    return catalogue.replace(merged).where(_HAS_ID)
+    stored = catalogue.read().where(_HAS_ID)
+    latest = first_per_group(rules.valid_readings(feed), ["track_id"], rules.latest_first())
+    written = catalogue.upsert(latest)
+    changed = written.join(stored.selectExpr("track_id", "'updated' AS action"), "track_id", "left")
+    kept = stored.join(written.select("track_id"), "track_id", "left_anti")
+    return stacked([changed.fillna({"action": "inserted"}), kept.withColumns(exprs(action="'kept'"))])
 
 
 def reload_diff(tracks: DataFrame, listings: DataFrame) -> DataFrame:

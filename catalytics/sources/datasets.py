@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics import schema
 from catalytics.sources import files
-from catalytics.sources.tables import Table
+from catalytics.sources.catalogue import Catalogue
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -14,17 +14,12 @@ def dataset_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
-def catalogue_table(spark: SparkSession, path: str) -> Table:
-    """The stored table of cleaned tracks at a path."""
-    return Table(spark, path, schema.CATALOGUE_FIELDS)
-
-
 def open_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned tracks at a path, which holds a table that a load wrote or plain Parquet.
 
     The frame keeps reading the files that it found, so all its uses see the same tracks.
     """
-    table = catalogue_table(spark, files.require(spark, path, "tracks table"))
+    table = Catalogue(spark, files.require(spark, path, "tracks table"))
     return table.read() if table.was_begun() else read_parquet(spark, path, table.fields)
 
 
