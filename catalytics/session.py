@@ -1,8 +1,7 @@
 """The Spark session that the jobs are tuned for, and running independent jobs side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,7 +9,6 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # No result depends on these settings; they only make the jobs faster or leaner.
@@ -41,18 +39,7 @@ def build_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The width of a shuffle, which a cluster sets to suit the size of its data."""
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
-
-
-@contextmanager
-def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Plan shuffles of another width for one block; None keeps the session's."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

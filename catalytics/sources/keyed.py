@@ -50,12 +50,6 @@ class KeyedTable:
         """The current rows; none before the first update."""
         return self._state(self.log.live()).select(self.columns)
 
-    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that were stored under the keys of a frame before update number ``before``."""
-        logged = self.log.read(self.log.live(before))
-        wanted = join_null_safe(logged, keys.select(self.key).distinct(), [self.key], "left_semi")
-        return self._newest(wanted).select(self.columns)
-
     def _newest(self, logged: DataFrame) -> DataFrame:
         age = exprs(_age=f"rank() OVER (PARTITION BY {self.key} ORDER BY _update DESC)")
         return logged.withColumns(age).where("_age = 1 AND _present").drop("_age")

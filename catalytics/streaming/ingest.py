@@ -1,24 +1,32 @@
 """The load as a stream, from the feed or from a folder of CSV files."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from catalytics.cleaning import rules
 from catalytics.cleaning.quarantine import RECORD_COLUMNS
 from catalytics.functions.sql import exprs, literal, named
-from catalytics.operators.grids import stacked
-from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
+from catalytics.operators.ranking import first_per_group
+from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS, ddl
 from catalytics.session import side_by_side
+from catalytics.sources import files
+from catalytics.sources.export import CsvFiles, ExportOptions, LayoutError
 from catalytics.sources.keyed import KeyedTable
 from catalytics.sources.records import faulty_records
-from catalytics.sources.scratch import cached
 from catalytics.sources.tables import Table
 from catalytics.streaming.job import StreamJob
-from catalytics.streaming.updates import Totals, keep_first
+from catalytics.streaming.state import changes_of_first
+from catalytics.streaming.updates import Totals
 
 KEPT = "kept"
 
-# What the ledger must know about a track's first listing.
-_ENTRY = {"row_no": "bigint", "file_name": "string", "outcome": "string"}
+_OUTCOMES = (*rules.FAULTS, KEPT)
+
+# What says which listing of a track is first, and what the ledger must know about that one.
+_RANK = {"part": "string", "row_no": "bigint"}
+_ENTRY = {"track_id": "string", "file_name": "string", "outcome": "string"}
 
 
 class FeedIngest(StreamJob):
@@ -46,52 +54,93 @@ class FeedIngest(StreamJob):
 
 
 class FolderLoad(StreamJob):
-    """Loads the records of ``Export.watch``, and keeps a ledger of what became of each file's.
+    """Loads the lines that ``watch_export`` reads from an inbox, and keeps a ledger of its files.
+
+    One stream parses each batch of files as a load does, sets aside the records that hold no
+    listing, and stores each track's first listing in that batch. A second takes those, and keeps
+    the first of all in Spark's state. So every record starts out as a duplicate; one that becomes
+    its track's first moves to its own outcome, and moves back if an earlier one arrives after it.
 
-    Every record starts out as a duplicate. One that becomes its track's first listing moves to its
-    own outcome in the ledger, and moves back if an earlier listing arrives after it. Records that
-    hold no listing are set aside in ``quarantine``.
+    The first files settle whether listings go by index or by place. A later file without an index
+    can't be ranked among indexed ones, and is refused; for such a folder, set ``by_place``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, inbox: str, options: ExportOptions = ExportOptions()
+    ):
         super().__init__(spark, folder)
+        self.inbox, self.options = inbox, options
         fields = _ENTRY | CATALOGUE_FIELDS
+        self.candidates = Table(spark, self.path("candidates"), _RANK | fields)
         self.firsts = KeyedTable(spark, self.path("first_listings"), fields, "track_id")
         self.quarantine = Table(spark, self.path("quarantine"))
-        counts = dict.fromkeys(["data_records", *rules.RULES, KEPT], "bigint")
-        duplicates = " - ".join(["data_records", *rules.FAULTS, KEPT])
-        self.ledger = Totals(
-            Table(spark, self.path("ledger"), {"file_name": "string", **counts}),
-            key="file_name",
-            size="data_records",
-            derived={rules.DUPLICATE: duplicates},
+        self.arrivals = self._counts_by_file("arrivals", "data_records")
+        self.outcomes = self._counts_by_file("outcomes", "firsts", *_OUTCOMES)
+
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
+        parsing = self._launch(stream, self._parse, "parsing_progress", every)
+        if not every:
+            parsing.awaitTermination()
+        files.make_folder(self.spark, self.candidates.path)
+        # This also sees what a stopped write left. Its retry holds the same rows, which then tie.
+        reader = files.watcher(self.spark).schema(ddl(self.candidates.fields))
+        candidates = reader.parquet(
+            self.candidates.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
         )
+        return [parsing, *super().start(candidates, every)]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.drop("file_path")
+        return changes_of_first(stream, "track_id", list(_RANK), _ENTRY)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            unusable = faulty_records(batch.where("NOT is_listing")).select(*RECORD_COLUMNS)
-            side_by_side(
-                self.spark,
-                [
-                    lambda: self._load(batch.where("is_listing"), number),
-                    lambda: self.quarantine.append(unusable, number),
-                ],
-            )
+        changes = self.firsts.upsert(batch, number, present="sign > 0")
+        moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in _OUTCOMES}
+        self.outcomes.add(changes.select("file_name", *named(firsts="sign", **moves)), number)
 
     def result(self) -> DataFrame:
-        return self.ledger.read()
+        ledger = self.arrivals.read().join(self.outcomes.read(), "file_name", "left").fillna(0)
+        duplicates = f"data_records - firsts AS {rules.DUPLICATE}"
+        return ledger.selectExpr("file_name", "data_records", duplicates, *_OUTCOMES)
 
     def tracks(self) -> DataFrame:
         """The cleaned tracks, as one load of all files so far would store them."""
         return self.firsts.read().where(f"outcome = {literal(KEPT)}").selectExpr(*CATALOGUE_FIELDS)
 
-    def _load(self, listings: DataFrame, number: int) -> None:
-        judged = listings.withColumns(exprs(outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})"))
-        cleaned = rules.standardise(judged)
-        changes = keep_first(self.firsts, cleaned, ["row_no"], number, ["track_id", *_ENTRY])
-        moves = {name: f"if(outcome = {literal(name)}, sign, 0)" for name in (*rules.FAULTS, KEPT)}
-        arrived = listings.selectExpr("file_name", "1 AS data_records")
-        self.ledger.add(stacked([changes.select("file_name", *named(**moves)), arrived]), number)
+    def _counts_by_file(self, name: str, *counts: str) -> Totals:
+        fields = {"file_name": "string", **dict.fromkeys(counts, "bigint")}
+        return Totals(Table(self.spark, self.path(name), fields), key="file_name", size=counts[0])
+
+    def _parse(self, lines: DataFrame, number: int) -> None:
+        arrived = CsvFiles(lines, self.inbox, self.options)
+        arrived.options = replace(self.options, by_place=self._goes_by_place(arrived))
+        # Sorts as the name, then the length of the part's path, then that path.
+        part = "concat_ws(' ', hex(file_name), lpad(length(file_path), 6, '0'), file_path)"
+        judged = exprs(
+            part=part if arrived.by_place else "''",
+            outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})",
+        )
+        with arrived.records(reread=True) as records:
+            listings = records.where("is_listing")
+            firsts = first_per_group(listings, ["track_id"], ["row_no"]).withColumns(judged)
+            candidates = rules.standardise(firsts).select(*self.candidates.fields)
+            counts = listings.selectExpr("file_name", "1 AS data_records")
+            unusable = faulty_records(records.where("NOT is_listing")).select(*RECORD_COLUMNS)
+            side_by_side(
+                self.spark,
+                [
+                    lambda: self.candidates.append(candidates, number),
+                    lambda: self.arrivals.add(counts, number),
+                    lambda: self.quarantine.append(unusable, number),
+                ],
+            )
+
+    def _goes_by_place(self, arrived: CsvFiles) -> bool:
+        setting = self.path("listing_order.txt")
+        order = "place" if arrived.by_place else "index"
+        if files.exists(self.spark, setting):
+            order = files.read_text(self.spark, setting)
+        elif arrived.by_place or arrived.has_index:
+            files.write_text(self.spark, setting, order)
+        if order == "index" and arrived.file_without_index:
+            raise LayoutError(f"{arrived.file_without_index} lacks the index that earlier files had")
+        return order == "place"

@@ -1,22 +1,23 @@
-"""Feeding the streaming jobs: from a folder that is watched, or by replaying stored history."""
+"""Feeding the streaming jobs: from a folder that is watched, or by replaying stored history.
+
+A replay first deals its input into files in the job's own folder, once. They stay there with the
+job's progress, which refers to them, so the same call resumes a replay that was stopped.
+"""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.schema import FEED_FIELDS, ddl
-from catalytics.session import shuffle_partitions
 from catalytics.sources import files
 from catalytics.sources.datasets import read_parquet
-from catalytics.sources.export import Export
-from catalytics.sources.scratch import scratch_folder
+from catalytics.sources.export import read_lines
+from catalytics.sources.versions import VersionedFolder
 from catalytics.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
-# Less input than this is not worth a task, or a partition of state, of its own.
-_MIN_BYTES_PER_TASK = 1 << 20
-
 
 def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The messages in the Parquet files that are in a folder or arrive there later."""
@@ -24,31 +25,28 @@ def watch_feed(spark: SparkSession, folder: str, files_per_batch: int | None = N
     return reader.parquet(files.require(spark, folder, "feed folder"))
 
 
-def replay_feed(job: StreamJob, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Run a job over a stored feed in about so many batches, and return its result.
+def watch_export(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the CSV files that are in a folder or arrive there later."""
+    reader = files.watcher(spark, files_per_batch)
+    return read_lines(reader, files.require(spark, folder, "CSV folder"))
 
-    A feed of many files is read where it lies; one of too few is first copied into smaller files.
-    """
-    spark = job.spark
-    stored, tasks = read_parquet(spark, path, FEED_FIELDS), _useful_tasks(spark, path)
-    with scratch_folder(spark, "replay") as scratch:
-        if files.count_files(spark, path) < batches:
-            path = files.join(scratch, "feed")
-            rows_per_file = math.ceil(stored.count() / batches / tasks)
-            stored.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        return job.catch_up(watch_feed(spark, path, _files_per_batch(spark, path, batches)), tasks)
 
+def replay_feed(job: StreamJob, path: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Run a job over a stored feed in about so many batches, and return its result."""
+    feed = read_parquet(job.spark, path, FEED_FIELDS)
+
+    def deal(inbox: str) -> None:
+        feed.write.option("maxRecordsPerFile", math.ceil(feed.count() / batches)).parquet(inbox)
 
-def replay_export(job: StreamJob, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Run a job over the CSV files in a folder in about so many batches, and return its result."""
-    export = Export(job.spark, folder)
-    return job.catch_up(export.watch(_files_per_batch(job.spark, folder, batches)))
+    inbox = staged_inbox(job.spark, job.folder, deal)
+    return job.catch_up(watch_feed(job.spark, inbox, files_per_batch(job.spark, inbox, batches)))
 
 
-def _files_per_batch(spark: SparkSession, path: str, batches: int) -> int:
-    return max(math.ceil(files.count_files(spark, path) / batches), 1)
+def staged_inbox(spark: SparkSession, job_folder: str, write: Callable[[str], object]) -> str:
+    """The folder of a replay's input, which ``write`` fills unless an earlier run finished that."""
+    return VersionedFolder(spark, files.join(job_folder, "inbox")).commit(write, True, 0).folder
 
 
-def _useful_tasks(spark: SparkSession, path: str) -> int:
-    worthwhile = files.count_bytes(spark, path) // _MIN_BYTES_PER_TASK + 1
-    return min(worthwhile, shuffle_partitions(spark))
+def files_per_batch(spark: SparkSession, folder: str, batches: int = REPLAY_BATCHES) -> int:
+    """How many of a folder's files make one of about so many batches."""
+    return max(math.ceil(files.count_files(spark, folder) / batches), 1)

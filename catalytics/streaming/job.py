@@ -1,11 +1,11 @@
 """What all streaming jobs share: a folder with their tables and progress, and a way to run."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from catalytics.session import shuffling_into
 from catalytics.sources import files
 
 
@@ -32,15 +32,32 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table after the batches so far."""
 
-    def start(
-        self, stream: DataFrame, every: str | None = None, partitions: int | None = None
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a batch ``every`` so often, such as '1 minute', or else stop once caught up.
 
-        The first start fixes the ``partitions`` of the stream's state, by default to the session's
-        number of shuffle partitions. Spark never adapts them, and saves each in every batch.
+        The first start fixes the partitions of the stream's state to the session's number of
+        shuffle partitions, so set that for the size to which the state will grow.
         """
-        may_repeat = files.exists(self.spark, self.path("progress"))
+        return [self._launch(self.prepare(stream), self.store, "progress", every)]
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Work through all that has arrived, and return the result."""
+        for query in self.start(stream):
+            query.awaitTermination()
+        return self.result()
+
+    def path(self, name: str) -> str:
+        """The place of one of the job's tables."""
+        return files.join(self.folder, name)
+
+    def _launch(
+        self,
+        prepared: DataFrame,
+        store: Callable[[DataFrame, int], None],
+        progress: str,
+        every: str | None,
+    ) -> StreamingQuery:
+        may_repeat = files.exists(self.spark, self.path(progress))
 
         def run_batch(batch: DataFrame, number: int) -> None:
             nonlocal may_repeat
@@ -48,24 +65,13 @@ class StreamJob(ABC):
                 # Spark saves a batch's state only if it is read, and all writes may be skipped.
                 batch.write.format("noop").mode("append").save()
                 may_repeat = False
-            self.store(batch, number)
+            store(batch, number)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
+        return (
+            prepared.writeStream.outputMode("update")
             .foreachBatch(run_batch)
-            .option("checkpointLocation", self.path("progress"))
+            .option("checkpointLocation", self.path(progress))
             .trigger(**trigger)
+            .start()
         )
-        with shuffling_into(self.spark, partitions):
-            return writer.start()
-
-    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
-        """Work through all that has arrived, and return the result."""
-        self.start(stream, partitions=partitions).awaitTermination()
-        return self.result()
-
-    def path(self, name: str) -> str:
-        """The place of one of the job's tables."""
-        return files.join(self.folder, name)

@@ -4,43 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.analytics.summaries import GENRE_MEASURES
 from catalytics.cleaning import rules
-from catalytics.functions.sql import exprs, first_that_holds, literal, named
+from catalytics.functions.sql import literal, named
 from catalytics.functions.times import utc_hour
-from catalytics.operators.joins import join_null_safe
-from catalytics.operators.ordered import with_previous
-from catalytics.operators.ranking import first_per_group
-from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS, HIT_POPULARITY
 from catalytics.sources.keyed import KeyedTable
-from catalytics.sources.scratch import cached
 from catalytics.sources.tables import Table
 from catalytics.streaming.job import StreamJob
-from catalytics.streaming.updates import Totals, first_arrivals, keep_first
+from catalytics.streaming.state import changes_of_crossings, changes_of_first
+from catalytics.streaming.updates import Totals, first_arrivals
 
 # A message is late if it arrives more than this long after its values were read.
 LATE_AFTER_SECONDS = 3600
 
 PASSED = "passed"
 
-
-def _reading(*names: str) -> dict[str, str]:
-    """The fields of a table of cleaned readings that keeps only the named values."""
-    kinds = FEED_FIELDS | CATALOGUE_FIELDS
-    return {name: kinds[name] for name in ("feed_id", "track_id", "observed_at", *names)}
+CROSSING_FIELDS = {
+    "feed_id": "bigint",
+    "track_id": "string",
+    "observed_at": "timestamp",
+    "previous_popularity": "int",
+    "popularity": "int",
+    "direction": "string",
+}
 
 
 class LiveGenreSummary(StreamJob):
     """Keeps the genre summary over each track's latest valid reading.
 
-    A newer reading takes the older one out of its genre's sums. These are decimals, so that what
-    was added can be subtracted again without a trace.
+    Spark's state holds that reading, so no batch reads earlier ones. A newer reading takes the older
+    out of its genre's sums. These are decimals, so what was added can be subtracted without a trace.
     """
 
     _AVERAGED = ("popularity", "danceability", "energy", "is_hit")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        reading = _reading("track_genre", *self._AVERAGED)
-        self.latest = KeyedTable(spark, self.path("latest_readings"), reading, "track_id")
         fields = {
             "track_genre": "string",
             "total_tracks": "bigint",
@@ -52,7 +49,10 @@ class LiveGenreSummary(StreamJob):
         self.summary = Totals(table, key="track_genre", size="total_tracks", derived=GENRE_MEASURES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return rules.valid_readings(stream).selectExpr(*self.latest.columns)
+        counted = ["track_genre", *self._AVERAGED]
+        readings = rules.valid_readings(stream).select("track_id", "observed_at", "feed_id", *counted)
+        latest_first = ["~unix_micros(observed_at)", "~feed_id"]
+        return changes_of_first(readings, "track_id", latest_first, counted)
 
     def store(self, batch: DataFrame, number: int) -> None:
         amounts = named(
@@ -60,9 +60,7 @@ class LiveGenreSummary(StreamJob):
             **{f"n_{name}": f"nvl2({name}, sign, 0)" for name in self._AVERAGED},
             **{f"sum_{name}": f"CAST(sign * {name} AS decimal(38, 18))" for name in self._AVERAGED},
         )
-        with cached(batch):
-            changes = keep_first(self.latest, batch, rules.latest_first(), number, batch.columns)
-        self.summary.add(changes.select("track_genre", *amounts), number)
+        self.summary.add(batch.select("track_genre", *amounts), number)
 
     def result(self) -> DataFrame:
         return self.summary.read().select("track_genre", "total_tracks", *GENRE_MEASURES)
@@ -107,37 +105,19 @@ class HourlyQuality(StreamJob):
 class HitCrossings(StreamJob):
     """Keeps the readings at which a track becomes a hit ('up') or stops being one ('down').
 
-    A late reading takes its proper place in its track's history. All readings from there on are
-    compared with their predecessors again, which may add crossings and withdraw others.
+    A late reading takes its proper place in its track's history, which Spark's state holds. That may
+    add crossings and withdraw others, and only those are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.readings = Table(spark, self.path("readings"), _reading("popularity"))
-        change = {"previous_popularity": "int", "popularity": "int", "direction": "string"}
-        self.crossings = KeyedTable(spark, self.path("crossings"), _reading() | change, "feed_id")
+        self.crossings = KeyedTable(spark, self.path("crossings"), CROSSING_FIELDS, "feed_id")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(rules.valid_readings(stream).selectExpr(*self.readings.fields))
+        return changes_of_crossings(rules.valid_readings(stream))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        affected = self._affected(self.readings.append(batch, number))
-        linked = with_previous(affected, ["track_id"], ["observed_at", "feed_id"], ["popularity"])
-        was_hit = f"previous_popularity >= {HIT_POPULARITY}"
-        is_hit = f"popularity >= {HIT_POPULARITY}"
-        direction = first_that_holds(
-            {"up": f"{is_hit} AND NOT {was_hit}", "down": f"{was_hit} AND NOT {is_hit}"}
-        )
-        judged = linked.where("reopened IS NOT NULL").withColumns(exprs(direction=direction))
-        self.crossings.upsert(judged, number, present="direction IS NOT NULL")
+        self.crossings.upsert(batch, number, present="sign > 0")
 
     def result(self) -> DataFrame:
         return self.crossings.read()
-
-    def _affected(self, arrived: DataFrame) -> DataFrame:
-        """Each touched track's readings from its earliest new one on, and the one before those."""
-        since = arrived.groupBy("track_id").agg(*named(since="min(observed_at)"))
-        # A null-safe join shuffles both sides afresh, which lets Spark split a hot track's history.
-        touched = join_null_safe(self.readings.read(), since, ["track_id"])
-        marked = touched.withColumns(exprs(reopened="if(observed_at >= since, feed_id, NULL)"))
-        return first_per_group(marked, ["track_id", "reopened"], rules.latest_first())

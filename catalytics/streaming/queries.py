@@ -1,15 +1,18 @@
 """The streaming jobs, run to their end over the feed or the CSV export of a data folder.
 
-Each run keeps its tables and its progress in a new folder of the shared working space.
+A run keeps its input, tables and progress in ``folder``, by default a new one in the shared working
+space. Called again with the same folder, it resumes, or changes nothing if it had finished.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from catalytics.sources.archive import restored
+from catalytics.sources.archive import restore
 from catalytics.sources.datasets import dataset_path, read_records, read_tracks
 from catalytics.sources.scratch import new_folder
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
-from catalytics.streaming.inputs import replay_export, replay_feed
+from catalytics.streaming.inputs import files_per_batch, replay_feed, staged_inbox, watch_export
 from catalytics.streaming.job import StreamJob
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
@@ -19,34 +22,36 @@ def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     return replay_feed(job, dataset_path(data_dir, "track_feed"))
 
 
-def stream_csv_folder_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_folder_load(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Load the export's files as they arrive, and return the ledger of each file's records."""
-    with restored(read_records(spark, data_dir)) as folder:
-        return replay_export(FolderLoad(spark, new_folder(spark, "folder_load")), folder)
+    folder = folder or new_folder(spark, "folder_load")
+    inbox = staged_inbox(spark, folder, partial(restore, read_records(spark, data_dir)))
+    lines = watch_export(spark, inbox, files_per_batch(spark, inbox))
+    return FolderLoad(spark, folder, inbox).catch_up(lines)
 
 
-def stream_catalogue_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_catalogue_ingest(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The cleaned first message of every track in the feed."""
-    return _replay(FeedIngest(spark, new_folder(spark, "ingest")), data_dir)
+    return _replay(FeedIngest(spark, folder or new_folder(spark, "ingest")), data_dir)
 
 
-def stream_genre_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_genre_summary(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The genre summary over every track's latest reading in the feed."""
-    return _replay(LiveGenreSummary(spark, new_folder(spark, "live_genres")), data_dir)
+    return _replay(LiveGenreSummary(spark, folder or new_folder(spark, "live_genres")), data_dir)
 
 
-def stream_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_quality(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """The feed's messages, resent copies, late arrivals and faults in each hour."""
-    return _replay(HourlyQuality(spark, new_folder(spark, "hourly_quality")), data_dir)
+    return _replay(HourlyQuality(spark, folder or new_folder(spark, "hourly_quality")), data_dir)
 
 
-def stream_hit_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hit_crossings(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Every reading in the feed at which a track becomes a hit or stops being one."""
-    return _replay(HitCrossings(spark, new_folder(spark, "crossings")), data_dir)
+    return _replay(HitCrossings(spark, folder or new_folder(spark, "crossings")), data_dir)
 
 
-def stream_hit_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hit_scoring(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
     """Each feed message's chance of a hit, by a logistic model of the catalogue."""
-    job = HitScoring(spark, new_folder(spark, "scoring"))
+    job = HitScoring(spark, folder or new_folder(spark, "scoring"))
     job.train(read_tracks(spark, data_dir))
     return _replay(job, data_dir)

@@ -1,47 +1,23 @@
 """Ways to apply a batch without going over all earlier rows again."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from catalytics.functions.sql import exprs, named
 from catalytics.operators.grids import stacked
-from catalytics.operators.ranking import Keys, first_per_group, top_per_group
-from catalytics.sources.keyed import KeyedTable
 from catalytics.sources.tables import Table
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+    """Each message once, in the batch that first brings it.
 
-    A stream's ``dropDuplicates`` would send all copies of a row to one task. As an aggregate they
-    are merged before the shuffle, and a row is new if the state has seen it in one batch only.
+    A stream's ``dropDuplicates`` sends all copies of a message to one task. So the copies that one
+    task has read are reduced to one first, and only those meet.
     """
-    return (
-        stream.withColumns(exprs(_batch="current_timestamp()"))
-        .groupBy(*stream.columns)
-        .agg(*named(_is_new="min(_batch) = max(_batch)"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
-
-
-def keep_first(
-    table: KeyedTable, batch: DataFrame, order: Keys, number: int, recall: Iterable[str]
-) -> DataFrame:
-    """Apply a batch to a table that holds each key's first row in some order; return the changes.
-
-    Rows that entered the table have ``sign`` 1. The rows that they displaced have -1, and only the
-    columns to ``recall``, which must include the key and the order. A stored row wins a tie.
-    """
-    rivals = [
-        table.lookup(batch, number).selectExpr(*recall, "false AS _is_new"),
-        first_per_group(batch, [table.key], order).selectExpr("*", "true AS _is_new"),
-    ]
-    ranked = top_per_group(stacked(rivals), [table.key], [*order, "_is_new"], len(rivals))
-    changes = ranked.where("if(_is_new, position = 1, position > 1)")
-    return table.upsert(changes, number, present="_is_new")
+    per_task = stream.withColumns(exprs(_task="spark_partition_id()"))
+    return per_task.dropDuplicates(["feed_id", "_task"]).drop("_task").dropDuplicates(["feed_id"])
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,9 @@
 """Streams end with the result of one batch job, whatever the order of arrival and the restarts."""
 
+import os
 import random
+from contextlib import contextmanager
+from functools import partial
 from unittest.mock import patch
 
 import numpy as np
@@ -9,22 +12,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from catalytics.cleaning.rules import valid_readings
+from catalytics.plans.load import load_catalogue
 from catalytics.plans.queries import catalogue_load
-from catalytics.schema import FEED_FIELDS
-from catalytics.session import shuffle_partitions
+from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS, LISTING_FIELDS, TRACK_FIELDS
 from catalytics.sources import keyed
 from catalytics.sources.datasets import read_feed, read_tracks
-from catalytics.sources.export import Export
 from catalytics.sources.records import INDEXED_HEADER
 from catalytics.sources.versions import VersionedFolder
 from catalytics.specs import spec_sql
 from catalytics.streaming import queries
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
-from catalytics.streaming.inputs import replay_feed, watch_feed
+from catalytics.streaming.inputs import replay_feed, watch_export, watch_feed
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
 from tests import brute_force, odd_rows
-from tests.support import arrow_table, assert_same, data_folder, message, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same,
+    csv_record,
+    data_folder,
+    listing,
+    message,
+    rows_of,
+    run_sql,
+)
 
 
 @pytest.fixture(autouse=True)
@@ -44,8 +55,9 @@ def deliver(inbox, messages):
     pq.write_table(arrow_table(messages, FEED_FIELDS), inbox / name)
 
 
-def crash_and_resume(make_job, stream, writes=1):
-    """Stop a job after some of its batch's writes, and let a new one take over."""
+@contextmanager
+def stopping_after(writes):
+    """Expect a stream to be stopped right after so many writes."""
     commit, done = VersionedFolder.commit, []
 
     def commit_then_stop(*args):
@@ -56,7 +68,13 @@ def crash_and_resume(make_job, stream, writes=1):
 
     with patch.object(VersionedFolder, "commit", commit_then_stop):
         with pytest.raises(StreamingQueryException, match="stopped"):
-            make_job().catch_up(stream)
+            yield
+
+
+def crash_and_resume(make_job, stream, writes=1):
+    """Stop a job after some of its batch's writes, and let a new one take over."""
+    with stopping_after(writes):
+        make_job().catch_up(stream)
     return make_job().catch_up(stream)
 
 
@@ -91,13 +109,12 @@ def test_a_late_reading_withdraws_a_crossing(spark, inbox):
 def test_a_late_file_with_earlier_rows_corrects_the_ledger(spark, odd, inbox):
     records = [record for _, _, record in odd_rows.RECORDS]
     random.Random(6).shuffle(records)
-    folder = str(inbox.parent / "job")
-    for n in range(3):
+    load = partial(FolderLoad, spark, str(inbox.parent / "job"), str(inbox))
+    for n, writes in enumerate([1, 4, 5]):
         (inbox / f"{n}.csv").write_text("\n".join([INDEXED_HEADER, *records[n::3]]), "utf-8")
-        stream = Export(spark, str(inbox)).watch()
-        ledger = crash_and_resume(lambda: FolderLoad(spark, folder), stream, writes=min(n + 1, 2))
-    assert_same(FolderLoad(spark, folder).tracks(), run_sql(spec_sql(catalogue_load), odd))
-    set_aside = FolderLoad(spark, folder).quarantine.read().groupBy("reason").count()
+        ledger = crash_and_resume(load, watch_export(spark, str(inbox)), writes)
+    assert_same(load().tracks(), run_sql(spec_sql(catalogue_load), odd))
+    set_aside = load().quarantine.read().groupBy("reason").count()
     assert rows_of(set_aside) == [("bad_index", 5), ("too_many_fields", 3)]
     archive = [(place, f"{place % 3}.csv", record) for place, record in enumerate(records)]
     delivered = data_folder(inbox.parent / "delivered", track_csv=archive)
@@ -128,8 +145,75 @@ def test_scoring_resumes_with_the_model_that_it_began_with(spark, odd, tiny, inb
 
 def test_a_stored_feed_is_replayed_whole_in_several_batches(spark, odd, tmp_path):
     job, sizes = HitCrossings(spark, str(tmp_path)), []
-    with patch.object(job, "store", lambda batch, _: sizes.append(batch.count())):
-        replay_feed(job, f"{odd}/track_feed.parquet")
+    job.prepare, job.store = lambda stream: stream, lambda batch, _: sizes.append(batch.count())
+    replay_feed(job, f"{odd}/track_feed.parquet")
     assert len(sizes) == 3
-    assert sum(sizes) == valid_readings(read_feed(spark, odd)).distinct().count()
-    assert shuffle_partitions(spark) == 3
+    assert sum(sizes) == len(odd_rows.FEED)
+
+
+@pytest.mark.parametrize(
+    ("query", "writes"),
+    [
+        (queries.stream_csv_folder_load, 5),
+        (queries.stream_catalogue_ingest, 3),
+        (queries.stream_genre_summary, 3),
+        (queries.stream_hourly_quality, 3),
+        (queries.stream_hit_crossings, 3),
+        (queries.stream_hit_scoring, 4),
+    ],
+)
+def test_a_query_that_is_stopped_in_its_second_batch_resumes(spark, odd, tmp_path, query, writes):
+    with stopping_after(writes):
+        query(spark, odd, str(tmp_path))
+    resumed = query(spark, odd, str(tmp_path))
+    if spec_sql(query):
+        assert_same(resumed, run_sql(spec_sql(query), odd))
+    else:
+        assert_scored_once_and_rightly(spark, resumed, odd)
+    written = set(tmp_path.rglob("commit-*"))
+    assert_same(query(spark, odd, str(tmp_path)), resumed)
+    assert set(tmp_path.rglob("commit-*")) == written
+
+
+def deliver_csv(inbox, name, fields, ids):
+    """A file with Windows line ends, also inside its titles, whose index runs backwards."""
+    rows = [listing(-n, i, track_name=f"{name}\r\n{n}") for n, i in enumerate(ids)]
+    lines = [",".join(fields).removeprefix("row_no"), *(csv_record(row, fields) for row in rows)]
+    (inbox / name).write_bytes("\r\n".join(lines).encode())
+
+
+def test_files_without_an_index_stream_as_they_load(spark, inbox):
+    job = FolderLoad(spark, str(inbox.parent / "job"), str(inbox))
+    deliveries = {"a.csv": (TRACK_FIELDS, "xyyz"), "a": (LISTING_FIELDS, "wwx")}
+    for name, (fields, ids) in deliveries.items():
+        deliver_csv(inbox, name, fields, ids)
+        ledger = job.catch_up(watch_export(spark, str(inbox)))
+    assert rows_of(ledger) == [("a", 3, 1, 0, 0, 0, 2), ("a.csv", 4, 2, 0, 0, 0, 2)]
+    loaded = load_catalogue(spark, str(inbox), str(inbox.parent / "store"))
+    assert_same(job.tracks(), loaded.select(*CATALOGUE_FIELDS))
+    assert ("a\r\n2",) in rows_of(job.tracks().select("track_name"))
+
+
+def test_a_file_without_an_index_is_refused_after_indexed_ones(spark, inbox):
+    job = FolderLoad(spark, str(inbox.parent / "job"), str(inbox))
+    deliver_csv(inbox, "first.csv", LISTING_FIELDS, "x")
+    before = rows_of(job.catch_up(watch_export(spark, str(inbox))))
+    deliver_csv(inbox, "second.csv", TRACK_FIELDS, "y")
+    with pytest.raises(StreamingQueryException, match="second.csv lacks the index"):
+        job.catch_up(watch_export(spark, str(inbox)))
+    assert rows_of(job.result()) == before
+
+
+@pytest.mark.parametrize(("kind", "keys"), [(HitCrossings, 2), (LiveGenreSummary, 1)])
+def test_a_batch_costs_what_it_brings_however_long_the_history(spark, inbox, kind, keys):
+    deliver(inbox, [message(n, "hot", hour=n / 100) for n in range(5000)])
+    for n in range(1, 9):
+        deliver(inbox, [message(-n, "hot", hour=n if kind is HitCrossings else 99 + n, popularity=90)])
+    for path in inbox.iterdir():
+        os.utime(path, (int(path.stem),) * 2)
+    job, changes = kind(spark, str(inbox.parent / "job")), []
+    job.store = lambda batch, _: changes.append(batch.count())
+    (query,) = job.start(watch_feed(spark, str(inbox), files_per_batch=1))
+    query.awaitTermination()
+    work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
+    assert (work[1:], changes[1:]) == ([(1, keys)] * 8, [2] * 8)
