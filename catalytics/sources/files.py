@@ -1,6 +1,8 @@
 """Small file operations through Hadoop, so that every path Spark can read works here too."""
 
 import posixpath
+import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -34,10 +36,22 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """See to it that there is a folder at a path."""
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
 def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
+    return sorted(last_children(spark, folder, pattern))
+
+
+def last_children(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The same names from the last one back. Only those that are asked for are fetched."""
     system, location = locate(spark, join(folder, pattern))
-    return sorted(entry.getPath().getName() for entry in system.globStatus(location) or ())
+    entries = system.globStatus(location) or ()
+    return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
 
 
 def count_files(spark: SparkSession, path: str) -> int:
@@ -59,13 +73,21 @@ def folder_depth(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Make a small text the content of a file."""
+    """Make a small text the content of a file. A stop leaves the old content or the new."""
     system, location = locate(spark, path)
-    stream = system.create(location)
+    _, draft = locate(spark, join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+    stream = system.create(draft)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        # Some file systems rename onto an existing file only if told to, through this interface.
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        how = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        how[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+        context.rename(draft, location, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,7 +8,8 @@ policy may remove. A folder has one writer at a time.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -41,10 +42,9 @@ class VersionedFolder:
 
         A write with a given ``number`` happens only once, which lets a stream replay a batch.
         """
-        commits = self._commits()
         if number is None:
-            number = commits[-1].number + 1 if commits else 0
-        for commit in commits:
+            number = next((last.number + 1 for last in self._newest_first()), 0)
+        for commit in takewhile(lambda done: done.number >= number, self._newest_first()):
             if (commit.number, commit.replaces) == (number, replaces):
                 return commit
         kind = "replace" if replaces else "append"
@@ -55,9 +55,13 @@ class VersionedFolder:
 
     def live(self, before: int | None = None) -> list[Commit]:
         """The writes that make up the output now, or that did before write number ``before``."""
-        commits = [c for c in self._commits() if before is None or c.number < before]
-        start = max((place for place, c in enumerate(commits) if c.replaces), default=0)
-        return commits[start:]
+        commits = []
+        for commit in self._newest_first():
+            if before is None or commit.number < before:
+                commits.append(commit)
+                if commit.replaces:
+                    break
+        return commits[::-1]
 
     def current(self) -> list[Commit]:
         """The live writes of an output that must exist."""
@@ -71,16 +75,24 @@ class VersionedFolder:
         return bool(files.children(self.spark, self.path, f"{_PREFIX}*"))
 
     def superseded(self) -> list[str]:
-        """The markers and folders that neither the current state nor the one before it needs."""
-        commits = self._commits()
-        needed = self.live(before=commits[-1].number) if commits else []
+        """The markers and folders that neither the current state nor the one before it needs.
+
+        Among them is what stopped writes left behind, once a later write has finished.
+        """
+        commits = sorted(self._newest_first())
+        if not commits:
+            return []
+        needed = self.live(before=commits[-1].number)
         old = [commit for commit in commits if needed and commit < needed[0]]
-        return [commit.folder + ending for commit in old for ending in (_MARKER, "")]
-
-    def _commits(self) -> list[Commit]:
-        found = []
-        for marker in files.children(self.spark, self.path, f"{_PREFIX}*{_MARKER}"):
-            _, number, kind, _ = marker.split("-")
-            folder = files.join(self.path, marker.removesuffix(_MARKER))
-            found.append(Commit(int(number), kind == "replace", folder))
-        return sorted(found)
+        begun = set(map(self._parsed, files.children(self.spark, self.path, f"{_PREFIX}*")))
+        stopped = sorted(c.folder for c in begun - set(commits) if c.number <= commits[-1].number)
+        return [commit.folder + ending for commit in old for ending in (_MARKER, "")] + stopped
+
+    def _newest_first(self) -> Iterator[Commit]:
+        """The finished writes. Reads and writes stop early, so a long past does not slow them."""
+        return map(self._parsed, files.last_children(self.spark, self.path, f"{_PREFIX}*{_MARKER}"))
+
+    def _parsed(self, name: str) -> Commit:
+        _, number, kind, _ = name.split("-")
+        folder = files.join(self.path, name.removesuffix(_MARKER))
+        return Commit(int(number), kind == "replace", folder)

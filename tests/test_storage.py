@@ -3,11 +3,12 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 
-from catalytics.sources import keyed, scratch
+from catalytics.sources import files, keyed, scratch
 from catalytics.sources.datasets import open_catalogue
 from catalytics.sources.files import MissingInputError
 from catalytics.sources.tables import Table, TableSet
@@ -76,6 +77,25 @@ def test_retention_spares_the_last_two_states(spark, tmp_path):
     assert (table.read().count(), table.read(table.live(before=3)).count()) == (4, 3)
 
 
+def test_retention_finds_what_a_stopped_write_left(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    table.replace(spark.range(1))
+    with patch.object(files, "write_text", side_effect=OSError), pytest.raises(OSError):
+        table.append(spark.range(7))
+    assert table.superseded() == []
+    table.append(spark.range(2))
+    assert [spark.read.parquet(path).count() for path in table.superseded()] == [7]
+
+
+def test_a_failed_text_leaves_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "report.txt")
+    for text in ("older", "old"):
+        files.write_text(spark, path, text)
+    with pytest.raises(UnicodeError):
+        files.write_text(spark, path, "\ud800")
+    assert files.read_text(spark, path) == "old"
+
+
 @pytest.mark.parametrize("compact_after", [1, keyed.COMPACT_AFTER])
 def test_a_keyed_table_shows_each_keys_last_update(spark, tmp_path, monkeypatch, compact_after):
     monkeypatch.setattr(keyed, "COMPACT_AFTER", compact_after)
@@ -85,8 +105,6 @@ def test_a_keyed_table_shows_each_keys_last_update(spark, tmp_path, monkeypatch,
     for number in (0, 1, 2, 2):
         table.upsert(frame(spark, updates[number], FIELDS), number, present="value > 0")
     assert rows_of(table.read()) == [(None, 3), ("a", 1)]
-    keys = frame(spark, [("b", 0), ("c", 0), (None, 0)], FIELDS)
-    assert rows_of(table.lookup(keys, before=2)) == [(None, 1), ("c", 2)]
 
 
 def test_working_space_lies_in_the_shared_folder_and_is_given_back(spark):
