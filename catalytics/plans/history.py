@@ -41,12 +41,12 @@ def update_history(
 ) -> DataFrame:
     """Add the days up to ``until`` that the history at a path lacks, and return all of it.
 
-    ``tracks`` is the catalogue from before the feed. Days in ``redo`` are computed again, as is
-    needed for one that was written before all of its deliveries were in. Each pass is stored as it
-    ends, so a run that was stopped resumes with the first unfinished day.
+    ``tracks`` is the catalogue from before the feed. Each pass is stored as it ends, so a run that
+    was stopped resumes. The last stored day may have been written before all of its deliveries were
+    in, so it never counts as finished. Days in ``redo`` are computed again too.
     """
     history = history_table(tracks.sparkSession, path)
-    finished = _days(history.read(), "as_of") - set(redo)
+    finished = set(sorted(_days(history.read(), "as_of"))[:-1]) - set(redo)
     pending = sorted(day for day in _days(feed, utc_date("received_at")) - finished if day <= until)
     for start in range(0, len(pending), days_per_pass):
         history.upsert(summarise_days(tracks, feed, pending[start : start + days_per_pass]))
