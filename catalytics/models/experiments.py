@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalytics.functions.sql import exprs, named
 from catalytics.models.evaluation import quality
 from catalytics.models.features import IS_TEST, IS_TRAIN, with_fold, with_split
-from catalytics.models.forest import Forest, ForestSettings
+from catalytics.models.forest import Forest, ForestSettings, training_examples
 from catalytics.models.logistic import LogisticModel, hit_chance
 from catalytics.operators.grids import fill_bins, literal_rows, stacked
 from catalytics.schema import MODEL_FEATURES
@@ -57,9 +57,10 @@ def search_forest_depth(
     Of equally good forests the shallowest wins.
     """
     spark, rows = rows.sparkSession, with_split(rows)
+    examples = training_examples(rows.where(IS_TRAIN), settings)
 
     def scores_at(depth: int) -> DataFrame:
-        forest = Forest.fit(rows.where(IS_TRAIN), replace(settings, max_depth=depth))
+        forest = Forest.grow(examples, replace(settings, max_depth=depth))
         scored = forest.score(rows).withColumns(exprs(max_depth=str(depth)))
         return materialise(scored.select("max_depth", "split", "is_hit", "probability"))
 

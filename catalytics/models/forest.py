@@ -1,4 +1,4 @@
-"""The main model: a random forest, grown by MLlib on all training rows.
+"""The main model: a random forest, grown by MLlib on a bounded number of training rows.
 
 It consists of regression trees on the 0/1 label. The variance of such a label is half its Gini
 impurity, so they split exactly as classification trees do, and a leaf's mean is its share of hits.
@@ -13,6 +13,7 @@ import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
@@ -20,11 +21,12 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalytics.functions.sql import exprs, named
+from catalytics.functions.sql import exprs
 from catalytics.models.evaluation import with_prediction
 from catalytics.models.features import HAS_FEATURES, SEED
-from catalytics.operators.grids import literal_rows, stacked
+from catalytics.operators.grids import literal_rows
 from catalytics.operators.ranking import top
+from catalytics.operators.sampling import stratified_part
 from catalytics.schema import MODEL_FEATURES, UNIT_FEATURES
 from catalytics.session import shuffle_partitions, side_by_side
 from catalytics.sources import files
@@ -32,23 +34,21 @@ from catalytics.sources.scratch import materialise
 from catalytics.sources.versions import VersionedFolder
 
 # Every task sends a histogram per tree node, however few rows it has, so tasks must not be tiny.
-MIN_ROWS_PER_TASK = 100_000
-MAX_ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 125_000
 
 _VECTOR = "_features"
-_VOTE = "_vote"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest.
+    """The shape of a forest, and the most labelled rows that it learns from.
 
-    MLlib limits leaves and not parents: each leaf gets at least half of ``min_split_rows``, so no
-    smaller node is ever split.
+    MLlib limits leaves and not parents. By default each leaf gets at least half of
+    ``min_split_rows``, so no smaller node is ever split; ``forest_nodes`` has the exact rule.
 
-    With ``deal_rows``, each of the ``groves`` learns from its own random share of the rows. All
-    rows are still used, at a fraction of the cost. That suits a catalogue so large that one share
-    fills the 2 ** ``max_depth`` leaves of a tree many times over.
+    Beyond ``max_training_rows``, the same random share of each class is drawn by a hash of the id.
+    The default gives every possible leaf of a tree some thirty rows. Splitting, scoring and
+    evaluation always cover every row.
     """
 
     trees: int = 200
@@ -56,7 +56,7 @@ class ForestSettings:
     min_split_rows: int = 10
     seed: int = SEED
     groves: int = 8
-    deal_rows: bool = False
+    max_training_rows: int = 1_000_000
 
     def estimators(self) -> list[RandomForestRegressor]:
         """One estimator per grove, each with its share of the trees and an unrelated seed."""
@@ -65,7 +65,7 @@ class ForestSettings:
             RandomForestRegressor(
                 featuresCol=_VECTOR,
                 labelCol="is_hit",
-                predictionCol=_VOTE,
+                predictionCol=f"_vote_{grove}",
                 numTrees=len(range(grove, self.trees, self.groves)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=math.ceil(self.min_split_rows / 2),
@@ -86,50 +86,30 @@ class Forest:
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> "Forest":
         """Grow each tree on its own bootstrap sample of the rows. No rows yield no trees."""
-        spark, rows = train.sparkSession, train.count()
-        if not rows:
+        return cls.grow(training_examples(train, settings), settings)
+
+    @classmethod
+    def grow(cls, examples: DataFrame, settings: ForestSettings) -> "Forest":
+        """Fit to ``training_examples``, which several forests can share."""
+        if examples.isEmpty():
             return cls([])
-        estimators = settings.estimators()
-        shares = len(estimators) if settings.deal_rows else 1
-        cores = math.ceil(spark.sparkContext.defaultParallelism / len(estimators))
-        tasks = _tasks_for(rows / shares, cores)
-        # Bootstrap draws follow the order of the rows, so it must be the same in every run and
-        # retry. Tracks that sound alike are put together: they update the same few histograms.
-        sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
-        arranged = train.repartition(tasks, "track_id").sortWithinPartitions(*sound, "track_id")
-        share = f"pmod(xxhash64(track_id, {settings.seed}), {shares}) AS share"
-        examples = materialise(_with_vector(arranged).selectExpr(_VECTOR, "is_hit", share))
-        fits = (
-            partial(estimator.fit, examples.where(f"share = {grove % shares}"))
-            for grove, estimator in enumerate(estimators)
-        )
-        return cls(side_by_side(spark, fits))
+        fits = (partial(estimator.fit, examples) for estimator in settings.estimators())
+        return cls(side_by_side(examples.sparkSession, fits))
 
     def score(self, tracks: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``predicted`` to one row per track; null without all features.
-
-        The groves vote one after the other on all rows of a task, which keeps their trees in the
-        processor's cache, and the votes are then added up by track.
-        """
+        """Add ``probability`` and ``predicted`` to each row; null without all features."""
         if not self.groves:
             return with_prediction(tracks, f"if({HAS_FEATURES}, 0D, NULL)")
         spark = tracks.sparkSession
         # A row takes so long that even a small input deserves every core.
         tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        spread = tracks.repartition(tasks, "track_id")
-        ballots = _with_vector(spread).withColumns(exprs(_complete=HAS_FEATURES))
-
-        def votes_of(grove: RandomForestRegressionModel) -> DataFrame:
-            return grove.transform(ballots).withColumn("_trees", F.lit(grove.getNumTrees))
-
-        carried = {name: f"first({name})" for name in tracks.columns if name != "track_id"}
-        mean_vote = f"sum(if(_complete, _trees * {_VOTE}, NULL)) / sum(_trees)"
-        voted = (
-            stacked(side_by_side(spark, (partial(votes_of, grove) for grove in self.groves)))
-            .groupBy("track_id")
-            .agg(*named(**carried, probability=mean_vote))
-        )
-        return with_prediction(voted, "probability")
+        voted = _arranged(tracks, tasks)
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        total = " + ".join(f"{count} * {vote}" for vote, count in trees.items())
+        mean_vote = f"if({HAS_FEATURES}, ({total}) / {sum(trees.values())}, NULL)"
+        return with_prediction(voted, mean_vote).drop(_VECTOR, *trees)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the impurity decrease, the top five marked."""
@@ -146,14 +126,17 @@ class Forest:
             .withColumns(exprs(in_top_5="position <= 5"))
         )
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Replace the forest that is stored at a path."""
+    def save(self, spark: SparkSession, path: str) -> list[str]:
+        """Replace the forest that is stored at a path, and return where each grove lies."""
+
+        def places(folder: str) -> list[str]:
+            return [files.join(folder, f"grove-{place:03d}") for place in range(len(self.groves))]
 
         def write(folder: str) -> None:
-            paths = (files.join(folder, f"grove-{place:03d}") for place in range(len(self.groves)))
-            side_by_side(spark, (partial(grove.save, to) for grove, to in zip(self.groves, paths)))
+            saves = (partial(grove.save, to) for grove, to in zip(self.groves, places(folder)))
+            side_by_side(spark, saves)
 
-        VersionedFolder(spark, path).commit(write)
+        return places(VersionedFolder(spark, path).commit(write).folder)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
@@ -161,15 +144,31 @@ class Forest:
         folder = VersionedFolder(spark, path).current()[-1].folder
         paths = (files.join(folder, name) for name in files.children(spark, folder, "grove-*"))
         loads = (partial(RandomForestRegressionModel.load, path) for path in paths)
-        return cls(side_by_side(spark, loads))
+        groves = enumerate(side_by_side(spark, loads))
+        return cls([grove.setPredictionCol(f"_vote_{place}") for place, grove in groves])
 
 
-def _tasks_for(rows: float, cores: int) -> int:
-    """A task per core and no fewer than four, as far as the bounds on their rows allow."""
-    wanted = min(max(cores, 4), int(rows / MIN_ROWS_PER_TASK))
-    return max(wanted, math.ceil(rows / MAX_ROWS_PER_TASK))
+def training_examples(train: DataFrame, settings: ForestSettings) -> DataFrame:
+    """At most ``max_training_rows`` vectors and labels, stored in an order that the rows decide.
 
-
-def _with_vector(rows: DataFrame) -> DataFrame:
+    Bootstrap draws follow that order, so the same rows give the same forest on any cluster.
+    """
+    rows = train.count()
+    if rows > settings.max_training_rows:
+        share, rows = Fraction(settings.max_training_rows, rows), settings.max_training_rows
+        # Another seed than the split's, whose draws for the training rows are not evenly spread.
+        part = stratified_part(train, "track_id", "is_hit", [share], settings.seed + 1)
+        train = train.where(f"{part} = 0")
+    tasks = max(math.ceil(rows / ROWS_PER_TASK), 1)
+    return materialise(_arranged(train, tasks).select(_VECTOR, "is_hit"))
+
+
+def _arranged(rows: DataFrame, tasks: int) -> DataFrame:
+    """Add the feature vector, with tracks that sound alike together: they take the same paths."""
+    sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
     values = ", ".join(f"coalesce({name}, 0D)" for name in MODEL_FEATURES)
-    return rows.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
+    return (
+        rows.repartition(tasks, "track_id")
+        .sortWithinPartitions(*sound, "track_id")
+        .withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
+    )
