@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from catalytics.analytics.boxes import BOXED, QUARTILES
 from catalytics.functions.sql import as_rows, literal, named
-from catalytics.operators.sketching import in_few_tasks, in_two_steps
+from catalytics.operators.sketching import in_two_steps
 
 
 def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
@@ -15,8 +15,9 @@ def distinct_artists(tracks: DataFrame, precision: int = 14) -> DataFrame:
     The standard error is 1.04 / sqrt(2 ** precision): 0.8% by default, and less for small counts.
     """
     # Hashed first, because the sketch would ignore an empty credit.
-    measures = named(size="count(*)", sketch=f"hll_sketch_agg(xxhash64(artists), {precision})")
-    genres = in_few_tasks(tracks).groupBy("track_genre").agg(*measures)
+    sketch = f"hll_sketch_agg(xxhash64(artists), {precision})"
+    measures = {"size": ("count(*)", "sum"), "sketch": (sketch, "hll_union_agg")}
+    genres = in_two_steps(tracks, ["track_genre"], measures)
     each = genres.selectExpr(
         "'genre' AS scope",
         "track_genre",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, named
 from catalytics.operators.ordered import SLICE, rows_before, running_totals, sliced
-from catalytics.operators.sketching import in_few_tasks
+from catalytics.operators.sketching import in_two_steps
 
 _CLASS_SIZES = {"hits": "count_if(is_hit = 1)", "non_hits": "count_if(is_hit = 0)"}
 
@@ -106,14 +106,16 @@ def approximate_area(scores: DataFrame, by: Sequence[str], error: float = 0.001)
     moves no rank by more than half a step plus the sketch's error, and the area by no more than
     this for each of the two classes.
     """
-    steps, accuracy = math.ceil(2 / error), math.ceil(5 / error)
+    # At this size, a KLL sketch's rank error is under a quarter of what is allowed.
+    steps, capacity = math.ceil(2 / error), math.ceil(16 / error)
     shares = ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps))
-    quantiles = f"percentile_approx(probability, array({shares}), {accuracy})"
-    stand_ins = (
-        in_few_tasks(scores)
-        .groupBy(*by, "is_hit")
-        .agg(*named(size="count(*)", quantiles=quantiles))
-        .selectExpr(*by, "is_hit", "size", "posexplode(quantiles) AS (step, probability)")
+    measures = {
+        "size": ("count(*)", "sum"),
+        "sketch": (f"kll_sketch_agg_double(probability, {capacity})", "kll_merge_agg_double"),
+    }
+    quantiles = f"kll_sketch_get_quantile_double(sketch, array({shares}))"
+    stand_ins = in_two_steps(scores, [*by, "is_hit"], measures).selectExpr(
+        *by, "is_hit", "size", f"posexplode({quantiles}) AS (step, probability)"
     )
     sizes = {f"class_{c}": f"sum(if(step = 0 AND is_hit = {c}, size, 0))" for c in (0, 1)}
     merged = _merge_ranges(_with_ties(_by_score(stand_ins, by, **sizes)), by, "probability")

@@ -11,19 +11,11 @@ from catalytics.functions.sql import exprs, named
 
 _MERGE_GROUPS = 256
 
-# Enough tasks per core for the slow ones to even out.
-_TASKS_PER_CORE = 4
-
-
-def in_few_tasks(frame: DataFrame) -> DataFrame:
-    """For small sketches: a number of tasks that follows the cluster and not the data."""
-    return frame.coalesce(_TASKS_PER_CORE * frame.sparkSession.sparkContext.defaultParallelism)
-
 
 def in_two_steps(
     frame: DataFrame, by: Sequence[str], measures: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """For large sketches: an aggregate that merges groups of tasks first, and then those groups.
+    """An aggregate that merges groups of tasks first, and then those groups.
 
     Each measure is an aggregate of the rows, and the name of the function that merges its results.
     """
