@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalytics.analytics.regions import COMPARED_METRICS, SIZEABLE_GENRE, compare_regions
-from catalytics.analytics.summaries import PAGE_SIZE, all_artists, largest_first
+from catalytics.analytics.summaries import PAGE_SIZE, largest_first
 from catalytics.analytics.tallies import HIT_RATE, mean, means_half_even, tally
 from catalytics.functions.numbers import page_of
 from catalytics.functions.sql import as_rows, exprs, labelled, literal, named
@@ -22,12 +22,15 @@ RADAR_SERIES = {1: "Hit Songs", 0: "Non-Hit Songs"}
 PIE_LABELS = {0: "Not a Hit", 1: f"Hit (≥{HIT_POPULARITY})"}
 
 
-def kpis(tracks: DataFrame) -> DataFrame:
+def kpis(tracks: DataFrame, artists: DataFrame | None = None) -> DataFrame:
     """The six headline figures, as numbers and as display text.
 
     Genres and artists are counted in separate branches, each over its own columns. Two distinct
-    counts in one aggregate would make Spark triple every row.
+    counts in one aggregate would make Spark triple every row. A job that has one row per credit
+    at hand passes it as ``artists``.
     """
+    if artists is None:
+        artists = tracks.select("artists").distinct()
     by_genre = tally(tracks, "track_genre").agg(
         *named(
             total_songs="coalesce(sum(n_rows), 0)",
@@ -37,7 +40,7 @@ def kpis(tracks: DataFrame) -> DataFrame:
             hit_rate_pct="100 * sum(sum_is_hit) / sum(n_rows)",
         )
     )
-    return one_row([by_genre, tracks.selectExpr("count(DISTINCT artists) AS artists")]).selectExpr(
+    return one_row([by_genre, artists.selectExpr("count(artists) AS artists")]).selectExpr(
         "total_songs",
         "genres",
         "artists",
@@ -85,11 +88,11 @@ def hit_radar(tracks: DataFrame) -> DataFrame:
     return both.selectExpr(f"{labelled('is_hit', RADAR_SERIES)} AS series", outline)
 
 
-def artist_leaderboard(tracks: DataFrame, limit: int = 25, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The largest credits, each with its position and page by size and by popularity."""
+def artist_leaderboard(artists: DataFrame, limit: int = 25, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The largest of ``all_artists``, each with its position and page by size and by popularity."""
     by_popularity = "row_number() OVER (ORDER BY avg_popularity DESC, artists)"
     return (
-        top(all_artists(tracks), largest_first(), limit)
+        top(artists, largest_first(), limit)
         .withColumns(exprs(popularity_position=by_popularity))
         .selectExpr(
             "artists",

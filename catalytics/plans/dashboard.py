@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.analytics import views
 from catalytics.analytics.boxes import BoxPlots
+from catalytics.analytics.summaries import all_artists
 from catalytics.analytics.tallies import tally
 from catalytics.functions.sql import literal, named
 from catalytics.operators.grids import stacked
@@ -25,22 +26,23 @@ TABS = {
 
 
 def build_views(tracks: DataFrame) -> dict[str, DataFrame]:
-    """All ten tables by name. Five of them come from one small tally of the tracks."""
-    tallied, boxes, correlations = side_by_side(
+    """All ten tables by name. They take five scans, as seven come from two shared aggregates."""
+    tallied, artists, boxes, correlations = side_by_side(
         tracks.sparkSession,
         [
             lambda: materialise(tally(tracks, "track_genre", "is_hit")),
+            lambda: materialise(all_artists(tracks)),
             lambda: BoxPlots(tracks),
             lambda: views.feature_correlations(tracks),
         ],
     )
     bubbles = views.region_bubbles(tallied)
     return {
-        KPIS: views.kpis(tracks),
+        KPIS: views.kpis(tallied, artists),
         "genre_explorer": views.genre_explorer(tallied),
         "feature_correlation_matrix": correlations,
         "hit_radar_profile": views.hit_radar(tallied),
-        "artist_leaderboard": views.artist_leaderboard(tracks),
+        "artist_leaderboard": views.artist_leaderboard(artists),
         "region_bubbles": bubbles,
         "region_metric_means": views.region_metric_means(bubbles),
         "hit_share": views.hit_share(tallied),

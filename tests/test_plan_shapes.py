@@ -1,12 +1,17 @@
 """The properties of the physical plans on which the behaviour at scale rests."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from catalytics.cli import QUERIES
+from catalytics.models.features import modelling_rows
+from catalytics.models.forest import Forest, ForestSettings
 from catalytics.operators.joins import join_null_safe
 from catalytics.operators.quantiles import distribution, exact_quantiles
+from catalytics.plans.dashboard import build_views
+from catalytics.sources.datasets import read_tracks
 
 SINGLE_SCAN = [
     "approx_feature_quartiles",
@@ -86,7 +91,7 @@ def test_row_wise_results_need_no_shuffle(plan, name):
 
 
 def test_a_record_is_parsed_once(plan):
-    assert plan("csv_typed_records").count("from_csv") == 1
+    assert plan("csv_typed_records").count("zip_with") == 1
 
 
 def assert_sorted_only_within_slices(plan_text, column):
@@ -121,3 +126,26 @@ def test_a_hot_key_is_split_when_it_is_joined_to_an_aggregate(spark, explain, co
     joined = join_null_safe(history, history.groupBy("key").min("id"), ["key"])
     assert len(joined.toArrow()) == 50_000
     assert "skew=true" in explain(joined)
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_artists", "approx_roc_auc"])
+def test_sketches_are_built_by_all_tasks_of_the_scan(plan, name):
+    text = plan(name)
+    assert "Coalesce" not in text and "_merge_group" in text
+
+
+def test_a_forest_scores_in_one_map(spark, odd, explain):
+    rows = modelling_rows(read_tracks(spark, odd))
+    text = explain(Forest.fit(rows, ForestSettings(trees=3, max_depth=2)).score(rows))
+    assert text.count("FileScan") == 1 and not re.search("Union|Aggregate|Join", text)
+
+
+def test_the_dashboard_scans_five_times_and_shuffles_by_artist_once(spark, tiny, explain):
+    tracks = read_tracks(spark, tiny)
+    real = type(tracks).checkpoint
+    with patch.object(type(tracks), "checkpoint", autospec=True, side_effect=real) as checkpoint:
+        views = build_views(tracks)
+    frames = [*(call.args[0] for call in checkpoint.call_args_list), *views.values()]
+    text = "".join(explain(frame.select("*")) for frame in frames)
+    assert text.count("FileScan") == 5
+    assert text.count("Exchange hashpartitioning(artists") == 1
