@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.analytics import drilldowns, questions, sketches, summaries, views
 from catalytics.analytics.boxes import BoxPlots
+from catalytics.analytics.collaborations import collaborations
 from catalytics.sources.datasets import read_tracks
 from catalytics.sources.scratch import new_folder
 from catalytics.sources.tables import Table
@@ -96,7 +97,7 @@ def hit_radar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 largest credits, paged by size and by popularity."""
-    return views.artist_leaderboard(read_tracks(spark, data_dir))
+    return views.artist_leaderboard(summaries.all_artists(read_tracks(spark, data_dir)))
 
 
 def region_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,3 +158,8 @@ def approx_feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The artists that hold more than about 0.15% of the catalogue, with estimated counts."""
     return sketches.frequent_artists(read_tracks(spark, data_dir))
+
+
+def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who records with whom, and how their joint tracks do beside each one's solo tracks."""
+    return collaborations(read_tracks(spark, data_dir))

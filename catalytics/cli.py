@@ -4,7 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +19,16 @@ from catalytics.plans.full_run import STAGES, CatalogueRun
 from catalytics.plans.history import update_history
 from catalytics.plans.load import refresh_summaries, register_tables, stored_catalogue
 from catalytics.plans.quality_report import check_export
+from catalytics.plans.track_versions import catalogue_as_of, store_versions
 from catalytics.schema import FEED_FIELDS
 from catalytics.session import build_session
 from catalytics.sources import files
 from catalytics.sources.datasets import open_catalogue, read_parquet
-from catalytics.sources.export import Export
+from catalytics.sources.export import Export, ExportOptions, LayoutError
 from catalytics.sources.tables import Table, TableSet
 from catalytics.streaming import queries as stream_queries
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
-from catalytics.streaming.inputs import watch_feed
+from catalytics.streaming.inputs import watch_export, watch_feed
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
 from catalytics.streaming.scoring import HitScoring
 
@@ -53,14 +54,14 @@ STREAMS = {
 
 def _run(spark: SparkSession, args: Arguments) -> Results:
     """Load a CSV export, answer the questions, compare the models and publish the dashboard."""
-    job = CatalogueRun(spark, args.export, args.store, _forest(args), strict=args.strict)
+    job = CatalogueRun(spark, args.export, args.store, _forest(args), _reading(args), args.strict)
     job.run(args.stage, args.resume)
     return {} if args.stage else {"summary": job.summary()}
 
 
 def _check(spark: SparkSession, args: Arguments) -> Results:
     """Write the quality report of a CSV export without loading it."""
-    return {"report": check_export(spark, args.export, args.report)}
+    return {"report": check_export(spark, args.export, args.report, _reading(args))}
 
 
 def _sql(spark: SparkSession, args: Arguments) -> Results:
@@ -82,14 +83,14 @@ def _tab(spark: SparkSession, args: Arguments) -> Results:
 def _diff(spark: SparkSession, args: Arguments) -> Results:
     """Store the list of tracks that loading a CSV export would add, remove or change."""
     tracks = stored_catalogue(spark, args.store).read()
-    with Export(spark, args.export).listings() as listings:
+    with Export(spark, args.export, _reading(args)).listings() as listings:
         changes = merges.reload_diff(tracks, listings)
         return {"changes": Table(spark, files.join(args.store, "reload_diff")).replace(changes)}
 
 
 def _append(spark: SparkSession, args: Arguments) -> Results:
     """Add the new tracks of a CSV export to the catalogue and its summaries."""
-    with Export(spark, args.export).listings() as listings:
+    with Export(spark, args.export, _reading(args)).listings() as listings:
         extended = merges.append_new_tracks(stored_catalogue(spark, args.store), listings)
     refresh_summaries(spark, args.store)
     return {"tracks": extended.groupBy("origin").count()}
@@ -110,6 +111,18 @@ def _history(spark: SparkSession, args: Arguments) -> Results:
     return {"history": history.orderBy("as_of", "total_tracks", ascending=False)}
 
 
+def _versions(spark: SparkSession, args: Arguments) -> Results:
+    """Store every version of every track, from a catalogue and the feed after it."""
+    tracks, feed = open_catalogue(spark, args.tracks), read_parquet(spark, args.feed, FEED_FIELDS)
+    return {"versions": store_versions(tracks, feed, args.output)}
+
+
+def _as_of(spark: SparkSession, args: Arguments) -> Results:
+    """Print the catalogue as it stood at a moment, in UTC unless it says otherwise."""
+    moment = args.moment.replace(tzinfo=args.moment.tzinfo or timezone.utc)
+    return {"tracks": catalogue_as_of(spark, args.versions, moment)}
+
+
 def _train(spark: SparkSession, args: Arguments) -> Results:
     """Fit the forest to the whole catalogue and save it."""
     tracks = stored_catalogue(spark, args.store).read()
@@ -121,21 +134,26 @@ def _score(spark: SparkSession, args: Arguments) -> Results:
     """Let the saved forest predict hits among the new tracks of a CSV export."""
     tracks = stored_catalogue(spark, args.store).read()
     model, output = (files.join(args.store, name) for name in ("forest", "new_track_scores"))
-    with Export(spark, args.export).listings() as listings:
+    with Export(spark, args.export, _reading(args)).listings() as listings:
         return {"scores": scoring.score_new_tracks(tracks, listings, model, output)}
 
 
 def _stream(spark: SparkSession, args: Arguments) -> Results:
     """Run a streaming job over a folder of CSV files (csv-load) or of Parquet feed files."""
-    job = STREAMS[args.job](spark, files.join(args.store, "streams", args.job))
-    if isinstance(job, FolderLoad):
-        stream = Export(spark, args.folder).watch(args.files_per_batch)
+    kind, folder = STREAMS[args.job], files.join(args.store, "streams", args.job)
+    if kind is FolderLoad:
+        job = FolderLoad(spark, folder, args.folder, _reading(args))
+        stream = watch_export(spark, args.folder, args.files_per_batch)
     else:
+        job = kind(spark, folder)
         stream = watch_feed(spark, args.folder, args.files_per_batch)
     if isinstance(job, HitScoring):
         job.train(stored_catalogue(spark, args.store).read())
-    job.start(stream, args.every).awaitTermination()
-    return {args.job: job.result()}
+    if not args.every:
+        return {args.job: job.catch_up(stream)}
+    job.start(stream, args.every)
+    spark.streams.awaitAnyTermination()
+    return {}
 
 
 def _query(spark: SparkSession, args: Arguments) -> Results:
@@ -145,7 +163,11 @@ def _query(spark: SparkSession, args: Arguments) -> Results:
 
 
 def _forest(args: Arguments) -> ForestSettings:
-    return ForestSettings(deal_rows=args.deal_rows)
+    return ForestSettings(max_training_rows=args.max_training_rows)
+
+
+def _reading(args: Arguments) -> ExportOptions:
+    return ExportOptions(by_place=args.by_place)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -158,6 +180,10 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         for operand in operands:
             options.add_argument(operand)
+        if {"export", "folder"} & set(operands):
+            options.add_argument(
+                "--by-place", action="store_true", help="order CSV records by file, not by index"
+            )
         return options
 
     run = command("run", _run, "export", "store")
@@ -174,9 +200,14 @@ def _parser() -> argparse.ArgumentParser:
     history = command("history", _history, "tracks", "feed", "output")
     history.add_argument("--until", type=date.fromisoformat, default=date.max, metavar="DAY")
     history.add_argument("--redo", type=date.fromisoformat, nargs="+", default=(), metavar="DAY")
+    command("versions", _versions, "tracks", "feed", "output")
+    command("as-of", _as_of, "versions").add_argument("moment", type=datetime.fromisoformat)
     for trains in (run, command("train", _train, "store")):
         trains.add_argument(
-            "--deal-rows", action="store_true", help="share a huge catalogue out among the trees"
+            "--max-training-rows",
+            type=int,
+            default=ForestSettings.max_training_rows,
+            help="the most labelled tracks that the forest learns from",
         )
     command("score", _score, "export", "store")
     stream = command("stream", _stream, "folder", "store")
@@ -196,7 +227,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     try:
         results = args.action(spark or build_session(), args)
-    except files.MissingInputError as error:
+    except (files.MissingInputError, LayoutError) as error:
         print(f"catalytics: {error}", file=sys.stderr)
         return 1
     for title, result in results.items():

@@ -11,9 +11,14 @@ GLOBAL = "Global"
 _PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
 
 
+def stripped(text: str) -> str:
+    """A text without white space of any kind around it."""
+    return f"regexp_replace({text}, {literal(_PADDING)}, '')"
+
+
 def standard_genre(spelling: str) -> str:
-    """A genre in lower case and without white space of any kind around it."""
-    return f"regexp_replace(lower({spelling}), {literal(_PADDING)}, '')"
+    """A genre in lower case and stripped."""
+    return stripped(f"lower({spelling})")
 
 
 def region_of(genre: str) -> str:

@@ -42,8 +42,10 @@ _HIT_QUALITY = _class_quality("tp", claimed="fp", missed="fn")
 
 def _mean_quality(non_hit_weight: str, hit_weight: str) -> dict[str, str]:
     return {
-        name: f"({_NON_HIT_QUALITY[name]} * {non_hit_weight} + {hit_quality} * {hit_weight})"
-        f" / ({non_hit_weight} + {hit_weight})"
+        name: share_or_zero(
+            f"{_NON_HIT_QUALITY[name]} * {non_hit_weight} + {hit_quality} * {hit_weight}",
+            f"{non_hit_weight} + {hit_weight}",
+        )
         for name, hit_quality in _HIT_QUALITY.items()
     }
 
@@ -108,16 +110,23 @@ def confusion_matrix(scores: DataFrame) -> DataFrame:
 
 def classification_report(scores: DataFrame) -> DataFrame:
     """Precision, recall, F1 and support per class, and their plain and weighted averages."""
+    return class_lines(_cells(scores)).select("model_name", "line", *_HIT_QUALITY, "support")
+
+
+def class_lines(cells: DataFrame) -> DataFrame:
+    """Each row of confusion cells as four lines, with the counts that their ratios rest on."""
+    counts = ("support", "predicted_rows", "correct_rows")
+    overall = (_ALL_CELLS, _ALL_CELLS, "tn + tp")
     lines = as_rows(
-        {"line": literal(line), **measures, "support": support}
-        for line, measures, support in (
-            ("0", _NON_HIT_QUALITY, "tn + fp"),
-            ("1", _HIT_QUALITY, "tp + fn"),
-            ("macro avg", _mean_quality("1", "1"), _ALL_CELLS),
-            ("weighted avg", _WEIGHTED_QUALITY, _ALL_CELLS),
+        {"line": literal(line), **measures, **dict(zip(counts, amounts))}
+        for line, measures, amounts in (
+            ("0", _NON_HIT_QUALITY, ("tn + fp", "tn + fn", "tn")),
+            ("1", _HIT_QUALITY, ("tp + fn", "tp + fp", "tp")),
+            ("macro avg", _mean_quality("1", "1"), overall),
+            ("weighted avg", _WEIGHTED_QUALITY, overall),
         )
     )
-    return _cells(scores).selectExpr("model_name", lines)
+    return cells.drop(*_HIT_QUALITY).selectExpr("*", lines)
 
 
 def roc_curves(scores: DataFrame, corners_only: bool = False) -> DataFrame:

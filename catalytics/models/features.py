@@ -16,6 +16,7 @@ SEED = 42
 TEST_SHARE = Fraction(1, 5)
 
 HAS_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in MODEL_FEATURES)
+IS_COMPLETE = f"track_id IS NOT NULL AND {HAS_FEATURES}"
 FEATURE_ARRAY = f"array({', '.join(f'double({name})' for name in MODEL_FEATURES)})"
 
 IS_TRAIN = "split = 'train'"
@@ -24,8 +25,7 @@ IS_TEST = "split = 'test'"
 
 def modelling_rows(tracks: DataFrame) -> DataFrame:
     """Id, features and label of the tracks that have them all. Nothing is imputed."""
-    complete = tracks.where(f"track_id IS NOT NULL AND {HAS_FEATURES}")
-    return complete.selectExpr("track_id", *MODEL_FEATURES, "is_hit")
+    return tracks.where(IS_COMPLETE).selectExpr("track_id", *MODEL_FEATURES, "is_hit")
 
 
 def class_balance(rows: DataFrame) -> DataFrame:

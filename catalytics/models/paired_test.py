@@ -1,0 +1,88 @@
+"""Telling a real gap between two models' AUC from chance (DeLong et al., 1988).
+
+Both models are judged on the cases that both have scored, so luck in the choice of tracks cancels
+out. No model's scores are sorted in one task, and ties are settled without a join on the score.
+"""
+
+from pyspark.sql import DataFrame
+
+from catalytics.functions.sql import as_rows, exprs, named
+from catalytics.operators.ordered import running_totals
+
+# The multiple of its standard error beyond which a gap is significant at the 5% level.
+CRITICAL_VALUE = 1.96
+
+_PAIR = ["model_a", "model_b"]
+
+
+def compare_pairs(scores: DataFrame) -> DataFrame:
+    """For each two models of a score log that share a case: both AUCs, ``gap_se`` and a ``winner``.
+
+    A case is a track with an outcome; a model that scored it repeatedly counts its highest score.
+    The AUCs are null if a class is missing, and the error if one has under two cases. The winner is
+    null unless the gap is significant.
+    """
+    moments = {
+        "hits": "count_if(is_hit = 1)",
+        "non_hits": "count_if(is_hit = 0)",
+        **{
+            f"auc_{side}": f"try_divide(sum(double(is_hit * right_{side})), sum(is_hit * rivals))"
+            for side in "ab"
+        },
+        **{
+            f"variance_{label}": f"var_samp(if(is_hit = {label}, difference, NULL))"
+            for label in (0, 1)
+        },
+    }
+    margin = f"{CRITICAL_VALUE}D * gap_se"
+    return (
+        _placements(_shared_cases(scores))
+        .withColumns(exprs(difference="try_divide(right_a - right_b, rivals)"))
+        .groupBy(*_PAIR)
+        .agg(*named(**moments))
+        .withColumns(exprs(gap_se="sqrt(variance_1 / hits + variance_0 / non_hits)"))
+        .drop("variance_0", "variance_1")
+        .withColumns(
+            exprs(
+                winner=f"CASE WHEN auc_a - auc_b > {margin} THEN model_a"
+                f" WHEN auc_b - auc_a > {margin} THEN model_b END"
+            )
+        )
+    )
+
+
+def _shared_cases(scores: DataFrame) -> DataFrame:
+    """One row per case and two models that scored it. A case has one score per model at most."""
+    return (
+        scores.dropna(subset=["track_id", "is_hit", "probability"])
+        .groupBy("track_id", "is_hit", "model_name")
+        .agg(*named(score="max(probability)"))
+        .groupBy("track_id", "is_hit")
+        .agg(*named(models="sort_array(collect_list(struct(model_name, score)))"))
+        .selectExpr("*", "posexplode(models) AS (place, a)")
+        .selectExpr("*", "explode(slice(models, place + 2, size(models))) AS b")
+        .withColumns(exprs(model_a="a.model_name", model_b="b.model_name"))
+    )
+
+
+def _placements(cases: DataFrame) -> DataFrame:
+    """Per case and side: against how many ``rivals`` of the other class it is ranked ``right``.
+
+    Each side is ranked twice, with hits first and with hits last among equal scores. Both counts
+    add up the two rankings, so a tie counts half.
+    """
+    rankings = as_rows(
+        {"side": f"'{side}'", "score": f"{side}.score", "way": way, "tie": f"{way} * is_hit"}
+        for side in "ab"
+        for way in (-1, 1)
+    )
+    rows = cases.selectExpr(*_PAIR, "track_id", "is_hit", "1 - is_hit AS is_miss", rankings)
+    right = "if(is_hit = 1, running_is_miss, total_is_hit - running_is_hit)"
+    counts = named(
+        **{f"right_{side}": f"sum(if(side = '{side}', {right}, 0))" for side in "ab"},
+        rivals="2D * max(if(is_hit = 1, total_is_miss, total_is_hit))",
+    )
+    ranked = running_totals(
+        rows, [*_PAIR, "side", "way"], ["score", "tie", "track_id"], ["is_hit", "is_miss"]
+    )
+    return ranked.groupBy(*_PAIR, "track_id", "is_hit").agg(*counts)

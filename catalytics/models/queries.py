@@ -2,11 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from catalytics.cleaning.rules import clean
 from catalytics.models import diagnostics, evaluation, experiments, features
-from catalytics.models.features import FEATURE_ARRAY, IS_TRAIN, Scaler, with_split
+from catalytics.models.drift import drift_report
+from catalytics.models.features import FEATURE_ARRAY, IS_COMPLETE, IS_TRAIN, Scaler, with_split
 from catalytics.models.forest import Forest
+from catalytics.models.forest_nodes import publish_nodes
 from catalytics.models.logistic import LogisticModel
-from catalytics.sources.datasets import read_scores, read_tracks
+from catalytics.models.paired_test import compare_pairs
+from catalytics.models.regression import explain_popularity
+from catalytics.sources.datasets import read_listings, read_scores, read_tracks
+from catalytics.sources.scratch import new_folder
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +78,27 @@ def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.search_forest_depth(_rows(spark, data_dir))
 
 
+def forest_node_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every node of a forest with leaves of any size, fitted to 80% of tracks."""
+    train = with_split(_rows(spark, data_dir)).where(IS_TRAIN)
+    return publish_nodes(train, new_folder(spark, "forest_nodes"))
+
+
+def popularity_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popularity explained by genre and audio features, and what the features add to genre."""
+    return explain_popularity(read_tracks(spark, data_dir).where(IS_COMPLETE))
+
+
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far popularity and each model feature in the typed export are from the catalogue's."""
+    return drift_report(read_tracks(spark, data_dir), clean(read_listings(spark, data_dir)))
+
+
+def paired_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each two logged models on the tracks that both scored, and whether their AUC gap is real."""
+    return compare_pairs(read_scores(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged model's right and wrong predictions, as a full two-by-two table."""
     return evaluation.confusion_matrix(read_scores(spark, data_dir))

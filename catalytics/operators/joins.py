@@ -20,6 +20,19 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def join_salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Left-join a table with one row per key to rows of which one key may have most.
+
+    The rows are salted by the column ``spread_by``, and each salt in use fetches its own copy of
+    the table's row. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    answers = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
+    return join_null_safe(salted, answers, [*keys, "_salt"], "left").drop("_salt")
+
+
 def with_group_minimum(frame: DataFrame, key: str, unique: str, name: str) -> DataFrame:
     """Give every row the lowest value that the column ``unique`` has under its key.
 

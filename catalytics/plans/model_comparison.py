@@ -17,16 +17,35 @@ LOGISTIC = "Logistic Regression"
 FOREST = "Random Forest"
 
 METRICS = "metrics"
+CLASS_REPORTS = "classification_reports"
 
 
 def compare_models(
     spark: SparkSession, tracks_path: str, output: str, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
     """Replace the evaluation tables at ``output``, and return the metrics of each model."""
-    rows = with_split(modelling_rows(open_catalogue(spark, tracks_path)))
+    scores, forest, balance = _held_out_scores(open_catalogue(spark, tracks_path), settings)
+    tables = {
+        METRICS: _metrics(scores, balance),
+        "confusion_matrices": evaluation.confusion_matrix(scores),
+        CLASS_REPORTS: _class_report(scores, balance),
+        "roc_curves": evaluation.roc_curves(scores),
+        "feature_importances": forest.importances(spark),
+    }
+    return TableSet(spark, output).replace(tables)[METRICS]
+
+
+def report_classes(tracks: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Both models' held-out precision, recall and F1 per class, with their averages and AUC."""
+    scores, _, balance = _held_out_scores(tracks, settings)
+    return _class_report(scores, balance)
+
+
+def _held_out_scores(tracks: DataFrame, settings: ForestSettings) -> tuple[DataFrame, Forest, Row]:
+    rows = with_split(modelling_rows(tracks))
     train, test = rows.where(IS_TRAIN), rows.where(IS_TEST)
     logistic, forest, balance = side_by_side(
-        spark,
+        tracks.sparkSession,
         [
             lambda: LogisticModel.fit(train),
             lambda: Forest.fit(train, settings),
@@ -39,14 +58,13 @@ def compare_models(
             for name, model in {LOGISTIC: logistic, FOREST: forest}.items()
         )
     )
-    tables = {
-        METRICS: _metrics(scores, balance),
-        "confusion_matrices": evaluation.confusion_matrix(scores),
-        "classification_reports": evaluation.classification_report(scores),
-        "roc_curves": evaluation.roc_curves(scores),
-        "feature_importances": forest.importances(spark),
-    }
-    return TableSet(spark, output).replace(tables)[METRICS]
+    return scores, forest, balance
+
+
+def _class_report(scores: DataFrame, balance: Row) -> DataFrame:
+    counts = ["modelling_rows", "support", "predicted_rows", "correct_rows"]
+    lines = evaluation.class_lines(_metrics(scores, balance).where("modelling_rows > 0"))
+    return lines.select("model_name", "line", *counts, "precision", "recall", "f1", "auc")
 
 
 def _metrics(scores: DataFrame, balance: Row) -> DataFrame:

@@ -11,9 +11,10 @@ from catalytics.plans.dashboard import refresh_dashboard
 from catalytics.plans.full_run import CatalogueRun
 from catalytics.plans.history import update_history
 from catalytics.plans.load import REPORT, load_catalogue
-from catalytics.plans.model_comparison import compare_models
+from catalytics.plans.model_comparison import compare_models, report_classes
 from catalytics.plans.quality_report import check_export
 from catalytics.plans.question_report import answer_questions
+from catalytics.plans.track_versions import store_versions
 from catalytics.sources import files
 from catalytics.sources.archive import unpacked
 from catalytics.sources.datasets import (
@@ -48,6 +49,11 @@ def hit_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_models(spark, dataset_path(data_dir, "tracks"), new_folder(spark, "models"))
 
 
+def trained_model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both models and report each class on held-out tracks, as means hide the rare hits."""
+    return report_classes(read_tracks(spark, data_dir))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dashboard's ten tables and list them."""
     output = new_folder(spark, "dashboard")
@@ -84,6 +90,12 @@ def catalogue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.merge_feed(catalogue, feed)
 
 
+def catalogue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return every version of every track, with the time in which it was valid."""
+    tracks, feed = read_tracks(spark, data_dir), read_feed(spark, data_dir)
+    return store_versions(tracks, feed, new_folder(spark, "track_versions"))
+
+
 def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that loading the typed export would add, remove or change."""
     return merges.reload_diff(read_tracks(spark, data_dir), read_listings(spark, data_dir))

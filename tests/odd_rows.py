@@ -57,7 +57,9 @@ def _tracks():
     silent = dict.fromkeys(set(MODEL_FEATURES) - {"duration_min"})
     for n in range(50):
         yield track(f"silent-{n}", track_genre="indian desi", popularity=33, **silent)
-    yield from (track(name) for name in ("plain", "twice", "hit", "zero"))
+    credits = ["ｚ;🎶; Band", "Band;\xa0ｚ\n;;Band", ";Band ; ", "A, B & C;band"]
+    for name, artists in zip(("plain", "twice", "hit", "zero"), credits):
+        yield track(name, artists=artists)
 
 
 def _records():
@@ -115,6 +117,7 @@ SCORES = [
     *(("t", "ties", ["pop", None][n % 2], int(n % 3 == 0), n % 21 / 20) for n in range(80)),
     *(("t", "Ties", "pop", n % 2, 0.5) for n in range(5)),
     *(("t", "crowded", "pop", int(n % 5 == 0 or n > 50), 0.3 + n * 1e-12) for n in range(60)),
+    *((f"t{n % 17}", f"rival {n % 3}", "pop", int(n % 17 < 6), n * 7 % 5 / 4) for n in range(70)),
     ("t", "hits only", "pop", 1, 0.9),
     ("t", "no hits", "pop", 0, 0.15000000000000002),
     ("t", "uncounted", "pop", None, 0.9),

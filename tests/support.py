@@ -97,8 +97,8 @@ def data_folder(folder, **tables):
 def run_sql(sql, data_dir):
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in TABLES:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 

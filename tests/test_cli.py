@@ -35,6 +35,8 @@ def test_a_store_is_loaded_published_and_kept_current(run, tiny, tmp_path):
     assert "added" not in run("append", export, store)
     days = run("history", store / "tracks", inbox, tmp_path / "history", "--until", "2025-03-01")
     assert "2025-03-01" in days
+    run("versions", store / "tracks", inbox, tmp_path / "versions")
+    assert "is_hit" in run("as-of", tmp_path / "versions", "2025-03-05T12:00")
     assert "inserted" in run("merge", inbox, store)
     in_step = "SELECT sum(total_tracks) = (SELECT count(track_id) FROM tracks) FROM genre_summary"
     assert "true" in run("sql", store, in_step)

@@ -15,6 +15,7 @@ FIXED_ROWS = {
     "clipped_value_audit": 8,
     "csv_inferred_types": 21,
     "dashboard_refresh": 10,
+    "export_drift_report": 15,
     "feature_correlation_matrix": 100,
     "forest_depth_search": 3,
     "forest_feature_importance": 14,

@@ -1,19 +1,21 @@
 """What the whole jobs store, and how they behave when input is missing or a run is stopped."""
 
 import json
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from unittest.mock import DEFAULT, patch
 
+import numpy as np
 import pytest
 
 from catalytics.analytics import queries as analytics
 from catalytics.analytics import summaries
-from catalytics.cleaning.queries import clean_tracks, csv_record_quarantine
+from catalytics.cleaning.queries import clean_tracks, csv_record_quarantine, csv_typed_records
 from catalytics.models.forest import ForestSettings
 from catalytics.plans import dashboard, history, load, merges, model_comparison, queries
 from catalytics.plans.full_run import STAGES, CatalogueRun
 from catalytics.plans.question_report import answer_questions
-from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
+from catalytics.plans.track_versions import catalogue_as_of, store_versions
+from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS, TRACK_FIELDS
 from catalytics.sources import files
 from catalytics.sources.archive import restored, unpacked
 from catalytics.sources.datasets import read_feed, read_listings, read_records, read_tracks
@@ -21,7 +23,17 @@ from catalytics.sources.records import PLAIN_HEADER
 from catalytics.sources.tables import Table, TableSet
 from catalytics.specs import spec_sql
 from tests import brute_force
-from tests.support import assert_same, csv_record, listing, rows_of, run_sql
+from tests.support import (
+    START,
+    assert_same,
+    csv_record,
+    frame,
+    listing,
+    message,
+    rows_of,
+    run_sql,
+    track,
+)
 
 
 class Stopped(Exception):
@@ -115,11 +127,37 @@ def test_a_load_during_a_refresh_shows_in_none_of_its_tables(spark, odd, tmp_pat
     assert_same(published, run_sql(spec_sql(queries.dashboard_refresh), odd))
 
 
+def assert_lines_follow_from_cells(report, model):
+    cells = np.array([[model.tn, model.fp], [model.fn, model.tp]])
+    support, predicted, correct = cells.sum(axis=1), cells.sum(axis=0), cells.diagonal()
+    counts = np.c_[support, predicted, correct]
+    ratios = correct[:, None] / np.maximum(np.c_[predicted, support, (predicted + support) / 2], 1)
+    expected = [
+        *np.c_[counts, ratios],
+        [*counts.sum(axis=0), *ratios.mean(axis=0)],
+        [*counts.sum(axis=0), *np.average(ratios, axis=0, weights=support)],
+    ]
+    lines = sorted(report.collect())
+    assert [row.line for row in lines] == ["0", "1", "macro avg", "weighted avg"]
+    np.testing.assert_allclose([row[3:9] for row in lines], expected)
+    assert {(row.modelling_rows, row.auc) for row in lines} == {(model.modelling_rows, model.auc)}
+
+
+def test_the_class_report_and_the_full_run_as_queries(spark, tiny):
+    rows = brute_force.modelling_rows(tiny)
+    report = queries.trained_model_class_report(spark, tiny).toPandas().set_index("line")
+    assert list(report.support["1"]) == [round(rows.is_hit.sum() / 5)] * 2
+    assert len(report) == 8 and set(report.modelling_rows) == {len(rows)}
+    summary = queries.catalogue_full_run(spark, tiny).first()
+    statements = (spec_sql(csv_typed_records), spec_sql(queries.catalogue_load))
+    assert summary[:2] == tuple(len(run_sql(statement, tiny)) for statement in statements)
+
+
 def test_both_models_beat_the_best_single_feature(spark, sample, tmp_path):
     metrics = model_comparison.compare_models(spark, f"{sample}/tracks.parquet", str(tmp_path))
     rows = brute_force.modelling_rows(sample)
-    names = ["confusion_matrices", "roc_curves", "feature_importances"]
-    cells, curves, importances = TableSet(spark, str(tmp_path)).read(names).values()
+    names = ["confusion_matrices", "roc_curves", "feature_importances", "classification_reports"]
+    cells, curves, importances, reports = TableSet(spark, str(tmp_path)).read(names).values()
     assert metrics.count() == 2
     for model in metrics.collect():
         own = f"model_name = '{model.model_name}'"
@@ -131,6 +169,7 @@ def test_both_models_beat_the_best_single_feature(spark, sample, tmp_path):
         assert model.auc >= brute_force.best_single_auc(rows)
         curve = curves.where(own).toPandas().sort_values("point")
         assert (curve.fpr.diff() * curve.tpr.rolling(2).mean()).sum() == pytest.approx(model.auc)
+        assert_lines_follow_from_cells(reports.where(own), model)
     assert (importances.count(), importances.where("in_top_5").count()) == (14, 5)
 
 
@@ -150,7 +189,8 @@ def test_a_stopped_run_resumes_without_loading_again(spark, sample, tmp_path):
     summary = job.summary().first()
     tracks = run_sql(spec_sql(queries.catalogue_load), sample).to_pandas()
     genres = tracks.groupby("track_genre").popularity
-    assert summary[1:7] == (
+    assert summary[:7] == (
+        len(run_sql(spec_sql(csv_typed_records), sample)),
         len(tracks),
         len(genres),
         tracks.artists.nunique(),
@@ -191,7 +231,52 @@ def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, odd, tmp_path):
     assert catalogue.read().where("track_id IS NULL").count() == 1
 
 
-def test_a_stopped_history_resumes_with_the_first_unfinished_day(spark, odd, tmp_path):
+def test_a_merge_writes_only_its_changes_until_they_are_folded_in(spark, sample, tmp_path):
+    tracks = read_tracks(spark, sample)
+    known = tracks.where("track_id IS NOT NULL").first().track_id
+    catalogue = merges.start_catalogue(tracks, str(tmp_path))
+    for number, (track_id, writes) in enumerate([(known, 2), ("new", 3), (known, 4), ("new", 2)]):
+        feed = frame(spark, [message(number, track_id, popularity=number)], FEED_FIELDS)
+        with patch("catalytics.sources.catalogue.MAX_CHANGES", 3):
+            merges.merge_feed(catalogue, feed)
+        written = spark.read.parquet(catalogue.current()[-1].folder)
+        assert (written.count(), written.columns) == (1, list(CATALOGUE_FIELDS))
+        assert len(catalogue.current()) == writes
+    changed = catalogue.read().exceptAll(tracks).select("popularity", "track_id")
+    assert rows_of(changed) == [(2, known), (3, "new")]
+    assert catalogue.read().count() == tracks.count() + 1
+
+
+def test_the_catalogue_can_be_read_as_it_stood_at_any_moment(spark, tmp_path):
+    tracks = frame(spark, [track("old"), track("still"), track(None)], CATALOGUE_FIELDS)
+    messages = [
+        message(1, "old", hour=1),
+        message(3, "old", hour=2, popularity=80),
+        message(2, "old", hour=2, popularity=10),
+        message(4, "new", hour=3, popularity=120),
+        message(5, "new", hour=4, popularity=100),
+        message(6, "old", hour=5),
+    ]
+    for _ in range(2):
+        versions = store_versions(tracks, frame(spark, messages, FEED_FIELDS), str(tmp_path))
+    assert rows_of(versions.select("track_id", "version", "feed_id", "is_current")) == [
+        ("new", 1, 4, True),
+        ("old", 1, None, False),
+        ("old", 2, 3, False),
+        ("old", 3, 6, True),
+        ("still", 1, None, True),
+    ]
+
+    def at(hour):
+        found = catalogue_as_of(spark, str(tmp_path), START + timedelta(hours=hour))
+        return rows_of(found.select("track_id", "popularity"))
+
+    assert at(1.9) == [("old", 50), ("still", 50)]
+    assert at(2) == [("old", 80), ("still", 50)]
+    assert at(5) == [("new", 100), ("old", 50), ("still", 50)]
+
+
+def test_a_stopped_history_resumes_with_its_last_stored_day(spark, odd, tmp_path):
     tracks, feed, path = read_tracks(spark, odd), read_feed(spark, odd), str(tmp_path)
     real = history.summarise_days
     with patch.object(history, "summarise_days", wraps=real) as summarise:
@@ -199,17 +284,24 @@ def test_a_stopped_history_resumes_with_the_first_unfinished_day(spark, odd, tmp
         with pytest.raises(Stopped):
             history.update_history(tracks, feed, path, days_per_pass=3)
         resumed = history.update_history(tracks, feed, path)
-    assert summarise.call_args.args[2] == [date(2025, 3, 3), date(2025, 3, 10)]
+    assert summarise.call_args.args[2] == [date(2025, 3, day) for day in (2, 3, 10)]
     assert_same(resumed, run_sql(spec_sql(queries.daily_genre_summary), odd))
 
 
+def test_a_partly_delivered_day_corrects_itself(spark, odd, tmp_path):
+    tracks, feed, path = read_tracks(spark, odd), read_feed(spark, odd), str(tmp_path)
+    history.update_history(tracks, feed.where("feed_id != 8"), path, until=date(2025, 3, 2))
+    expected = run_sql(spec_sql(queries.daily_genre_summary), odd)
+    assert_same(history.update_history(tracks, feed, path), expected)
+
+
 def test_running_a_day_again_replaces_its_rows(spark, odd, tmp_path):
     tracks, feed, path = read_tracks(spark, odd), read_feed(spark, odd), str(tmp_path)
-    second = date(2025, 3, 2)
+    stale = [date(2025, 3, 2), date(2025, 3, 3)]
     expected = run_sql(spec_sql(queries.daily_genre_summary), odd)
-    history.update_history(tracks, feed.where("feed_id != 8"), path, until=second)
+    history.update_history(tracks, feed.where("feed_id != 8"), path)
     assert rows_of(history.update_history(tracks, feed, path)) != rows_of(expected)
-    assert_same(history.update_history(tracks, feed, path, redo=[second]), expected)
+    assert_same(history.update_history(tracks, feed, path, redo=stale), expected)
 
 
 def test_the_saved_forest_ranks_the_new_tracks_of_an_export(spark, sample):

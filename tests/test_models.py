@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from catalytics.models import experiments, queries
-from catalytics.models.features import modelling_rows
-from catalytics.models.forest import Forest, ForestSettings
+from catalytics.models.features import modelling_rows, with_fold
+from catalytics.models.forest import Forest, ForestSettings, training_examples
 from catalytics.models.logistic import LogisticModel
 from catalytics.schema import CATALOGUE_FIELDS
 from catalytics.sources.datasets import read_tracks
@@ -85,6 +85,90 @@ def test_folds_are_even_and_agree_with_the_full_fit(spark, sample):
     assert folds.auc.mean() == pytest.approx(full_fit, abs=0.02)
 
 
+def test_each_fold_is_judged_by_the_optimum_of_the_others(spark, odd):
+    dealt = with_fold(modelling_rows(read_tracks(spark, odd)), 5)
+    rows = with_tracks(dealt.select("track_id", "is_hit", "fold"), odd)
+    for found in queries.logistic_cross_validation(spark, odd).collect():
+        held = rows[rows.fold == found.fold]
+        chances = brute_force.logistic_chances(held, rows[rows.fold != found.fold])
+        assert found.accuracy == pytest.approx(np.mean((chances > 0.5) == held.is_hit))
+        assert found.auc == pytest.approx(auc(held.is_hit, chances))
+
+
+def test_the_default_forest_has_200_trees_of_depth_15_and_splits_no_node_under_10():
+    groves = ForestSettings().estimators()
+    assert sum(grove.getNumTrees() for grove in groves) == 200
+    assert len({grove.getSeed() for grove in groves}) == len(groves)
+    for grove in groves:
+        assert (grove.getMaxDepth(), grove.getMinInstancesPerNode()) == (15, 5)
+        assert (grove.getBootstrap(), grove.getFeatureSubsetStrategy()) == (True, "3")
+
+
+def test_the_node_table_keeps_the_split_rule_and_scores_by_itself(spark, sample):
+    nodes = queries.forest_node_table(spark, sample).toPandas().set_index(["tree", "node"])
+    rows, inner = brute_force.modelling_rows(sample), nodes[nodes.feature.notna()]
+    roots, n = nodes.xs(1, level="node"), 0.8 * len(rows)
+    assert sorted(roots.index) == list(range(1, 201)) and len(nodes) == 200 + 2 * len(inner)
+    assert (abs(roots.draws - n) < 6 * np.sqrt(n)).all() and nodes.draws.min() == 1
+    assert (nodes.depth == np.log2(nodes.index.get_level_values("node")).astype(int)).all()
+    assert inner.eval("depth < 15 and draws >= 10 and 0 < hits < draws").all()
+    children = nodes[nodes.depth > 0].reset_index().eval("node = node // 2")
+    assert children.groupby(["tree", "node"])[["draws", "hits"]].sum().equals(
+        inner[["draws", "hits"]].sort_index()
+    )
+
+    values, chances = rows[FEATURES].to_numpy(float), np.zeros(len(rows))
+    for number in roots.index:
+        tree, at = nodes.loc[number].reindex(range(2**16)), np.ones(len(rows), int)
+        feature, threshold = pd.Index(FEATURES).get_indexer(tree.feature), tree.threshold.to_numpy()
+        while (moving := feature[at] >= 0).any():
+            here = at[moving]
+            at[moving] = 2 * here + (values[moving, feature[here]] > threshold[here])
+        chances += (tree.hits / tree.draws).to_numpy()[at] / 200
+    assert auc(rows.is_hit, chances) > brute_force.best_single_auc(rows)
+    assert chances.mean() == pytest.approx(rows.is_hit.mean(), abs=0.03)
+
+
+def test_the_regression_reaches_the_optimum(spark, data_dir):
+    rows = brute_force.modelling_rows(data_dir)
+    genres, popularity = pd.get_dummies(rows.track_genre, dtype=float), rows.popularity
+    inputs = np.c_[brute_force.standardised(rows, rows), genres]
+    penalty = np.diag(np.arange(inputs.shape[1]) < len(FEATURES))
+    weights = np.linalg.solve(inputs.T @ inputs + penalty, inputs.T @ popularity)
+    predictions = {
+        "overall_mean": popularity.mean(),
+        "genre_mean": popularity.groupby(rows.track_genre).transform("mean"),
+        "model": inputs @ weights,
+    }
+    terms = [("feature", name, len(rows)) for name in FEATURES]
+    terms += [("genre", name, size) for name, size in genres.sum().items()]
+    expected = dict(zip(terms, weights))
+    for name, predicted in predictions.items():
+        expected["rmse", name, len(rows)] = np.sqrt(np.mean((popularity - predicted) ** 2))
+    found = queries.popularity_regression(spark, data_dir).collect()
+    assert {row[:3]: row.value for row in found} == pytest.approx(expected, abs=1e-6)
+
+
+def test_diagnostics_and_corners_worked_by_hand(spark, tmp_path):
+    tracks = [
+        track("a", popularity=80, energy=0.9, valence=0.1),
+        track("b", popularity=80, energy=0.4, valence=0.2),
+        track("c", energy=0.4, valence=0.3),
+        track("d", energy=0.1, valence=0.4),
+        track("e", popularity=80, tempo=None),
+        track(None, tempo=None),
+    ]
+    ranked = [(1, 0.9), (1, 0.8), (1, 0.5), (0, 0.5), (1, 0.4), (0, 0.4), (0, 0.2), (0, 0.1)]
+    scores = [("t", "m", None, *pair) for pair in ranked]
+    folder = data_folder(tmp_path, tracks=tracks, holdout_scores=scores)
+    audit = rows_of(queries.incomplete_track_audit(spark, folder))
+    assert audit == [("tempo", 2, 1, 0.5), ("track_id", 1, 0, 0.0)]
+    useful = rows_of(queries.single_feature_auc(spark, folder).where("auc != 0.5"))
+    assert useful == [("energy", 0.875, "higher"), ("valence", 1.0, "lower")]
+    corners = queries.roc_curve_corners(spark, folder).where("NOT is_chance")
+    assert rows_of(corners.select("fpr", "tpr")) == [(0, 0), (0, 0.5), (0.5, 1), (1, 1)]
+
+
 def test_the_forest_beats_every_single_feature_on_held_out_tracks(spark, sample):
     rows = with_tracks(queries.forest_holdout_predictions(spark, sample), sample)
     test = rows[rows.split == "test"]
@@ -93,10 +177,14 @@ def test_the_forest_beats_every_single_feature_on_held_out_tracks(spark, sample)
     assert rows.probability.between(0, 1).all()
 
 
-def test_groves_that_share_out_the_rows_still_beat_every_single_feature(spark, sample):
-    fit = partial(Forest.fit, settings=ForestSettings(60, max_depth=8, groves=3, deal_rows=True))
-    scores = experiments.holdout_predictions(modelling_rows(read_tracks(spark, sample)), fit)
+def test_bounded_training_keeps_the_class_shares_and_scores_every_row(spark, sample):
+    settings = ForestSettings(60, max_depth=8, groves=3, max_training_rows=3000)
+    given = modelling_rows(read_tracks(spark, sample))
+    scores = experiments.holdout_predictions(given, partial(Forest.fit, settings=settings))
     rows = with_tracks(scores, sample)
+    drawn = training_examples(given, settings).selectExpr("count(*)", "sum(is_hit)").first()
+    assert tuple(drawn) == (3000, round(3000 * rows.is_hit.mean()))
+    assert rows.probability.notna().all()
     test = rows[rows.split == "test"]
     assert auc(test.is_hit, test.probability) >= brute_force.best_single_auc(rows)
 
