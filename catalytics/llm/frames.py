@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalytics.operators.joins import SALTS, join_null_safe
+from catalytics.operators.joins import join_null_safe, join_salted
 from catalytics.sources import files
 from catalytics.sources.scratch import new_folder
 
@@ -61,15 +61,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     """Left-join a table of scalars with one row per key. Null is a key like any other.
 
     The table is broadcast if it measures small. If not, the rows of each key are salted by the
-    column ``spread_by`` and each salt in use fetches its own copy of the answer, so that no key
-    meets in one task. ``rows`` is then read twice.
+    column ``spread_by``, so that no key meets in one task. ``rows`` is then read twice.
     """
     table = stored(table)
     if _fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), keys, "left")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    answers = join_null_safe(salted.select(*keys, "_salt").distinct(), table, keys)
-    return join_null_safe(salted, answers, [*keys, "_salt"], "left").drop("_salt")
+    return join_salted(rows, table, keys, spread_by)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
