@@ -106,13 +106,17 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     docs = one_row_per_id(docs)
     sizes = stored(docs.select("doc_id", "source", word_count().alias("size")))
     sources = stored(_targets(sizes, weight, settings))
-    words = round(sources.agg(F.sum(F.col("target").cast("decimal(28, 6)"))).first()[0] or 0)
+    words = _total(sources, "target")
     block_words = min(max(words // settings.min_blocks, 1), settings.block_words)
 
-    claims = _claims(sources, block_words, settings.max_epochs)
+    # A source that is to give all it has also claims its last block, which alone may be short.
+    room = f"source_size * {settings.max_epochs}"
+    parties = sources.withColumns(exprs(supply=f"({room} + {block_words - 1}) div {block_words}"))
+    votes = f"if(target < {room}, target, supply * {block_words})"
+    parties = parties.withColumns(exprs(votes=votes))
     seats = stored(
-        number_rows(claims, [F.desc("quotient"), F.asc_nulls_last("source"), "turn"])
-        .where(F.col("position") <= round(words / block_words))
+        number_rows(_claims(parties), [F.desc("quotient"), F.asc_nulls_last("source"), "turn"])
+        .where(F.col("position") <= round(_total(parties, "votes") / block_words))
         .selectExpr("source", "turn", "position - 1 AS seat")
         .withColumns(exprs(shard=f"seat div {settings.blocks_per_shard}"))
     )
@@ -129,7 +133,7 @@ def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     """Share out the words in one step, on one row per source.
 
     Ordered by room per weight, the first sources are the full ones. Each source supposes that all
-    before it are full, which leaves some level per weight for the rest; the highest is the true one.
+    before it are full, which leaves some level per weight for the rest; the highest is true.
     """
     filling = Window.orderBy(F.try_divide("room", "weight").asc_nulls_last(), "source")
     before = filling.rowsBetween(Window.unboundedPreceding, -1)
@@ -147,17 +151,22 @@ def _targets(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFra
     )
 
 
-def _claims(sources: DataFrame, block_words: int, max_epochs: int) -> DataFrame:
+def _total(sources: DataFrame, amount: str) -> int:
+    """A sum in decimals, which no order of adding can change, to the nearest word."""
+    return round(sources.agg(F.sum(F.col(amount).cast("decimal(28, 6)"))).first()[0] or 0)
+
+
+def _claims(sources: DataFrame) -> DataFrame:
     """One row per block that a source can supply. Many tasks spell out those of a large source."""
     return (
-        sources.withColumns(exprs(last=f"source_size * {max_epochs} div {block_words} - 1"))
-        .where("last >= 0 AND target > 0")
+        sources.where("votes > 0")
+        .withColumns(exprs(last="supply - 1"))
         .withColumns(exprs(first=f"explode(sequence(0L, last, {_CLAIMS_PER_ROW}L))"))
         .repartition(sources.sparkSession.sparkContext.defaultParallelism)
         .withColumns(
             exprs(turn=f"explode(sequence(first, least(first + {_CLAIMS_PER_ROW - 1}, last)))")
         )
-        .selectExpr("source", "turn", "target / (2 * turn + 1) AS quotient")
+        .selectExpr("source", "turn", "votes / (2 * turn + 1) AS quotient")
     )
 
 

@@ -1,5 +1,6 @@
 """Targets, quotas and the words taken, against apportioning one block at a time."""
 
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import rows_of
 SETTINGS = MixSettings(share=1.5, block_words=20, min_blocks=1, blocks_per_shard=50)
 DOCS = [
     *(row for row in ODD_DOCS if row["doc_id"] != 9),
+    doc(99, "two words", source="tiny"),
     *(doc(100 + i, prose(i, 10 + i), source="abcdaaa"[i % 7]) for i in range(70)),
 ]
 
@@ -58,20 +60,26 @@ def test_quotas_are_those_of_the_highest_quotients(mix):
     sizes, expected_targets = resharing_until_none_is_above(distinct_documents(DOCS))
     targets = {row.source: row.target for row in mix.sources.collect()}
     assert targets == pytest.approx(expected_targets)
+    supply = {source: math.ceil(2 * size / 20) for source, size in sizes.items()}
+    votes = {s: 20 * supply[s] if targets[s] == 2 * sizes[s] else targets[s] for s in sizes}
     won, expected = Counter(), Counter()
-    for seat in range(round(sum(targets.values()) / 20)):
-        able = [source for source in in_order(sizes) if won[source] < 2 * sizes[source] // 20]
-        winner = max(able, key=lambda source: targets[source] / (2 * won[source] + 1))
+    for seat in range(round(sum(votes.values()) / 20)):
+        able = [source for source in in_order(sizes) if won[source] < supply[source]]
+        winner = max(able, key=lambda source: votes[source] / (2 * won[source] + 1))
         won[winner] += 1
         expected[seat // 50, winner] += 1
     assert {(row.shard, row.source): row.blocks for row in mix.quotas.collect()} == expected
 
 
-def test_every_seat_holds_one_full_block(mix):
-    held = Counter()
+def test_blocks_are_full_unless_they_use_up_their_source(mix):
+    held, taken = Counter(), Counter()
     for piece in mix.pieces.collect():
-        held[piece.seat] += piece.stop - piece.start
-    assert held == dict.fromkeys(range(len(held)), 20)
+        held[piece.seat, piece.source] += piece.stop - piece.start
+        taken[piece.source] += piece.stop - piece.start
+    assert sorted(seat for seat, _ in held) == list(range(len(held)))
+    short = [source for (_, source), size in held.items() if size != 20]
+    used_up = {row.source for row in mix.sources.collect() if taken[row.source] == 2 * row[1]}
+    assert len(short) == len(set(short)) and "tiny" in short and used_up.issuperset(short)
 
 
 def test_documents_hold_the_words_taken_and_few_are_cut(mix):
