@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalytics.functions.sql import exprs
 from catalytics.operators.joins import join_null_safe
+from catalytics.sources import files
 from catalytics.sources.tables import Table
 from catalytics.sources.versions import Commit
 
-# The number of updates after which they are folded into one copy of the table.
+# After every so many updates they are folded into one copy of the table, if they outweigh the last
+# copy. So folding costs no more, over time, than writing the updates did.
 COMPACT_AFTER = 32
 
 
@@ -37,11 +39,10 @@ class KeyedTable:
         A row that fails the condition ``present`` only withdraws its key's earlier rows. The update
         is returned as written, with ``sign`` -1 on such rows and 1 on the others.
         """
-        live = self.log.live()
         if number is None:
-            number = live[-1].number + 1 if live else 0
-        if len(live) > COMPACT_AFTER and live[-1].number < number:
-            self.log.replace(self._state(live), live[-1].number)
+            number = self.log.next_number()
+        if number % COMPACT_AFTER == 0:
+            self._compact(self.log.live(before=number))
         update = rows.selectExpr(*self.columns, f"{number}L AS _update", f"{present} AS _present")
         written = self.log.append(update, number)
         return written.selectExpr(*self.columns, "if(_present, 1, -1) AS sign")
@@ -50,6 +51,11 @@ class KeyedTable:
         """The current rows; none before the first update."""
         return self._state(self.log.live()).select(self.columns)
 
+    def _compact(self, commits: Sequence[Commit]) -> None:
+        sizes = [files.count_bytes(self.log.spark, commit.folder) for commit in commits]
+        if len(sizes) > 1 and sum(sizes[1:]) >= sizes[0]:
+            self.log.replace(self._state(commits), commits[-1].number)
+
     def _newest(self, logged: DataFrame) -> DataFrame:
         age = exprs(_age=f"rank() OVER (PARTITION BY {self.key} ORDER BY _update DESC)")
         return logged.withColumns(age).where("_age = 1 AND _present").drop("_age")

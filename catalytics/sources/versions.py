@@ -43,7 +43,7 @@ class VersionedFolder:
         A write with a given ``number`` happens only once, which lets a stream replay a batch.
         """
         if number is None:
-            number = next((last.number + 1 for last in self._newest_first()), 0)
+            number = self.next_number()
         for commit in takewhile(lambda done: done.number >= number, self._newest_first()):
             if (commit.number, commit.replaces) == (number, replaces):
                 return commit
@@ -53,6 +53,10 @@ class VersionedFolder:
         files.write_text(self.spark, folder + _MARKER)
         return Commit(number, replaces, folder)
 
+    def next_number(self) -> int:
+        """The number after that of the last finished write."""
+        return next((last.number + 1 for last in self._newest_first()), 0)
+
     def live(self, before: int | None = None) -> list[Commit]:
         """The writes that make up the output now, or that did before write number ``before``."""
         commits = []

@@ -105,6 +105,9 @@ def test_a_keyed_table_shows_each_keys_last_update(spark, tmp_path, monkeypatch,
     for number in (0, 1, 2, 2):
         table.upsert(frame(spark, updates[number], FIELDS), number, present="value > 0")
     assert rows_of(table.read()) == [(None, 3), ("a", 1)]
+    table.upsert(frame(spark, [("a", 4)], FIELDS))
+    assert rows_of(table.read()) == [(None, 3), ("a", 4)]
+    assert table.log.live()[0].replaces == (compact_after == 1)
 
 
 def test_working_space_lies_in_the_shared_folder_and_is_given_back(spark):
