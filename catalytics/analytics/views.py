@@ -88,7 +88,9 @@ def hit_radar(tracks: DataFrame) -> DataFrame:
     return both.selectExpr(f"{labelled('is_hit', RADAR_SERIES)} AS series", outline)
 
 
-def artist_leaderboard(artists: DataFrame, limit: int = 25, page_size: int = PAGE_SIZE) -> DataFrame:
+def artist_leaderboard(
+    artists: DataFrame, limit: int = 25, page_size: int = PAGE_SIZE
+) -> DataFrame:
     """The largest of ``all_artists``, each with its position and page by size and by popularity."""
     by_popularity = "row_number() OVER (ORDER BY avg_popularity DESC, artists)"
     return (

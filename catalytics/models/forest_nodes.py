@@ -74,7 +74,7 @@ def _walked(saved: DataFrame, settings: ForestSettings) -> DataFrame:
             levels[depth - 1],
             parent -> transform(
                 parent.facts.children,
-                (child, side) -> struct(2 * parent.node + side AS node, depth, nodes[child] AS facts)
+                (id, side) -> struct(2 * parent.node + side AS node, depth, nodes[id] AS facts)
             ))))))"""
     return (
         saved.groupBy("tree")

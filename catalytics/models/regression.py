@@ -50,7 +50,7 @@ def explain_popularity(tracks: DataFrame, penalty: float = 1.0) -> DataFrame:
 
 
 def _moments_by_genre(tracks: DataFrame, scaler: Scaler) -> DataFrame:
-    values = tracks.withColumns(exprs(x=f"array_append({scaler.scaled_array()}, double(popularity))"))
+    values = tracks.withColumns(exprs(x=f"{scaler.scaled_array()} || array(double(popularity))"))
     products = (f"sum(x{min(i, j)} * x{max(i, j)})" for i in _PLACES for j in _PLACES)
     moments = named(
         size="count(*)",
@@ -62,7 +62,7 @@ def _moments_by_genre(tracks: DataFrame, scaler: Scaler) -> DataFrame:
 
 
 def _scatter(genres: DataFrame) -> tuple[np.ndarray, float]:
-    """The sums of products about the genres' means, and popularity's sum of squares between them."""
+    """Sums of products about the genres' means, and popularity's sum of squares between them."""
     width = len(_PLACES)
     cells = (
         genres.selectExpr("size", "sums", "posexplode(products) AS (cell, product)")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from catalytics.cleaning import rules
 from catalytics.functions.sql import all_that_hold, exprs, first_that_holds, named
-from catalytics.operators.grids import stacked
 from catalytics.operators.ranking import first_per_group
 from catalytics.schema import TRACK_FIELDS
 from catalytics.sources.catalogue import Catalogue
@@ -54,7 +53,7 @@ def merge_feed(catalogue: Catalogue, feed: DataFrame) -> DataFrame:
     written = catalogue.upsert(latest)
     changed = written.join(stored.selectExpr("track_id", "'updated' AS action"), "track_id", "left")
     kept = stored.join(written.select("track_id"), "track_id", "left_anti")
-    return stacked([changed.fillna({"action": "inserted"}), kept.withColumns(exprs(action="'kept'"))])
+    return changed.fillna({"action": "inserted"}).union(kept.withColumns(exprs(action="'kept'")))
 
 
 def reload_diff(tracks: DataFrame, listings: DataFrame) -> DataFrame:

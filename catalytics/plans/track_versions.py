@@ -1,6 +1,6 @@
 """Every version of every track with the time it was valid, and the catalogue as it once stood.
 
-Only the tracks that the feed mentions are sorted, and a track with very many readings by many tasks.
+Only the tracks that the feed mentions are sorted, and one with very many readings by many tasks.
 """
 
 from datetime import datetime

@@ -6,7 +6,7 @@ state: it keeps it, flips it, or settles it whatever it was. So does each block
 row per block is enough to tell every block how it begins. No result depends on where blocks end.
 
 A quote counts only at the start of a field. One that is not closed before a comma or a line end
-within ``MAX_RECORD_LINES`` lines is an ordinary character, and those lines are records of their own.
+within ``MAX_RECORD_LINES`` lines is an ordinary character, and each of those lines is a record.
 """
 
 from pyspark.sql import DataFrame
@@ -112,7 +112,7 @@ def _classified(lines: DataFrame) -> DataFrame:
 
 
 def _with_state(rows: DataFrame, flips: str, settled: str, at_first: str, order: str) -> DataFrame:
-    """Add ``begins_open``: the state last settled before a row, flipped as often as it was since."""
+    """Add ``begins_open``: the state last settled before a row, after all flips since then."""
     unflipped = f"last(int({settled}) - flipped, true) OVER ({_before(order)})"
     return rows.withColumns(
         exprs(flipped=f"coalesce(sum({flips}) OVER ({_before(order)}), 0)")
@@ -121,7 +121,7 @@ def _with_state(rows: DataFrame, flips: str, settled: str, at_first: str, order:
 
 def _joined(lines: DataFrame) -> DataFrame:
     """One row for the lines of each record that closes in time, and one for each other line."""
-    # Only a block's last record can go on in later blocks, which therefore know it without a number.
+    # Only a block's last record can go on in later blocks, so they know it without a number.
     record = {
         "home": "nvl2(began, block, opening_block)",
         "number": "if(began < last_start, began, NULL)",

@@ -142,5 +142,5 @@ class FolderLoad(StreamJob):
         elif arrived.by_place or arrived.has_index:
             files.write_text(self.spark, setting, order)
         if order == "index" and arrived.file_without_index:
-            raise LayoutError(f"{arrived.file_without_index} lacks the index that earlier files had")
+            raise LayoutError(f"{arrived.file_without_index} lacks the index of earlier files")
         return order == "place"

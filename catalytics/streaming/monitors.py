@@ -30,8 +30,9 @@ CROSSING_FIELDS = {
 class LiveGenreSummary(StreamJob):
     """Keeps the genre summary over each track's latest valid reading.
 
-    Spark's state holds that reading, so no batch reads earlier ones. A newer reading takes the older
-    out of its genre's sums. These are decimals, so what was added can be subtracted without a trace.
+    Spark's state holds that reading, so no batch reads earlier ones. A newer reading takes the
+    older one out of its genre's sums. These are decimals, so that what was added can be subtracted
+    again without a trace.
     """
 
     _AVERAGED = ("popularity", "danceability", "energy", "is_hit")
@@ -50,7 +51,8 @@ class LiveGenreSummary(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counted = ["track_genre", *self._AVERAGED]
-        readings = rules.valid_readings(stream).select("track_id", "observed_at", "feed_id", *counted)
+        columns = ["track_id", "observed_at", "feed_id", *counted]
+        readings = rules.valid_readings(stream).select(columns)
         latest_first = ["~unix_micros(observed_at)", "~feed_id"]
         return changes_of_first(readings, "track_id", latest_first, counted)
 
@@ -105,8 +107,8 @@ class HourlyQuality(StreamJob):
 class HitCrossings(StreamJob):
     """Keeps the readings at which a track becomes a hit ('up') or stops being one ('down').
 
-    A late reading takes its proper place in its track's history, which Spark's state holds. That may
-    add crossings and withdraw others, and only those are written.
+    A late reading takes its proper place in its track's history, which Spark's state holds. That
+    may add crossings and withdraw others, and only those are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

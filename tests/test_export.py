@@ -32,7 +32,7 @@ FAULTS = ["reason", "bad_columns", "record"]
 def in_blocks(request, configure):
     """Read every file both in one block and in many, as a large file is."""
     if request.param:
-        configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
+        configure({"spark.sql.files.maxPartitionBytes": "700"})
     return request.param
 
 
@@ -121,7 +121,7 @@ def test_stray_and_unclosed_quotes_never_merge_records(spark, tmp_path, in_block
         ('"Yes, Sir"', "Yes, Sir"),
         ('7"', '7"'),
     ] * 3 + [('"open to the end', '"open to the end'), ("Song", "Song")]
-    records = [csv_record(listing(n, n)).replace("Song", text) for n, (text, _) in enumerate(titles)]
+    records = [csv_record(listing(n, n)).replace("Song", raw) for n, (raw, _) in enumerate(titles)]
     (tmp_path / "export.csv").write_bytes(end.join([INDEXED_HEADER, *records, "a note"]).encode())
     expected = [(n, title, "pop") for n, (_, title) in enumerate(titles)]
     found = read(spark, tmp_path, "row_no", "track_name", "track_genre")

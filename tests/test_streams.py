@@ -208,7 +208,8 @@ def test_a_file_without_an_index_is_refused_after_indexed_ones(spark, inbox):
 def test_a_batch_costs_what_it_brings_however_long_the_history(spark, inbox, kind, keys):
     deliver(inbox, [message(n, "hot", hour=n / 100) for n in range(5000)])
     for n in range(1, 9):
-        deliver(inbox, [message(-n, "hot", hour=n if kind is HitCrossings else 99 + n, popularity=90)])
+        hour = n if kind is HitCrossings else 99 + n
+        deliver(inbox, [message(-n, "hot", hour, popularity=90)])
     for path in inbox.iterdir():
         os.utime(path, (int(path.stem),) * 2)
     job, changes = kind(spark, str(inbox.parent / "job")), []
