@@ -123,3 +123,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether the rules for its language and source keep it."""
     return judge_quality(corpus.read_documents(spark, data_dir))
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        quality_verdicts,
+        document_languages,
+        url_verdicts,
+        simhash_components,
+        repeated_passages,
+        nearest_vectors,
+        unigram_token_counts,
+        source_mix,
+        packed_sequences,
+        shuffled_shards,
+    )
+}

@@ -8,25 +8,12 @@ import pytest
 
 import corpus_pipeline
 from catalytics.llm import queries
+from catalytics.llm.__main__ import main
 from catalytics.llm.corpus import FIELDS
 from tests.llm import brute_force
 from tests.llm.support import ODD_DOCS, documents, words
 from tests.support import arrow_table, rows_of
 
-QUERIES = [
-    queries.nearest_vectors,
-    queries.simhash_components,
-    queries.repeated_passages,
-    queries.unigram_token_counts,
-    queries.source_mix,
-    queries.url_verdicts,
-    queries.packed_sequences,
-    queries.shuffled_shards,
-    queries.document_languages,
-    queries.quality_verdicts,
-    corpus_pipeline.run,
-]
-
 
 @pytest.fixture(scope="module")
 def folder(spark, sample, tmp_path_factory):
@@ -63,7 +50,8 @@ def test_the_filters_keep_the_right_documents_unchanged(spark, sample, sample_do
 def test_repeats_are_cut_from_what_is_left(results):
     marked = brute_force.repeated_bytes(results[1], 100).items()
     rests = {i: data[~cut].tobytes().decode(errors="ignore") for i, (data, cut) in marked}
-    assert {row["doc_id"]: row["text"] for row in results[2]} == {i: t for i, t in rests.items() if t}
+    found = {row["doc_id"]: row["text"] for row in results[2]}
+    assert found == {doc_id: rest for doc_id, rest in rests.items() if rest}
 
 
 def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(results, tokenizer):
@@ -98,6 +86,11 @@ def test_every_stage_takes_odd_documents(spark, tiny, name, stage):
         assert not ids[None] and max(ids.values()) == (2 if name == "mix_sources" else 1)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", [*queries.QUERIES.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_the_command_line_writes_a_whole_result(spark, tiny, tiny_docs, tmp_path):
+    main(["unigram_token_counts", tiny, str(tmp_path / "counts")], spark)
+    assert len(pq.read_table(tmp_path / "counts")) == len(tiny_docs)

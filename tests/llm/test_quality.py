@@ -19,7 +19,7 @@ def counted_by_hand(row):
     found, lines = words(text), [line for line in text.split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     times = Counter(windows)
-    repeats = len({i + j for i, window in enumerate(windows) if times[window] > 1 for j in range(3)})
+    repeats = len({i + j for i, gram in enumerate(windows) if times[gram] > 1 for j in range(3)})
     return (
         row["doc_id"],
         len(found),
@@ -35,7 +35,8 @@ def test_the_query_on_the_sample(spark, sample, sample_docs):
     found = quality_verdicts(spark, sample).collect()
     assert sorted(row[:7] for row in found) == sorted(map(counted_by_hand, sample_docs))
     assert not any(row.kept and row.base_failed for row in found)
-    labels = {r["doc_id"]: r["quality"] for r in pq.read_table(f"{sample}/labels.parquet").to_pylist()}
+    labelled = pq.read_table(f"{sample}/labels.parquet").to_pylist()
+    labels = {row["doc_id"]: row["quality"] for row in labelled}
     judged = [(labels.get(row.doc_id), row.kept) for row in found if not row.base_failed]
     assert np.mean([kept for quality, kept in judged if quality == 1]) > 0.99
     assert np.mean([kept for quality, kept in judged if quality == 0]) < 0.1
