@@ -16,7 +16,7 @@ from catalytics.schema import LISTING_FIELDS, TRACK_FIELDS
 PLAIN_HEADER = ",".join(TRACK_FIELDS)
 INDEXED_HEADER = f",{PLAIN_HEADER}"
 
-# What a header may call the row index.
+# What a header may call the row index, which is always the first column.
 INDEX_NAMES = ("", "Unnamed: 0", "row_no")
 
 HAS_INDEX = "layout.places.row_no > 0"
@@ -26,13 +26,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def layout_of(names: str) -> str:
     """A header's ``names``, and the ``places`` of the listing's fields in it, from 1 or else 0."""
-
-    def place(name: str) -> str:
-        return f"int(array_position({names}, {literal(name)}))"
-
-    index = ", ".join(f"nullif({place(name)}, 0)" for name in INDEX_NAMES)
-    # A comma at the end of a header also makes an empty name; only a leading one is an index.
-    places = [f"int(least({index}) <=> 1) AS row_no", *(f"{place(n)} AS {n}" for n in TRACK_FIELDS)]
+    places = [f"int(array_contains({literal(INDEX_NAMES)}, {names}[0])) AS row_no"]
+    places += [f"int(array_position({names}, '{name}')) AS {name}" for name in TRACK_FIELDS]
     return f"struct({names} AS names, struct({', '.join(places)}) AS places)"
 
 
