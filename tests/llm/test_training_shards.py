@@ -51,6 +51,12 @@ def test_keys_give_unrelated_orders_and_indices_must_be_in_range():
         permute(order, 4999, 1)
 
 
+@pytest.mark.parametrize("unit", ["\n", " ", "a", "漢字", "7", "-"])
+def test_a_run_of_a_million_characters_is_encoded(tokenizer, unit):
+    text = unit * 1_100_000 + "x"
+    assert tokenizer.encoding.decode(tokenizer.encode(text)[:-1].tolist()) == text
+
+
 def test_the_query_on_the_sample(spark, tiny, tiny_docs, tokenizer, tmp_path):
     assert_round_trip(shuffled_shards(spark, tiny, str(tmp_path)), tmp_path, tokenizer, tiny_docs)
 
