@@ -1,108 +1,117 @@
 """Token counts under a unigram model (Kudo, 2018), by dynamic programming shared through a trie.
 
-The best segmentation of a prefix does not depend on what follows it. So each task inserts the
-distinct pre-tokens that it meets into a trie, computes one forward score per node, and stores the
+The best segmentation of a prefix does not depend on what follows it. So a task inserts the distinct
+pre-tokens of a block of texts into a trie, computes one forward score per node, and stores the
 count where a pre-token ends. Texts are counted where they are read: nothing is shuffled.
+
+A pre-token is a word with the spaces before it, spaces that no word follows, or a line break.
 """
 
 import math
-import re
-from collections import deque
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import count
-from operator import itemgetter
+from itertools import pairwise
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalytics.functions.sql import named
-
-# A word with the spaces before it, spaces that no word follows, or a line break.
-PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
+from catalytics.llm.arrays import bytes_of, portions, ranges
 
 # A character that is no piece is spelled in bytes, each this much less likely than any piece.
 FALLBACK_PENALTY = 10.0
 
-_COUNTS = "n_pre_tokens long, n_tokens long, log_probability double"
-_COUNTS_TYPE = pa.struct(
-    {"n_pre_tokens": pa.int64(), "n_tokens": pa.int64(), "log_probability": pa.float64()}
-)
-_CODE_POINT_BITS = 21
-
-
-class PrefixTrie(dict):
-    """Maps each pre-token to its terminal node, and inserts it when it is first asked for.
-
-    A node is its number, and the score and the token count of its prefix's best segmentation. A
-    trie that reaches ``max_nodes`` starts afresh, which bounds memory and changes no result.
-    """
-
-    def __init__(self, scores: Mapping[str, float], max_nodes: int):
-        super().__init__()
-        self.children = {}
-        self._max_nodes = max_nodes
-        self._numbers = count(1)
-        self._longest = max(map(len, scores))
-        self._byte_score = min(scores.values()) - FALLBACK_PENALTY
-        # Knowing the mere endings of pieces too, a search for pieces can stop at the first miss.
-        self._endings = {piece[cut:]: -math.inf for piece in scores for cut in range(1, len(piece))}
-        self._endings.update(scores)
-
-    def __missing__(self, pre_token: str) -> tuple[int, float, int]:
-        children = self.children
-        node = (0, 0.0, 0)
-        ancestors = deque([node], self._longest)
-        for end, character in enumerate(pre_token, 1):
-            edge = node[0] << _CODE_POINT_BITS | ord(character)
-            if (node := children.get(edge)) is None:
-                if len(children) >= self._max_nodes:
-                    children.clear()
-                    self.clear()
-                node = children[edge] = self._forward(pre_token, end, ancestors)
-            ancestors.appendleft(node)
-        self[pre_token] = node
-        return node
-
-    def _forward(self, pre_token: str, end: int, ancestors: deque) -> tuple[int, float, int]:
-        """The node of a new prefix: the best ancestor, extended by one piece that ends here."""
-        endings, start = self._endings, end - 1
-        best, tokens = -math.inf, 0
-        if endings.get(pre_token[start], best) == best:
-            size = len(pre_token[start].encode())
-            best, tokens = ancestors[0][1] + size * self._byte_score, ancestors[0][2] + size
-        for _, score, tokens_before in ancestors:
-            if (piece := endings.get(pre_token[start:end])) is None:
-                break
-            if score + piece > best:
-                best, tokens = score + piece, tokens_before + 1
-            start -= 1
-        return next(self._numbers), best, tokens
-
-    def measure(self, text: str | None) -> tuple[int, int, float]:
-        """A text's pre-tokens, tokens and log-probability. Its first word gets a space too."""
-        ends = list(map(self.__getitem__, PRE_TOKEN.findall(" " + text))) if text else []
-        return len(ends), sum(map(itemgetter(2), ends)), sum(map(itemgetter(1), ends), 0.0)
+_COUNTS = {"n_pre_tokens": "long", "n_tokens": "long", "log_probability": "double"}
+
+
+class Pieces:
+    """A vocabulary, read from the last byte of a piece backwards. State 0 has read nothing."""
+
+    def __init__(self, scores: Mapping[str, float]):
+        lowest = min(scores.values()) - FALLBACK_PENALTY
+        pieces = {bytes([byte]): lowest for byte in range(256)}
+        pieces |= {piece.encode(): score for piece, score in scores.items()}
+        endings = sorted({piece[cut:] for piece in pieces for cut in range(len(piece))})
+        states = {ending: state for state, ending in enumerate([b"", *endings])}
+        self._steps = pd.Index([states[ending[1:]] << 8 | ending[0] for ending in endings])
+        self.scores = np.array([-math.inf, *(pieces.get(ending, -math.inf) for ending in endings)])
+
+    def step(self, states: np.ndarray, earlier_bytes: np.ndarray) -> np.ndarray:
+        """The states after one more byte; 0 where no piece ends that way."""
+        return self._steps.get_indexer(states << 8 | earlier_bytes) + 1
+
+
+class PrefixTrie:
+    """The trie of some distinct pre-tokens. Node 0 is the root, and the rest go level by level."""
+
+    def __init__(self, pre_tokens: pa.Array):
+        # In sorted order, a pre-token needs new nodes from where it leaves the one before it.
+        order = pc.sort_indices(pre_tokens).to_numpy()
+        data, bounds = bytes_of(pre_tokens.take(order))
+        lengths, position = np.diff(bounds), np.arange(len(data))
+        depth = ranges(np.zeros_like(lengths), lengths)
+        length_before = np.repeat(np.append(0, lengths[:-1]), lengths)
+        differs = (depth >= length_before) | (data != data[position - length_before])
+        is_new = np.maximum.accumulate(position * differs) >= position - depth
+
+        by_level = np.argsort(depth.astype(np.min_scalar_type(lengths.max())), kind="stable")
+        node = np.empty_like(position)
+        node[by_level] = np.cumsum(is_new[by_level])
+        born = by_level[is_new[by_level]]
+        self.bytes = np.append(0, data[born])
+        self.parents = np.append(0, np.where(depth[born], node[born - 1], 0))
+        self.levels = 1 + np.append(0, np.cumsum(np.bincount(depth[born])))
+        self.terminals = np.empty_like(lengths)
+        self.terminals[order] = node[bounds[1:] - 1]
+
+    def forward(self, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+        """The token count and the score of each pre-token's best segmentation."""
+        ends, ancestors, scores = map(np.concatenate, zip(*self._last_pieces(pieces)))
+        by_end = np.argsort(ends, kind="stable")
+        first = np.append(0, np.cumsum(np.bincount(ends)))
+        # Complex numbers order by their real part, the score, and then by the negated count.
+        ancestors, steps = ancestors[by_end], scores[by_end] - 1j
+        best = np.zeros(len(self.parents), complex)
+        for low, high in pairwise(self.levels):
+            own = slice(first[low], first[high])
+            reached = best[ancestors[own]] + steps[own]
+            best[low:high] = np.maximum.reduceat(reached, first[low:high] - own.start)
+        return -best.imag[self.terminals].astype(np.int64), best.real[self.terminals]
+
+    def _last_pieces(self, pieces: Pieces) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per length: the nodes at which a piece ends, the ancestors before it, and its scores."""
+        ends = ancestors = np.arange(1, len(self.parents))
+        states = np.zeros_like(ends)
+        while len(ends):
+            states, ancestors = pieces.step(states, self.bytes[ancestors]), self.parents[ancestors]
+            found = np.flatnonzero(np.isfinite(pieces.scores[states]))
+            yield ends[found], ancestors[found], pieces.scores[states[found]]
+            longer = np.flatnonzero((states > 0) & (ancestors > 0))
+            ends, ancestors, states = ends[longer], ancestors[longer], states[longer]
 
 
 def count_tokens(
-    docs: DataFrame, scores: Mapping[str, float], max_nodes: int = 500_000
+    docs: DataFrame, scores: Mapping[str, float], block_bytes: int = 6 << 20
 ) -> DataFrame:
     """Add ``n_pre_tokens``, ``n_tokens`` and ``log_probability`` of each text's best segmentation.
 
-    ``scores`` maps pieces to log-probabilities. Of equally likely segmentations, the one with the
-    shortest last piece counts. Null and empty texts count zero. Every row is counted on its own,
-    whatever its id, and columns of those three names are replaced.
+    ``scores`` maps pieces to log-probabilities. A text's first word gets a space too, and of
+    equally likely segmentations the shortest counts. Null and empty texts count zero. Every row is
+    counted on its own, whatever its id, and columns of those three names are replaced. The texts
+    that share a trie have ``block_bytes``, which bounds memory and changes no result.
     """
+    pieces = Pieces(scores)
 
-    @F.arrow_udf(_COUNTS)
-    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        trie = PrefixTrie(scores, max_nodes)
-        for texts in batches:
-            yield pa.array([trie.measure(text.as_py()) for text in texts], _COUNTS_TYPE)
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in _COUNTS.items()))
+    def counts(texts: pa.Array) -> pa.Array:
+        blocks = portions(pc.binary_length(texts).to_numpy(), block_bytes)
+        return pa.concat_arrays([measure(texts[some], pieces) for some in blocks])
 
-    measured = docs.withColumn("n_pre_tokens", measure("text"))
-    return measured.withColumns({name: F.col("n_pre_tokens")[name] for name in _COUNTS_TYPE.names})
+    measured = docs.withColumn("n_pre_tokens", counts(F.expr("if(text != '', ' ' || text, '')")))
+    return measured.withColumns({name: F.col("n_pre_tokens")[name] for name in _COUNTS})
 
 
 def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -114,3 +123,21 @@ def token_totals(counted: DataFrame, by: Sequence[str]) -> DataFrame:
             bytes_per_token="try_divide(sum(octet_length(text)), sum(n_tokens))",
         )
     )
+
+
+def measure(texts: pa.Array, pieces: Pieces) -> pa.StructArray:
+    """The pre-tokens, tokens and log-probability of each of some texts, through one trie."""
+    data, bounds = bytes_of(texts)
+    is_space, is_break = data == ord(" "), data == ord("\n")
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    firsts = np.searchsorted(cuts, bounds)
+    columns = [np.diff(firsts), np.zeros(len(texts), np.int64), np.zeros(len(texts))]
+    if len(worded := np.flatnonzero(columns[0])):
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        found = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        for column, terminals in zip(columns[1:], PrefixTrie(found.dictionary).forward(pieces)):
+            column[worded] = np.add.reduceat(terminals[found.indices.to_numpy()], firsts[worded])
+    return pa.StructArray.from_arrays(columns, list(_COUNTS))

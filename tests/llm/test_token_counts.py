@@ -1,8 +1,10 @@
 """Sharing forward scores through the trie changes no segmentation."""
 
 import math
+import re
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,14 +12,16 @@ from hypothesis import strategies as st
 from catalytics.llm.queries import PIECE_VOCABULARY, unigram_token_counts
 from catalytics.llm.token_counts import (
     FALLBACK_PENALTY,
-    PRE_TOKEN,
+    Pieces,
     PrefixTrie,
     count_tokens,
+    measure,
     token_totals,
 )
 from catalytics.llm.vocabularies import read_piece_scores, vocabulary_path
 from tests.llm.support import ODD_DOCS, by_id, documents
 
+PRE_TOKEN = re.compile(r" *[^ \n]+| +|\n")
 SCORES = {" ": -3.1, "a": -2.03, "b": -2.57, " a": -2.711, "ab": -3.3, "bab": -4.19, "écb": -5.7}
 
 
@@ -37,49 +41,52 @@ def trying_every_cut(scores):
             rest[at] = max((score + rest[end][0], n + rest[end][1]) for score, n, end in ways)
         return rest[0]
 
-    def measure(text):
+    def totals(text):
         found = [best(word) for word in PRE_TOKEN.findall(" " + text)] if text else []
         return len(found), sum(n for _, n in found), pytest.approx(sum(s for s, _ in found))
 
-    return measure
+    return totals
+
+
+def measured(*texts):
+    spaced = pa.array([text and " " + text for text in texts], pa.string())
+    return [tuple(row.values()) for row in measure(spaced, Pieces(SCORES)).to_pylist()]
 
 
 def test_the_query_on_the_sample(spark, tiny, tiny_docs):
     scores = read_piece_scores(vocabulary_path(PIECE_VOCABULARY))
     assert sum(map(math.exp, scores.values())) == pytest.approx(1)
-    measure, found = trying_every_cut(scores), by_id(unigram_token_counts(spark, tiny))
+    expected, found = trying_every_cut(scores), by_id(unigram_token_counts(spark, tiny))
     for row in tiny_docs:
-        assert tuple(found[row["doc_id"]].values())[1:] == measure(row["text"])
+        assert tuple(found[row["doc_id"]].values())[1:] == expected(row["text"])
 
 
 def test_a_text_worked_by_hand():
     # " a" + "bab", a line break in one byte, and "é" in two.
     byte = -5.7 - FALLBACK_PENALTY
     expected = (3, 5, pytest.approx(-2.711 - 4.19 + 3 * byte))
-    assert PrefixTrie(SCORES, 100).measure("abab\né") == expected
+    assert measured("abab\né") == [expected]
 
 
-def test_a_shared_prefix_has_one_node_per_character():
-    trie = PrefixTrie(SCORES, 100)
-    trie.measure("abab abaa ab abab")
-    assert (len(trie.children), len(trie)) == (6, 3)
+def test_a_shared_prefix_has_one_node_per_byte():
+    trie = PrefixTrie(pa.array([b"abab", b"b", b"abaa", b"ab"]))
+    assert bytes(trie.bytes[1:].tolist()) == b"abbaab"
+    assert (list(trie.parents[1:]), list(trie.terminals)) == ([0, 0, 1, 3, 4, 4], [6, 2, 5, 3])
 
 
 @settings(deadline=None, database=None)
-@given(st.text("aabbcé \n", max_size=60), st.sampled_from([1, 7, 1000]))
-def test_any_text_in_a_trie_of_any_size(text, max_nodes):
-    trie = PrefixTrie(SCORES, max_nodes)
-    assert trie.measure(text) == trying_every_cut(SCORES)(text)
-    assert len(trie.children) <= max_nodes
-    assert "".join(PRE_TOKEN.findall(text)) == text
+@given(st.lists(st.text("aabbcé \n", max_size=60)))
+def test_any_texts_together_and_alone(texts):
+    assert measured(*texts) == list(map(trying_every_cut(SCORES), texts))
+    assert measured(*texts) == [measured(text)[0] for text in texts]
 
 
 def test_odd_documents_and_their_totals(spark):
-    counted, measure = count_tokens(documents(spark, ODD_DOCS), SCORES), trying_every_cut(SCORES)
-    rows = counted.collect()
+    counted = count_tokens(documents(spark, ODD_DOCS), SCORES, block_bytes=1000)
+    rows, expected = counted.collect(), trying_every_cut(SCORES)
     assert len(rows) == len(ODD_DOCS)
     for row in rows:
-        assert (row.n_pre_tokens, row.n_tokens, row.log_probability) == measure(row.text)
+        assert (row.n_pre_tokens, row.n_tokens, row.log_probability) == expected(row.text)
     totals = by_id(token_totals(counted, ["lang"]), "lang")
     assert sum(row["n_tokens"] for row in totals.values()) == sum(row.n_tokens for row in rows)
     assert totals["de"] == {"lang": "de", "n_documents": 1, "n_tokens": 0, "bytes_per_token": None}
