@@ -124,7 +124,9 @@ def plan_mix(docs: DataFrame, weight: Column, settings: MixSettings = MixSetting
     totals = quotas.groupBy("source").agg(*named(blocks="sum(blocks)"))
     block = permuted(F.col("turn"), F.col("blocks"), F.xxhash64(F.lit(settings.seed), "source"))
     filled = lookup(seats, totals, ["source"], "turn").withColumn("block", block)
-    pieces = join_null_safe(_blocks(sizes, block_words, settings), filled, ["source", "block"])
+    # Both sides are far larger than the files from which Spark would guess them fit to broadcast.
+    blocks = _blocks(sizes, block_words, settings).hint("merge")
+    pieces = join_null_safe(blocks, filled, ["source", "block"])
     pieces = pieces.select("shard", "seat", "source", "doc_id", "size", "epoch", "start", "stop")
     return Mix(docs, block_words, sizes, sources, quotas, pieces)
 
