@@ -49,7 +49,9 @@ class TrainingSettings:
     seed: int = 42
 
 
-def train_tagger(labelled: DataFrame, settings: TrainingSettings = TrainingSettings()) -> WordTagger:
+def train_tagger(
+    labelled: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> WordTagger:
     """Learn from ``text`` and ``lang``; ``doc_id`` serves only to draw the same sample each time.
 
     Rows whose ``lang`` is null or whose text has no letter teach nothing, and repeated rows count
@@ -96,10 +98,13 @@ def _sample(labelled: DataFrame, settings: TrainingSettings) -> DataFrame:
         .toDF("lang", "text", "draw")
         .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     )
+    # Each language has so many lots, and each lot keeps its lowest draw: a small, plain aggregate.
+    lot = F.pmod("draw", F.lit(settings.max_documents_per_language))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     chosen = (
-        usable.select("draw", turn.alias("turn"))
-        .where(F.col("turn") <= settings.max_documents_per_language)
+        usable.groupBy("lang", lot)
+        .agg(F.min("draw").alias("draw"))
+        .select("draw", turn.alias("turn"))
         .orderBy("turn", "draw")
         .limit(min(settings.max_documents, settings.max_words))
         .select("draw")

@@ -13,8 +13,9 @@ from tests.llm.support import ODD_DOCS, by_id, doc, documents, prose
 
 # Made-up languages with some letters in common.
 LETTERS = {"aa": "abcdefgh", "bb": "fghijklm", "cy": "бвгдежз"}
+LABELS = ["aa"] * 30 + ["bb", "cy"]
 LABELLED = [
-    *(doc(i, prose(i, 80, LETTERS[lang]), lang) for i, lang in enumerate(["aa"] * 30 + ["bb", "cy"])),
+    *(doc(i, prose(i, 80, LETTERS[lang]), lang) for i, lang in enumerate(LABELS)),
     doc(40, prose(40, 80), None),
     doc(41, "1 2 3", "digits"),
     doc(None, None, "void"),
@@ -76,4 +77,5 @@ def test_odd_documents(spark, tagger):
 
 def test_without_labels_nothing_is_determined(spark):
     docs = documents(spark, LABELLED[-3:])
-    assert {row.lang_pred for row in identify_languages(docs, train_tagger(docs)).collect()} == {"und"}
+    found = identify_languages(docs, train_tagger(docs)).collect()
+    assert {row.lang_pred for row in found} == {"und"}
