@@ -9,7 +9,7 @@ from catalytics.models.features import FEATURE_ARRAY, IS_COMPLETE, IS_TRAIN, Sca
 from catalytics.models.forest import Forest
 from catalytics.models.forest_nodes import publish_nodes
 from catalytics.models.logistic import LogisticModel
-from catalytics.models.paired_test import compare_pairs
+from catalytics.models.model_pairs import compare_pairs
 from catalytics.models.regression import explain_popularity
 from catalytics.sources.datasets import read_listings, read_scores, read_tracks
 from catalytics.sources.scratch import new_folder

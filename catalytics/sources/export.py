@@ -63,14 +63,15 @@ class CsvFiles:
         return bool(self.file_without_index) or self.options.by_place
 
     @contextmanager
-    def records(self, reread: bool = False) -> Iterator[DataFrame]:
+    def records(self, reread: bool = False, by_place: bool = False) -> Iterator[DataFrame]:
         """Every record, as ``parse_fields`` returns it, with its ``file_name``.
 
         If the block will ``reread`` the records, they are parsed once into Parquet that lasts as
-        long as the block. If they go by place, ``row_no`` numbers the records through all files in
-        the order of their names, and ``place`` numbers them within their file; both count from 1.
+        long as the block. If they go ``by_place``, as the files or the caller demand, ``row_no``
+        numbers the records through all files in the order of their names, and ``place`` numbers
+        them within their file; both count from 1.
         """
-        by_place = self.by_place
+        by_place = self.by_place or by_place
         joined = join_lines(self._lines, self._blocks)
         parsed = parse_fields(split_records(joined), self.options.null_spellings)
         if not (by_place or reread):

@@ -1,7 +1,5 @@
 """The load as a stream, from the feed or from a folder of CSV files."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -112,14 +110,14 @@ class FolderLoad(StreamJob):
 
     def _parse(self, lines: DataFrame, number: int) -> None:
         arrived = CsvFiles(lines, self.inbox, self.options)
-        arrived.options = replace(self.options, by_place=self._goes_by_place(arrived))
+        by_place = self._goes_by_place(arrived)
         # Sorts as the name, then the length of the part's path, then that path.
         part = "concat_ws(' ', hex(file_name), lpad(length(file_path), 6, '0'), file_path)"
         judged = exprs(
-            part=part if arrived.by_place else "''",
+            part=part if by_place else "''",
             outcome=f"coalesce({rules.FAULT}, {literal(KEPT)})",
         )
-        with arrived.records(reread=True) as records:
+        with arrived.records(reread=True, by_place=by_place) as records:
             listings = records.where("is_listing")
             firsts = first_per_group(listings, ["track_id"], ["row_no"]).withColumns(judged)
             candidates = rules.standardise(firsts).select(*self.candidates.fields)

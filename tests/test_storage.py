@@ -3,7 +3,7 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -96,6 +96,19 @@ def test_a_failed_text_leaves_the_old_one(spark, tmp_path):
     assert files.read_text(spark, path) == "old"
 
 
+def test_a_text_is_replaced_where_a_plain_rename_is_refused(spark, tmp_path):
+    path, locate = str(tmp_path / "report.txt"), files.locate
+    files.write_text(spark, path, "old")
+
+    def like_hdfs(*args):
+        system, location = locate(*args)
+        return Mock(wraps=system, rename=lambda *_: False), location
+
+    with patch.object(files, "locate", like_hdfs):
+        files.write_text(spark, path, "new")
+    assert files.read_text(spark, path) == "new"
+
+
 @pytest.mark.parametrize("compact_after", [1, keyed.COMPACT_AFTER])
 def test_a_keyed_table_shows_each_keys_last_update(spark, tmp_path, monkeypatch, compact_after):
     monkeypatch.setattr(keyed, "COMPACT_AFTER", compact_after)
