@@ -4,7 +4,8 @@ A window is a string of ``min_bytes`` bytes within one document. Every byte of a
 starts earlier in the corpus is removed (after Lee et al., 2022).
 
 1. Each window gets an anchor that depends on its content alone, and some 35 neighbours share one.
-   The suffix at an anchor, with the bytes before it, stands for all those windows.
+   The suffix at an anchor, with the bytes before it, stands for all those windows. Text such as
+   "ha ha ha" would have an anchor in every period, so one of them stands for the rest of its run.
 2. A suffix whose leading bytes occur nowhere else can't repeat. Hashes rule such suffixes out
    before any text is moved; they never decide that something does repeat.
 3. Splitters sampled from the other suffixes range-partition them by their leading bytes. Each
@@ -21,6 +22,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ from catalytics.functions.sql import exprs, named
 from catalytics.llm.arrays import binary_as_rows, bytes_of, portions, rows_as_binary
 from catalytics.llm.corpus import text_or_empty
 from catalytics.llm.frames import one_row_per_id, stored
-from catalytics.llm.suffix_sort import SortedStrings, anchored_runs
+from catalytics.llm.suffix_sort import SortedStrings, anchored_runs, equal_to_earlier
 
-_ANCHORS = "doc_id long, place long, lead_hash long, turn long, seen_twice boolean"
+_ANCHORS = "doc_id long, place long, lead_hash long, run_stop long, turn long, seen_twice boolean"
 _SUFFIXES = "doc_id long, place long, part long, before binary, lead binary, after binary"
 _FINDINGS = "doc_id long, start long, stop long, undecided binary"
 
@@ -85,7 +87,9 @@ def repeated_spans(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
         .mapInArrow(partial(_sort_bucket, settings), _FINDINGS)
     )
     decided = findings.where("undecided IS NULL").select("doc_id", "start", "stop")
-    return _merged(decided.union(_across_boundaries(findings.where("undecided IS NOT NULL"))))
+    straddling = _across_boundaries(findings.where("undecided IS NOT NULL"))
+    runs = anchors.where("run_stop > 0").selectExpr("doc_id", "shiftright(place, 32)", "run_stop")
+    return _merged(decided.union(straddling).union(runs))
 
 
 def cut_repeats(docs: DataFrame, settings: SuffixSettings = SuffixSettings()) -> DataFrame:
@@ -139,30 +143,46 @@ def _anchors_of_block(
     settings: SuffixSettings, doc_ids: pa.Array, data: np.ndarray, bounds: np.ndarray
 ) -> pa.RecordBatch:
     """The anchors of some documents. ``turn`` numbers those among them that share a lead."""
-    length = settings.min_bytes
-    runs = []
-    for start in range(0, len(data) - length + 1, _WINDOWS_AT_ONCE):
-        stretch = data[start : start + _WINDOWS_AT_ONCE + length - 1]
-        *positions, hashes = anchored_runs(stretch, length, settings.lead)
-        runs.append([*(each + start for each in positions), hashes])
-    anchor, first, last, hashes = np.hstack(runs)
-
-    doc = np.searchsorted(bounds, anchor, "right") - 1
-    first, last = np.maximum(first, bounds[doc]), np.minimum(last, bounds[doc + 1] - length)
-    inside = first <= last
-    place = np.rec.fromarrays([anchor - last, anchor - first, anchor - bounds[doc]], _PLACE)
-    leads = pd.Series(hashes[inside])
+    overlap = settings.min_bytes - 1
+    stretches = [
+        _anchors_of_stretch(settings, data[start:][: _WINDOWS_AT_ONCE + overlap], bounds - start)
+        for start in range(0, len(data) - overlap, _WINDOWS_AT_ONCE)
+    ]
+    doc, place, hashes, run_stop = np.hstack(stretches)
+    leads = pd.Series(hashes)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc[inside]),
-            "place": np.asarray(place).view(np.int64)[inside],
+            "doc_id": doc_ids.take(doc),
+            "place": place,
             "lead_hash": leads,
+            "run_stop": run_stop,
             "turn": leads.groupby(leads, sort=False).cumcount(),
             "seen_twice": leads.duplicated(keep=False),
         }
     )
 
 
+def _anchors_of_stretch(settings: SuffixSettings, data: np.ndarray, bounds: np.ndarray):
+    """Per anchor, in four rows: its document, place, lead hash, and the end of its run or 0."""
+    length = settings.min_bytes
+    anchor, first, last, hashes = anchored_runs(data, length, settings.lead)
+    doc = np.searchsorted(bounds, anchor, "right") - 1
+    start, stop = np.maximum(first, bounds[doc]), np.minimum(last + length, bounds[doc + 1])
+    inside = stop - start >= length
+    doc, anchor, start, stop, hashes = np.stack([doc, anchor, start, stop, hashes])[:, inside]
+    offsets = [anchor + length - stop, anchor - start, anchor - bounds[doc]]
+    place = np.asarray(np.rec.fromarrays(offsets, _PLACE)).view(np.int64)
+
+    period = anchor - np.roll(anchor, 1)
+    again = (hashes == np.roll(hashes, 1)) & (period > 0)
+    again &= start - period >= np.maximum(bounds[doc], 0)
+    again[again.copy()] = equal_to_earlier(data, start[again], stop[again], period[again])
+    begins_run, ends_run = again & ~np.roll(again, 1), again & ~np.roll(again, -1)
+    run_stop = np.zeros_like(stop)
+    run_stop[begins_run] = (stop - bounds[doc])[ends_run]
+    return np.stack([doc, place, hashes, run_stop])[:, begins_run | ~again]
+
+
 def _with_shared_lead(anchors: DataFrame) -> DataFrame:
     """The anchors whose lead occurs again. The turn salts a frequent lead to one row per block."""
     others = F.count("*").over(Window.partitionBy("lead_hash", "turn")) > 1
@@ -188,17 +208,17 @@ def _suffixes(
 ) -> Iterator[pa.RecordBatch]:
     """The bytes around each anchor. Those beyond its windows are filler and decide nothing."""
     lead, reach = settings.lead, settings.reach
-    for batch in batches:
-        counts = batch["anchors"].value_lengths().to_numpy()
-        for some in portions(counts, _SUFFIXES_AT_ONCE):
-            data, bounds = bytes_of(batch["bytes"][some])
-            place, part = batch["anchors"][some].flatten().flatten()
-            doc = np.repeat(np.arange(len(bounds) - 1), counts[some])
-            every = np.lib.stride_tricks.sliding_window_view(np.pad(data, reach), lead + 2 * reach)
+    for batch in filter(len, batches):
+        data, bounds = bytes_of(batch["bytes"])
+        every = np.lib.stride_tricks.sliding_window_view(np.pad(data, reach), lead + 2 * reach)
+        docs, anchors = pc.list_parent_indices(batch["anchors"]), batch["anchors"].flatten()
+        for done in range(0, len(anchors), _SUFFIXES_AT_ONCE):
+            doc = docs.slice(done, _SUFFIXES_AT_ONCE).to_numpy()
+            place, part = anchors.slice(done, _SUFFIXES_AT_ONCE).flatten()
             around = every[bounds[doc] + place.to_numpy().view(_PLACE)["anchor"]]
             pieces = map(rows_as_binary, np.hsplit(around, [reach, reach + lead]))
             yield pa.record_batch(
-                [batch["doc_id"][some].take(doc), place, part, *pieces],
+                [batch["doc_id"].take(doc), place, part, *pieces],
                 ["doc_id", "place", "part", "before", "lead", "after"],
             )
 

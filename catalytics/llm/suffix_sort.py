@@ -29,6 +29,18 @@ def anchored_runs(data: np.ndarray, length: int, lead: int) -> tuple[np.ndarray,
     return anchors, np.append(0, last[:-1] + 1), last, hashes.view(np.int64)
 
 
+def equal_to_earlier(
+    data: np.ndarray, starts: np.ndarray, stops: np.ndarray, shifts: np.ndarray
+) -> np.ndarray:
+    """Whether each range of bytes equals the one that lies so many bytes before it."""
+    chunks, equal = eight_bytes_from(data), np.ones(len(starts), bool)
+    size = int((stops - starts).min(initial=8))
+    for done in range(0, (stops - starts).max(initial=0), size):
+        at = np.minimum(starts + done, stops - size)
+        equal &= first_bytes(chunks[at] ^ chunks[at - shifts], size) == 0
+    return equal
+
+
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
     """The order of the rows of a byte matrix (Bentley and Sedgewick, 1997).
 

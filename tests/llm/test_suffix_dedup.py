@@ -45,6 +45,13 @@ def test_odd_documents_and_the_exact_length(spark):
     assert_exact(spark, rows, SuffixSettings())
 
 
+def test_periodic_texts_of_any_period_and_length(spark):
+    periods = [prose(n, 40)[:n] for n in (1, 2, 3, 7, 33, 34, 67, 68, 69, 101)]
+    texts = [f"{unit * 150}!{unit * (170 // len(unit))}?{unit * 90}" for unit in periods]
+    texts += ["ha " * 1_000_000, *periods, *(unit * (120 // len(unit)) for unit in periods)]
+    assert_exact(spark, [doc(-i, text) for i, text in enumerate(texts)], SuffixSettings())
+
+
 @pytest.mark.parametrize("min_bytes", [2, 12, 40])
 def test_frequent_leads_are_compared_across_buckets(spark, as_on_a_cluster, min_bytes):
     chance = random.Random(min_bytes)
@@ -59,7 +66,8 @@ def test_frequent_leads_are_compared_across_buckets(spark, as_on_a_cluster, min_
 
 def test_texts_keep_whole_characters_and_other_columns(spark):
     shared = prose(7, 30)
-    rows = [doc(1, f"é{shared}é"), doc(2, f"xũ{shared}èy"), doc(3, shared), doc(4, None), doc(5, "")]
+    given = [f"é{shared}é", f"xũ{shared}èy", shared, None, ""]
+    rows = [doc(doc_id, text) for doc_id, text in enumerate(given, 1)]
     docs = documents(spark, rows)
     kept = remove_repeats(docs)
     assert kept.columns == docs.columns
