@@ -21,7 +21,7 @@ _ENDS_OPEN = rf'(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}\z'
 _IS_BLANK = "value IN ('', char(13))"
 
 
-def survey_blocks(lines: DataFrame) -> DataFrame:
+def summarise_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with what its task must know about the blocks before it.
 
     ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises by one within
@@ -51,7 +51,7 @@ def survey_blocks(lines: DataFrame) -> DataFrame:
 
 
 def join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Put lines together into records, given their surveyed blocks. Blank records are left out.
+    """Put lines together into records, given their block summaries. Blank records are left out.
 
     Each ``record`` has the file, block and counter of its first line, and that block's ``layout``.
     """

@@ -19,7 +19,7 @@ from catalytics.functions.parsing import NULL_SPELLINGS, parse_value, split_fiel
 from catalytics.functions.sql import all_that_hold, exprs, literal, named
 from catalytics.schema import REQUIRED_FIELDS, TRACK_FIELDS
 from catalytics.sources import files
-from catalytics.sources.csv_lines import BLOCK, join_lines, survey_blocks
+from catalytics.sources.csv_lines import BLOCK, join_lines, summarise_blocks
 from catalytics.sources.records import HAS_INDEX, layout_of, parse_fields, split_records
 from catalytics.sources.scratch import materialise, scratch_folder
 
@@ -93,7 +93,7 @@ class CsvFiles:
     def _blocks(self) -> DataFrame:
         is_record = f"{parse_value('names[0]', 'bigint')} IS NOT NULL"
         return materialise(
-            survey_blocks(self._lines)
+            summarise_blocks(self._lines)
             .where("first_line IS NOT NULL")
             .withColumns(exprs(names=f"explode(array({split_fields('first_line')}))"))
             .withColumns(exprs(names=f"if({is_record}, {literal(['', *TRACK_FIELDS])}, names)"))
