@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from catalytics.functions.sql import named
 from catalytics.llm import corpus, mixing, packing, url_filter, vector_search
-from catalytics.llm.frames import lookup, session_folder
+from catalytics.llm.frames import session_folder
 from catalytics.llm.language_id import identify_languages, train_tagger
 from catalytics.llm.quality import judge_quality
 from catalytics.llm.simhash import near_duplicates
@@ -13,6 +13,7 @@ from catalytics.llm.suffix_dedup import cut_repeats
 from catalytics.llm.token_counts import count_tokens
 from catalytics.llm.training_shards import write_shards
 from catalytics.llm.vocabularies import ByteTokenizer, read_piece_scores, vocabulary_path
+from catalytics.operators.joins import join_salted
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -89,7 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = corpus.read_table(spark, data_dir, "pages").withColumn("doc_id", shown)
     labels = corpus.read_table(spark, data_dir, "labels").where("doc_id IS NOT NULL")
     outcomes = labels.groupBy("doc_id").agg(*named(is_bad="bool_or(quality = 0 OR toxic = 1)"))
-    return url_filter.judge_urls(lookup(pages, outcomes, ["doc_id"], "page_id"), URL_RULES)
+    return url_filter.judge_urls(join_salted(pages, outcomes, ["doc_id"], "page_id"), URL_RULES)
 
 
 def packed_sequences(
