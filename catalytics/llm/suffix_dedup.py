@@ -23,11 +23,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, named
-from catalytics.llm.arrays import binary_as_rows, bytes_of, portions, rows_as_binary
+from catalytics.llm.arrays import (
+    binary_as_rows,
+    bytes_of,
+    eight_bytes_from,
+    portions,
+    rows_as_binary,
+)
 from catalytics.llm.corpus import text_or_empty
 from catalytics.llm.frames import one_row_per_id, stored
 from catalytics.llm.suffix_sort import SortedStrings, anchored_runs, equal_to_earlier
@@ -206,19 +213,28 @@ def _spread_over_parts(anchors: DataFrame, limit: float) -> DataFrame:
 def _suffixes(
     settings: SuffixSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The bytes around each anchor. Those beyond its windows are filler and decide nothing."""
+    """The bytes around each anchor, with zeros beyond its windows.
+
+    Equal leads are sent together, so that the shuffle compresses a frequent passage to little.
+    """
     lead, reach = settings.lead, settings.reach
+    width = lead + 2 * reach
+    # Row n is the mask that keeps the first n bytes.
+    first = sliding_window_view(np.repeat(np.uint8([255, 0]), width), width)[::-1]
     for batch in filter(len, batches):
         data, bounds = bytes_of(batch["bytes"])
-        every = np.lib.stride_tricks.sliding_window_view(np.pad(data, reach), lead + 2 * reach)
-        docs, anchors = pc.list_parent_indices(batch["anchors"]), batch["anchors"].flatten()
-        for done in range(0, len(anchors), _SUFFIXES_AT_ONCE):
-            doc = docs.slice(done, _SUFFIXES_AT_ONCE).to_numpy()
-            place, part = anchors.slice(done, _SUFFIXES_AT_ONCE).flatten()
-            around = every[bounds[doc] + place.to_numpy().view(_PLACE)["anchor"]]
+        docs = pc.list_parent_indices(batch["anchors"]).to_numpy()
+        places, parts = (each.to_numpy() for each in batch["anchors"].flatten().flatten())
+        at = bounds[docs] + places.view(_PLACE)["anchor"]
+        order = np.argsort(eight_bytes_from(data)[at])
+        every = sliding_window_view(np.pad(data, reach), width)
+        for some in np.array_split(order, math.ceil(len(order) / _SUFFIXES_AT_ONCE)):
+            place = places[some].view(_PLACE)
+            held = first[width - place["nearest"].astype(int)] & ~first[reach - place["farthest"]]
+            around = every[at[some]] & held
             pieces = map(rows_as_binary, np.hsplit(around, [reach, reach + lead]))
             yield pa.record_batch(
-                [batch["doc_id"].take(doc), place, part, *pieces],
+                [batch["doc_id"].take(docs[some]), places[some], parts[some], *pieces],
                 ["doc_id", "place", "part", "before", "lead", "after"],
             )
 
