@@ -11,6 +11,11 @@ from catalytics.functions.sql import exprs, named
 SALTS = 16_384
 
 
+def broadcast_up_to(frame: DataFrame, rows: int, limit: int) -> DataFrame:
+    """Mark a frame for broadcasting if its counted rows are within a limit, else for shuffling."""
+    return frame.hint("broadcast" if rows <= limit else "merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,6 +5,9 @@ middle cannot know whether it is inside quotes. But each line does one of three
 state: it keeps it, flips it, or settles it whatever it was. So does each block of lines, and one
 row per block is enough to tell every block how it begins. No result depends on where blocks end.
 
+Only the numbers of the lines that hold a quote are sorted, and only the lines of records that have
+several are shuffled, as long as Spark can broadcast which those are.
+
 A quote counts only at the start of a field. One that is not closed before a comma or a line end
 within ``MAX_RECORD_LINES`` lines is an ordinary character, and each of those lines is a record.
 """
@@ -13,10 +16,16 @@ from pyspark.sql import DataFrame
 
 from catalytics.functions.parsing import INSIDE_QUOTES
 from catalytics.functions.sql import exprs, literal, named
+from catalytics.operators.joins import broadcast_up_to
+from catalytics.sources.scratch import materialise
 
 BLOCK = ["file_path", "block"]
 MAX_RECORD_LINES = 10_000
 
+# The most rows that are broadcast: blocks of about a kilobyte, and pairs of line numbers.
+BROADCAST_BLOCKS, BROADCAST_LINES = 20_000, 1_000_000
+
+_HAS_QUOTE = """contains(value, '"')"""
 _ENDS_OPEN = rf'(?:(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{INSIDE_QUOTES}\z'
 _IS_BLANK = "value IN ('', char(13))"
 
@@ -25,13 +34,16 @@ def summarise_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with what its task must know about the blocks before it.
 
     ``lines`` has ``file_path``, the ``block`` of the file, a ``counter`` that rises by one within
-    the block and the line's ``value``. The result says whether a block ``begins_open``, in which
-    ``opening_block`` the record before it began, and what the file's ``first_line`` is.
+    the block and the line's ``value``. The result has the ``shift`` that turns a counter into a
+    number through all files, whether the block ``begins_open`` or ``opens_any`` quote across a line
+    end, and the file's ``first_line``.
     """
     effects = named(
+        size="count(*)",
+        highest="max(counter)",
+        opens_any="bool_or(opens)",
         settled="max(if(opens = stays_open, struct(counter, opens), NULL))",
         flips="collect_list(if(opens AND NOT stays_open, counter, NULL))",
-        ends_a_record="bool_or(breaks_off) OR min(if(stays_open, NULL, counter)) < max(counter)",
         first_line=f"min_by(value, if({_IS_BLANK}, NULL, counter))",
     )
     in_order = "PARTITION BY file_path ORDER BY block"
@@ -39,56 +51,64 @@ def summarise_blocks(lines: DataFrame) -> DataFrame:
         _classified(lines)
         .groupBy(*BLOCK)
         .agg(*effects)
-        .withColumns(exprs(flips="size(filter(flips, at -> at > coalesce(settled.counter, -1)))"))
+        .withColumns(
+            exprs(
+                flips="size(filter(flips, at -> at > coalesce(settled.counter, -1)))",
+                shift="sum(size) OVER (ORDER BY file_path, block) - highest",
+            )
+        )
     )
-    opening = "if(NOT begins_open OR ends_a_record, block, NULL)"
     return _with_state(blocks, "flips", "settled.opens", "false", in_order).selectExpr(
         *BLOCK,
+        "shift",
         "begins_open",
-        f"max({opening}) OVER ({_before(in_order)}) AS opening_block",
+        "opens_any",
         f"{_without_line_end(f'first(first_line, true) OVER ({in_order})')} AS first_line",
     )
 
 
-def join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Put lines together into records, given their block summaries. Blank records are left out.
+def join_lines(lines: DataFrame, blocks: DataFrame, n_blocks: int, any_open: bool) -> DataFrame:
+    """Put lines together into records, given their blocks' summaries. Blank ones are left out.
 
-    Each ``record`` has the file, block and counter of its first line, and that block's ``layout``.
+    Each ``record`` has the file, block and ``counter`` of its first line, and that block's
+    ``layout``. Unless some block opens a quote, every line is a record.
     """
-    in_order = "PARTITION BY file_path, block ORDER BY counter"
-    # The windows need the lines sorted by block anyway, and what is joined then is never shuffled.
-    informed = _classified(
-        lines.join(blocks.withColumnRenamed("begins_open", "block_open").hint("merge"), BLOCK)
+    blocks = broadcast_up_to(blocks, n_blocks, BROADCAST_BLOCKS)
+    numbered = lines.join(blocks, BLOCK).withColumns(exprs(counter="counter + shift"))
+    records = numbered.select(*BLOCK, "counter", "layout", "value")
+    if any_open:
+        parts = materialise(_lines_of_long_records(numbered))
+        parts = broadcast_up_to(parts, parts.count(), BROADCAST_LINES)
+        origin = {name: f"min_by({name}, counter)" for name in (*BLOCK, "counter", "layout")}
+        text = "array_join(sort_array(collect_list(struct(counter, value))).value, char(10))"
+        joined = records.join(parts, "counter").groupBy("start").agg(*named(**origin, value=text))
+        records = records.join(parts, "counter", "anti").unionByName(joined.drop("start"))
+    return records.where(f"NOT {_IS_BLANK}").select(
+        *BLOCK, "counter", "layout", *named(record=_without_line_end("value"))
     )
-    flip, settled = "int(opens AND NOT stays_open)", "if(opens = stays_open, opens, NULL)"
-    whole_block = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    placed = (
-        _with_state(informed, flip, settled, "block_open", in_order)
-        .withColumns(
-            exprs(
-                start="if(NOT begins_open OR breaks_off, counter, NULL)",
-                ends_open="if(begins_open, stays_open, opens)",
-            )
-        )
-        .withColumns(
-            exprs(
-                began=f"max(start) OVER ({in_order})",
-                last_start=f"max(start) OVER ({whole_block})",
-                first_counter=f"min(counter) OVER ({whole_block})",
-            )
-        )
+
+
+def _lines_of_long_records(lines: DataFrame) -> DataFrame:
+    """The ``counter`` of each line in a record of several, and that of the record's ``start``."""
+    in_block = "PARTITION BY file_path, block ORDER BY counter"
+    quoted = _classified(lines.where(_HAS_QUOTE)).selectExpr(
+        *BLOCK, "counter", "opens", "stays_open", "breaks_off", "begins_open AS block_open"
     )
-    # A block sends on only as many lines of a record as it takes to prove the record too long.
-    alone = (
-        "start IS NOT NULL AND NOT ends_open"
-        f" OR counter - coalesce(began, first_counter) > {MAX_RECORD_LINES}"
+    flip, settled = "int(opens AND NOT stays_open)", "if(opens = stays_open, opens, NULL)"
+    events = (
+        _with_state(quoted, flip, settled, "block_open", in_block)
+        .withColumns(exprs(closes="begins_open AND NOT breaks_off"))
+        .where("if(closes, NOT stays_open, opens)")
     )
+    # A line that closes a record follows the one that opened it. Those whose partner is not in
+    # their block, two per block at most, meet once per file.
+    partner = f"if(closes, lag(counter) OVER ({in_block}), lead(counter) OVER ({in_block}))"
+    start = "lag(counter) OVER (PARTITION BY file_path, venue ORDER BY counter)"
     return (
-        placed.where(alone)
-        .select(*BLOCK, "counter", "layout", "value")
-        .unionByName(_joined(placed.where(f"NOT ({alone})")))
-        .where(f"NOT {_IS_BLANK}")
-        .select(*BLOCK, "counter", "layout", *named(record=_without_line_end("value")))
+        events.selectExpr("file_path", "counter", "closes", f"nvl2({partner}, block, -1) AS venue")
+        .withColumns(exprs(start=start))
+        .where(f"closes AND counter - start < {MAX_RECORD_LINES}")
+        .selectExpr("start", "explode(sequence(start, counter)) AS counter")
     )
 
 
@@ -101,14 +121,12 @@ def _classified(lines: DataFrame) -> DataFrame:
 
     def matches(pattern: str) -> str:
         anchored = literal(rf"\A{pattern}")
-        return f"""(contains(value, '"') AND rlike(value, {anchored}))"""
+        return f"({_HAS_QUOTE} AND rlike(value, {anchored}))"
 
     goes_on = matches(rf'{INSIDE_QUOTES}(?:\z|",{_ENDS_OPEN})')
     return lines.withColumns(
         exprs(opens=matches(_ENDS_OPEN), breaks_off=matches(rf'{INSIDE_QUOTES}"(?!,|\r?\z)'))
-    ).withColumns(
-        exprs(stays_open=f"""if(breaks_off, opens, NOT contains(value, '"') OR {goes_on})""")
-    )
+    ).withColumns(exprs(stays_open=f"if(breaks_off, opens, NOT {_HAS_QUOTE} OR {goes_on})"))
 
 
 def _with_state(rows: DataFrame, flips: str, settled: str, at_first: str, order: str) -> DataFrame:
@@ -119,28 +137,6 @@ def _with_state(rows: DataFrame, flips: str, settled: str, at_first: str, order:
     ).withColumns(exprs(begins_open=f"(coalesce({unflipped}, int({at_first})) + flipped) % 2 = 1"))
 
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """One row for the lines of each record that closes in time, and one for each other line."""
-    # Only a block's last record can go on in later blocks, so they know it without a number.
-    record = {
-        "home": "nvl2(began, block, opening_block)",
-        "number": "if(began < last_start, began, NULL)",
-    }
-    whole = f"OVER (PARTITION BY file_path, {', '.join(record)})"
-    is_sound = f"count(*) {whole} <= {MAX_RECORD_LINES} AND NOT bool_and(ends_open) {whole}"
-    return (
-        lines.withColumns(exprs(**record))
-        .withColumns(exprs(apart=f"if({is_sound}, NULL, struct(block, counter))"))
-        .groupBy("file_path", *record, "apart")
-        .agg(*named(parts="sort_array(collect_list(struct(block, counter, layout, value)))"))
-        .selectExpr(
-            "file_path",
-            *(f"parts[0].{name} AS {name}" for name in ("block", "counter", "layout")),
-            "array_join(parts.value, char(10)) AS value",
-        )
-    )
-
-
 def _before(order: str) -> str:
     return f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 

@@ -50,12 +50,12 @@ class CsvFiles:
     @property
     def has_index(self) -> bool:
         """Whether any file has a row index."""
-        return bool(self._headers.has_index)
+        return bool(self._found.has_index)
 
     @property
     def file_without_index(self) -> str | None:
         """One of the files that lack the row index, if any does."""
-        return self._headers.file_without_index
+        return self._found.file_without_index
 
     @property
     def by_place(self) -> bool:
@@ -72,7 +72,7 @@ class CsvFiles:
         them within their file; both count from 1.
         """
         by_place = self.by_place or by_place
-        joined = join_lines(self._lines, self._blocks)
+        joined = join_lines(self._lines, self._blocks, self._found.blocks, self._found.any_open)
         parsed = parse_fields(split_records(joined), self.options.null_spellings)
         if not (by_place or reread):
             yield self._with_file_name(parsed)
@@ -102,10 +102,12 @@ class CsvFiles:
         )
 
     @cached_property
-    def _headers(self) -> Row:
-        """What all headers come to. One that lacks a field which cleaning needs is refused."""
+    def _found(self) -> Row:
+        """What all blocks come to. A header that lacks a field which cleaning needs is refused."""
         lacking = all_that_hold({name: f"layout.places.{name} = 0" for name in REQUIRED_FIELDS})
         findings = named(
+            blocks="count(*)",
+            any_open="bool_or(opens_any)",
             has_index=f"bool_or({HAS_INDEX})",
             file_without_index=f"min(if({HAS_INDEX}, NULL, file_path))",
             refused="min(if(size(lacking) > 0, struct(file_path, lacking), NULL))",
@@ -133,7 +135,7 @@ class Export(CsvFiles):
 
     def __init__(self, spark: SparkSession, path: str, options: ExportOptions = ExportOptions()):
         lines = read_lines(spark.read, files.require(spark, path, "CSV export"))
-        super().__init__(lines, path, options)
+        super().__init__(_in_fixed_blocks(lines), path, options)
         if not (self.has_index or self.file_without_index):
             raise files.MissingInputError("CSV file with a header of track fields", path)
 
@@ -145,6 +147,12 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
+def _in_fixed_blocks(lines: DataFrame) -> DataFrame:
+    """Plan a scan once. Spark would cut the files anew for each pass, by the cores it then has."""
+    spark, scan = lines.sparkSession, lines._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(scan.rdd(), scan.schema()), spark)
+
+
 def _unescaped(text: str) -> str:
     """Undo the percent escapes in a part of a path, where a plus sign is no blank."""
     return f"if(contains({text}, '%'), url_decode(replace({text}, '+', '%2B')), {text})"

@@ -137,7 +137,18 @@ def test_a_quote_that_closes_too_late_gathers_no_lines(spark, tmp_path, in_block
     assert read(spark, tmp_path, "row_no", "track_name") == (list(enumerate(titles)), [])
 
 
-def test_a_field_may_span_many_blocks(spark, tmp_path, in_blocks):
+def test_blocks_stay_as_they_are_when_the_cluster_grows(spark, tmp_path, configure):
+    records = [csv_record(listing(n, n, track_name="a\nb")) for n in range(50)]
+    (tmp_path / "export.csv").write_text("\n".join([INDEXED_HEADER, *records]))
+    export = Export(spark, str(tmp_path))
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    with export.listings() as listings:
+        assert rows_of(listings.select("track_name")) == [("a\nb",)] * 50
+
+
+def test_a_field_may_span_many_blocks(spark, tmp_path, in_blocks, monkeypatch):
+    monkeypatch.setattr(csv_lines, "BROADCAST_BLOCKS", 0)
+    monkeypatch.setattr(csv_lines, "BROADCAST_LINES", 0)
     titles = ["\n", ",\n,", '"\n' * 900, "x" * 2000 + "\n\n" + "y" * 2000, "\n" * 1500] * 2
     rows = [listing(n, f"t{n}", track_name=title, artists="a\n") for n, title in enumerate(titles)]
     text = "\n".join([INDEXED_HEADER, *map(csv_record, rows)])
@@ -146,6 +157,16 @@ def test_a_field_may_span_many_blocks(spark, tmp_path, in_blocks):
     assert read(spark, tmp_path, "row_no", "track_name") == (expected, [])
 
 
+def test_any_garbage_reads_the_same_in_any_blocks(spark, tmp_path, configure):
+    # Made-up lines that are broken on purpose in every way that quotes allow.
+    garbage = "".join(random.Random(3).choices(['"', ",", "\n", "\r\n", "\n1,", "x"], k=6000))
+    (tmp_path / "export.csv").write_bytes(f"{INDEXED_HEADER}\n{garbage}".encode())
+    listings, faults = read(spark, tmp_path, "track_id", "artists")
+    assert sum(record.count("x") for _, record in faults) == garbage.count("x")
+    configure({"spark.sql.files.maxPartitionBytes": "90"})
+    assert read(spark, tmp_path, "track_id", "artists") == (listings, faults)
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, in_blocks):
     layouts = {
         "a.csv": list(LISTING_FIELDS),

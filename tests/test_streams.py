@@ -194,6 +194,20 @@ def test_files_without_an_index_stream_as_they_load(spark, inbox):
     assert ("a\r\n2",) in rows_of(job.tracks().select("track_name"))
 
 
+def test_a_running_folder_load_takes_files_as_they_come(spark, inbox):
+    job = FolderLoad(spark, str(inbox.parent / "job"), str(inbox))
+    running = job.start(watch_export(spark, str(inbox)), every="200 milliseconds")
+    try:
+        deliver_csv(inbox.parent, "new.csv", LISTING_FIELDS, "xyy")
+        (inbox.parent / "new.csv").rename(inbox / "new.csv")
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert rows_of(job.result()) == [("new.csv", 3, 1, 0, 0, 0, 2)]
+
+
 def test_a_file_without_an_index_is_refused_after_indexed_ones(spark, inbox):
     job = FolderLoad(spark, str(inbox.parent / "job"), str(inbox))
     deliver_csv(inbox, "first.csv", LISTING_FIELDS, "x")
