@@ -221,7 +221,7 @@ def test_a_file_without_an_index_is_refused_after_indexed_ones(spark, inbox):
 @pytest.mark.parametrize(("kind", "keys"), [(HitCrossings, 2), (LiveGenreSummary, 1)])
 def test_a_batch_costs_what_it_brings_however_long_the_history(spark, inbox, kind, keys):
     deliver(inbox, [message(n, "hot", hour=n / 100) for n in range(5000)])
-    for n in range(1, 9):
+    for n in range(1, 50):
         hour = n if kind is HitCrossings else 99 + n
         deliver(inbox, [message(-n, "hot", hour, popularity=90)])
     for path in inbox.iterdir():
@@ -231,4 +231,4 @@ def test_a_batch_costs_what_it_brings_however_long_the_history(spark, inbox, kin
     (query,) = job.start(watch_feed(spark, str(inbox), files_per_batch=1))
     query.awaitTermination()
     work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
-    assert (work[1:], changes[1:]) == ([(1, keys)] * 8, [2] * 8)
+    assert (work[1:], changes[1:]) == ([(1, keys)] * 49, [2] * 49)
