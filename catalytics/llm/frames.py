@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalytics.operators.joins import join_null_safe, join_salted
+from catalytics.session import shuffle_partitions
 from catalytics.sources import files
 from catalytics.sources.scratch import new_folder
 
@@ -16,6 +17,7 @@ BROADCAST_BYTES = "spark.catalytics.broadcastBytes"
 
 _DEFAULT_BROADCAST_BYTES = 8 << 20
 _BYTES_PER_ROW, _BYTES_PER_FIELD = 32, 16
+_REPEATS_AT_ONCE = 4096
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -76,13 +78,34 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(side, docs["doc_id"] == side["doc_id"], "left_anti")
 
 
+def spelled_out(rows: DataFrame, count: str, number: str) -> DataFrame:
+    """Each row as often as its column ``count`` says, with a new column ``number`` from 0.
+
+    Many tasks spell out a large count, so no task or array holds all the repeats of a row.
+    """
+    spark = rows.sparkSession
+    firsts = f"sequence(0L, {count} - 1, {_REPEATS_AT_ONCE}L)"
+    numbers = f"sequence({number}, least({number} + {_REPEATS_AT_ONCE}, {count}) - 1)"
+    return (
+        rows.where(F.col(count) > 0)
+        .withColumn(number, F.explode(F.expr(firsts)))
+        .repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+        .withColumn(number, F.explode(F.expr(numbers)))
+    )
+
+
+def any_id_repeats(rows: DataFrame, key: str, more_than: int = 1) -> bool:
+    """Whether some value of a column, null included, has more rows. No other column is read."""
+    return not rows.select(key).groupBy(key).count().where(F.col("count") > more_than).isEmpty()
+
+
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep that with the least content.
 
     Only the ids are read to find out whether any repeats; if none does, nothing is shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.select(key).groupBy(key).count().where("count > 1").isEmpty():
+    if not any_id_repeats(rows, key):
         return rows
     rank = f"rank_{uuid.uuid4().hex}"
     copies = Window.partitionBy(key).orderBy(F.asc_nulls_last(content), F.to_json(F.struct("*")))

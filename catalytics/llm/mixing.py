@@ -17,12 +17,10 @@ from pyspark.sql import functions as F
 from catalytics.functions.sql import exprs, named
 from catalytics.llm.corpus import BLANK, WORD, word_count
 from catalytics.llm.feistel import permuted
-from catalytics.llm.frames import lookup, one_row_per_id, stored
+from catalytics.llm.frames import lookup, one_row_per_id, spelled_out, stored
 from catalytics.operators.joins import join_null_safe
 from catalytics.operators.ordered import number_rows, running_totals
 
-_CLAIMS_PER_ROW = 4096
-
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -159,17 +157,9 @@ def _total(sources: DataFrame, amount: str) -> int:
 
 
 def _claims(sources: DataFrame) -> DataFrame:
-    """One row per block that a source can supply. Many tasks spell out those of a large source."""
-    return (
-        sources.where("votes > 0")
-        .withColumns(exprs(last="supply - 1"))
-        .withColumns(exprs(first=f"explode(sequence(0L, last, {_CLAIMS_PER_ROW}L))"))
-        .repartition(sources.sparkSession.sparkContext.defaultParallelism)
-        .withColumns(
-            exprs(turn=f"explode(sequence(first, least(first + {_CLAIMS_PER_ROW - 1}, last)))")
-        )
-        .selectExpr("source", "turn", "votes / (2 * turn + 1) AS quotient")
-    )
+    """One row per block that a source can supply."""
+    turns = spelled_out(sources.where("votes > 0"), "supply", "turn")
+    return turns.selectExpr("source", "turn", "votes / (2 * turn + 1) AS quotient")
 
 
 def _blocks(sizes: DataFrame, block_words: int, settings: MixSettings) -> DataFrame:
