@@ -4,6 +4,7 @@ The vectors are dealt into files of bounded size. Each file cuts every dimension
 population and notes the cell of each component in one byte. A query scans only those bytes, which
 bound every score from both sides, and then reads exact vectors, best bound first, until no unread
 one can enter its top k. Queries meet files in blocks, and each meeting yields k rows per query.
+Both travel to their meetings as one row each, in the narrowest integers that hold them.
 """
 
 import math
@@ -18,6 +19,7 @@ from catalytics.llm.arrays import portions
 from catalytics.llm.frames import one_row_per_id
 
 _FILE = "file long, vec_ids binary, marks binary, cells binary, vectors binary"
+_BLOCK = "block long, vec_ids binary, vectors binary"
 _HITS = "query_id long, vec_id long, score long"
 
 _CELLS = 64
@@ -40,19 +42,16 @@ class ApproximationFile:
         """Put the marks of each dimension at its quantiles."""
         marks = np.sort(vectors, axis=0)[np.linspace(0, len(vectors) - 1, _CELLS + 1).astype(int)]
         cells = [np.searchsorted(inner, values) for inner, values in zip(marks[1:-1].T, vectors.T)]
-        return cls(vec_ids, marks, np.stack(cells, axis=1).astype(np.uint8), vectors)
+        return cls(vec_ids, marks, np.stack(cells, axis=1).astype(np.uint8), _narrowed(vectors))
 
     @classmethod
     def unpack(cls, row: pa.Table) -> "ApproximationFile":
         """View the binary columns of a one-row table as arrays, without copying them."""
         parts = {name: row[name][0].as_buffer() for name in cls.__dataclass_fields__}
         vec_ids = np.frombuffer(parts["vec_ids"], np.int64)
-        return cls(
-            vec_ids,
-            np.frombuffer(parts["marks"], np.int64).reshape(_CELLS + 1, -1),
-            np.frombuffer(parts["cells"], np.uint8).reshape(len(vec_ids), -1),
-            np.frombuffer(parts["vectors"], np.int64).reshape(len(vec_ids), -1),
-        )
+        marks = np.frombuffer(parts["marks"], np.int64).reshape(_CELLS + 1, -1)
+        cells = np.frombuffer(parts["cells"], np.uint8).reshape(len(vec_ids), -1)
+        return cls(vec_ids, marks, cells, _viewed(parts["vectors"], cells.shape))
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int):
         """Yield per query the ids and scores of its top k, and how many exact vectors it read."""
@@ -118,17 +117,23 @@ def top_k(
         parts = {name: [part.tobytes()] for name, part in vars(built).items()}
         return pa.table({"file": rows["file"][:1], **parts})
 
+    def bundle(rows: pa.Table) -> pa.Table:
+        arrays = {"vec_ids": rows["vec_id"].to_numpy(), "vectors": _narrowed(_matrix(rows, width))}
+        parts = {name: [part.tobytes()] for name, part in arrays.items()}
+        return pa.table({"block": rows["block"][:1], **parts})
+
     def search(file: pa.Table, block: pa.Table) -> pa.Table:
         hits = [np.empty((3, 0), np.int64)]
         if len(file) and len(block):
-            query_ids = block["vec_id"].to_numpy()
-            found = ApproximationFile.unpack(file).search(query_ids, _matrix(block, width), k)
+            query_ids = np.frombuffer(block["vec_ids"][0].as_buffer(), np.int64)
+            asked = _viewed(block["vectors"][0].as_buffer(), (len(query_ids), width))
+            found = ApproximationFile.unpack(file).search(query_ids, asked.astype(np.int64), k)
             for query_id, (ids, scores, _) in zip(query_ids, found):
                 hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.hstack(hits)), ["query_id", "vec_id", "score"])
 
     files = _dealt(vectors, "file", n_files).groupBy("file").applyInArrow(build, _FILE)
-    blocks = _dealt(queries, "block", n_blocks)
+    blocks = _dealt(queries, "block", n_blocks).groupBy("block").applyInArrow(bundle, _BLOCK)
     meetings = _meeting(files, "block", n_blocks).cogroup(_meeting(blocks, "file", n_files))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
@@ -154,6 +159,16 @@ def _meeting(rows: DataFrame, partner: str, partners: int):
     return rows.withColumn(partner, each).groupBy("file", "block")
 
 
+def _narrowed(matrix: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest signed type that holds them all."""
+    return matrix.astype(np.min_scalar_type(min(matrix.min(), -matrix.max() - 1)))
+
+
+def _viewed(data: pa.Buffer, shape: tuple[int, int]) -> np.ndarray:
+    """The bytes of a narrowed matrix as that matrix again. Their number tells the type."""
+    return np.frombuffer(data, f"i{len(data) // math.prod(shape)}").reshape(shape)
+
+
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     """The vectors of a table, padded or cut to the width beyond which all candidates are zero."""
     vectors = rows["vector"].combine_chunks()

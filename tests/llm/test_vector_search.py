@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from catalytics.llm.queries import nearest_vectors
@@ -53,6 +54,15 @@ def test_components_are_floored_and_must_be_finite(spark):
     assert spark.range(1).select(to_integers(values, 256)).first()[0] == [128, -1, *[None] * 4]
 
 
+@pytest.mark.parametrize(
+    "value, size", [(0, 1), (127, 1), (-128, 1), (128, 2), (-129, 2), (2**15, 4), (2**31, 8)]
+)
+def test_a_file_keeps_its_vectors_in_the_narrowest_type(value, size):
+    vectors = np.array([[value, 0], [0, 0]])
+    kept = ApproximationFile.build(np.arange(2), vectors).vectors
+    assert kept.itemsize == size and np.array_equal(kept, vectors)
+
+
 def test_bounds_spare_nearly_all_exact_reads():
     vectors = np.random.default_rng(2).normal(0, 32, (5000, 64)).astype(np.int64)
     file = ApproximationFile.build(np.arange(5000), vectors)
