@@ -25,13 +25,16 @@ from pyspark.sql import functions as F
 from catalytics.functions.sql import exprs, named
 from catalytics.llm.arrays import bytes_of, ranges, rows_as_binary
 from catalytics.llm.feistel import permuted
-from catalytics.llm.frames import lookup, releasing_shuffles, stored
+from catalytics.llm.frames import any_id_repeats, lookup, releasing_shuffles, spelled_out, stored
 from catalytics.llm.vocabularies import ByteTokenizer
 from catalytics.operators.ordered import running_totals
 from catalytics.sources import files
 
 MANIFEST = "manifest.json"
 
+# So many identical rows may share a stream before the next stream takes over.
+_COPIES_TOGETHER = 4
+
 _SEQUENCES = "stream long, number long, n_tokens long, doc_ids array<long>, tokens binary"
 _INDEX = {
     "slot": "long",
@@ -49,14 +52,16 @@ _INDEX_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _INDEX.items())
 class ShardSettings:
     """The shape of the output and the key of its order.
 
-    Only the last sequence of a stream is padded. The shards are written in ``waves``, one after
-    the other, so that only that fraction of the tokens lies on the executors' disks at a time.
+    A task holds one stream at a time. On average a stream stays within both its bounds, and only
+    its last sequence is padded. The shards are written in ``waves``, one after the other, so that
+    only that fraction of the tokens lies on the executors' disks at a time.
     """
 
     sequence_length: int = 2048
     sequences_per_shard: int = 8192
     key: int = 42
     documents_per_stream: int = 1024
+    bytes_per_stream: int = 16 << 20
     waves: int = 3
 
 
@@ -147,6 +152,24 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, manifest.dtype)
 
 
+def deal_streams(docs: DataFrame, settings: ShardSettings) -> DataFrame:
+    """``doc_id``, ``text`` and ``stream`` of every row that has a text.
+
+    Identical rows hash alike, so they are numbered and go from stream to stream in small turns.
+    Where the ids show that no row has more copies than one turn, numbering would change nothing.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = rows.where("text != ''")
+    count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    needed = max(count / settings.documents_per_stream, (size or 0) / settings.bytes_per_stream)
+    streams = math.ceil(needed) or 1
+    stream = f"pmod(xxhash64(doc_id, text), {streams})"
+    if any_id_repeats(rows, "doc_id", _COPIES_TOGETHER):
+        texts = spelled_out(texts.groupBy("doc_id", "text").count(), "count", "copy")
+        stream = f"({stream} + copy div {_COPIES_TOGETHER}) % {streams}"
+    return texts.select("doc_id", "text", *named(stream=stream))
+
+
 def _sequences(
     docs: DataFrame, tokenizer: ByteTokenizer, dtype: str, settings: ShardSettings
 ) -> DataFrame:
@@ -172,14 +195,7 @@ def _sequences(
             }
         )
 
-    streams = math.ceil(docs.count() / settings.documents_per_stream) or 1
-    return (
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .where("text != ''")
-        .withColumns(exprs(stream=f"pmod(xxhash64(doc_id, text), {streams})"))
-        .groupBy("stream")
-        .applyInArrow(cut, _SEQUENCES)
-    )
+    return deal_streams(docs, settings).groupBy("stream").applyInArrow(cut, _SEQUENCES)
 
 
 def _with_slots(sequences: DataFrame, manifest: Manifest) -> DataFrame:

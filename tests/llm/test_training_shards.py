@@ -9,8 +9,8 @@ import pytest
 
 from catalytics.llm.feistel import permute
 from catalytics.llm.queries import shuffled_shards
-from catalytics.llm.training_shards import ShardSettings, read_sequences, write_shards
-from tests.llm.support import ODD_DOCS, documents
+from catalytics.llm.training_shards import ShardSettings, deal_streams, read_sequences, write_shards
+from tests.llm.support import ODD_DOCS, doc, documents, prose
 
 SMALL = ShardSettings(sequence_length=64, sequences_per_shard=400, documents_per_stream=4, waves=2)
 
@@ -80,6 +80,24 @@ def test_the_bytes_depend_on_nothing_else(spark, written, tokenizer, without_bro
     assert shard_bytes(tmp_path) == shard_bytes(written[0])
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_identical_rows_are_spread_over_the_streams(spark, tokenizer, tmp_path, doc_id):
+    rows = [doc(i, prose(i, 5)) for i in range(800)] + [doc(doc_id, "the same again")] * 400
+    docs, settings = documents(spark, rows), replace(SMALL, documents_per_stream=50)
+    sizes = Counter(row.stream for row in deal_streams(docs, settings).collect())
+    assert sizes.total() == len(rows) and max(sizes.values()) < 100
+    index = write_shards(docs, tokenizer, str(tmp_path), settings)
+    assert_round_trip(index, tmp_path, tokenizer, rows)
+
+
+def test_long_documents_get_more_streams(spark):
+    docs = documents(spark, [doc(i, prose(i, 200)) for i in range(400)])
+    sizes = Counter()
+    for row in deal_streams(docs, ShardSettings(bytes_per_stream=50_000)).collect():
+        sizes[row.stream] += len(row.text)
+    assert max(sizes.values()) < 100_000 < sizes.total() / 4
+
+
 def test_a_folder_in_use_is_refused(spark, written, tokenizer):
     with pytest.raises(FileExistsError):
         write_shards(documents(spark, []), tokenizer, str(written[0]))
