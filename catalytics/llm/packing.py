@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs
-from catalytics.llm.frames import stored
+from catalytics.llm.frames import spelled_out, stored
 
 _PLACED = (
     "sequence_id long, capacity long, position long,"
-    " doc_id long, copy long, start long, n_tokens long"
+    " doc_id long, size long, copy long, start long, n_tokens long"
 )
+_PIECE = ("doc_id", "size", "copy", "start")
 _SEQUENCE_BITS = 32
 
 
@@ -41,8 +42,9 @@ def pack_documents(
     the cost of each permitted length.
 
     A document whose size is null or 0 has no piece. Every other row is packed, also one without an
-    id; ``copy`` numbers those of equal id and size. Ties go by id, so the same rows always give the
-    same sequences. Other columns are ignored.
+    id. Rows that share an id are told apart by their ``size``, and ``copy`` numbers those that
+    share both. Ties go by id, so the same rows always give the same sequences. Other columns are
+    ignored.
     """
     longest = max(costs)
     sizes = stored(docs.select(F.col("doc_id").cast("long"), size.cast("long").alias("size")))
@@ -51,7 +53,7 @@ def pack_documents(
     groups = math.ceil(n_pieces / pieces_per_group)
 
     def pack(pieces: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "copy", "start")]
+        ties = [(name, "ascending") for name in _PIECE]
         pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
         sequences, positions, capacities = best_fit(pieces["n_tokens"].to_pylist(), costs)
         first_id = pieces["group"][0].as_py() << _SEQUENCE_BITS
@@ -60,19 +62,15 @@ def pack_documents(
                 "sequence_id": [first_id + sequence for sequence in sequences],
                 "capacity": [capacities[sequence] for sequence in sequences],
                 "position": positions,
-                **{name: pieces[name] for name in ("doc_id", "copy", "start", "n_tokens")},
+                **{name: pieces[name] for name in (*_PIECE, "n_tokens")},
             }
         )
 
     return (
-        sizes.groupBy("doc_id", "size")
-        .count()
-        .withColumns(exprs(copy="explode(sequence(0L, count - 1))"))
+        spelled_out(sizes.groupBy("doc_id", "size").count(), "count", "copy")
         .withColumns(exprs(start=f"explode(sequence(0L, size - 1, {longest}L))"))
         .selectExpr(
-            "doc_id",
-            "copy",
-            "start",
+            *_PIECE,
             f"least(size - start, {longest}) AS n_tokens",
             f"pmod(xxhash64(doc_id, size, copy, start), {groups}) AS group",
         )

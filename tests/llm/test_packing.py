@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from catalytics.llm.corpus import word_count
 from catalytics.llm.packing import attention_costs, best_fit, pack_documents, sequence_summary
@@ -47,6 +48,14 @@ def test_odd_documents_in_many_groups_and_any_order(spark):
     assert rows_of(packed(ODD_DOCS[::-1])) == rows_of(placed)
 
 
+def test_pieces_of_rows_that_share_an_id_can_be_told_apart(spark):
+    sizes = [(1, 40), (1, 20), (2, 7), *[(1, 3)] * 5000]
+    rows = spark.createDataFrame(sizes, "doc_id long, length long")
+    placed = pack_documents(rows, F.col("length"), attention_costs([8, 16]), 500).collect()
+    assert_packed(placed, sizes, [8, 16])
+    assert len({(row.doc_id, row.size, row.copy, row.start) for row in placed}) == len(placed)
+
+
 def test_the_cheapest_length_per_token_is_opened():
     assert best_fit([5, 5, 5], {8: 8, 16: 17}) == ([0, 0, 0], [0, 5, 10], [16])
     assert best_fit([5, 5, 5], {8: 8, 16: 30}) == ([0, 1, 2], [0, 0, 0], [8, 8, 8])
