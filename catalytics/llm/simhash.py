@@ -14,7 +14,6 @@ from functools import partial
 from itertools import combinations, islice, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,9 +80,9 @@ def drop_near_duplicates(
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     """``doc_id`` and ``fingerprint`` of each document."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([_fingerprint(text, shingle_words) for text in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def simhash(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     return docs.select("doc_id", simhash(text_or_empty().cast("binary")).alias("fingerprint"))
@@ -112,7 +111,7 @@ def link_fingerprints(prints: DataFrame, settings: SimHashSettings) -> DataFrame
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     # On bytes, lower() touches only A-Z and split() cuts only at ASCII white space.
-    words = bytes(text).lower().split()
+    words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
     votes, voters = np.zeros(_BITS, np.int64), 0

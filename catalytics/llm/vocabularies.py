@@ -9,7 +9,7 @@ from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import sentencepiece
 import tiktoken
 from pyspark.sql import Column
@@ -82,9 +82,9 @@ class ByteTokenizer:
     def length(self, text: str | Column = "text") -> Column:
         """The number of ids that ``encode`` gives for each text of a column."""
 
-        @F.pandas_udf("long")
-        def encoded_length(texts: pd.Series) -> pd.Series:
-            return pd.Series([len(self.encode(each)) for each in texts], dtype="int64")
+        @F.arrow_udf("long")
+        def encoded_length(texts: pa.Array) -> pa.Array:
+            return pa.array([len(self.encode(each.as_py())) for each in texts], pa.int64())
 
         # Marked so that Spark evaluates it once, and not again for a filter on its result.
         return encoded_length.asNondeterministic()(text)
