@@ -78,18 +78,22 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(side, docs["doc_id"] == side["doc_id"], "left_anti")
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks over which a step is spread that should use the whole cluster."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def spelled_out(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Each row as often as its column ``count`` says, with a new column ``number`` from 0.
 
     Many tasks spell out a large count, so no task or array holds all the repeats of a row.
     """
-    spark = rows.sparkSession
     firsts = f"sequence(0L, {count} - 1, {_REPEATS_AT_ONCE}L)"
     numbers = f"sequence({number}, least({number} + {_REPEATS_AT_ONCE}, {count}) - 1)"
     return (
         rows.where(F.col(count) > 0)
         .withColumn(number, F.explode(F.expr(firsts)))
-        .repartition(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+        .repartition(full_width(rows.sparkSession))
         .withColumn(number, F.explode(F.expr(numbers)))
     )
 

@@ -36,7 +36,7 @@ from catalytics.llm.arrays import (
     rows_as_binary,
 )
 from catalytics.llm.corpus import text_or_empty
-from catalytics.llm.frames import one_row_per_id, stored
+from catalytics.llm.frames import full_width, one_row_per_id, stored
 from catalytics.llm.suffix_sort import SortedStrings, anchored_runs, equal_to_earlier
 
 _ANCHORS = "doc_id long, place long, lead_hash long, run_stop long, turn long, seen_twice boolean"
@@ -50,10 +50,13 @@ _WINDOWS_AT_ONCE = 1 << 16
 _BYTES_AT_ONCE = 8 << 20
 _SUFFIXES_AT_ONCE = 1 << 15
 
+# Fewer suffixes are not worth a task, nor the windows that it sends across its boundaries.
+_SMALLEST_BUCKET = 512
+
 
 @dataclass(frozen=True)
 class SuffixSettings:
-    """The length of a repeat, and the suffixes that one task sorts, which change no result."""
+    """The length of a repeat, and the most suffixes per bucket, which change no result."""
 
     min_bytes: int = 100
     bucket_suffixes: int = 100_000
@@ -82,10 +85,12 @@ def repeated_spans(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
     """
     texts = docs.select(F.col("doc_id").cast("long"), _text_bytes().alias("bytes"))
     anchors = stored(_with_shared_lead(texts.mapInArrow(partial(_anchors, settings), _ANCHORS)))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    buckets = max(math.ceil(anchors.count() / settings.bucket_suffixes), cores)
+    suffixes = anchors.count()
+    even_share = max(suffixes / full_width(docs.sparkSession), _SMALLEST_BUCKET)
+    per_bucket = min(math.ceil(even_share), settings.bucket_suffixes)
+    buckets = math.ceil(suffixes / per_bucket) or 1
     findings = stored(
-        _spread_over_parts(anchors, settings.bucket_suffixes / 2)
+        _spread_over_parts(anchors, per_bucket / 2)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", "part")).alias("anchors"))
         .join(texts, "doc_id")
