@@ -34,6 +34,7 @@ from catalytics.llm.arrays import (
     eight_bytes_from,
     portions,
     rows_as_binary,
+    whole_groups,
 )
 from catalytics.llm.corpus import text_or_empty
 from catalytics.llm.frames import full_width, one_row_per_id, stored
@@ -56,10 +57,16 @@ _SMALLEST_BUCKET = 512
 
 @dataclass(frozen=True)
 class SuffixSettings:
-    """The length of a repeat, and the most suffixes per bucket, which change no result."""
+    """The length of a repeat, and two bounds on the sort that change no result.
+
+    A task holds one bucket of about ``bucket_suffixes`` at a time. Spark samples a million keys at
+    most, too few to place more than ``max_ranges`` splitters well, so where more buckets are needed
+    each range is dealt into several.
+    """
 
     min_bytes: int = 100
     bucket_suffixes: int = 100_000
+    max_ranges: int = 10_000
 
     def __post_init__(self):
         if not 2 <= self.min_bytes <= 65_535:
@@ -89,15 +96,15 @@ def repeated_spans(docs: DataFrame, settings: SuffixSettings = SuffixSettings())
     even_share = max(suffixes / full_width(docs.sparkSession), _SMALLEST_BUCKET)
     per_bucket = min(math.ceil(even_share), settings.bucket_suffixes)
     buckets = math.ceil(suffixes / per_bucket) or 1
-    findings = stored(
+    sent = (
         _spread_over_parts(anchors, per_bucket / 2)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("place", "part")).alias("anchors"))
         .join(texts, "doc_id")
         .mapInArrow(partial(_suffixes, settings), _SUFFIXES)
-        .repartitionByRange(buckets, "lead", "part")
-        .mapInArrow(partial(_sort_bucket, settings), _FINDINGS)
     )
+    in_buckets = _in_buckets(sent, buckets, settings.max_ranges)
+    findings = stored(in_buckets.mapInArrow(partial(_sort_range, settings), _FINDINGS))
     decided = findings.where("undecided IS NULL").select("doc_id", "start", "stop")
     straddling = _across_boundaries(findings.where("undecided IS NOT NULL"))
     runs = anchors.where("run_stop > 0").selectExpr("doc_id", "shiftright(place, 32)", "run_stop")
@@ -244,14 +251,26 @@ def _suffixes(
             )
 
 
-def _sort_bucket(
+def _in_buckets(suffixes: DataFrame, buckets: int, max_ranges: int) -> DataFrame:
+    """One range of leading bytes per task, in order of ``bucket``. A lead's parts take turns."""
+    per_range = math.ceil(buckets / max_ranges)
+    ranges = suffixes.repartitionByRange(math.ceil(buckets / per_range), "lead", "part")
+    if per_range == 1:
+        return ranges.withColumn("bucket", F.lit(0))
+    bucket = F.pmod(F.hash("lead") + F.col("part"), F.lit(per_range))
+    return ranges.withColumn("bucket", bucket).sortWithinPartitions("bucket")
+
+
+def _sort_range(
     settings: SuffixSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, "bucket"):
+        yield from _sort_bucket(settings, rows)
+
+
+def _sort_bucket(settings: SuffixSettings, rows: pa.Table) -> Iterator[pa.RecordBatch]:
     """The spans that repeat within a bucket, and the windows that other buckets must see too."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("place", "ascending")])
-    batches.clear()
+    rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
     length, reach = settings.min_bytes, settings.reach
     doc_ids, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy().view(_PLACE)
     anchor, straddles = place["anchor"].astype(np.int64), rows["part"].to_numpy() > 0

@@ -52,8 +52,11 @@ def test_periodic_texts_of_any_period_and_length(spark):
     assert_exact(spark, [doc(-i, text) for i, text in enumerate(texts)], SuffixSettings())
 
 
-@pytest.mark.parametrize("min_bytes", [2, 12, 40])
-def test_frequent_leads_are_compared_across_buckets(spark, as_on_a_cluster, min_bytes):
+@pytest.mark.parametrize("min_bytes, max_ranges", [(2, 999), (12, 999), (40, 999), (12, 2)])
+def test_frequent_leads_are_compared_across_buckets(
+    spark, as_on_a_cluster, configure, min_bytes, max_ranges
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
     chance = random.Random(min_bytes)
 
     def noise():
@@ -61,7 +64,12 @@ def test_frequent_leads_are_compared_across_buckets(spark, as_on_a_cluster, min_
 
     ids = chance.sample(range(1000), 120)
     rows = [doc(i, noise() + "a line that all share" + noise()) for i in ids]
-    assert_exact(spark, rows, SuffixSettings(min_bytes, bucket_suffixes=1200 // min_bytes))
+    assert_exact(spark, rows, SuffixSettings(min_bytes, 1200 // min_bytes, max_ranges))
+
+
+def test_few_ranges_are_dealt_into_many_buckets(spark, configure, tiny_docs):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    assert_exact(spark, tiny_docs, SuffixSettings(bucket_suffixes=100, max_ranges=3))
 
 
 def test_texts_keep_whole_characters_and_other_columns(spark):
