@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,11 @@ class Manifest:
         """The number of files; only the last may be short."""
         return math.ceil(self.n_sequences / self.sequences_per_shard)
 
+    def shard_bytes(self, shard: int) -> int:
+        """The size of a shard's file."""
+        left = self.n_sequences - shard * self.sequences_per_shard
+        return min(left, self.sequences_per_shard) * self.stride
+
 
 def shard_name(shard: int) -> str:
     """The file that holds a shard."""
@@ -139,17 +144,26 @@ def write_shards(
     return spark.read.schema(_INDEX_SCHEMA).parquet(index)
 
 
-def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """A trainer's view of a finished folder: its sequences from one slot on, without Spark."""
+def read_sequences(folder: str, first_slot: int = 0, step: int = 1) -> Iterator[np.ndarray]:
+    """A trainer's view of a finished folder: its sequences from one slot on, without Spark.
+
+    Of n readers that share the order, reader r starts r slots later and takes a ``step`` of n. A
+    shard that is not as long as the manifest says raises ``OSError`` before any of it is given out.
+    """
+    if first_slot < 0 or step < 1:
+        raise ValueError("first_slot must not be negative, and step must be positive")
     system, root = FileSystem.from_uri(folder)
     with system.open_input_stream(files.join(root, MANIFEST)) as file:
         manifest = Manifest(**json.loads(file.read()))
-    first_shard, skipped = divmod(first_slot, manifest.sequences_per_shard)
-    for shard in range(first_shard, manifest.n_shards):
-        with system.open_input_file(files.join(root, shard_name(shard))) as file:
-            file.seek(skipped * manifest.stride if shard == first_shard else 0)
-            while sequence := file.read(manifest.stride):
-                yield np.frombuffer(sequence, manifest.dtype)
+    wanted = range(first_slot, manifest.n_sequences, step)
+    for shard, slots in groupby(wanted, lambda slot: slot // manifest.sequences_per_shard):
+        path = files.join(root, shard_name(shard))
+        with system.open_input_file(path) as file:
+            if file.size() != manifest.shard_bytes(shard):
+                raise OSError(f"{path} has {file.size()} bytes, not {manifest.shard_bytes(shard)}")
+            for slot in slots:
+                file.seek(slot % manifest.sequences_per_shard * manifest.stride)
+                yield np.frombuffer(file.read(manifest.stride), manifest.dtype)
 
 
 def deal_streams(docs: DataFrame, settings: ShardSettings) -> DataFrame:

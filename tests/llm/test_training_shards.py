@@ -1,5 +1,6 @@
 """The permutation is one, and the shards decode to the very texts that went in."""
 
+import shutil
 import zlib
 from collections import Counter
 from dataclasses import replace
@@ -74,6 +75,24 @@ def test_the_stride_is_fixed_and_reading_resumes_at_any_slot(written):
         assert rest == b"".join(shards[row.shard :])[row.byte_offset :]
 
 
+def test_several_readers_share_the_order_from_any_slot(written):
+    folder = str(written[0])
+    whole = list(map(bytes, read_sequences(folder)))
+    for first in (398, 399, 400, len(whole)):
+        assert list(map(bytes, read_sequences(folder, first, step=3))) == whole[first::3]
+    with pytest.raises(ValueError):
+        next(read_sequences(folder, -1))
+
+
+def test_a_shard_that_lost_a_sequence_is_refused(written, tmp_path):
+    # The damage is made up for the test.
+    folder = shutil.copytree(written[0], tmp_path / "copy")
+    shard = min(folder.glob("shard-*"))
+    shard.write_bytes(shard.read_bytes()[: -64 * 2])
+    with pytest.raises(OSError, match=shard.name):
+        next(read_sequences(str(folder)))
+
+
 def test_the_bytes_depend_on_nothing_else(spark, written, tokenizer, without_broadcasts, tmp_path):
     docs = documents(spark, ODD_DOCS[::-1])
     write_shards(docs, tokenizer, str(tmp_path), replace(SMALL, waves=1))
