@@ -5,6 +5,8 @@ hash into groups of bounded size, each a fair sample of the corpus, and every gr
 its longest piece down. A piece goes to the open sequence, of whatever length, that it fills best.
 If none has room, the length is opened that costs least per token it can expect to hold. In the end
 each sequence shrinks to the cheapest length that holds its contents (Friesen and Langston, 1986).
+
+``pack_documents`` plans on sizes alone; ``fill_sequences`` then moves the tokens to their places.
 """
 
 import math
@@ -16,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalytics.functions.sql import exprs
+from catalytics.functions.sql import exprs, named
 from catalytics.llm.frames import spelled_out, stored
+from catalytics.operators.joins import join_null_safe, join_salted
+from catalytics.operators.ordered import running_totals
 
 _PLACED = (
     "sequence_id long, capacity long, position long,"
@@ -79,6 +83,57 @@ def pack_documents(
     )
 
 
+def fill_sequences(
+    docs: DataFrame, ids: Column, placed: DataFrame, longest: int, pad_id: int
+) -> DataFrame:
+    """One row per ``sequence_id`` of a plan, with its ``input_ids`` padded to its ``capacity``.
+
+    ``placed`` is what ``pack_documents`` made of the same documents, with ``longest`` as its
+    greatest length. ``ids`` turns a ``text`` into the tokens that were counted there. The pieces of
+    ``doc_ids`` start at ``positions``, from which a trainer masks attention, and the padding starts
+    at ``n_tokens``. Odd rows fare as in the plan, and identical ones are encoded once.
+    """
+    texts = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id"), "text").count()
+    piece = f"start -> named_struct('start', start, 'piece', slice(ids, int(start) + 1, {longest}))"
+    pieces = stored(
+        texts.select("doc_id", "count", F.sha2("text", 256).alias("digest"), ids.alias("ids"))
+        .withColumns(exprs(size="bigint(size(ids))"))
+        .where("size > 0")
+        .selectExpr("*", f"inline(transform(sequence(0L, size - 1, {longest}L), {piece}))")
+        .drop("ids")
+    )
+    places = stored(join_null_safe(placed, _copies(pieces), ["doc_id", "size", "copy"]))
+    keys = ["doc_id", "digest", "start"]
+    padding = f"array_repeat({pad_id}, int(capacity - n_tokens))"
+    return (
+        join_salted(places, pieces.select(*keys, "piece"), keys, "sequence_id")
+        .groupBy("sequence_id", "capacity")
+        .agg(
+            *named(
+                n_tokens="sum(n_tokens)",
+                held="sort_array(collect_list(struct(position, doc_id, piece)))",
+            )
+        )
+        .withColumns(
+            exprs(
+                doc_ids="held.doc_id",
+                positions="held.position",
+                input_ids=f"flatten(held.piece) || {padding}",
+            )
+        )
+        .drop("held")
+    )
+
+
+def _copies(pieces: DataFrame) -> DataFrame:
+    """The ``digest`` of the text that is each ``copy`` among the rows of one id and size."""
+    texts = pieces.where("start = 0").select("doc_id", "size", "digest", "count")
+    counted = running_totals(texts, ["doc_id", "size"], ["digest"], ["count"])
+    return spelled_out(counted, "count", "copy").selectExpr(
+        "doc_id", "size", "digest", "running_count - count + copy AS copy"
+    )
+
+
 def sequence_summary(placed: DataFrame) -> DataFrame:
     """Per permitted length in use: its sequences, their tokens and their share of padding."""
     sequences = placed.groupBy("sequence_id", "capacity").agg(F.sum("n_tokens").alias("filled"))

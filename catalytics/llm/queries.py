@@ -39,6 +39,15 @@ def training_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack_documents(docs, tokenizer.length(), costs)
 
 
+def training_sequences(
+    docs: DataFrame, placed: DataFrame, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The token ids of the sequences that ``training_packing`` planned for the same documents."""
+    tokenizer = ByteTokenizer.read(vocabulary_path(BYTE_VOCABULARY, tokenizer_dir))
+    longest = max(SEQUENCE_LENGTHS)
+    return packing.fill_sequences(docs, tokenizer.ids(), placed, longest, tokenizer.end_of_text)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 50th embedding, the five others with the highest inner product, in 256ths."""
     vectors = corpus.read_embeddings(spark, data_dir).select(

@@ -79,6 +79,16 @@ class ByteTokenizer:
         ids = self.encoding.encode_to_numpy(text, disallowed_special=())
         return np.append(ids, np.uint32(self.end_of_text))
 
+    def ids(self, text: str | Column = "text") -> Column:
+        """What ``encode`` gives for each text of a column."""
+
+        @F.arrow_udf("array<int>")
+        def encoded(texts: pa.Array) -> pa.Array:
+            arrays = [self.encode(each.as_py()).view(np.int32) for each in texts]
+            return pa.array(arrays, pa.list_(pa.int32()))
+
+        return _evaluated_once(encoded, text)
+
     def length(self, text: str | Column = "text") -> Column:
         """The number of ids that ``encode`` gives for each text of a column."""
 
@@ -86,5 +96,9 @@ class ByteTokenizer:
         def encoded_length(texts: pa.Array) -> pa.Array:
             return pa.array([len(self.encode(each.as_py())) for each in texts], pa.int64())
 
-        # Marked so that Spark evaluates it once, and not again for a filter on its result.
-        return encoded_length.asNondeterministic()(text)
+        return _evaluated_once(encoded_length, text)
+
+
+def _evaluated_once(function, text: str | Column) -> Column:
+    """A call that Spark does not evaluate again for a filter on its result."""
+    return function.asNondeterministic()(text)

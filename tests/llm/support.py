@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -55,6 +57,20 @@ def by_id(result, key="doc_id"):
     return found
 
 
+def assert_filled(sequences, docs, tokenizer, longest):
+    """The sequences hold each piece of each document once, and nothing else but padding."""
+    expected, found = Counter(), Counter()
+    for row in docs:
+        ids = tuple(tokenizer.encode(row["text"]).tolist())
+        expected.update((row["doc_id"], ids[at:][:longest]) for at in range(0, len(ids), longest))
+    for row in sequences:
+        ids, end = row["input_ids"], row["n_tokens"]
+        assert ids[end:] == [tokenizer.end_of_text] * (row["capacity"] - end)
+        pieces = (tuple(ids[start:stop]) for start, stop in pairwise([*row["positions"], end]))
+        found.update(zip(row["doc_ids"], pieces))
+    assert found == expected
+
+
 def runs_python(result):
     plan = result._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|Arrow", plan))

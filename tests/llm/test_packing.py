@@ -7,9 +7,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from catalytics.llm.corpus import word_count
-from catalytics.llm.packing import attention_costs, best_fit, pack_documents, sequence_summary
+from catalytics.llm.packing import (
+    attention_costs,
+    best_fit,
+    fill_sequences,
+    pack_documents,
+    sequence_summary,
+)
 from catalytics.llm.queries import SEQUENCE_LENGTHS, packed_sequences
-from tests.llm.support import ODD_DOCS, documents, words
+from tests.llm.support import ODD_DOCS, assert_filled, doc, documents, words
 from tests.support import rows_of
 
 
@@ -56,6 +62,20 @@ def test_pieces_of_rows_that_share_an_id_can_be_told_apart(spark):
     assert len({(row.doc_id, row.size, row.copy, row.start) for row in placed}) == len(placed)
 
 
+def test_filled_sequences_hold_every_piece_at_its_place(spark, tokenizer, as_on_a_cluster):
+    # Different texts of one id and size, and a row that makes up most of the corpus.
+    rows = [*ODD_DOCS, *[doc(None, "a cat"), doc(None, "a dog")] * 3, *[doc(13, "again")] * 5000]
+    docs = documents(spark, rows)
+    placed = pack_documents(docs, tokenizer.length(), attention_costs([16, 100, 256]), 500)
+    filled = fill_sequences(docs, tokenizer.ids(), placed, 256, tokenizer.end_of_text).collect()
+    assert_filled(filled, rows, tokenizer, 256)
+    assert {
+        (row.sequence_id, row.capacity, position, doc_id)
+        for row in filled
+        for position, doc_id in zip(row.positions, row.doc_ids)
+    } == {(row.sequence_id, row.capacity, row.position, row.doc_id) for row in placed.collect()}
+
+
 def test_the_cheapest_length_per_token_is_opened():
     assert best_fit([5, 5, 5], {8: 8, 16: 17}) == ([0, 0, 0], [0, 5, 10], [16])
     assert best_fit([5, 5, 5], {8: 8, 16: 30}) == ([0, 1, 2], [0, 0, 0], [8, 8, 8])
