@@ -6,6 +6,8 @@ Each stage takes all that its predecessor kept, and its result is written as Par
 so a lost executor costs part of one stage. All but the last return the columns of ``documents``,
 and any further columns with them. They leave out rows without a ``doc_id`` and take rows that share
 one as one document. No rows in give no rows out.
+
+The last stage says where each token goes. The command line also writes the tokens themselves.
 """
 
 import argparse
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from catalytics.llm.corpus import read_documents
 from catalytics.llm.frames import releasing_shuffles, session_folder
 from catalytics.llm.quality import drop_low_quality
-from catalytics.llm.queries import training_mix, training_packing
+from catalytics.llm.queries import training_mix, training_packing, training_sequences
 from catalytics.llm.simhash import drop_near_duplicates
 from catalytics.llm.suffix_dedup import remove_repeats
 from catalytics.session import build_session
@@ -73,6 +75,14 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     return docs
 
 
+def write_sequences(spark: SparkSession, sf_dir: str, folder: str) -> str:
+    """Finish the run in ``folder``, fill its sequences with token ids, and return their path."""
+    placed = run(spark, sf_dir, folder)
+    mixed = spark.read.parquet(_finished(spark, files.join(folder, "mix_sources")))
+    target = files.join(folder, "sequences")
+    return _finished(spark, target) or _written(training_sequences(mixed, placed), target)
+
+
 def _measured_again(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -96,4 +106,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output_dir", help="where each stage's result is kept")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    print(write_sequences(build_session(), arguments.data_dir, arguments.output_dir))
