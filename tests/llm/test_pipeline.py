@@ -11,7 +11,7 @@ from catalytics.llm import queries
 from catalytics.llm.__main__ import main
 from catalytics.llm.corpus import FIELDS
 from tests.llm import brute_force
-from tests.llm.support import ODD_DOCS, documents, words
+from tests.llm.support import ODD_DOCS, assert_filled, documents, words
 from tests.support import arrow_table, rows_of
 
 
@@ -68,6 +68,18 @@ def test_the_mix_is_half_as_large_again_and_all_of_it_is_packed(results, tokeniz
     assert set(tokens.values()) == {0}
 
 
+def test_the_sequences_hold_the_mix_and_are_written_once(spark, sample, folder, results, tokenizer):
+    path = corpus_pipeline.write_sequences(spark, sample, str(folder))
+    longest = max(queries.SEQUENCE_LENGTHS)
+    assert_filled(pq.read_table(path).to_pylist(), results[3], tokenizer, longest)
+    assert corpus_pipeline.write_sequences(spark, sample, str(folder)) == path
+
+
+def test_no_documents_fill_no_sequences(spark):
+    docs = documents(spark, [])
+    assert queries.training_sequences(docs, queries.training_packing(docs)).collect() == []
+
+
 def test_a_stopped_run_goes_on_with_its_unfinished_stage(spark, sample, folder, results):
     (folder / "best_fit_packing" / "attempt-0" / "_SUCCESS").unlink()
     again = corpus_pipeline.run(spark, sample, str(folder))
