@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 # The pattern by which the published byte-level vocabularies cut a text into pre-tokens. White space
 # is cut after 65,536 characters, as a run of a million would overflow the matcher's stack.
+# The alternatives without a look-ahead are one group, which the matcher tries in a single step.
 BYTE_LEVEL_SPLIT = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
+    r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s{1,65536}(?!\S)|\s+"""
 )
 
 # No log-probability of a piece is this low; a model with such scores holds merge ranks instead.
