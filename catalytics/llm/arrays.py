@@ -35,16 +35,25 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches that are sorted by an integer key, so that no key is split between two."""
-    waiting = []
+    waiting, waiting_key = [], None
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         last_group = np.searchsorted(keys, keys[-1])
         if last_group:
-            yield pa.Table.from_batches([*waiting, batch[:last_group]])
-            waiting = []
+            waiting.append(batch[:last_group])
+        if waiting and keys[-1] != waiting_key:
+            yield _drained(waiting)
         waiting.append(batch[last_group:])
+        waiting_key = keys[-1]
     if waiting:
-        yield pa.Table.from_batches(waiting)
+        yield _drained(waiting)
+
+
+def _drained(batches: list[pa.RecordBatch]) -> pa.Table:
+    """Move batches into a table, so that they are freed as soon as its reader lets go of it."""
+    table = pa.Table.from_batches(batches)
+    batches.clear()
+    return table
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -265,12 +265,15 @@ def _sort_range(
     settings: SuffixSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in whole_groups(batches, "bucket"):
+        rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
         yield from _sort_bucket(settings, rows)
 
 
 def _sort_bucket(settings: SuffixSettings, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The spans that repeat within a bucket, and the windows that other buckets must see too."""
-    rows = rows.sort_by([("doc_id", "ascending"), ("place", "ascending")])
+    """The spans that repeat within a bucket, and the windows that other buckets must see too.
+
+    The rows come in the order of the corpus, so of equal windows the first is the one that stays.
+    """
     length, reach = settings.min_bytes, settings.reach
     doc_ids, place = rows["doc_id"].to_numpy(), rows["place"].to_numpy().view(_PLACE)
     anchor, straddles = place["anchor"].astype(np.int64), rows["part"].to_numpy() > 0
