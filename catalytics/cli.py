@@ -207,7 +207,7 @@ def _parser() -> argparse.ArgumentParser:
             "--max-training-rows",
             type=int,
             default=ForestSettings.max_training_rows,
-            help="the most labelled tracks that the forest learns from",
+            help="the most labelled tracks that the forest learns from; by default all",
         )
     command("score", _score, "export", "store")
     stream = command("stream", _stream, "folder", "store")

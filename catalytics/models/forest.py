@@ -1,54 +1,56 @@
-"""The main model: a random forest, grown by MLlib on a bounded number of training rows.
+"""The main model: a random forest of Gini trees, whose leaves vote with their share of hits.
 
-It consists of regression trees on the 0/1 label. The variance of such a label is half its Gini
-impurity, so they split exactly as classification trees do, and a leaf's mean is its share of hits.
-MLlib's classifier would merge sibling leaves that both favour "no hit", which for so rare a class
-discards most of what ranks the tracks.
+The trees are independent, so they are grown as several groves at once. While the splits of one
+grove are chosen, the executors count for the others.
 
-The trees are independent, so they are grown as several groves at once. While MLlib chooses the
-splits of one grove on a single machine, the executors count for the others.
+MLlib's forest keeps a draw and a node id per row and tree, and several objects per node. With deep
+trees on millions of rows it is too slow to fit, save and apply, so these trees are flat arrays.
 """
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs
 from catalytics.models.evaluation import with_prediction
 from catalytics.models.features import HAS_FEATURES, SEED
+from catalytics.models.groves import GroveEstimator, bin_edges, binned_blocks
+from catalytics.models.trees import (
+    NODE,
+    cut_back,
+    descend,
+    impurity_shares,
+    level_ends,
+    signposts,
+    to_cells,
+)
 from catalytics.operators.grids import literal_rows
 from catalytics.operators.ranking import top
 from catalytics.operators.sampling import stratified_part
-from catalytics.schema import MODEL_FEATURES, UNIT_FEATURES
-from catalytics.session import shuffle_partitions, side_by_side
-from catalytics.sources import files
-from catalytics.sources.scratch import materialise
-from catalytics.sources.versions import VersionedFolder
+from catalytics.schema import MODEL_FEATURES
+from catalytics.session import side_by_side
+from catalytics.sources.tables import TableSet
 
-# Every task sends a histogram per tree node, however few rows it has, so tasks must not be tiny.
-ROWS_PER_TASK = 125_000
-
-_VECTOR = "_features"
+_VOTE = "_vote"
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The shape of a forest, and the most labelled rows that it learns from.
+    """The shape of a forest.
 
-    MLlib limits leaves and not parents. By default each leaf gets at least half of
-    ``min_split_rows``, so no smaller node is ever split; ``forest_nodes`` has the exact rule.
+    No node with under ``min_split_rows`` draws is split. A child needs ``min_leaf_rows``, by
+    default half as many.
 
-    Beyond ``max_training_rows``, the same random share of each class is drawn by a hash of the id.
-    The default gives every possible leaf of a tree some thirty rows. Splitting, scoring and
-    evaluation always cover every row.
+    A forest learns from all its rows, unless ``max_training_rows`` is set. Beyond that many, the
+    same random share of each class is then drawn by a hash of the id.
     """
 
     trees: int = 200
@@ -56,21 +58,20 @@ class ForestSettings:
     min_split_rows: int = 10
     seed: int = SEED
     groves: int = 8
-    max_training_rows: int = 1_000_000
+    max_training_rows: int | None = None
+    min_leaf_rows: int | None = None
 
-    def estimators(self) -> list[RandomForestRegressor]:
+    def estimators(self) -> list[GroveEstimator]:
         """One estimator per grove, each with its share of the trees and an unrelated seed."""
         seeds = random.Random(self.seed)
         return [
-            RandomForestRegressor(
-                featuresCol=_VECTOR,
-                labelCol="is_hit",
-                predictionCol=f"_vote_{grove}",
+            GroveEstimator(
                 numTrees=len(range(grove, self.trees, self.groves)),
                 maxDepth=self.max_depth,
-                minInstancesPerNode=math.ceil(self.min_split_rows / 2),
+                minInstancesToSplit=self.min_split_rows,
+                minInstancesPerNode=self.min_leaf_rows or math.ceil(self.min_split_rows / 2),
                 featureSubsetStrategy=str(math.isqrt(len(MODEL_FEATURES))),
-                cacheNodeIds=True,
+                bootstrap=True,
                 seed=seeds.getrandbits(62),
             )
             for grove in range(min(self.groves, self.trees))
@@ -80,8 +81,8 @@ class ForestSettings:
 class Forest:
     """A fitted forest. Its size is bounded by its settings, whatever it was trained on."""
 
-    def __init__(self, groves: Sequence[RandomForestRegressionModel]):
-        self.groves = list(groves)
+    def __init__(self, trees: Sequence[np.ndarray], edges: Sequence[np.ndarray]):
+        self.trees, self.edges = list(trees), list(edges)
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = ForestSettings()) -> "Forest":
@@ -91,34 +92,49 @@ class Forest:
     @classmethod
     def grow(cls, examples: DataFrame, settings: ForestSettings) -> "Forest":
         """Fit to ``training_examples``, which several forests can share."""
-        if examples.isEmpty():
-            return cls([])
-        fits = (partial(estimator.fit, examples) for estimator in settings.estimators())
-        return cls(side_by_side(examples.sparkSession, fits))
+        spark, rows = examples.sparkSession, examples.count()
+        edges, estimators = bin_edges(examples, settings.seed), settings.estimators()
+        if not (rows and estimators):
+            return cls([], edges)
+        tasks = math.ceil(2 * spark.sparkContext.defaultParallelism / len(estimators))
+        blocks = binned_blocks(examples, rows, edges, tasks)
+        groves = side_by_side(spark, (partial(estimator.fit, blocks) for estimator in estimators))
+        return cls([tree for grove in groves for tree in grove], edges)
+
+    def cut_back(self, depth: int) -> "Forest":
+        """The forest that a lower ``max_depth`` gives, as no split depends on those below it."""
+        return Forest([cut_back(tree, depth) for tree in self.trees], self.edges)
 
     def score(self, tracks: DataFrame) -> DataFrame:
         """Add ``probability`` and ``predicted`` to each row; null without all features."""
-        if not self.groves:
+        # Of very few rows, a bootstrap sample may hold none.
+        voters = [
+            (signposts(tree), len(level_ends(tree)) - 1, tree["hits"] / tree["draws"])
+            for tree in self.trees
+            if tree["draws"][0]
+        ]
+        if not voters:
             return with_prediction(tracks, f"if({HAS_FEATURES}, 0D, NULL)")
-        spark = tracks.sparkSession
-        # A row takes so long that even a small input deserves every core.
-        tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        voted = _arranged(tracks, tasks)
-        for grove in self.groves:
-            voted = grove.transform(voted)
-        trees = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        total = " + ".join(f"{count} * {vote}" for vote, count in trees.items())
-        mean_vote = f"if({HAS_FEATURES}, ({total}) / {sum(trees.values())}, NULL)"
-        return with_prediction(voted, mean_vote).drop(_VECTOR, *trees)
+        shared, edges = tracks.sparkSession.sparkContext.broadcast(voters), self.edges
+
+        @F.arrow_udf("double")
+        def mean_vote(*features: pa.Array) -> pa.Array:
+            cells = to_cells(features, edges).ravel()
+            starts = np.arange(0, len(cells), len(features))
+            votes = (
+                shares.take(descend(posts, cells, starts, depth))
+                for posts, depth, shares in shared.value
+            )
+            return pa.array(sum(votes) / len(shared.value))
+
+        voted = tracks.withColumn(_VOTE, mean_vote(*MODEL_FEATURES))
+        return with_prediction(voted, f"if({HAS_FEATURES}, {_VOTE}, NULL)").drop(_VOTE)
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The features ranked by their share of the impurity decrease, the top five marked."""
-        weighted = [grove.featureImportances.toArray() * grove.getNumTrees for grove in self.groves]
-        total = sum(weights.sum() for weights in weighted) or 1
-        shares = [
-            (name, float(sum(weights[place] for weights in weighted) / total))
-            for place, name in enumerate(MODEL_FEATURES)
-        ]
+        count = len(MODEL_FEATURES)
+        weights = sum((impurity_shares(tree, count) for tree in self.trees), np.zeros(count))
+        shares = list(zip(MODEL_FEATURES, (weights / (weights.sum() or 1)).tolist()))
         features = literal_rows(spark, shares, {"feature": "string", "importance": "double"})
         return (
             top(features, [F.desc("importance"), "feature"], len(shares))
@@ -126,49 +142,41 @@ class Forest:
             .withColumns(exprs(in_top_5="position <= 5"))
         )
 
-    def save(self, spark: SparkSession, path: str) -> list[str]:
-        """Replace the forest that is stored at a path, and return where each grove lies."""
+    def packed(self, spark: SparkSession) -> DataFrame:
+        """One row per ``tree``, from 1, with the bytes of its array of ``nodes``."""
+        shared = spark.sparkContext.broadcast(self.trees)
 
-        def places(folder: str) -> list[str]:
-            return [files.join(folder, f"grove-{place:03d}") for place in range(len(self.groves))]
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for place in batch["id"].to_pylist():
+                    nodes = shared.value[place].tobytes()
+                    yield pa.record_batch({"tree": [place + 1], "nodes": [nodes]})
 
-        def write(folder: str) -> None:
-            saves = (partial(grove.save, to) for grove, to in zip(self.groves, places(folder)))
-            side_by_side(spark, saves)
+        return spark.range(len(self.trees)).mapInArrow(look_up, "tree long, nodes binary")
 
-        return places(VersionedFolder(spark, path).commit(write).folder)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Replace the forest that is stored at a path."""
+        edges = pa.array([own.tolist() for own in self.edges], pa.list_(pa.float64()))
+        bins = spark.createDataFrame(pa.table({"feature": MODEL_FEATURES, "edges": edges}))
+        TableSet(spark, path).replace({"trees": self.packed(spark), "bins": bins})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """The forest that was last saved at a path."""
-        folder = VersionedFolder(spark, path).current()[-1].folder
-        paths = (files.join(folder, name) for name in files.children(spark, folder, "grove-*"))
-        loads = (partial(RandomForestRegressionModel.load, path) for path in paths)
-        groves = enumerate(side_by_side(spark, loads))
-        return cls([grove.setPredictionCol(f"_vote_{place}") for place, grove in groves])
+        stored = TableSet(spark, path).read(["trees", "bins"])
+        edges = dict(stored["bins"].collect())
+        return cls(
+            [np.frombuffer(nodes, NODE) for _, nodes in sorted(stored["trees"].toLocalIterator())],
+            [np.array(edges[name], float) for name in MODEL_FEATURES],
+        )
 
 
 def training_examples(train: DataFrame, settings: ForestSettings) -> DataFrame:
-    """At most ``max_training_rows`` vectors and labels, stored in an order that the rows decide.
-
-    Bootstrap draws follow that order, so the same rows give the same forest on any cluster.
-    """
-    rows = train.count()
-    if rows > settings.max_training_rows:
-        share, rows = Fraction(settings.max_training_rows, rows), settings.max_training_rows
+    """Ids, features and labels of all rows, or of ``max_training_rows`` if that is set."""
+    limit = settings.max_training_rows
+    if limit is not None and (rows := train.count()) > limit:
         # Another seed than the split's, whose draws for the training rows are not evenly spread.
+        share = Fraction(limit, rows)
         part = stratified_part(train, "track_id", "is_hit", [share], settings.seed + 1)
         train = train.where(f"{part} = 0")
-    tasks = max(math.ceil(rows / ROWS_PER_TASK), 1)
-    return materialise(_arranged(train, tasks).select(_VECTOR, "is_hit"))
-
-
-def _arranged(rows: DataFrame, tasks: int) -> DataFrame:
-    """Add the feature vector, with tracks that sound alike together: they take the same paths."""
-    sound = [F.expr(f"int({name} * 2.5)") for name in UNIT_FEATURES]
-    values = ", ".join(f"coalesce({name}, 0D)" for name in MODEL_FEATURES)
-    return (
-        rows.repartition(tasks, "track_id")
-        .sortWithinPartitions(*sound, "track_id")
-        .withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
-    )
+    return train.select("track_id", *MODEL_FEATURES, "is_hit").fillna(0, list(MODEL_FEATURES))

@@ -1,21 +1,19 @@
 """The forest under its exact split rule, as a table of nodes that anything can audit or apply.
 
-A node with too few draws is never split, but a child needs only one. MLlib can limit only the
-children, so the trees are grown without a limit and cut back at the nodes that are too small. A
-split never depends on what happens below it, so this gives the trees that the rule itself would.
+A node with too few draws is never split, but a child needs only one. Each task unpacks its own
+trees into rows, so the nodes are written without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
-from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from catalytics.functions.sql import literal, named
 from catalytics.models.forest import Forest, ForestSettings
-from catalytics.operators.grids import literal_rows, stacked
-from catalytics.schema import MODEL_FEATURES
-from catalytics.sources import files
-from catalytics.sources.scratch import scratch_folder
+from catalytics.models.trees import BINS, NODE
+from catalytics.schema import MODEL_FEATURES, ddl
 from catalytics.sources.tables import Table
 
 NODE_FIELDS = {
@@ -39,47 +37,35 @@ def publish_nodes(
     rows of the tree's bootstrap sample that reach a node, and ``hits`` the hits among them.
     """
     spark = train.sparkSession
-    forest = Forest.fit(train, replace(settings, min_split_rows=2))
-    if not forest.groves:
-        return Table(spark, path).replace(literal_rows(spark, [], NODE_FIELDS))
-    with scratch_folder(spark, "forest") as scratch:
-        return Table(spark, path).replace(_walked(_saved_nodes(spark, forest, scratch), settings))
+    forest = Forest.fit(train, replace(settings, min_leaf_rows=1))
+    return Table(spark, path).replace(node_rows(spark, forest))
 
 
-def _saved_nodes(spark: SparkSession, forest: Forest, folder: str) -> DataFrame:
-    """The nodes as MLlib saves them: numbered depth first, each with the ids of its children."""
-    first_trees = accumulate((grove.getNumTrees for grove in forest.groves), initial=1)
-    return stacked(
-        spark.read.parquet(files.join(path, "data")).selectExpr(
-            f"treeID + {first} AS tree", "nodeData.*"
+def node_rows(spark: SparkSession, forest: Forest) -> DataFrame:
+    """The rows that ``publish_nodes`` stores, for any fitted forest."""
+    thresholds = np.array([np.pad(edges, (0, BINS - len(edges))) for edges in forest.edges])
+
+    def unpack(number: int, tree: np.ndarray) -> pa.RecordBatch:
+        is_leaf, levels, done = tree["left"] == 0, [np.ones(1, np.int32)], 0
+        while size := len(levels[-1]):
+            parents = levels[-1][~is_leaf[done : done + size]]
+            levels.append(np.c_[2 * parents, 2 * parents + 1].ravel())
+            done += size
+        return pa.record_batch(
+            {
+                "tree": np.full(len(tree), number, np.int32),
+                "node": np.concatenate(levels),
+                "depth": np.arange(len(levels), dtype=np.int32).repeat(list(map(len, levels))),
+                "feature": pa.array(MODEL_FEATURES).take(pa.array(tree["feature"], mask=is_leaf)),
+                "threshold": pa.array(thresholds[tree["feature"], tree["bin"]], mask=is_leaf),
+                "draws": tree["draws"].copy(),
+                "hits": tree["hits"].copy(),
+            }
         )
-        for path, first in zip(forest.save(spark, folder), first_trees)
-    )
 
+    def unpack_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, nodes in zip(*batch.columns):
+                yield unpack(number.as_py(), np.frombuffer(nodes.as_buffer(), NODE))
 
-def _walked(saved: DataFrame, settings: ForestSettings) -> DataFrame:
-    """Walk down each tree level by level. Its depth bounds the nodes that one row then holds."""
-    splits = f"leftChild >= 0 AND impurityStats[0] >= {settings.min_split_rows}"
-    node = f"""struct(
-        id,
-        if({splits}, array(leftChild, rightChild), array()) AS children,
-        if({splits}, {literal(MODEL_FEATURES)}[split.featureIndex], NULL) AS feature,
-        if({splits}, split.leftCategoriesOrThreshold[0], NULL) AS threshold,
-        bigint(impurityStats[0]) AS draws,
-        bigint(impurityStats[1]) AS hits)"""
-    reached = f"""flatten(aggregate(
-        sequence(1, {settings.max_depth}),
-        array(array(struct(1 AS node, 0 AS depth, nodes[0] AS facts))),
-        (levels, depth) -> array_append(levels, flatten(transform(
-            levels[depth - 1],
-            parent -> transform(
-                parent.facts.children,
-                (id, side) -> struct(2 * parent.node + side AS node, depth, nodes[id] AS facts)
-            ))))))"""
-    return (
-        saved.groupBy("tree")
-        .agg(*named(nodes=f"sort_array(collect_list({node}))"))
-        .selectExpr("tree", f"inline({reached})")
-        .select("tree", "node", "depth", "facts.*")
-        .select(*NODE_FIELDS)
-    )
+    return forest.packed(spark).mapInArrow(unpack_all, ddl(NODE_FIELDS))
