@@ -5,7 +5,7 @@ import pytest
 
 from catalytics.models import groves
 from catalytics.models.forest import Forest, ForestSettings
-from catalytics.models.forest_nodes import node_rows
+from catalytics.models.forest_nodes import node_rows, publish_nodes
 from catalytics.schema import MODEL_FEATURES
 from catalytics.sources import files
 from catalytics.sources.scratch import shared_folder
@@ -72,3 +72,10 @@ def test_fitting_stores_about_a_byte_per_value(spark):
     before = files.count_bytes(spark, shared_folder(spark))
     Forest.fit(made_up_rows(spark, 30_000), FEW_TREES)
     assert files.count_bytes(spark, shared_folder(spark)) - before < 30_000 * 16
+
+
+def test_the_roots_draw_from_all_of_over_a_million_rows(spark, tmp_path):
+    count = 1_050_000
+    nodes = publish_nodes(made_up_rows(spark, count), str(tmp_path), ForestSettings(2, 1, groves=1))
+    roots = [root.draws for root in nodes.where("node = 1").collect()]
+    assert roots == pytest.approx([count, count], abs=6 * np.sqrt(count))
