@@ -1,22 +1,26 @@
-"""Stateful steps that answer each batch with what it changes, at the cost of that batch alone.
+"""Stateful steps that answer each batch with what it changes, without reading earlier batches.
 
-They keep what they need in Spark's state store, which is read only under the keys that arrive. Each
-task first thins out its own rows, so that a track with very many of them does not flood its key.
-Both yield rows with ``sign`` 1 for what now holds, and -1 for what no longer does.
+They keep what they need in Spark's state store, which is read only under the keys that arrive. A
+call to Python per key costs far more than the work on a track, so tracks are hashed into shards,
+and a shard is one key. Each task first thins out its own rows, so that a track with very many of
+them does not flood its shard. The number of shards must not change once a stream has state.
+
+Both steps yield rows with ``sign`` 1 for what now holds, and -1 for what no longer does.
 """
 
+import json
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from catalytics.functions.sql import named
+from catalytics.functions.sql import exprs, named
 from catalytics.schema import HIT_POPULARITY
 
 # Task code travels with each job, so executors need pandas and Arrow but not this package.
@@ -24,6 +28,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Frames = Iterator[pd.DataFrame]
 
+SHARDS = 4096
+
+# A bucket of time holds only a small part of all readings, so it has fewer shards.
+BUCKET_SHARDS = 16
+
+_STATE = "entries string"
 _READING = ["micros", "feed_id", "popularity"]
 _CROSSING = {
     "track_id": "string",
@@ -78,11 +88,16 @@ def changes_of_first(
     )
 
 
-def changes_of_crossings(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def changes_of_crossings(
+    readings: DataFrame,
+    bucket_seconds: int = 3600,
+    shards: int = SHARDS,
+    bucket_shards: int = BUCKET_SHARDS,
+) -> DataFrame:
     """The readings that come to differ from the one before in being a hit, or cease to.
 
-    A track's history is cut into buckets of time. Each bucket is a key of its own, which holds its
-    readings and judges all but its first. One more key per track holds only the first and last
+    A track's history is cut into buckets of time. A shard of each bucket holds the track's readings
+    in it and judges all but the first. One more shard holds only the track's first and last
     reading of every bucket, and judges the steps from bucket to bucket. Resent copies count once.
     """
 
@@ -110,25 +125,30 @@ def changes_of_crossings(readings: DataFrame, bucket_seconds: int = 3600) -> Dat
         }
 
     def update(key: tuple, frames: Frames, state: GroupState) -> Frames:
-        track_id, _, between = key
-        held = np.frombuffer(state.get[0] if state.exists else b"", np.int64)
-        before = list(map(tuple, held.reshape(-1, len(_READING)).tolist()))
-        after = sorted({*before, *_tuples(frames, _READING)})
-        if between:
-            after = ends_of_buckets(after)
-        state.update((np.array(after, np.int64).tobytes(),))
-        old, new = crossings(before, between), crossings(after, between)
-        if changes := [(track_id, 1 if each in new else -1, *each) for each in old ^ new]:
+        *_, between = key
+        histories, arrived, changes = _entries(state), defaultdict(set), []
+        for row in _tuples(frames, ["track_id", *_READING]):
+            arrived[row[0]].add(row[1:])
+        for track_id, fresh in arrived.items():
+            before = list(map(tuple, histories.get(track_id, ())))
+            after = sorted(fresh.union(before))
+            if between:
+                after = ends_of_buckets(after)
+            histories[track_id] = after
+            old, new = crossings(before, between), crossings(after, between)
+            changes += [(track_id, 1 if each in new else -1, *each) for each in old ^ new]
+        _keep(state, histories)
+        if changes:
             yield pd.DataFrame(changes, columns=list(_CROSSING))
 
     plain = readings.selectExpr("track_id", "unix_micros(observed_at) AS micros", *_READING[1:])
     changed = ", ".join(f"{name} {kind}" for name, kind in _CROSSING.items())
+    shard = f"pmod(xxhash64(track_id), if(`between`, {shards}, {bucket_shards}))"
     return (
         plain.mapInPandas(deal, f"{plain.schema.toDDL()}, bucket bigint, between boolean")
-        .groupBy("track_id", "bucket", "between")
-        .applyInPandasWithState(
-            update, changed, "history binary", "update", GroupStateTimeout.NoTimeout
-        )
+        .withColumns(exprs(shard=shard))
+        .groupBy("shard", "bucket", "between")
+        .applyInPandasWithState(update, changed, _STATE, "update", GroupStateTimeout.NoTimeout)
         .select(
             "*",
             *named(
@@ -139,6 +159,15 @@ def changes_of_crossings(readings: DataFrame, bucket_seconds: int = 3600) -> Dat
     )
 
 
+def _entries(state: GroupState) -> dict[str, list]:
+    """What a shard holds for each of its tracks."""
+    return json.loads(state.get[0]) if state.exists else {}
+
+
+def _keep(state: GroupState, entries: dict[str, list]) -> None:
+    state.update((json.dumps(entries, separators=(",", ":")),))
+
+
 def _tuples(frames: Frames, columns: Sequence[str]) -> Iterator[tuple]:
     for rows in frames:
         yield from zip(*(rows[name].tolist() for name in columns))

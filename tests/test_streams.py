@@ -232,3 +232,16 @@ def test_a_batch_costs_what_it_brings_however_long_the_history(spark, inbox, kin
     query.awaitTermination()
     work = [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
     assert (work[1:], changes[1:]) == ([(1, keys)] * 49, [2] * 49)
+
+
+def test_many_tracks_share_state_keys_but_not_their_crossings(spark, inbox):
+    tracks = range(6000)
+    for hour in (0, 2, 1):
+        hits = [80 if n >> hour & 1 else 20 for n in tracks]
+        deliver(inbox, [message(3 * n + hour, str(n), hour, popularity=hits[n]) for n in tracks])
+    job = HitCrossings(spark, str(inbox.parent / "job"))
+    (query,) = job.start(watch_feed(spark, str(inbox), files_per_batch=2))
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) < len(tracks)
+    whole = data_folder(inbox.parent / "whole", track_feed=pq.read_table(inbox).to_pylist())
+    assert_same(job.result(), run_sql(spec_sql(queries.stream_hit_crossings), whole))
