@@ -54,14 +54,15 @@ def search_forest_depth(
 ) -> DataFrame:
     """The AUC of forests of several depths on the same split; the best on the test rows is marked.
 
-    Of equally good forests the shallowest wins.
+    Of equally good forests the shallowest wins. The forests have their upper levels in common, so
+    each level is grown only once.
     """
     spark, rows = rows.sparkSession, with_split(rows)
     examples = training_examples(rows.where(IS_TRAIN), settings)
+    deepest = Forest.grow(examples, replace(settings, max_depth=max(depths)))
 
     def scores_at(depth: int) -> DataFrame:
-        forest = Forest.grow(examples, replace(settings, max_depth=depth))
-        scored = forest.score(rows).withColumns(exprs(max_depth=str(depth)))
+        scored = deepest.cut_back(depth).score(rows).withColumns(exprs(max_depth=str(depth)))
         return materialise(scored.select("max_depth", "split", "is_hit", "probability"))
 
     measured = quality(stacked(map(scores_at, depths)), ["max_depth", "split"])

@@ -1,9 +1,12 @@
 """The forest's splits against an exhaustive search, and what it costs to fit, keep and apply."""
 
+from dataclasses import replace
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
-from catalytics.models import groves
+from catalytics.models import experiments, groves
 from catalytics.models.forest import Forest, ForestSettings
 from catalytics.models.forest_nodes import node_rows, publish_nodes
 from catalytics.schema import MODEL_FEATURES
@@ -79,3 +82,18 @@ def test_the_roots_draw_from_all_of_over_a_million_rows(spark, tmp_path):
     nodes = publish_nodes(made_up_rows(spark, count), str(tmp_path), ForestSettings(2, 1, groves=1))
     roots = [root.draws for root in nodes.where("node = 1").collect()]
     assert roots == pytest.approx([count, count], abs=6 * np.sqrt(count))
+
+
+@pytest.mark.parametrize("depth", [0, 2])
+def test_a_forest_that_is_cut_back_is_the_one_grown_to_that_depth(spark, depth):
+    rows = made_up_rows(spark, 2000)
+    cut = Forest.fit(rows, FEW_TREES).cut_back(depth)
+    grown = Forest.fit(rows, replace(FEW_TREES, max_depth=depth))
+    assert [tree.tobytes() for tree in cut.trees] == [tree.tobytes() for tree in grown.trees]
+
+
+def test_the_depth_search_grows_each_level_once(spark):
+    with patch.object(Forest, "grow", wraps=Forest.grow) as grow:
+        search = experiments.search_forest_depth(made_up_rows(spark, 500), (3, 1), FEW_TREES)
+    assert [call.args[1].max_depth for call in grow.call_args_list] == [3]
+    assert sorted(row[:3] for row in search.collect()) == [(1, 500, 100), (3, 500, 100)]
