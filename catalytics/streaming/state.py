@@ -46,7 +46,7 @@ _CROSSING = {
 
 
 def changes_of_first(
-    stream: DataFrame, key: str, order: Sequence[str], recall: Iterable[str]
+    stream: DataFrame, key: str, order: Sequence[str], recall: Iterable[str], shards: int = SHARDS
 ) -> DataFrame:
     """Each row that becomes the first of its key, and the row that it displaces.
 
@@ -55,7 +55,7 @@ def changes_of_first(
     """
     ranks = {f"rank_{place}": expression for place, expression in enumerate(order)}
     packed = stream.select(
-        key,
+        F.to_json(F.array(key)).alias("key"),
         *named(**ranks),
         F.to_json(F.struct(*recall)).alias("recalled"),
         F.to_json(F.struct("*")).alias("row"),
@@ -63,25 +63,30 @@ def changes_of_first(
 
     def thin_out(frames: Frames) -> Frames:
         for rows in frames:
-            yield rows.sort_values(list(ranks)).drop_duplicates(key)
+            yield rows.sort_values(list(ranks)).drop_duplicates("key")
 
     def update(_: tuple, frames: Frames, state: GroupState) -> Frames:
-        *rank, recalled, row = min(_tuples(frames, [*ranks, "recalled", "row"]))
-        changes = [(1, row)]
-        if state.exists:
-            *held_rank, held = state.get
-            if held_rank <= rank:
-                return
-            changes.append((-1, held))
-        state.update((*rank, recalled))
-        yield pd.DataFrame(changes, columns=["sign", "row"])
-
-    held = packed.select(*ranks, "recalled").schema
+        firsts, arrived, changes = _entries(state), {}, []
+        for name, *entry in _tuples(frames, ["key", *ranks, "recalled", "row"]):
+            arrived[name] = min(entry, arrived.get(name, entry))
+        for name, (*rank, recalled, row) in arrived.items():
+            if name in firsts:
+                *held_rank, held = firsts[name]
+                if held_rank <= rank:
+                    continue
+                changes.append((-1, held))
+            changes.append((1, row))
+            firsts[name] = [*rank, recalled]
+        if changes:
+            _keep(state, firsts)
+            yield pd.DataFrame(changes, columns=["sign", "row"])
+
     return (
         packed.mapInPandas(thin_out, packed.schema)
-        .groupBy(key)
+        .withColumns(exprs(shard=f"pmod(xxhash64(key), {shards})"))
+        .groupBy("shard")
         .applyInPandasWithState(
-            update, "sign int, row string", held, "update", GroupStateTimeout.NoTimeout
+            update, "sign int, row string", _STATE, "update", GroupStateTimeout.NoTimeout
         )
         .select("sign", F.from_json("row", stream.schema).alias("row"))
         .select("sign", "row.*")

@@ -245,3 +245,18 @@ def test_many_tracks_share_state_keys_but_not_their_crossings(spark, inbox):
     assert max(p.stateOperators[0].numRowsUpdated for p in query.recentProgress) < len(tracks)
     whole = data_folder(inbox.parent / "whole", track_feed=pq.read_table(inbox).to_pylist())
     assert_same(job.result(), run_sql(spec_sql(queries.stream_hit_crossings), whole))
+
+
+def test_many_tracks_share_state_keys_but_not_their_first_listings(spark, inbox):
+    job, ids = FolderLoad(spark, str(inbox.parent / "job"), str(inbox)), [None, *range(1, 6000)]
+    for name, start, own in (("later.csv", 9000, ids), ("earlier.csv", 0, ids[:500])):
+        records = (csv_record(listing(n, track_id)) for n, track_id in enumerate(own, start))
+        (inbox / name).write_text("\n".join([INDEXED_HEADER, *records]), "utf-8")
+        _, ranking = job.start(watch_export(spark, str(inbox)))
+        ranking.awaitTermination()
+        assert ranking.lastProgress.stateOperators[0].numRowsUpdated < len(ids)
+    assert rows_of(job.result()) == [
+        ("earlier.csv", 500, 0, 0, 0, 0, 500),
+        ("later.csv", 6000, 500, 0, 0, 0, 5500),
+    ]
+    assert job.tracks().count() == len(ids)
