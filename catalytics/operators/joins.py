@@ -10,12 +10,32 @@ from catalytics.functions.sql import exprs, named
 # The number of parts into which the rows of one key are split.
 SALTS = 16_384
 
+# The most 64-bit words in a Bloom filter. It has one per four keys, until it is this large.
+FILTER_WORDS = 1 << 20
+
 
 def broadcast_up_to(frame: DataFrame, rows: int, limit: int) -> DataFrame:
     """Mark a frame for broadcasting if its counted rows are within a limit, else for shuffling."""
     return frame.hint("broadcast" if rows <= limit else "merge")
 
 
+def split_by_match(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The semi join and the anti join of wide rows with keys that most of them do not match.
+
+    A broadcast Bloom filter clears nearly all unmatched rows where they lie, and only the others
+    are joined. ``keys`` is read several times.
+    """
+    words = min(keys.count() // 4 + 1, FILTER_WORDS)
+    word = exprs(_word=f"pmod(xxhash64({key}) >> 18, {words})")
+    mask = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {low}) & 63))" for low in (0, 6, 12))
+    bits = keys.withColumns(word).groupBy("_word").agg(*named(_bits=f"bit_or({mask})"))
+    probed = rows.withColumns(word).join(F.broadcast(bits), "_word", "left")
+    may_match = f"(({mask}) & ~coalesce(_bits, 0L)) = 0"
+    doubtful = probed.where(may_match).select(rows.columns)
+    cleared = probed.where(f"NOT ({may_match})").select(rows.columns)
+    return doubtful.join(keys, key, "semi"), cleared.unionByName(doubtful.join(keys, key, "anti"))
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

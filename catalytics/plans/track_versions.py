@@ -1,6 +1,7 @@
 """Every version of every track with the time it was valid, and the catalogue as it once stood.
 
-Only the tracks that the feed mentions are sorted, and one with very many readings by many tasks.
+Only the tracks that the feed mentions are shuffled. Their states are sorted once, by track; a track
+with very many readings is cut into ranges for many tasks instead.
 """
 
 from datetime import datetime
@@ -8,9 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalytics.cleaning.rules import latest_first, valid_readings
+from catalytics.cleaning.rules import valid_readings
 from catalytics.functions.sql import exprs
 from catalytics.operators.grids import stacked
+from catalytics.operators.joins import split_by_match
 from catalytics.operators.ordered import running_totals, with_previous
 from catalytics.operators.ranking import first_per_group
 from catalytics.schema import CATALOGUE_FIELDS, TRACK_FIELDS
@@ -25,6 +27,9 @@ VERSION_FIELDS = CATALOGUE_FIELDS | {
     "is_current": "boolean",
 }
 
+# The most readings of one track that a single task sorts.
+LONG_HISTORY = 50_000
+
 
 def store_versions(tracks: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with the versions that a catalogue and all its feed give.
@@ -35,12 +40,17 @@ def store_versions(tracks: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     before the next. Rows without an id are ignored, and the order of arrival plays no part.
     """
     stored = tracks.where("track_id IS NOT NULL")
-    readings = first_per_group(valid_readings(feed), ["track_id", "observed_at"], latest_first())
-    readings = readings.selectExpr(*CATALOGUE_FIELDS, "feed_id", "observed_at AS valid_from")
-    mentioned = valid_readings(feed).select("track_id").distinct()
-    states = materialise(stacked([stored.join(mentioned, "track_id", "semi"), readings]))
-    unchanged = stored.join(mentioned, "track_id", "anti").withColumns(exprs(version="1L"))
-    versions = stacked([_versions(states), unchanged]).withColumns(
+    readings = valid_readings(feed).selectExpr(
+        *CATALOGUE_FIELDS, "feed_id", "observed_at AS valid_from"
+    )
+    mentioned = materialise(readings.groupBy("track_id").count())
+    touched, untouched = split_by_match(stored, mentioned, "track_id")
+    states, parts = stacked([touched, readings]), [untouched.withColumns(exprs(version="1L"))]
+    busy = F.broadcast(mentioned.where(f"count > {LONG_HISTORY}"))
+    if not busy.isEmpty():
+        parts.append(_versions_by_range(stacked([stored, readings]).join(busy, "track_id", "semi")))
+        states = states.join(busy, "track_id", "anti")
+    versions = stacked([_versions_by_track(states), *parts]).withColumns(
         exprs(is_current="valid_to IS NULL")
     )
     return Table(tracks.sparkSession, path).replace(versions.select(*VERSION_FIELDS))
@@ -54,8 +64,27 @@ def catalogue_as_of(spark: SparkSession, path: str, moment: datetime) -> DataFra
     return versions.where(begun & not_ended).select(*CATALOGUE_FIELDS)
 
 
-def _versions(states: DataFrame) -> DataFrame:
+def _versions_by_track(states: DataFrame) -> DataFrame:
+    """All windows have the same order, so they share one shuffle and one sort."""
+    in_order = "OVER (PARTITION BY track_id ORDER BY valid_from, feed_id)"
+    fields = f"struct({', '.join(TRACK_FIELDS)})"
+    same_moment = f"lead(struct(valid_from)) {in_order} <=> struct(valid_from)"
+    numbered = exprs(
+        version=f"bigint(row_number() {in_order})", valid_to=f"lead(valid_from) {in_order}"
+    )
+    return (
+        states.withColumns(exprs(overruled=f"feed_id IS NOT NULL AND {same_moment}"))
+        .where("NOT overruled")
+        .withColumns(exprs(repeats=f"lag({fields}) {in_order} <=> {fields}"))
+        .where("NOT repeats")
+        .withColumns(numbered)
+    )
+
+
+def _versions_by_range(states: DataFrame) -> DataFrame:
     by, order = ["track_id"], ["valid_from"]
+    moment = [*by, *order, F.isnull("feed_id")]
+    states = materialise(first_per_group(states, moment, [F.desc("feed_id")]))
     described = states.withColumn("fields", F.struct(*TRACK_FIELDS))
     changes = (
         with_previous(described, by, order, ["fields"])
