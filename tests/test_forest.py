@@ -97,3 +97,10 @@ def test_the_depth_search_grows_each_level_once(spark):
         search = experiments.search_forest_depth(made_up_rows(spark, 500), (3, 1), FEW_TREES)
     assert [call.args[1].max_depth for call in grow.call_args_list] == [3]
     assert sorted(row[:3] for row in search.collect()) == [(1, 500, 100), (3, 500, 100)]
+
+
+def test_rows_are_scored_where_they_lie(spark, capsys):
+    rows = made_up_rows(spark, 500)
+    Forest.fit(rows, FEW_TREES).score(rows).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Sort" not in plan and plan.count("ArrowEvalPython") == 1
