@@ -29,7 +29,9 @@ from catalytics.models.trees import (
     descend,
     impurity_shares,
     level_ends,
+    route_to,
     signposts,
+    split_bits,
     to_cells,
 )
 from catalytics.operators.grids import literal_rows
@@ -109,7 +111,7 @@ class Forest:
         """Add ``probability`` and ``predicted`` to each row; null without all features."""
         # Of very few rows, a bootstrap sample may hold none.
         voters = [
-            (signposts(tree), len(level_ends(tree)) - 1, tree["hits"] / tree["draws"])
+            (route_to(signposts(tree), len(level_ends(tree)) - 1), tree["hits"] / tree["draws"])
             for tree in self.trees
             if tree["draws"][0]
         ]
@@ -119,12 +121,10 @@ class Forest:
 
         @F.arrow_udf("double")
         def mean_vote(*features: pa.Array) -> pa.Array:
-            cells = to_cells(features, edges).ravel()
-            starts = np.arange(0, len(cells), len(features))
-            votes = (
-                shares.take(descend(posts, cells, starts, depth))
-                for posts, depth, shares in shared.value
-            )
+            cells = to_cells(features, edges)
+            rows = np.arange(len(cells))
+            batch = cells.ravel(), split_bits(cells), rows, rows * len(features)
+            votes = (shares.take(descend(route, *batch)) for route, shares in shared.value)
             return pa.array(sum(votes) / len(shared.value))
 
         voted = tracks.withColumn(_VOTE, mean_vote(*MODEL_FEATURES))

@@ -21,7 +21,16 @@ from pyspark.ml.param.shared import HasSeed
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalytics.models.trees import BINS, NODE, descend, signposts, to_cells
+from catalytics.models.trees import (
+    BINS,
+    MIN_BIT_LEVELS,
+    NODE,
+    descend,
+    route_to,
+    signposts,
+    split_bits,
+    to_cells,
+)
 from catalytics.schema import MODEL_FEATURES
 from catalytics.sources.scratch import materialise
 
@@ -31,10 +40,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ROWS_PER_BLOCK = 25_000
 
 # Every task sends a histogram per tree node, however few rows it has, so tasks must not be tiny.
+# While it counts, it holds 70 bytes per row.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 125_000, 4_000_000
 
 NODES_PER_GROUP = 1024
 
+# Choosing splits is far less work than counting, and every task costs a call to Python per level.
+COUNTERS_PER_CHOOSER = 4
+
 # As in MLlib, so many random rows place the edges of the bins. All rows are then counted in them.
 EDGE_ROWS = 10_000
 
@@ -123,13 +136,14 @@ class GroveEstimator(Estimator, HasSeed):
     def _fit(self, dataset: DataFrame) -> list[np.ndarray]:
         trees = [np.zeros(1, NODE) for _ in range(self.getNumTrees())]
         tips = {number: np.zeros(1, int) for number in range(len(trees))}
+        choosers = math.ceil(dataset.rdd.getNumPartitions() / COUNTERS_PER_CHOOSER)
         depth = 0
         while tips:
             level = {
                 number: (signposts(trees[number]), nodes, self._candidates(number, depth, nodes))
                 for number, nodes in tips.items()
             }
-            for number, splits in self._splits(dataset, level, depth).items():
+            for number, splits in self._splits(dataset, level, depth, choosers).items():
                 _, nodes, candidates = level[number]
                 known, deeper = len(trees[number]), depth < self.getMaxDepth()
                 tree = _branched(trees[number], nodes, candidates, splits, deeper)
@@ -149,7 +163,9 @@ class GroveEstimator(Estimator, HasSeed):
         draw = np.random.default_rng([self.getSeed(), 1, tree, depth])
         return draw.permuted(features, axis=1)[:, : int(self.getFeatureSubsetStrategy())]
 
-    def _splits(self, blocks: DataFrame, level: dict, depth: int) -> dict[int, np.ndarray]:
+    def _splits(
+        self, blocks: DataFrame, level: dict, depth: int, choosers: int
+    ) -> dict[int, np.ndarray]:
         """The best split of each open node of each tree, from one pass over the blocks."""
         least = max(self.getMinInstancesPerNode(), 1)
         choices = int(self.getFeatureSubsetStrategy())
@@ -166,6 +182,7 @@ class GroveEstimator(Estimator, HasSeed):
         try:
             found = (
                 blocks.mapInArrow(count, "tree long, first long, kind string, counts binary")
+                .repartition(choosers, "tree", "first")
                 .groupBy("tree", "first")
                 .applyInArrow(choose, "tree long, first long, splits binary")
                 .collect()
@@ -194,6 +211,8 @@ def _histograms(
         for batch in batches
         for block, cells in zip(*batch.columns)
     ]
+    by_bits = depth >= MIN_BIT_LEVELS
+    bits = {block: split_bits(cells.reshape(-1, width)) for block, cells in blocks if by_bits}
     draws_of = _poisson_draws() if bootstrap else np.ones(1 << 16, np.uint8)
     blanks = int(np.count_nonzero(draws_of == 0))
     for tree, (posts, nodes, candidates) in level.value.items():
@@ -203,16 +222,20 @@ def _histograms(
         offsets[nodes] = np.arange(len(nodes)) * counts[0].size
         features = np.zeros((candidates.shape[1], len(posts)), np.int64)
         features[:, nodes] = candidates.T
+        route = route_to(posts, depth)
         for block, cells in blocks:
             rows = len(cells) // width
             lots = np.random.PCG64([seed, 0, tree, block]).random_raw(rows // 4 + 1).view("<u2")
             drawn = np.flatnonzero(lots[:rows] >= blanks)
-            draws, starts = draws_of.take(lots.take(drawn)).astype(np.uint32), drawn * width
-            at = descend(posts, cells, starts, depth)
-            histogram = offsets.take(at, mode="wrap")
+            draws = draws_of.take(lots.take(drawn, mode="wrap"), mode="wrap").astype(np.uint32)
+            starts = drawn * width
+            at = descend(route, cells, bits.get(block), drawn, starts)
+            histogram, places = offsets.take(at, mode="wrap"), np.empty_like(at)
             for choice, feature in enumerate(features):
-                cell = cells.take(starts + feature.take(at, mode="wrap"), mode="wrap")
-                np.add.at(counts.ravel()[choice * 2 * BINS :], histogram + cell, draws)
+                feature.take(at, out=places, mode="wrap")
+                places += starts
+                np.add(histogram, cells.take(places, mode="wrap"), out=places)
+                np.add.at(counts.ravel()[choice * 2 * BINS :], places, draws)
         firsts = range(0, len(nodes), NODES_PER_GROUP)
         parts = (counts[:-1][first : first + NODES_PER_GROUP] for first in firsts)
         parts = [part.astype(np.min_scalar_type(part.max())) for part in parts]

@@ -2,6 +2,9 @@
 
 Nodes lie level by level. A right child follows its sibling at ``left``, which is 0 in a leaf. Rows
 are reduced to one *cell* per feature: a byte that holds twice the value's bin, plus 1 for a hit.
+
+Near the root there are few nodes, and each splits 64 rows at a time as the bits of a word. Only
+below that does each row look up its own way.
 """
 
 import sys
@@ -16,10 +19,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINS = 32
 
+# So many levels are worth turning rows into bits. Each further one would double the work on them.
+MIN_BIT_LEVELS, MAX_BIT_LEVELS = 3, 7
+
 NODE = np.dtype(
     [("left", "<i4"), ("feature", "u1"), ("bin", "u1"), ("draws", "<i8"), ("hits", "<i8")]
 )
 
+# The splits of the levels that work on bits, the nodes in which those end, the tree's signposts and
+# the levels that remain. It is a plain tuple, so that a broadcast of it needs no class.
+Route = tuple[list[np.ndarray], np.ndarray, np.ndarray, int]
+
 
 def to_cells(features: Sequence[pa.Array], edges: Sequence[np.ndarray]) -> np.ndarray:
     """The cells of each row as a non-hit. Bin k ends with its feature's edge k."""
@@ -53,9 +63,44 @@ def signposts(tree: np.ndarray) -> np.ndarray:
     return np.where(left > 0, onward, np.arange(len(tree)) << 8)
 
 
-def descend(posts: np.ndarray, cells: np.ndarray, starts: np.ndarray, steps: int) -> np.ndarray:
-    """The nodes that rows reach in so many steps; their cells begin at ``starts``."""
-    at = np.zeros(len(starts), np.int64)
+def split_bits(cells: np.ndarray) -> np.ndarray:
+    """For each feature and bin, the rows beyond that bin, as one bit per row of ``cells``."""
+    columns = np.zeros((cells.shape[1], -(-len(cells) // 64) * 64), np.uint8)
+    columns[:, : len(cells)] = cells.T
+    beyond = np.zeros((len(columns), BINS, columns.shape[1] // 64), np.uint64)
+    for size in (1 << place for place in range(BINS.bit_length() - 1)):
+        # A higher digit of the bin decides, unless it is equal; then the lower ones do.
+        digit = np.packbits(columns & 2 * size, axis=1).view(np.uint64)[:, None]
+        np.bitwise_and(beyond[:, :size], digit, out=beyond[:, size : 2 * size])
+        beyond[:, :size] |= digit
+    return beyond.reshape(len(columns) * BINS, -1)
+
+
+def route_to(posts: np.ndarray, depth: int) -> Route:
+    """The way through the first ``depth`` levels of a tree with these ``signposts``."""
+    bit_levels = min(depth, MAX_BIT_LEVELS) if depth >= MIN_BIT_LEVELS else 0
+    top_splits, exits = [], np.zeros(1, np.int64)
+    for _ in range(bit_levels):
+        here = posts[exits]
+        left, overflow = here >> 8 & 0xFFFFFFFF, here & 0xFF
+        # A leaf gets the last bin, beyond which there is no row.
+        top_splits.append((here >> 40) * BINS + np.minimum(127 - overflow // 2, BINS - 1))
+        exits = np.concatenate([left, left + (overflow > 0)])
+    return top_splits, exits, posts, depth - bit_levels
+
+
+def descend(
+    route: Route, cells: np.ndarray, bits: np.ndarray | None, rows: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """The nodes that some ``rows`` reach on a route; their cells begin at ``starts``.
+
+    Routes of ``MIN_BIT_LEVELS`` or more levels also need the ``split_bits`` of the cells.
+    """
+    top_splits, exits, posts, steps = route
+    if top_splits:
+        at = exits.take(_turns(top_splits, bits).take(rows, mode="wrap"), mode="wrap")
+    else:
+        at = np.zeros(len(rows), np.int64)
     for _ in range(steps):
         at = posts.take(at, mode="wrap")
         places = at >> 40
@@ -66,6 +111,21 @@ def descend(posts: np.ndarray, cells: np.ndarray, starts: np.ndarray, steps: int
     return at
 
 
+def _turns(top_splits: Sequence[np.ndarray], bits: np.ndarray) -> np.ndarray:
+    """For each row a byte, whose bit k says whether the row goes right at depth k."""
+    members = np.empty((1 << len(top_splits), bits.shape[1]), np.uint64)
+    members[0] = ~np.uint64(0)
+    turns = np.zeros(64 * bits.shape[1], np.uint8)
+    for splits in top_splits:
+        left, right = members[: len(splits)], members[len(splits) : 2 * len(splits)]
+        bits.take(splits, axis=0, out=right, mode="wrap")
+        right &= left
+        if splits is not top_splits[-1]:
+            left ^= right
+        turns |= np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8)) * len(splits)
+    return turns
+
+
 def impurity_shares(tree: np.ndarray, features: int) -> np.ndarray:
     """Each feature's share of the tree's decrease in Gini impurity; all 0 if it never splits."""
     impurity = tree["hits"] * (1 - tree["hits"] / tree["draws"].clip(1))

@@ -6,10 +6,11 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from catalytics.models import experiments, groves
+from catalytics.models import experiments, groves, trees
 from catalytics.models.forest import Forest, ForestSettings
 from catalytics.models.forest_nodes import node_rows, publish_nodes
 from catalytics.schema import MODEL_FEATURES
+from catalytics.session import side_by_side
 from catalytics.sources import files
 from catalytics.sources.scratch import shared_folder
 
@@ -104,3 +105,54 @@ def test_rows_are_scored_where_they_lie(spark, capsys):
     Forest.fit(rows, FEW_TREES).score(rows).explain()
     plan = capsys.readouterr().out
     assert "Exchange" not in plan and "Sort" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def made_up_tree(draw, depth):
+    """A tree of random splits, with leaves at all depths from 2."""
+    nodes = [[0, 0]]
+    for place, node in enumerate(nodes):
+        if node[1] < depth and place % 5 != 4:
+            node[0] = len(nodes)
+            nodes += [[0, node[1] + 1], [0, node[1] + 1]]
+    tree = np.zeros(len(nodes), trees.NODE)
+    tree["left"] = [left for left, _ in nodes]
+    tree["feature"] = draw.integers(len(MODEL_FEATURES), size=len(tree))
+    tree["bin"] = draw.integers(trees.BINS - 1, size=len(tree))
+    return tree
+
+
+@pytest.mark.parametrize(("depth", "look_ups"), [(0, 0), (2, 2), (3, 0), (7, 0), (12, 5)])
+def test_upper_levels_take_no_look_up_per_row_and_lead_to_the_same_nodes(depth, look_ups):
+    draw = np.random.default_rng(depth)
+    tree = made_up_tree(draw, 12)
+    cells = draw.integers(2 * trees.BINS, size=(1001, len(MODEL_FEATURES)), dtype=np.uint8)
+
+    def walk(row):
+        at = 0
+        for _ in range(depth):
+            left, feature, last_bin, *_ = tree[at].item()
+            at = left + int(row[feature] // 2 > last_bin) if left else at
+        return at
+
+    rows, route = np.arange(0, len(cells), 2), trees.route_to(trees.signposts(tree), depth)
+    starts = rows * len(MODEL_FEATURES)
+    reached = trees.descend(route, cells.ravel(), trees.split_bits(cells), rows, starts)
+    assert (reached.tolist(), route[-1]) == (list(map(walk, cells[rows])), look_ups)
+
+
+def test_a_level_takes_tasks_by_its_rows_not_by_the_width_of_shuffles(
+    spark, configure, as_on_a_cluster
+):
+    rows = made_up_rows(spark, 2000)
+    blocks = groves.binned_blocks(rows, 2000, groves.bin_edges(rows, 1), 1)
+    configure({"spark.sql.shuffle.partitions": "50"})
+    (estimator,) = ForestSettings(trees=20, max_depth=3, groves=1).estimators()
+
+    def fit():
+        spark.sparkContext.setJobGroup("levels", "three levels of a grove")
+        estimator.fit(blocks)
+
+    side_by_side(spark, [fit])
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("levels"))
+    assert {tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds} == {1}
