@@ -10,18 +10,18 @@ Both steps yield rows with ``sign`` 1 for what now holds, and -1 for what no lon
 
 import json
 import sys
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from catalytics.functions.sql import exprs, named
-from catalytics.schema import HIT_POPULARITY
+from catalytics.schema import HIT_POPULARITY, ddl
 
 # Task code travels with each job, so executors need pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +34,9 @@ SHARDS = 4096
 BUCKET_SHARDS = 16
 
 _STATE = "entries string"
-_READING = ["micros", "feed_id", "popularity"]
+_READINGS = pa.schema(
+    {"track_id": pa.string(), "micros": pa.int64(), "feed_id": pa.int64(), "popularity": pa.int32()}
+)
 _CROSSING = {
     "track_id": "string",
     "sign": "int",
@@ -44,6 +46,9 @@ _CROSSING = {
     "popularity": "int",
 }
 
+# Beyond any popularity, which has 32 bits.
+_NO_CROSSING = 1 << 32
+
 
 def changes_of_first(
     stream: DataFrame, key: str, order: Sequence[str], recall: Iterable[str], shards: int = SHARDS
@@ -105,55 +110,37 @@ def changes_of_crossings(
     in it and judges all but the first. One more shard holds only the track's first and last
     reading of every bucket, and judges the steps from bucket to bucket. Resent copies count once.
     """
+    bucket_micros = bucket_seconds * 1_000_000
 
-    def bucket_of(micros):
-        return micros // (bucket_seconds * 1_000_000)
-
-    def deal(frames: Frames) -> Frames:
-        for rows in frames:
-            rows = rows.drop_duplicates().sort_values(_READING)
-            rows = rows.assign(bucket=bucket_of(rows["micros"]), between=False)
-            place = ["track_id", "bucket"]
-            inner = rows.duplicated(place) & rows.duplicated(place, keep="last")
-            yield pd.concat([rows, rows[~inner].assign(bucket=0, between=True)])
-
-    def ends_of_buckets(history: list[tuple]) -> list[tuple]:
-        buckets = [list(own) for _, own in groupby(history, lambda reading: bucket_of(reading[0]))]
-        return sorted({bucket[end] for bucket in buckets for end in (0, -1)})
-
-    def crossings(history: list[tuple], between: bool) -> set[tuple]:
-        return {
-            (earlier[2], *later)
-            for earlier, later in pairwise(history)
-            if (earlier[2] >= HIT_POPULARITY) != (later[2] >= HIT_POPULARITY)
-            and (bucket_of(earlier[0]) != bucket_of(later[0])) == between
-        }
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            histories = _Histories(batch, bucket_micros)
+            rows = histories.in_order(np.arange(len(batch)))
+            for between, own in ((False, rows), (True, histories.ends_of_buckets(rows))):
+                bucket = pa.array(histories.bucket[own], mask=np.full(len(own), between))
+                yield batch.take(own).append_column("bucket", bucket)
 
     def update(key: tuple, frames: Frames, state: GroupState) -> Frames:
-        *_, between = key
-        histories, arrived, changes = _entries(state), defaultdict(set), []
-        for row in _tuples(frames, ["track_id", *_READING]):
-            arrived[row[0]].add(row[1:])
-        for track_id, fresh in arrived.items():
-            before = list(map(tuple, histories.get(track_id, ())))
-            after = sorted(fresh.union(before))
-            if between:
-                after = ends_of_buckets(after)
-            histories[track_id] = after
-            old, new = crossings(before, between), crossings(after, between)
-            changes += [(track_id, 1 if each in new else -1, *each) for each in old ^ new]
-        _keep(state, histories)
-        if changes:
-            yield pd.DataFrame(changes, columns=list(_CROSSING))
-
-    plain = readings.selectExpr("track_id", "unix_micros(observed_at) AS micros", *_READING[1:])
-    changed = ", ".join(f"{name} {kind}" for name, kind in _CROSSING.items())
-    shard = f"pmod(xxhash64(track_id), if(`between`, {shards}, {bucket_shards}))"
+        held = state.get[0] if state.exists else None
+        kept, changes = merge_readings(held, frames, bucket_micros, between=key[0] % 2 == 1)
+        state.update((kept,))
+        if len(changes["sign"]):
+            yield pd.DataFrame(changes)
+
+    plain = readings.selectExpr(
+        "track_id", "unix_micros(observed_at) AS micros", "feed_id", "popularity"
+    )
+    # Spark converts every column anew for each key, so the key is one number: odd between buckets.
+    in_bucket = f"bucket * {bucket_shards} + pmod(xxhash64(track_id), {bucket_shards})"
+    shard = f"coalesce(2 * ({in_bucket}), 2 * pmod(xxhash64(track_id), {shards}) + 1)"
     return (
-        plain.mapInPandas(deal, f"{plain.schema.toDDL()}, bucket bigint, between boolean")
+        plain.mapInArrow(deal, f"{plain.schema.toDDL()}, bucket bigint")
         .withColumns(exprs(shard=shard))
-        .groupBy("shard", "bucket", "between")
-        .applyInPandasWithState(update, changed, _STATE, "update", GroupStateTimeout.NoTimeout)
+        .drop("bucket")
+        .groupBy("shard")
+        .applyInPandasWithState(
+            update, ddl(_CROSSING), "readings binary", "update", GroupStateTimeout.NoTimeout
+        )
         .select(
             "*",
             *named(
@@ -164,6 +151,80 @@ def changes_of_crossings(
     )
 
 
+def merge_readings(
+    held: bytes | None, frames: Frames, bucket_micros: int, between: bool
+) -> tuple[bytes, dict[str, np.ndarray]]:
+    """What a shard holds once more readings have arrived, and the crossings that this changes.
+
+    A shard is a serialised Arrow batch, so no reading that it holds becomes a Python object. Only
+    the tracks that arrive are sorted and judged, within buckets or else ``between`` them.
+    """
+    stored = [pa.ipc.read_record_batch(pa.py_buffer(held), _READINGS)] if held else []
+    arrived = (
+        pa.record_batch([rows[name].to_numpy() for name in _READINGS.names], _READINGS)
+        for rows in frames
+    )
+    readings, known = pa.concat_batches([*stored, *arrived]), sum(map(len, stored))
+    histories = _Histories(readings, bucket_micros)
+    touched = np.isin(histories.track, histories.track[known:])
+    rows = histories.in_order(np.flatnonzero(touched))
+    old = histories.crossed_from(rows[rows < known], between)
+    if between:
+        rows = histories.ends_of_buckets(rows)
+    new = histories.crossed_from(rows, between)
+    gone, added = (np.flatnonzero((old != new) & (side != _NO_CROSSING)) for side in (old, new))
+    changed = readings.take(np.concatenate([gone, added]))
+    changes = {
+        **{name: changed[name].to_numpy(zero_copy_only=False) for name in _READINGS.names},
+        "sign": np.repeat([-1, 1], [len(gone), len(added)]),
+        "previous_popularity": np.concatenate([old[gone], new[added]]),
+    }
+    kept = readings.take(np.concatenate([np.flatnonzero(~touched), rows]))
+    return kept.serialize().to_pybytes(), {name: changes[name] for name in _CROSSING}
+
+
+class _Histories:
+    """The readings of many tracks as arrays. ``rows`` are places in them."""
+
+    def __init__(self, readings: pa.RecordBatch, bucket_micros: int):
+        ids, *numbers = readings.columns
+        self.track = ids.dictionary_encode().indices.to_numpy(zero_copy_only=False)
+        self.micros, self.feed_id, self.popularity = (column.to_numpy() for column in numbers)
+        self.bucket = self.micros // bucket_micros
+
+    def in_order(self, rows: np.ndarray) -> np.ndarray:
+        """The rows by track and time. Of copies, only the first is left."""
+        columns = self.popularity, self.feed_id, self.micros, self.track
+        rows = rows[np.lexsort([column[rows] for column in columns])]
+        return rows[_begins_run(rows, *columns)]
+
+    def ends_of_buckets(self, rows: np.ndarray) -> np.ndarray:
+        """Of rows that are in order, each track's first and last in every bucket."""
+        first = _begins_run(rows, self.track, self.bucket)
+        return rows[first | np.roll(first, -1)]
+
+    def crossed_from(self, rows: np.ndarray, between: bool) -> np.ndarray:
+        """For each reading that is a crossing among rows in order, the popularity before it."""
+        places = np.flatnonzero(
+            ~_begins_run(rows, self.track)
+            & _begins_run(rows, self.popularity >= HIT_POPULARITY)
+            & (_begins_run(rows, self.bucket) == between)
+        )
+        previous = np.full(len(self.track), _NO_CROSSING)
+        previous[rows[places]] = self.popularity[rows[places - 1]]
+        return previous
+
+
+def _begins_run(rows: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """Whether each of the rows is the first, or differs from the one before it in some column."""
+    begins = np.zeros(len(rows), bool)
+    begins[:1] = True
+    for column in columns:
+        values = column[rows]
+        begins[1:] |= values[1:] != values[:-1]
+    return begins
+
+
 def _entries(state: GroupState) -> dict[str, list]:
     """What a shard holds for each of its tracks."""
     return json.loads(state.get[0]) if state.exists else {}

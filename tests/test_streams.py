@@ -1,5 +1,6 @@
 """Streams end with the result of one batch job, whatever the order of arrival and the restarts."""
 
+import cProfile
 import os
 import random
 from contextlib import contextmanager
@@ -7,6 +8,7 @@ from functools import partial
 from unittest.mock import patch
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,7 +22,7 @@ from catalytics.sources.datasets import read_feed, read_tracks
 from catalytics.sources.records import INDEXED_HEADER
 from catalytics.sources.versions import VersionedFolder
 from catalytics.specs import spec_sql
-from catalytics.streaming import queries
+from catalytics.streaming import queries, state
 from catalytics.streaming.ingest import FeedIngest, FolderLoad
 from catalytics.streaming.inputs import replay_feed, watch_export, watch_feed
 from catalytics.streaming.monitors import HitCrossings, HourlyQuality, LiveGenreSummary
@@ -247,6 +249,30 @@ def test_many_tracks_share_state_keys_but_not_their_crossings(spark, inbox):
     assert_same(job.result(), run_sql(spec_sql(queries.stream_hit_crossings), whole))
 
 
+def test_a_shard_takes_no_python_call_per_track_or_reading():
+    def calls_for(tracks):
+        ids = np.arange(tracks)
+        first = pd.DataFrame({"track_id": ids.astype(str), "micros": 0, "feed_id": ids})
+        held, _ = state.merge_readings(None, [first.assign(popularity=20)], 10, between=True)
+        later = first.assign(micros=10, feed_id=ids + tracks, popularity=80)
+        with cProfile.Profile() as profile:
+            _, changes = state.merge_readings(held, [later], 10, between=True)
+        expected = later.assign(sign=1, previous_popularity=20)
+        assert pd.DataFrame(changes).to_dict("list") == expected.to_dict("list")
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert calls_for(20_000) < calls_for(100) + 1000
+
+
+def test_ids_that_differ_only_after_a_zero_byte_keep_their_own_crossings(spark, inbox):
+    # The damaged ids are made up for the test.
+    ids = ["a\0x", "a\0y", "a\0z"]
+    hits = [message(10 + n, track_id, 2, popularity=80) for n, track_id in enumerate(ids)]
+    deliver(inbox, [*(message(n, track_id, 1) for n, track_id in enumerate(ids)), *hits])
+    found = HitCrossings(spark, str(inbox.parent / "job")).catch_up(watch_feed(spark, str(inbox)))
+    assert rows_of(found.select("feed_id", "track_id")) == list(enumerate(ids, 10))
+
+
 def test_many_tracks_share_state_keys_but_not_their_first_listings(spark, inbox):
     job, ids = FolderLoad(spark, str(inbox.parent / "job"), str(inbox)), [None, *range(1, 6000)]
     for name, start, own in (("later.csv", 9000, ids), ("earlier.csv", 0, ids[:500])):
