paired_model_test: rank each case once per model, without its id

Symptom: Comparing the models of a 3 MB score log wrote 124 MB of shuffle and read 132 MB.
Evidence: Each shared case became four rows with its track id, and those 1.2 million rows crossed three shuffles (34, 42 and 31 MB) to be ranked and put together again.
Fix: Rank the cases by one model's score, then by the other's, taking the first result along. Two extra rows per score given to both classes make ties count half. running_totals can now keep a given number of tasks, so these narrow rows are not merged into a few large sorts.
Effect: at 1 GB of input CPU 386 -> 428 s, shuffle 1.29 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 503 -> 42 MB; at 6 GB of input CPU 1221 -> 751 s, shuffle 7.65 -> 1.81 GB, spill 0.87 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 1611 -> 201 MB; with hot keys, at 1 GB of input CPU 361 -> 372 s, shuffle 0.92 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 369 -> 42 MB.

@@ -7,7 +7,10 @@ out. No model's scores are sorted in one task, and ties are settled without a jo
 from pyspark.sql import DataFrame
 
 from catalytics.functions.sql import as_rows, exprs, named
+from catalytics.operators.grids import stacked
 from catalytics.operators.ordered import running_totals
+from catalytics.session import shuffle_partitions
+from catalytics.sources.scratch import materialise
 
 # The multiple of its standard error beyond which a gap is significant at the 5% level.
 CRITICAL_VALUE = 1.96
@@ -68,21 +71,52 @@ def _shared_cases(scores: DataFrame) -> DataFrame:
 def _placements(cases: DataFrame) -> DataFrame:
     """Per case and side: against how many ``rivals`` of the other class it is ranked ``right``.
 
-    Each side is ranked twice, with hits first and with hits last among equal scores. Both counts
-    add up the two rankings, so a tie counts half.
+    Both counts are doubled, so that a tie can count half. A case takes the result of its first
+    ranking along into the second, and so needs no id by which to bring the two together.
     """
-    rankings = as_rows(
-        {"side": f"'{side}'", "score": f"{side}.score", "way": way, "tie": f"{way} * is_hit"}
-        for side in "ab"
-        for way in (-1, 1)
+    # Cases of equal score are told apart by their task, so that a large tie fills many slices.
+    sorted_by = named(score_a="a.score", score_b="b.score", task="spark_partition_id()")
+    cases = materialise(cases.select(*_PAIR, "is_hit", *sorted_by))
+    ties = materialise(_ties(cases))
+    return _ranked(materialise(_ranked(cases, ties, "a").drop("rivals")), ties, "b")
+
+
+def _ties(cases: DataFrame) -> DataFrame:
+    """Each score that one side of a pair gave to both classes, and to how many cases of each."""
+    sides = as_rows({"side": f"'{side}'", "score": f"score_{side}"} for side in "ab")
+    return (
+        cases.selectExpr(*_PAIR, "is_hit", sides)
+        .groupBy(*_PAIR, "side", "score")
+        .agg(*named(hits="count_if(is_hit = 1)", non_hits="count_if(is_hit = 0)"))
+        .where("hits > 0 AND non_hits > 0")
     )
-    rows = cases.selectExpr(*_PAIR, "track_id", "is_hit", "1 - is_hit AS is_miss", rankings)
-    right = "if(is_hit = 1, running_is_miss, total_is_hit - running_is_hit)"
-    counts = named(
-        **{f"right_{side}": f"sum(if(side = '{side}', {right}, 0))" for side in "ab"},
-        rivals="2D * max(if(is_hit = 1, total_is_miss, total_is_hit))",
+
+
+def _ranked(cases: DataFrame, ties: DataFrame, side: str) -> DataFrame:
+    """The cases with ``right_<side>`` and ``rivals`` in place of that side's score.
+
+    Among equal scores the non-hits come first, as if the whole tie were ranked rightly. An extra
+    row before the tie takes half of that back, and one after it restores the running totals.
+    """
+    around = as_rows(
+        [
+            {"place": -1, "hits": "hits", "non_hits": "-non_hits"},
+            {"place": 2, "hits": "-hits", "non_hits": "non_hits"},
+        ]
+    )
+    corrections = ties.where(f"side = '{side}'").selectExpr(*_PAIR, "score", around)
+    counted = cases.withColumnRenamed(f"score_{side}", "score").withColumns(
+        exprs(place="is_hit", hits="2 * is_hit", non_hits="2 * (1 - is_hit)")
     )
     ranked = running_totals(
-        rows, [*_PAIR, "side", "way"], ["score", "tie", "track_id"], ["is_hit", "is_miss"]
+        stacked([counted, corrections]),
+        _PAIR,
+        ["score", "place", "task"],
+        ["hits", "non_hits"],
+        tasks=shuffle_partitions(cases.sparkSession),
+    )
+    return ranked.where("is_hit IS NOT NULL").selectExpr(
+        *cases.drop(f"score_{side}").columns,
+        f"if(is_hit = 1, running_non_hits, total_hits - running_hits) AS right_{side}",
+        "double(if(is_hit = 1, total_non_hits, total_hits)) AS rivals",
     )
-    return ranked.groupBy(*_PAIR, "track_id", "is_hit").agg(*counts)

@@ -17,13 +17,14 @@ SLICE = "_slice"
 _CARRIED = "_carried"
 
 
-def sliced(frame: DataFrame, order: Keys) -> DataFrame:
+def sliced(frame: DataFrame, order: Keys, tasks: int | None = None) -> DataFrame:
     """The frame cut into ranges of even size, which the column ``SLICE`` numbers in order.
 
     Spark chooses the bounds from a sample each time it runs the plan. Materialise the result if
     more than one branch of a plan reads it.
     """
-    return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    ranges = frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
+    return ranges.withColumn(SLICE, F.spark_partition_id())
 
 
 def rows_before(by: Keys, order: Keys) -> WindowSpec:
@@ -35,9 +36,13 @@ def _inside_slice(by: Keys, order: Keys) -> WindowSpec:
     return Window.partitionBy(*by, SLICE).orderBy(F.desc_nulls_last(_CARRIED), *order)
 
 
-def _with_carried(rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+def _with_carried(
+    rows: DataFrame, carried: DataFrame, columns: Mapping[str, Column], tasks: int | None = None
+) -> DataFrame:
     """Compute window columns with one extra row leading each slice, and drop that row again."""
     led = rows.unionByName(carried.withColumn(_CARRIED, F.lit(True)), allowMissingColumns=True)
+    if tasks:
+        led = led.repartition(tasks, SLICE)
     return led.withColumns(dict(columns)).where(f"{_CARRIED} IS NULL").drop(_CARRIED, SLICE)
 
 
@@ -57,10 +62,18 @@ def number_rows(frame: DataFrame, order: Keys) -> DataFrame:
 
 
 def running_totals(
-    frame: DataFrame, by: Sequence[str], order: Keys, amounts: Sequence[str]
+    frame: DataFrame,
+    by: Sequence[str],
+    order: Keys,
+    amounts: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Add ``running_<amount>``, the row's own included, and its group's ``total_<amount>``."""
-    slices = materialise(sliced(frame, [*by, *order]))
+    """Add ``running_<amount>``, the row's own included, and its group's ``total_<amount>``.
+
+    Spark sizes tasks by compressed bytes. Name the number of ``tasks`` for rows that compress so
+    well that it would give each task too many to sort.
+    """
+    slices = materialise(sliced(frame, [*by, *order], tasks))
     earlier = rows_before(by, [SLICE])
     everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
@@ -74,7 +87,7 @@ def running_totals(
     so_far = _inside_slice(by, order).rowsBetween(Window.unboundedPreceding, 0)
     running = {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
     totals = {f"total_{amount}": F.first(f"total_{amount}").over(so_far) for amount in amounts}
-    return _with_carried(slices, carried, running | totals)
+    return _with_carried(slices, carried, running | totals, tasks)
 
 
 def with_previous(

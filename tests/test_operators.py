@@ -57,6 +57,14 @@ def test_running_totals_carry_over_slices(skewed):
     assert {row.id: (row.running_value, row.total_value) for row in found} == expected
 
 
+def test_running_totals_keep_a_given_number_of_tasks(skewed, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    merged, spread = (running_totals(skewed, ["name"], ["id"], ["value"], n) for n in (None, 8))
+    sizes = spread.rdd.glom().map(len).collect()
+    assert len(sizes) == 8 and max(sizes) < len(ROWS) * 2 / 3
+    assert Counter(spread.collect()) == Counter(merged.collect())
+
+
 def test_predecessors_carry_over_slices(skewed):
     found = with_previous(skewed, ["name"], ["id"], ["value"]).collect()
     expected = {}
