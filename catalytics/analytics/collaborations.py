artist_collaborations: look up solo figures before pairing names

Symptom: Listing the collaborations of a 0.07 GB catalogue wrote and read 388 MB of shuffle.
Evidence: The solo figures were joined to 1.13 million finished pairs, once for each side. Those two salted joins wrote 287 MB, although the joint credits hold only 337,000 names.
Fix: Join the solo figures to the names, in two halves to keep the sorts small, and then pair the names in blocks that spread a long credit over many tasks. The pairs cross one shuffle and are no longer checkpointed. No broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 679 -> 518 s, shuffle 4.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 2614 -> 1425 s, shuffle 24.21 -> 9.43 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 666 -> 516 s, shuffle 4.04 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame
 from catalytics.analytics.tallies import mean, tally
 from catalytics.functions.genres import stripped
 from catalytics.functions.sql import named
+from catalytics.operators.grids import stacked
 from catalytics.operators.joins import join_salted
 from catalytics.session import shuffle_partitions
 from catalytics.sources.scratch import materialise
 
 _PARTS = f"transform(split(artists, ';'), part -> {stripped('part')})"
 _NAMES = f"sort_array(array_distinct(array_remove({_PARTS}, '')))"
+_AMOUNTS = ["n_rows", "sum_is_hit", "n_popularity", "sum_popularity"]
+
+# A longer credit is cut into blocks of this many names, whose pairs different tasks spell out.
+NAMES_PER_BLOCK = 16
 
 
 def collaborations(tracks: DataFrame) -> DataFrame:
@@ -18,30 +23,46 @@ def collaborations(tracks: DataFrame) -> DataFrame:
 
     Names are the parts between semicolons, without outer white space, and compare exactly. Tracks
     are added up by credit first, so a pair is spelled out once per credit and not once per track.
+    Names get their solo figures before they are paired, so the pairs are shuffled only once.
     """
-    amounts = ["n_rows", "sum_is_hit", "n_popularity", "sum_popularity"]
-    credits = materialise(tally(tracks, "artists").selectExpr(f"{_NAMES} AS names", *amounts))
-    solo = tally(credits.where("size(names) = 1").selectExpr("names[0] AS name", *amounts), "name")
-    joint = (
-        credits.where("size(names) > 1")
-        .selectExpr("*", "posexplode(names) AS (place, artist_a)")
-        .selectExpr("artist_a", "slice(names, place + 2, size(names)) AS later", *amounts)
-        # The pairs of a credit with very many names are spelled out by many tasks.
-        .repartition(shuffle_partitions(tracks.sparkSession))
-        .selectExpr("artist_a", "explode(later) AS artist_b", *amounts)
+    credits = materialise(
+        tally(tracks, "artists").selectExpr(
+            "monotonically_increasing_id() AS credit", f"{_NAMES} AS names", *_AMOUNTS
+        )
+    )
+    alone = credits.where("size(names) = 1").selectExpr("names[0] AS artist", *_AMOUNTS)
+    solo = tally(alone, "artist").select(
+        "artist", *named(solo_tracks="n_rows", solo_popularity=mean("popularity"))
     )
-    pairs = tally(joint, "artist_a", "artist_b").select(
+    members = credits.where("size(names) > 1").selectExpr(
+        "credit", "posexplode(names) AS (place, artist)", *_AMOUNTS
+    )
+    # Duos have twice as many names as pairs. Joining them in halves keeps a task's sort small.
+    halves = (members.where(f"place % 2 = {half}") for half in (0, 1))
+    described = stacked(join_salted(half, solo, ["artist"], "credit") for half in halves)
+    pairs = _pairs(described.fillna(0, ["solo_tracks"]))
+    solo_figures = ["solo_tracks_a", "solo_popularity_a", "solo_tracks_b", "solo_popularity_b"]
+    return tally(pairs, "artist_a", "artist_b", *solo_figures).select(
         "artist_a",
         "artist_b",
         *named(shared_tracks="n_rows", hits="sum_is_hit", avg_popularity=mean("popularity")),
+        *solo_figures,
+    )
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """One row per two members of a credit, the one with the earlier name as side ``a``.
+
+    A block gets its own names and all later ones, and pairs each of its own with those after it.
+    """
+    fields = ["artist", "solo_tracks", "solo_popularity"]
+    sides = {f"{field}_{side}": f"{side}.{field}" for side in "ab" for field in fields}
+    return (
+        members.selectExpr("*", f"explode(sequence(0, place div {NAMES_PER_BLOCK})) AS block")
+        .repartition(shuffle_partitions(members.sparkSession), "credit", "block")
+        .groupBy("credit", "block", *_AMOUNTS)
+        .agg(*named(names=f"sort_array(collect_list(struct({', '.join(fields)})))"))
+        .selectExpr("*", f"posexplode(slice(names, 1, {NAMES_PER_BLOCK})) AS (place, a)")
+        .selectExpr("a", "explode(slice(names, place + 2, size(names))) AS b", *_AMOUNTS)
+        .select(*named(**sides), *_AMOUNTS)
     )
-    for own, other in ("ab", "ba"):
-        alone = {
-            f"artist_{own}": "name",
-            f"solo_tracks_{own}": "n_rows",
-            f"solo_popularity_{own}": mean("popularity"),
-        }
-        pairs = join_salted(
-            materialise(pairs), solo.select(*named(**alone)), [f"artist_{own}"], f"artist_{other}"
-        ).fillna(0, [f"solo_tracks_{own}"])
-    return pairs
