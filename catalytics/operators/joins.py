@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalytics.functions.sql import exprs, named
+from catalytics.sources.scratch import materialise
 
 # The number of parts into which the rows of one key are split.
 SALTS = 16_384
@@ -19,21 +20,33 @@ def broadcast_up_to(frame: DataFrame, rows: int, limit: int) -> DataFrame:
     return frame.hint("broadcast" if rows <= limit else "merge")
 
 
-def split_by_match(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def split_by_match(
+    rows: DataFrame, keys: DataFrame, key: str, key_count: int | None = None, reuse: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The semi join and the anti join of wide rows with keys that most of them do not match.
 
     A broadcast Bloom filter clears nearly all unmatched rows where they lie, and only the others
-    are joined. ``keys`` is read several times.
+    are joined. ``keys`` is read several times, and once more if its ``key_count`` is not given.
+    With ``reuse`` the filter and the joined rows are materialised, so that several jobs can read
+    the matches without a scan of ``rows`` for each.
     """
-    words = min(keys.count() // 4 + 1, FILTER_WORDS)
+    words = min((keys.count() if key_count is None else key_count) // 4 + 1, FILTER_WORDS)
     word = exprs(_word=f"pmod(xxhash64({key}) >> 18, {words})")
     mask = " | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {low}) & 63))" for low in (0, 6, 12))
     bits = keys.withColumns(word).groupBy("_word").agg(*named(_bits=f"bit_or({mask})"))
+    if reuse:
+        bits = materialise(bits)
     probed = rows.withColumns(word).join(F.broadcast(bits), "_word", "left")
     may_match = f"(({mask}) & ~coalesce(_bits, 0L)) = 0"
     doubtful = probed.where(may_match).select(rows.columns)
     cleared = probed.where(f"NOT ({may_match})").select(rows.columns)
-    return doubtful.join(keys, key, "semi"), cleared.unionByName(doubtful.join(keys, key, "anti"))
+    if reuse:
+        found = keys.alias("keys").where(F.col(f"keys.{key}") == F.col(f"rows.{key}").outer())
+        judged = materialise(doubtful.alias("rows").withColumn("_found", found.exists()))
+        matched, unmatched = (judged.where(on).drop("_found") for on in ("_found", "NOT _found"))
+    else:
+        matched, unmatched = (doubtful.join(keys, key, how) for how in ("semi", "anti"))
+    return matched, cleared.unionByName(unmatched)
 
 
 def join_null_safe(

@@ -44,11 +44,14 @@ def store_versions(tracks: DataFrame, feed: DataFrame, path: str) -> DataFrame:
         *CATALOGUE_FIELDS, "feed_id", "observed_at AS valid_from"
     )
     mentioned = materialise(readings.groupBy("track_id").count())
-    touched, untouched = split_by_match(stored, mentioned, "track_id")
+    is_busy = F.col("count") > LONG_HISTORY
+    size, any_busy = mentioned.agg(F.count("*"), F.count_if(is_busy) > 0).first()
+    # Long histories are worked out by jobs of their own, which need the touched rows as well.
+    touched, untouched = split_by_match(stored, mentioned, "track_id", size, reuse=any_busy)
     states, parts = stacked([touched, readings]), [untouched.withColumns(exprs(version="1L"))]
-    busy = F.broadcast(mentioned.where(f"count > {LONG_HISTORY}"))
-    if not busy.isEmpty():
-        parts.append(_versions_by_range(stacked([stored, readings]).join(busy, "track_id", "semi")))
+    if any_busy:
+        busy = F.broadcast(mentioned.where(is_busy))
+        parts.append(_versions_by_range(states.join(busy, "track_id", "semi")))
         states = states.join(busy, "track_id", "anti")
     versions = stacked([_versions_by_track(states), *parts]).withColumns(
         exprs(is_current="valid_to IS NULL")

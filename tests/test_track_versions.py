@@ -1,5 +1,7 @@
 """The version history moves only the tracks that change, however long their histories are."""
 
+from unittest.mock import patch
+
 import pytest
 
 from catalytics.operators import joins
@@ -7,7 +9,7 @@ from catalytics.plans import queries, track_versions
 from catalytics.schema import CATALOGUE_FIELDS, FEED_FIELDS
 from catalytics.sources import files
 from catalytics.sources.scratch import shared_folder
-from tests.support import assert_as_specified, frame, message, rows_of, track
+from tests.support import assert_as_specified, data_folder, frame, message, rows_of, track
 
 
 def test_short_histories_are_not_copied_into_working_space(spark, tmp_path):
@@ -23,10 +25,42 @@ def test_long_histories_get_the_same_versions(spark, odd, monkeypatch, as_on_a_c
     assert_as_specified(spark, queries.catalogue_version_history, odd)
 
 
+def test_a_long_history_takes_no_further_scan_of_the_tracks(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(track_versions, "LONG_HISTORY", 2)
+    feed = [message(n, name, hour=n, popularity=n) for n, name in enumerate("aaab")]
+    data = data_folder(tmp_path, tracks=[track(name) for name in "abc"], track_feed=feed)
+    kind = type(spark.range(0))
+    with (
+        patch.object(kind, "checkpoint", autospec=True, side_effect=kind.checkpoint) as checkpoint,
+        patch.object(track_versions.Table, "replace") as replace,
+    ):
+        queries.catalogue_version_history(spark, data)
+    for call in [*checkpoint.call_args_list, replace.call_args]:
+        call.args[0].select("*").explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line]
+    assert sum("is_hit#" in scan for scan in scans) == 2
+
+
+@pytest.mark.parametrize("long_history", [2, 100])
+def test_null_and_repeated_ids_in_any_history(spark, tmp_path, monkeypatch, long_history):
+    monkeypatch.setattr(track_versions, "LONG_HISTORY", long_history)
+    tracks = frame(spark, [track(name) for name in ("read", "still", None)] * 2, CATALOGUE_FIELDS)
+    messages = [message(1, "read", 1), message(2, "read", 2, album_name=None), message(3, None)]
+    feed = frame(spark, messages * 2, FEED_FIELDS)
+    versions = track_versions.store_versions(tracks, feed, str(tmp_path))
+    assert rows_of(versions.select("track_id", "version", "feed_id", "is_current")) == [
+        ("read", 1, None, False),
+        ("read", 2, 2, True),
+        *[("still", 1, None, True)] * 2,
+    ]
+
+
+@pytest.mark.parametrize("reuse", [False, True])
 @pytest.mark.parametrize("words", [1, 1000])
-def test_the_split_by_match_is_exact_however_full_its_filter(spark, monkeypatch, words):
+def test_the_split_by_match_is_exact_however_full_its_filter(spark, monkeypatch, words, reuse):
     monkeypatch.setattr(joins, "FILTER_WORDS", words)
     rows = spark.range(3000).selectExpr("nullif(id, 0) AS key")
-    matched, others = joins.split_by_match(rows, spark.range(0, 5000, 7).toDF("key"), "key")
+    keys = spark.range(0, 5000, 7).toDF("key")
+    matched, others = joins.split_by_match(rows, keys, "key", reuse=reuse)
     assert rows_of(matched) == [(n,) for n in range(7, 3000, 7)]
     assert rows_of(others) == [(None,), *((n,) for n in range(3000) if n % 7)]
